@@ -4,6 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from loanmart.models.anomalies import payment_anomalies
+from loanmart.models.default_risk import default_risk_model, score_loans
+from loanmart.models.forecast import collections_forecast
+from loanmart.models.late_instalments import late_instalment_model, score_coming_instalments
+from loanmart.models.segments import borrower_segments
 from loanmart.plans.accounts.interest import (
     accrued_balance,
     amortization_table,
@@ -65,7 +70,7 @@ from loanmart.plans.portfolio.regions import (
     payments_by_region,
 )
 from loanmart.plans.publishing.monthly import loan_month_snapshot, payment_star_export
-from loanmart.plans.publishing.par_totals import par_totals_refresh
+from loanmart.plans.publishing.par_totals import par_totals_refresh, refresh_par_totals
 from loanmart.plans.quality.cells import (
     approx_frequent_loan_refs,
     coerce_dates,
@@ -77,12 +82,26 @@ from loanmart.plans.quality.stored import double_payments, loan_integrity_audit
 from loanmart.plans.risk.cohorts import first_payment_default, time_to_default, vintage_curves
 from loanmart.plans.risk.migration import eventual_default_probability, roll_rates
 from loanmart.plans.risk.underwriting import lending_while_overdue
-from loanmart.streaming.daily_collections import stream_daily_collections
-from loanmart.streaming.defect_monitor import stream_defect_monitor
-from loanmart.streaming.file_intake import stream_file_intake
-from loanmart.streaming.loan_arrears import stream_loan_arrears
-from loanmart.streaming.payment_load import stream_payment_load
-from loanmart.streaming.schedule_match import stream_schedule_loan_match
+from loanmart.sources.warehouse import compact_warehouse, create_warehouse
+from loanmart.streaming.daily_collections import start_daily_collections, stream_daily_collections
+from loanmart.streaming.defect_monitor import (
+    defect_periods,
+    start_defect_monitor,
+    stream_defect_monitor,
+)
+from loanmart.streaming.file_intake import (
+    intake_summary,
+    load_staged,
+    start_file_intake,
+    stream_file_intake,
+)
+from loanmart.streaming.loan_arrears import loan_positions, start_loan_arrears, stream_loan_arrears
+from loanmart.streaming.payment_load import start_payment_load, stream_payment_load
+from loanmart.streaming.schedule_match import (
+    matches_so_far,
+    start_schedule_loan_match,
+    stream_schedule_loan_match,
+)
 
 Job = Callable[..., DataFrame]
 
@@ -167,6 +186,13 @@ AREAS: dict[str, tuple[Job, ...]] = {
         loan_month_snapshot,
         par_totals_refresh,
     ),
+    "models": (
+        payment_anomalies,
+        default_risk_model,
+        collections_forecast,
+        late_instalment_model,
+        borrower_segments,
+    ),
     "streaming": (
         stream_daily_collections,
         stream_defect_monitor,
@@ -178,3 +204,23 @@ AREAS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in AREAS.values() for job in jobs}
+
+# What else the command line can run: upkeep, scoring with a saved model, and live streams.
+OPERATIONS: tuple[Callable, ...] = (
+    create_warehouse,
+    compact_warehouse,
+    refresh_par_totals,
+    score_loans,
+    score_coming_instalments,
+    start_payment_load,
+    start_file_intake,
+    intake_summary,
+    load_staged,
+    start_daily_collections,
+    start_loan_arrears,
+    loan_positions,
+    start_schedule_loan_match,
+    matches_so_far,
+    start_defect_monitor,
+    defect_periods,
+)

@@ -21,6 +21,11 @@ from loanmart.functions.dates import month_ends
 from loanmart.functions.money import MONEY, at_least_zero, total
 from loanmart.operators.unions import union_all
 
+# Each arrears stage short of default, with the most days past due that it holds.
+OPEN_STAGES = {"current": 0, "1_30": 30, "31_60": 60, "61_90": 90}
+DEFAULTED = "over_90"
+PAID = "paid"
+
 
 def instalments(schedule: DataFrame) -> DataFrame:
     """The instalments, as `loan_id`, `schedule_id`, `day` and `due`."""
@@ -45,6 +50,13 @@ def ledger_entries(schedule: DataFrame, payments: DataFrame) -> DataFrame:
     return both.select("loan_id", "day", "due", "paid")
 
 
+def sum_by_day(entries: DataFrame) -> DataFrame:
+    """The entries summed to one row per loan and day, with 0 for no `due` or no `paid`."""
+    return entries.groupBy("loan_id", "day").agg(
+        total("due").alias("due"), total("paid").alias("paid")
+    )
+
+
 def loan_days() -> WindowSpec:
     """A loan's days in order. For rows that are unique per loan and day."""
     return Window.partitionBy("loan_id").orderBy("day")
@@ -60,6 +72,12 @@ def days_overdue(day: Column | str) -> Column:
     return F.greatest(F.datediff(day, "oldest_unpaid"), F.lit(0))
 
 
+def arrears_stage() -> Column:
+    """The arrears stage, for a row that has `balance` and `days_past_due`."""
+    by_days = [F.when(F.col("days_past_due") <= days, name) for name, days in OPEN_STAGES.items()]
+    return F.coalesce(F.when(F.col("balance") == 0, PAID), *by_days, F.lit(DEFAULTED))
+
+
 def totals_on(entries: DataFrame, as_of: date) -> DataFrame:
     """Per loan on one day: `due_to_date`, `paid_to_date`, `amount_at_risk` and `balance`."""
     return _with_amounts_owed(entries.groupBy("loan_id").agg(*_sums_through(F.lit(as_of))))
@@ -79,7 +97,7 @@ def positions_on(entries: DataFrame, as_of: date) -> DataFrame:
     )
     uncovered = (F.col("due") > 0) & (F.sum("due").over(loan_days_so_far()) > paid)
     positions = (
-        _sum_by_day(entries.withColumn("day", lumped))
+        sum_by_day(entries.withColumn("day", lumped))
         .withColumn("unpaid_day", F.when(uncovered & (day <= report_day), day))
         .groupBy("loan_id")
         .agg(*_sums_through(report_day), F.min("unpaid_day").alias("oldest_unpaid"))
@@ -95,7 +113,7 @@ def daily_ledger(entries: DataFrame) -> DataFrame:
     """
     all_days = loan_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return _with_amounts_owed(
-        _sum_by_day(entries).withColumns(
+        sum_by_day(entries).withColumns(
             {
                 "next_day": F.lead("day").over(loan_days()),
                 "scheduled": F.sum("due").over(all_days).cast(MONEY),
@@ -160,12 +178,6 @@ def month_end_positions(entries: DataFrame, first: date | None, last: date) -> D
     )
 
 
-def _sum_by_day(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("loan_id", "day").agg(
-        total("due").alias("due"), total("paid").alias("paid")
-    )
-
-
 def _sums_through(report_day: Column) -> list[Column]:
     is_past = F.col("day") <= report_day
     return [

@@ -66,7 +66,7 @@ def _with_waiting(landed: DataFrame, warehouse: Warehouse, table: Table) -> Data
     waiting = waiting_rows(warehouse, table)
     if not waiting.exists():
         return landed
-    return landed.unionByName(waiting.read().join(landed, "row_no", "left_anti"))
+    return union_all([landed, waiting.read().join(landed, "row_no", "left_anti")])
 
 
 def _with_load_day(rows: DataFrame, table: Table, new_parents: DataFrame | None) -> DataFrame:

@@ -8,26 +8,20 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanmart.defaults import FIRST_MONTH, REPORT_DATE
 from loanmart.functions.money import ratio
-from loanmart.operators.ledger import ledger_entries, month_end_positions
+from loanmart.operators.ledger import (
+    DEFAULTED,
+    OPEN_STAGES,
+    arrears_stage,
+    ledger_entries,
+    month_end_positions,
+)
 from loanmart.sources.warehouse import Warehouse
 
-PAID = "paid"
-DEFAULTED = "over_90"
-
-# Each stage short of default, with the most days past due that it holds.
-_OPEN_STAGES = {"current": 0, "1_30": 30, "31_60": 60, "61_90": 90}
-
-
-def arrears_stage() -> Column:
-    """The stage of a row that has `balance` and `days_past_due`."""
-    by_days = [F.when(F.col("days_past_due") <= days, name) for name, days in _OPEN_STAGES.items()]
-    return F.coalesce(F.when(F.col("balance") == 0, PAID), *by_days, F.lit(DEFAULTED))
-
 
 def roll_rates(
     spark: SparkSession, location: str, since: date = FIRST_MONTH, as_of: date = REPORT_DATE
@@ -76,7 +70,7 @@ def eventual_default_probability(
     # The chain has at most four by six moves, whatever the size of the book.
     return (
         roll_rates(spark, location, since, as_of)
-        .where(F.col("from_stage").isin(*_OPEN_STAGES))
+        .where(F.col("from_stage").isin(*OPEN_STAGES))
         .groupBy("from_stage", "to_stage")
         .agg(F.sum("loan_count").alias("moves"))
         .groupBy()

@@ -40,6 +40,12 @@ class Format:
     decode: Callable[[Column], Column]
 
 
+def cut_to_width(record: Column) -> Column:
+    """A record's cells through the last that isn't empty; null if all are."""
+    width = F.array_max(F.transform(record, lambda cell, index: F.when(cell != "", index + 1)))
+    return F.slice(record, 1, width)
+
+
 def _utf8(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 

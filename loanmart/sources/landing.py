@@ -1,10 +1,71 @@
 """Landed tables: source rows as text, before any check."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanmart.operators.running import running
 from loanmart.schema import Table
+from loanmart.sources.folders import Folder
+from loanmart.sources.formats import CSV, cut_to_width
 
 
 def read_landed(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    """The rows that have landed for a table, from `<source>/<landed name>.parquet`."""
-    return spark.read.schema(table.landed_schema).parquet(f"{source}/{table.landed_name}.parquet")
+    """The rows that have landed for a table.
+
+    They are in `<source>/<landed name>.parquet`, or in `<source>/<landed name>.csv` as a bulk
+    export. Either may be one file or a folder.
+    """
+    path = f"{source}/{table.landed_name}"
+    if not Folder(spark, f"{path}.parquet").exists() and Folder(spark, f"{path}.csv").exists():
+        return read_csv_export(spark, f"{path}.csv", table)
+    return spark.read.schema(table.landed_schema).parquet(f"{path}.parquet")
+
+
+def read_csv_export(
+    spark: SparkSession, path: str, table: Table, multi_line: bool = False
+) -> DataFrame:
+    """CSV files of any size, all with the same header, as a landed table with a `ragged` flag.
+
+    Unlike an upload, such a file is split over many tasks. `row_no` follows the file names and then
+    the lines, and `landed_at` is when a file was written. A header that doesn't fit is an error.
+
+    Args:
+        multi_line: quoted cells may hold line breaks. Each file is then read by one task.
+    """
+    dialect = {"header": True, "escape": '"', "multiLine": multi_line}
+    heading = spark.read.csv(path, **dialect).schema
+    positions = _positions(heading.names, table, path)
+    numbered = [f"cell_{index}" for index in range(len(heading))]
+    lines = (
+        spark.read.schema(heading.add("_uneven", "string"))
+        .csv(path, enforceSchema=False, columnNameOfCorruptRecord="_uneven", **dialect)
+        .select("*", "_metadata")
+        .toDF(*numbered, "uneven", "file")
+    )
+    width = F.size(cut_to_width(F.get(CSV.decode(F.col("uneven")), 0)))
+    rows = lines.select(
+        *(
+            F.col(numbered[position]).alias(cell.name)
+            for position, cell in zip(positions, table.cells, strict=True)
+        ),
+        F.col("file.file_modification_time").alias("landed_at"),
+        F.coalesce(width > len(numbered), F.lit(False)).alias("ragged"),
+        "file.file_path",
+        "file.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+    )
+    order = ["file_path", "file_block_start", "line"]
+    return running(rows, None, order, totals={"row_no": F.lit(1)}).select(
+        *table.landed_schema.names, "ragged"
+    )
+
+
+def _positions(header: list[str], table: Table, path: str) -> list[int]:
+    if table.by_header:
+        if all(cell.header in header for cell in table.cells):
+            return [header.index(cell.header) for cell in table.cells]
+    elif len(header) == len(table.cells) and all(
+        cell.header in (None, name) for cell, name in zip(table.cells, header, strict=True)
+    ):
+        return list(range(len(header)))
+    raise ValueError(f"the header {header} of {path} doesn't fit {table.name}")

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanmart.operators.running import running
 from loanmart.schema import TABLES, Table
-from loanmart.sources.formats import FORMATS, Format
+from loanmart.sources.folders import Folder
+from loanmart.sources.formats import FORMATS, Format, cut_to_width
 
 UPLOADS_SCHEMA = (
     StructType()
@@ -27,8 +29,35 @@ USABLE = "usable"
 
 
 def read_uploads(spark: SparkSession, source: str) -> DataFrame:
-    """The uploaded files, one per row, from `<source>/source_files.parquet`."""
-    return spark.read.schema(UPLOADS_SCHEMA).parquet(f"{source}/source_files.parquet")
+    """The uploaded files, one per row.
+
+    They are in the table `<source>/source_files.parquet`, or else lie under `<source>/uploads`.
+    """
+    table, folder = (Folder(spark, source) / name for name in ("source_files.parquet", "uploads"))
+    if not table.exists() and folder.exists():
+        return read_upload_folder(spark, folder.path)
+    return spark.read.schema(UPLOADS_SCHEMA).parquet(table.path)
+
+
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain files as uploads, numbered in the order in which they were written.
+
+    A file's extension gives its type, and the folder that it lies in names its target table.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    order = ["modificationTime", "path"]
+    numbers = running(files.select(*order), None, order, totals={"file_no": F.lit(1)})
+    steps = F.split("path", "/")
+    name = F.element_at(steps, -1)
+    types = [F.when(F.lower(name).endswith(kind.extension), kind.mime_type) for kind in FORMATS]
+    return files.join(numbers, order).select(
+        "file_no",
+        name.alias("file_name"),
+        F.element_at(steps, -2).alias("target_table"),
+        F.coalesce(*types).alias("mime_type"),
+        "content",
+        F.col("modificationTime").alias("landed_at"),
+    )
 
 
 def decode(files: DataFrame, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -44,7 +73,7 @@ def decode(files: DataFrame, formats: Sequence[Format] = FORMATS) -> DataFrame:
         files.withColumns(
             {
                 "reader": F.coalesce(*(F.when(is_of[kind], kind.reader) for kind in formats)),
-                "rows": F.array_compact(F.transform(decoded, _cut_to_width)),
+                "rows": F.array_compact(F.transform(decoded, cut_to_width)),
             }
         )
         .withColumns(
@@ -123,11 +152,6 @@ def file_verdicts(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def _cut_to_width(record: Column) -> Column:
-    width = F.array_max(F.transform(record, lambda cell, index: F.when(cell != "", index + 1)))
-    return F.slice(record, 1, width)
-
-
 def _by_target(values: dict[Table, Column]) -> Column:
     target = F.col("target_table")
     return F.coalesce(*(F.when(target == table.name, value) for table, value in values.items()))

@@ -107,3 +107,19 @@ class Warehouse:
     def payments(self) -> DataFrame:
         """The payment facts."""
         return self.read(PAYMENTS)
+
+
+def create_warehouse(spark: SparkSession, location: str) -> None:
+    """Create the four tables at a location, empty. Tables that exist there are left alone."""
+    Warehouse.create(spark, location)
+
+
+def compact_warehouse(warehouse: Warehouse, min_batches: int = 50) -> None:
+    """Rewrite each star table that has grown to `min_batches` batches as one, in key order.
+
+    Streams add a small batch at a time. The rows, and the record of refused ones, stay the same.
+    """
+    for table in TABLES:
+        batches = warehouse.table(table)
+        if len(batches.paths()) >= min_batches:
+            batches.replace(batches.read().orderBy(table.key))

@@ -1,12 +1,16 @@
 """Pick up uploads as they arrive, and stage their well-formed records for the next load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanmart.defaults import LOAD_TIME
 from loanmart.functions.dates import utc_day
 from loanmart.operators.unions import union_all
 from loanmart.operators.validate import validate
+from loanmart.plans.loading.loader import load
 from loanmart.runtime import concurrently, materialize
 from loanmart.schema import TABLES, Table
 from loanmart.sources import uploads
@@ -39,6 +43,20 @@ def start_file_intake(warehouse: Warehouse, feed: str, every: str | None = None)
     return follow(files, warehouse, INTAKE_FILES, write, every=every)
 
 
+def load_staged(warehouse: Warehouse, load_time: datetime = LOAD_TIME) -> None:
+    """Load the staged records into the four tables. Those loaded before are simply ignored."""
+    sound = {"defect": F.lit(None).cast("string"), "faulty_cell": F.lit(None).cast("string")}
+    records = {
+        table: staging(warehouse, table)
+        .read()
+        .withColumns(sound | {"row_no": F.col("record_no").cast("long")})
+        .withColumn("cells", _as_cells(table))
+        .drop("record_no")
+        for table in TABLES
+    }
+    load(warehouse, records, load_time, order=("file_no", "row_no"))
+
+
 def intake_summary(warehouse: Warehouse) -> DataFrame:
     """Files and records taken in so far, per UTC day of arrival and target as uploaded."""
     files = warehouse.derived(INTAKE_FILES).read()
@@ -68,6 +86,10 @@ def stream_file_intake(spark: SparkSession, source: str, deliveries: int = DELIV
     return intake_summary(warehouse)
 
 
+def _as_cells(table: Table) -> Column:
+    return F.struct(*(F.col(cell.column).cast("string").alias(cell.name) for cell in table.cells))
+
+
 def _stage(warehouse: Warehouse, table: Table, unpacked: DataFrame, tag: str) -> None:
     records = validate(uploads.records_for(unpacked, table), table)
     origin = ["file_no", F.col("row_no").cast("int").alias("record_no"), "landed_at"]

@@ -9,6 +9,8 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
+from loanmart.schema import TABLES
+from tests.files import WRITERS
 from tests.tables import write_tables
 
 _STATES = ["North", "North", "NORTH", "North ", "Zé", "Ze\N{COMBINING ACUTE ACCENT}", None]
@@ -37,9 +39,9 @@ _BAD_NUMBER_CELLS = ["1,250", "1e3", ".5", "5.", "９５", "12\n", "9" * 45, "#R
 
 
 def write_awkward_book(folder: Path, seed: int) -> str:
-    """Write stored and landed tables that depend only on the seed."""
+    """Write stored tables, landed tables and uploads that depend only on the seed."""
     maker = _Maker(Random(seed))
-    return write_tables(folder, **maker.stored(), **maker.landed())
+    return write_tables(folder, **maker.stored(), **maker.landed(), source_files=maker.uploads())
 
 
 class _Maker:
@@ -154,3 +156,22 @@ class _Maker:
             ),
             "landed_payments": rows(500, lambda: (loan(), self.key("np", 200, stored), *payment())),
         }
+
+    def uploads(self) -> list[tuple]:
+        pick, landed = self.pick, self.landed()
+        files = []
+        for file_no in self.random.sample(range(500), 120):
+            table, kind = pick(TABLES), pick(list(WRITERS))
+            header = [cell.header or pick([cell.name] * 5 + ["", "NA"]) for cell in table.cells]
+            rows = self.random.sample(landed[table.landed_name], pick([0, 1, 5, 20, 40]))
+            records = [header, *(list(row[1:-1]) for row in rows)]
+            if table.by_header:
+                order = self.random.sample(range(5), 5)
+                records = [[[*record, "note"][at] for at in order] for record in records]
+            records = [pick([r] * 16 + [r[:-1], [*r, ""], [*r, "", r[1]], []]) for r in records]
+            content = WRITERS[kind](records)
+            content = pick([content] * 12 + [None, b"", content[:-9], content + b"\xff"])
+            target = pick([table.name] * 15 + [table.name.upper(), None])
+            mime_type = pick([kind.mime_type] * 15 + [kind.mime_type.upper(), None])
+            files.append((file_no, "upload.csv", target, mime_type, content, self.moment()))
+        return files

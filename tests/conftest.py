@@ -60,3 +60,13 @@ def awkward_book(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_book(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["awkward_book", "empty_book"])
+def odd_book(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_book", "awkward_book", "empty_book"])
+def any_book(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

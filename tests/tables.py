@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanmart.definitions import definition
-from loanmart.schema import TABLES
+from loanmart.schema import TABLES, Table
 from loanmart.sources.uploads import UPLOADS_SCHEMA
 
 SCHEMAS = {
@@ -48,6 +48,11 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def stored_keys(folder: str) -> dict[Table, set]:
+    """The keys of each stored table."""
+    return {table: {row[table.key] for row in read_rows(folder, table.name)} for table in TABLES}
+
+
 def by_definition(folder: str, name: str) -> pa.Table:
     """What the SQL definition of that name gives over the tables in a folder."""
     with duckdb.connect() as database:
