@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.dates import utc_day
 from loanmart.operators.ledger import ledger_entries
-from loanmart.operators.running import running
+from loanmart.operators.running import Sweep, running
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.runtime import materialize
 from loanmart.sources.warehouse import Warehouse
@@ -45,12 +45,9 @@ def payment_anomalies(spark: SparkSession, location: str) -> DataFrame:
         sum(map(F.col, traits), F.lit(0.0)).alias("anomaly_score"),
         F.when(worst["size"] > 0, worst["trait"]).alias("reason"),
     )
-    return running(
-        scored.withColumn("highest_first", -F.col("anomaly_score")),
-        groups=None,
-        order=["highest_first", "payment_id"],
-        totals={"review_rank": F.lit(1)},
-    ).drop("highest_first")
+    ranking = Sweep(["highest_first", "payment_id"], totals={"review_rank": F.lit(1)})
+    ranked = running(scored.withColumn("highest_first", -F.col("anomaly_score")), None, ranking)
+    return ranked.drop("highest_first")
 
 
 def _describe(book: Warehouse) -> DataFrame:

@@ -1,13 +1,22 @@
-"""Totals over late pairs, without forming the pairs.
+"""Count, sum and list late pairs from each loan's days, without joining its rows.
 
-A *late pair* is a schedule row and any payment of the same loan that is dated after it.
+A *late pair* is a schedule row and any payment of the same loan that is dated after it. Rows are
+first counted per loan and day, so what one task sees of a loan is bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.functions.money import CENTS
 from loanmart.operators.unions import union_all
+from loanmart.runtime import materialize
+
+# A loan with more pairs than this is listed in runs of equal rows, spread over many tasks.
+_MOST_PAIRS_IN_ONE_PIECE = 10_000
+
+# A run is cut twice, so that no step makes a long array. It ends about as long as a typical loan.
+_LONG_RUN = 2**22
+_SHORT_RUN = 2**8
 
 
 def late_pair_totals(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
@@ -16,46 +25,135 @@ def late_pair_totals(loans: DataFrame, schedule: DataFrame, payments: DataFrame)
     A due day has as many pairs as its rows times the payments after it, so one backward pass over
     the loan's days is enough.
     """
+    return (
+        _loan_days(schedule, payments)
+        .where(F.col("late_pairs") > 0)
+        .groupBy("loan_id")
+        .agg(
+            F.sum("late_pairs").alias("late_pairs"),
+            F.min(F.col("next_paid") - F.col("day")).alias("min_par_days"),
+            F.max(F.col("last_paid") - F.col("day")).alias("max_par_days"),
+            _total_at_risk(),
+        )
+        .join(loans.select("loan_id"), "loan_id")
+    )
+
+
+def list_late_pairs(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
+    """For the same loans, `par_days` of every late pair beside the total, sorted by loan and days.
+
+    Each of their pairs with an undated payment gets a row with null days, and those come first.
+    The pairs far outnumber the rows that they come from, so they are never shuffled: Spark sorts
+    pieces of the list, and each piece is unfolded where it lands.
+    """
+    calendars = materialize(_calendars(loans, schedule, payments))
+    is_whole = F.col("pairs") <= _MOST_PAIRS_IN_ONE_PIECE
+    whole = calendars.where(is_whole).withColumnRenamed("undated_pairs", "run_length")
+    pieces = union_all([whole, _runs(calendars.where(~is_whole))])
+
+    gaps = F.flatten(F.transform("due", lambda due: F.transform("paid", lambda paid: paid - due)))
+    run = F.array_repeat("run_days", F.col("run_length").cast("int"))
+    return (
+        pieces.orderBy("loan_id", "run_days", "run_start")
+        .withColumns({"due": _once_per_row("due_days"), "paid": _once_per_row("paid_days")})
+        .withColumn("listed", F.concat(run, F.coalesce(F.sort_array(gaps), F.array())))
+        .select("loan_id", F.explode_outer("listed").alias("par_days"), "total_amount_at_risk")
+        .where(F.col("par_days").isNull() | (F.col("par_days") > 0))
+    )
+
+
+def _loan_days(schedule: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per loan and `day` number, null for undated rows: its `dues`, `payments` and `late_pairs`."""
     dues = schedule.select(
         "loan_id",
-        F.col("expected_payment_date").alias("day"),
+        F.unix_date("expected_payment_date").alias("day"),
         F.col("expected_payment_amount").alias("amount"),
         F.lit(True).alias("is_due"),
     )
-    paid = payments.select("loan_id", F.col("date_paid").alias("day"), F.lit(False).alias("is_due"))
-    days = (
+    paid = payments.select(
+        "loan_id", F.unix_date("date_paid").alias("day"), F.lit(False).alias("is_due")
+    )
+    later = (
+        Window.partitionBy("loan_id")
+        .orderBy(F.desc_nulls_last("day"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    day, later_payments = F.col("day"), F.col("later_payments")
+    paid_day = F.when(F.col("payments") > 0, day)
+    return (
         union_all([dues, paid])
-        .where(F.col("day").isNotNull())
         .groupBy("loan_id", "day")
         .agg(
             F.count_if("is_due").alias("dues"),
             F.sum("amount").alias("amount"),
             F.count_if(~F.col("is_due")).alias("payments"),
         )
-    )
-    later = (
-        Window.partitionBy("loan_id")
-        .orderBy(F.desc("day"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    paid_day = F.when(F.col("payments") > 0, F.col("day"))
-    totals = (
-        days.withColumns(
+        .withColumns(
             {
                 "later_payments": F.sum("payments").over(later),
                 "next_paid": F.min(paid_day).over(later),
                 "last_paid": F.max(paid_day).over(later),
             }
         )
-        .where((F.col("dues") > 0) & (F.col("later_payments") > 0))
+        .withColumn("late_pairs", F.when(day.isNotNull(), F.col("dues") * later_payments))
+    )
+
+
+def _total_at_risk() -> Column:
+    per_day = F.when(F.col("late_pairs") > 0, F.col("amount") * F.col("later_payments"))
+    return F.sum(per_day).cast(CENTS).alias("total_amount_at_risk")
+
+
+def _calendars(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per loan with a late pair, with its `due_days` and `paid_days` and their rows."""
+    day = F.col("day")
+
+    def days_with(rows: Column) -> Column:
+        entry = F.struct(day, rows.alias("rows"))
+        return F.collect_list(F.when(day.isNotNull() & (rows > 0), entry))
+
+    undated = F.sum(F.when(day.isNull(), F.col("payments")).otherwise(0))
+    return (
+        _loan_days(schedule, payments)
         .groupBy("loan_id")
         .agg(
-            F.sum(F.col("dues") * F.col("later_payments")).alias("late_pairs"),
-            F.min(F.datediff("next_paid", "day")).alias("min_par_days"),
-            F.max(F.datediff("last_paid", "day")).alias("max_par_days"),
-            F.sum(F.col("amount") * F.col("later_payments"))
-            .cast(CENTS)
-            .alias("total_amount_at_risk"),
+            _total_at_risk(),
+            F.sum("late_pairs").alias("late_pairs"),
+            (F.sum("dues") * undated).alias("undated_pairs"),
+            (F.sum("dues").cast("double") * F.sum("payments")).alias("pairs"),
+            days_with(F.col("dues")).alias("due_days"),
+            days_with(F.col("payments")).alias("paid_days"),
         )
+        .where(F.col("late_pairs") > 0)
+        .join(loans.select("loan_id"), "loan_id")
+    )
+
+
+def _once_per_row(days: str) -> Column:
+    return F.flatten(F.transform(days, lambda on: F.array_repeat(on["day"], on["rows"].cast("int"))))
+
+
+def _runs(calendars: DataFrame) -> DataFrame:
+    """The loans' lists as short runs: `run_length` rows that all have `run_days`."""
+    loan = ["loan_id", "total_amount_at_risk"]
+    late = (
+        calendars.select(*loan, "paid_days", F.explode("due_days").alias("due"))
+        .select(*loan, "due", F.explode("paid_days").alias("paid"))
+        .groupBy(*loan, (F.col("paid.day") - F.col("due.day")).alias("run_days"))
+        .agg(F.sum(F.col("paid.rows") * F.col("due.rows")).alias("run_length"))
+        .where(F.col("run_days") > 0)
+    )
+    undated = calendars.select(*loan, F.col("undated_pairs").alias("run_length"))
+    runs = union_all([late, undated.where(F.col("run_length") > 0)])
+    long_runs = _cut(runs.withColumn("run_start", F.lit(0)), _LONG_RUN)
+    return _cut(long_runs.repartition("loan_id", "run_days", "run_start"), _SHORT_RUN)
+
+
+def _cut(runs: DataFrame, longest: int) -> DataFrame:
+    start, end = F.col("run_start"), F.col("run_end")
+    return (
+        runs.withColumn("run_end", start + F.col("run_length"))
+        .withColumn("run_start", F.explode(F.sequence(start, end - 1, F.lit(longest))))
+        .withColumn("run_length", F.least(end - start, F.lit(longest)))
+        .drop("run_end")
     )
-    return totals.join(loans.select("loan_id"), "loan_id")

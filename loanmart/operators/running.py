@@ -5,94 +5,109 @@ are cut into consecutive blocks instead: each block runs its own window, and the
 summary of the blocks before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.operators.skew import HotKeys
+from loanmart.operators.unions import union_all
 from loanmart.runtime import materialize
 
 _BLOCK = "_block"
 
 
-def running(
-    rows: DataFrame,
-    groups: HotKeys | None,
-    order: Sequence[str],
-    totals: Mapping[str, Column] | None = None,
-    carried: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add columns that depend on the earlier rows of the same group.
+@dataclass(frozen=True)
+class Sweep:
+    """One ordered pass over each group, which adds columns that depend on its earlier rows.
 
-    Args:
-        groups: the group key, never null, with its hot values; None if all rows form one group.
+    Attributes:
         order: columns that put a group's rows into ascending order, nulls first, without ties.
         totals: new column to the value to sum over this row and all earlier ones.
+        lowest: new column to the value to take the minimum of over the same rows.
         carried: new column to the value to take from the last earlier row where it isn't null.
     """
-    totals, carried = totals or {}, carried or {}
+
+    order: Sequence[str]
+    totals: Mapping[str, Column] = field(default_factory=dict)
+    lowest: Mapping[str, Column] = field(default_factory=dict)
+    carried: Mapping[str, Column] = field(default_factory=dict)
+
+
+Step = Sweep | Callable[[DataFrame], DataFrame]
+
+
+def running(rows: DataFrame, groups: HotKeys | None, *steps: Step) -> DataFrame:
+    """Take the steps in turn. Ordinary groups are shuffled once, however many sweeps there are.
+
+    Args:
+        groups: the group key, never null, with its hot values; None if all rows form one group.
+        steps: sweeps, and between them any functions that change or filter rows one by one.
+    """
+
+    def take_steps(part: DataFrame, sweep_by: Callable[..., DataFrame]) -> DataFrame:
+        group = () if groups is None else groups.key
+        for step in steps:
+            part = sweep_by(part, group, step) if isinstance(step, Sweep) else step(part)
+        return part
+
     if groups is None:
-        return _by_blocks(rows, (), order, totals, carried)
+        return take_steps(rows, _by_blocks)
     if not groups:
-        return _by_window(rows, groups.key, order, totals, carried)
-    ordinary = _by_window(rows.where(~groups.is_hot()), groups.key, order, totals, carried)
-    hot = _by_blocks(rows.where(groups.is_hot()), groups.key, order, totals, carried)
-    return ordinary.unionByName(hot)
-
-
-def _by_window(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Column],
-    carried: Mapping[str, Column],
-) -> DataFrame:
-    ordered = Window.partitionBy(*group).orderBy(*order)
+        return take_steps(rows, _by_window)
+    ordinary, hot = rows.where(~groups.is_hot()), rows.where(groups.is_hot())
+    return union_all([take_steps(ordinary, _by_window), take_steps(hot, _by_blocks)])
+
+
+def _by_window(rows: DataFrame, group: Sequence[str], sweep: Sweep) -> DataFrame:
+    ordered = Window.partitionBy(*group).orderBy(*sweep.order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in totals.items()}
-        | {name: F.last(value, ignorenulls=True).over(earlier) for name, value in carried.items()}
+        {name: F.sum(value).over(so_far) for name, value in sweep.totals.items()}
+        | {name: F.min(value).over(so_far) for name, value in sweep.lowest.items()}
+        | {
+            name: F.last(value, ignorenulls=True).over(earlier)
+            for name, value in sweep.carried.items()
+        }
     )
 
 
-def _by_blocks(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Column],
-    carried: Mapping[str, Column],
-) -> DataFrame:
+def _by_blocks(rows: DataFrame, group: Sequence[str], sweep: Sweep) -> DataFrame:
     # Range boundaries differ from run to run, and both passes below must see the same ones.
-    ranged = rows.repartitionByRange(*group, *order)
+    ranged = rows.repartitionByRange(*group, *sweep.order)
     blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
+    local = _by_window(blocks, [*group, _BLOCK], sweep)
+    opening = F.col("_opening")
+    totals = {
+        name: F.coalesce(F.col(name) + opening[name], name, opening[name]) for name in sweep.totals
+    }
+    combined = (
+        {name: total.cast(local.schema[name].dataType) for name, total in totals.items()}
+        | {name: F.least(name, opening[name]) for name in sweep.lowest}
+        | {name: F.coalesce(name, opening[name]) for name in sweep.carried}
+    )
+    # At most one opening per range partition and one more per hot key, whatever the row count.
+    joined = local.join(F.broadcast(_openings(blocks, group, sweep)), [*group, _BLOCK])
+    return joined.withColumns(combined).drop(_BLOCK, "_opening")
+
+
+def _openings(blocks: DataFrame, group: Sequence[str], sweep: Sweep) -> DataFrame:
+    """For each block, the sweep's values at the end of the block before."""
     summaries = blocks.groupBy(*group, _BLOCK).agg(
-        *(F.sum(value).alias(name) for name, value in totals.items()),
+        *(F.sum(value).alias(name) for name, value in sweep.totals.items()),
+        *(F.min(value).alias(name) for name, value in sweep.lowest.items()),
         *(
-            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
-            for name, value in carried.items()
+            F.max_by(value, F.when(value.isNotNull(), F.struct(*sweep.order))).alias(name)
+            for name, value in sweep.carried.items()
         ),
     )
     earlier = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    openings = summaries.select(
-        *group,
-        _BLOCK,
-        F.struct(
-            *(F.sum(name).over(earlier).alias(name) for name in totals),
-            *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in carried),
-        ).alias("_opening"),
+    opening = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in sweep.totals),
+        *(F.min(name).over(earlier).alias(name) for name in sweep.lowest),
+        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in sweep.carried),
     )
-
-    local = _by_window(blocks, [*group, _BLOCK], order, totals, carried)
-    opening = F.col("_opening")
-    combined = {
-        name: F.coalesce(F.col(name) + opening[name], name, opening[name]).cast(
-            local.schema[name].dataType
-        )
-        for name in totals
-    } | {name: F.coalesce(name, opening[name]) for name in carried}
-    # At most one opening per range partition and one more per hot key, whatever the row count.
-    joined = local.join(F.broadcast(openings), [*group, _BLOCK])
-    return joined.withColumns(combined).drop(_BLOCK, "_opening")
+    return summaries.select(*group, _BLOCK, opening.alias("_opening"))

@@ -6,19 +6,19 @@ loan's running total, so they meet in one ordered pass over that scale, without
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.functions.money import MONEY, total
-from loanmart.operators.ledger import counted_payments, instalments, loan_days, loan_days_so_far
-from loanmart.operators.running import running
+from loanmart.functions.money import MONEY, or_zero
+from loanmart.operators.ledger import counted_payments, instalments
+from loanmart.operators.running import Sweep, running
 from loanmart.operators.skew import HotKeys
 from loanmart.operators.unions import union_all
 
 
 def with_due_so_far(dues: DataFrame, loans: HotKeys) -> DataFrame:
     """Add `due_so_far` to instalments: each plus its loan's earlier ones, by date and then id."""
-    return running(dues, loans, ["day", "schedule_id"], totals={"due_so_far": F.col("due")})
+    return running(dues, loans, Sweep(["day", "schedule_id"], totals={"due_so_far": F.col("due")}))
 
 
 def settle(schedule: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
@@ -29,21 +29,29 @@ def settle(schedule: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     `as_of`, and is at least 0.
     """
     dues = instalments(schedule)
-    loans = HotKeys.of(dues, "loan_id")
-    needed = with_due_so_far(dues, loans).withColumn("depth", -F.col("due_so_far"))
-    reached = _record_highs(payments, as_of).select(
-        "loan_id", F.col("day").alias("reached_on"), (-F.col("paid_to_date")).alias("depth")
+    payment_days = (
+        counted_payments(payments)
+        .where(F.col("day") <= as_of)
+        .groupBy("loan_id", "day")
+        .agg(F.sum("paid").alias("paid"))
     )
-    # Going down the scale, the last record passed is the earliest that covers the instalment.
-    # A record at the very same level comes first, as it has no schedule id.
+    is_due = F.col("schedule_id").isNotNull()
+
+    def onto_one_scale(entries: DataFrame) -> DataFrame:
+        level = F.when(is_due, F.col("due_so_far")).otherwise(F.col("paid_so_far")).cast(MONEY)
+        return entries.select("loan_id", "schedule_id", "day", (-level).alias("depth"))
+
+    # Going down the scale, every payment day passed covers the instalment, and the earliest counts.
+    # A day at the very same level comes first, as it has no schedule id.
     swept = running(
-        union_all([needed, reached]),
-        loans,
-        ["depth", "schedule_id"],
-        carried={"settled_on": F.col("reached_on")},
+        union_all([dues, payment_days]),
+        HotKeys.of(dues, "loan_id"),
+        _both_totals("day", "schedule_id"),
+        onto_one_scale,
+        Sweep(["depth", "schedule_id"], lowest={"settled_on": F.when(~is_due, F.col("day"))}),
     )
     delay = F.greatest(F.datediff(F.coalesce("settled_on", F.lit(as_of)), "day"), F.lit(0))
-    return swept.where(F.col("schedule_id").isNotNull()).select(
+    return swept.where(is_due).select(
         "schedule_id", "loan_id", "day", "settled_on", delay.alias("delay")
     )
 
@@ -54,37 +62,20 @@ def allocate(schedule: DataFrame, payments: DataFrame) -> DataFrame:
     Returns `loan_id`, `payment_id`, `paid_on`, `schedule_id`, `due_on` and `allocated`. Money
     beyond a loan's last instalment has no `schedule_id` and no `due_on`.
     """
-    dues = instalments(schedule)
-    entries = union_all([dues, counted_payments(payments).where(F.col("paid") > 0)])
-    loans = HotKeys.of(entries, "loan_id")
-    summed = running(
-        entries,
-        loans,
-        ["day", "schedule_id", "payment_id"],
-        totals={"due_so_far": F.col("due"), "paid_so_far": F.col("paid")},
-    )
-    is_payment = F.col("payment_id").isNotNull()
-    end = F.when(is_payment, F.col("paid_so_far")).otherwise(F.col("due_so_far")).cast(MONEY)
-    stretches = summed.select(
-        "loan_id",
-        is_payment.alias("is_payment"),
-        F.coalesce("payment_id", "schedule_id").alias("id"),
-        "day",
-        (end - F.coalesce("paid", "due")).cast(MONEY).alias("start"),
-        end.alias("end"),
-    )
+    receipts = counted_payments(payments).where(F.col("paid") > 0)
+    entries = union_all([instalments(schedule), receipts])
     # One endless stretch after each schedule takes what is paid beyond it.
-    surplus = dues.groupBy("loan_id").agg(
-        total("due").alias("start"), F.lit(False).alias("is_payment")
-    )
+    surplus = receipts.groupBy("loan_id").agg(F.lit(True).alias("is_surplus"))
 
     # Every overlap begins where one stretch starts inside the last stretch of the other kind.
     own, is_payment = F.struct("id", "day", "end"), F.col("is_payment")
+    last = {"last_payment": F.when(is_payment, own), "last_due": F.when(~is_payment, own)}
     met = running(
-        union_all([stretches, surplus]),
-        loans,
-        ["start", "is_payment"],
-        carried={"last_payment": F.when(is_payment, own), "last_due": F.when(~is_payment, own)},
+        union_all([entries, surplus]),
+        HotKeys.of(entries, "loan_id"),
+        _both_totals("is_surplus", "day", "schedule_id", "payment_id"),
+        _stretches,
+        Sweep(["start", "is_payment"], carried=last),
     ).select(
         "loan_id",
         "start",
@@ -101,15 +92,19 @@ def allocate(schedule: DataFrame, payments: DataFrame) -> DataFrame:
     ).where(F.col("payment_id").isNotNull() & (F.col("allocated") > 0))
 
 
-def _record_highs(payments: DataFrame, as_of: date) -> DataFrame:
-    """The days on which a loan's `paid_to_date` ended higher than ever before."""
-    earlier = loan_days().rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        counted_payments(payments)
-        .where(F.col("day") <= as_of)
-        .groupBy("loan_id", "day")
-        .agg(F.sum("paid").alias("paid"))
-        .withColumn("paid_to_date", F.sum("paid").over(loan_days_so_far()).cast(MONEY))
-        .withColumn("record", F.greatest(F.max("paid_to_date").over(earlier), F.lit(0)))
-        .where(F.col("paid_to_date") > F.col("record"))
+def _both_totals(*order: str) -> Sweep:
+    return Sweep(order, totals={"due_so_far": F.col("due"), "paid_so_far": F.col("paid")})
+
+
+def _stretches(entries: DataFrame) -> DataFrame:
+    """Where on its running total each entry has its `start` and `end`; the surplus has no end."""
+    is_payment, amount = F.col("payment_id").isNotNull(), F.coalesce("paid", "due")
+    reached = or_zero(F.when(is_payment, F.col("paid_so_far")).otherwise(F.col("due_so_far")))
+    return entries.select(
+        "loan_id",
+        is_payment.alias("is_payment"),
+        F.coalesce("payment_id", "schedule_id").alias("id"),
+        "day",
+        (reached - or_zero(amount)).cast(MONEY).alias("start"),
+        F.when(amount.isNotNull(), reached).alias("end"),
     )

@@ -2,8 +2,9 @@
 
 One fleet loan, one bulk borrower or one placeholder id can own a third of a table. Adaptive
 execution splits such a key only if both sides of a join come straight from a shuffle, and only by
-input size, so it misses joins to an aggregate and joins that multiply rows. The joins here count
-the keys first and cut the hot ones into slices. Slices decide where rows meet, never which.
+input size, so it misses joins to an aggregate and joins that multiply rows. The joins here find
+the hot keys first and cut them into slices. Slices decide where rows meet, never which: the result
+is the same whichever keys are taken to be hot.
 """
 
 from __future__ import annotations
@@ -16,11 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanmart.operators.sizes import is_small
+
 HOT_ROWS_SETTING = "spark.loanmart.hotKeyRows"
 
 _DEFAULT_HOT_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
 
+# How often the smallest hot key is expected in the probe. That sizes it to within about a tenth.
+_SIGHTINGS = 100
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -37,14 +43,19 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> HotKeys:
-        """Find the hot keys of `rows`. This runs them, so pass a scan or something as cheap."""
-        row_count = rows.count()
-        size = _slice_size(rows.sparkSession, row_count)
-        if row_count <= size:
+        """Find the hot keys of `rows`. This runs them, so pass a scan or something as cheap.
+
+        Like Spark's range partitioner it probes the keys at random, so next to nothing is shuffled.
+        """
+        if is_small(rows):
             return cls(key, {})
-        counts = rows.groupBy(F.xxhash64(*key)).count()
-        hot = counts.where(F.col("count") > size).collect()
-        return cls(key, {key_hash: count / size for key_hash, count in hot})
+        spark = rows.sparkSession
+        rate = min(1.0, _SIGHTINGS / _smallest_slice(spark))
+        probe = rows.select(F.xxhash64(*key).alias("key_hash")).sample(rate, seed=0)
+        counts = probe.rollup("key_hash").agg((F.count("*") / rate).alias("rows"))
+        largest = dict(counts.orderBy(F.desc("rows")).limit(_most_slices(spark) + 1).collect())
+        size = _slice_size(spark, total=largest.pop(None, 0))
+        return cls(key, {key_hash: n / size for key_hash, n in largest.items() if n > size})
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -102,26 +113,34 @@ class Pairing:
     @classmethod
     def of(cls, left: DataFrame, right: DataFrame, *key: str) -> Pairing:
         """Count the pairs per key. This runs both sides, so pass scans or something as cheap."""
+        spark = left.sparkSession
         key_hash = F.xxhash64(*key).alias("key_hash")
         sides = left.select(key_hash, F.lit(True).alias("is_left")).union(
             right.select(key_hash, F.lit(False))
         )
         on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-        sizes = sides.groupBy("key_hash").agg(
-            (on_left.cast("double") * on_right).alias("pairs"),
-            (on_left > on_right).alias("long_left"),
+        # A row without a partner is work too.
+        pairs = F.greatest(on_left, F.lit(1.0)) * F.greatest(on_right, F.lit(1.0))
+        large = F.when(pairs > _smallest_slice(spark), F.struct("key_hash", on_left > on_right))
+        counts = (
+            sides.groupBy("key_hash")
+            .agg(pairs.alias("pairs"), large.alias("large"))
+            .rollup("large")
+            .agg(F.sum("pairs").alias("pairs"))
         )
-        pair_count, most = sizes.agg(F.sum("pairs"), F.max("pairs")).first()
-        size = _slice_size(left.sparkSession, pair_count or 0)
-        hot = sizes.where(F.col("pairs") > size).collect() if (most or 0) > size else []
+        largest = counts.orderBy(F.desc("pairs")).limit(_most_slices(spark) + 2).collect()
+        size = _slice_size(spark, total=largest[0].pairs if largest else 0)
+        hot = [(*row.large, row.pairs / size) for row in largest if row.large and row.pairs > size]
         return cls(
-            HotKeys(key, {row.key_hash: row.pairs / size for row in hot if row.long_left}),
-            HotKeys(key, {row.key_hash: row.pairs / size for row in hot if not row.long_left}),
+            HotKeys(key, {key_hash: slices for key_hash, is_left, slices in hot if is_left}),
+            HotKeys(key, {key_hash: slices for key_hash, is_left, slices in hot if not is_left}),
         )
 
-    def join(self, left: DataFrame, right: DataFrame, left_id: str, right_id: str) -> DataFrame:
-        """The inner join of the counted sides, or of any rows of theirs."""
-        slices = []
+    def join(
+        self, left: DataFrame, right: DataFrame, left_id: str, right_id: str, how: str = "inner"
+    ) -> DataFrame:
+        """The inner or left join of the counted sides. Keys and ids are never null."""
+        key, slices = list(self.long_left.key), []
         if self.long_left:
             left = self.long_left.scatter(left, [left_id], "_left_slice")
             right = self.long_left.replicate(right, "_left_slice")
@@ -130,15 +149,29 @@ class Pairing:
             left = self.long_right.replicate(left, "_right_slice")
             right = self.long_right.scatter(right, [right_id], "_right_slice")
             slices.append("_right_slice")
-        return left.join(right, [*self.long_left.key, *slices]).drop(*slices)
+        # With a stated count Spark doesn't merge partitions for the small size of their input.
+        partitions = _partitions(left.sparkSession)
+        left, right = (side.repartition(partitions, *key, *slices) for side in (left, right))
+        pairs = left.join(right, [*key, *slices], how).drop(*slices)
+        if self.long_right:
+            # Such a key always has partners, even if one of its slices got none of them.
+            return pairs.where(F.col(right_id).isNotNull() | ~self.long_right.is_hot())
+        return pairs
 
 
 def _slice_size(spark: SparkSession, total: float) -> float:
-    """The most rows that one key may bring to a task.
+    """The most rows that one key may bring to a task."""
+    return max(_smallest_slice(spark), total / _most_slices(spark))
 
-    It is a fixed share of the total or more, so fewer than `_SLICES_PER_PARTITION` keys per shuffle
-    partition can exceed it. That bounds the list of hot keys whatever the size of the data.
-    """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    smallest = int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-    return max(smallest, total / (partitions * _SLICES_PER_PARTITION))
+
+def _most_slices(spark: SparkSession) -> int:
+    """A slice is at least this part of the total, so fewer keys than this can be hot."""
+    return _partitions(spark) * _SLICES_PER_PARTITION
+
+
+def _smallest_slice(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

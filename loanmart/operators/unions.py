@@ -5,7 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+# Spark 4.1 can plan a union as partitioned like its parts and then run it as if it weren't, which
+# tears groups apart. The setting is read when a query runs, so it has to stay off in the session.
+_UNION_KEEPS_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A part has null for columns that it lacks."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
+    rows = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
+    rows.sparkSession.conf.set(_UNION_KEEPS_PARTITIONING, "false")
+    return rows

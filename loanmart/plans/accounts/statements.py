@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanmart.defaults import REPORT_DATE
 from loanmart.functions.money import MONEY
 from loanmart.operators.ledger import counted_payments, instalments
-from loanmart.operators.running import running
+from loanmart.operators.running import Sweep, running
 from loanmart.operators.settlement import allocate
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.unions import union_all
@@ -35,12 +35,11 @@ def loan_statement(spark: SparkSession, location: str, as_of: date = REPORT_DATE
             F.coalesce("due", -F.col("paid")).alias("amount"),
         )
     )
-    return running(
-        entries,
-        HotKeys.of(entries, "loan_id"),
+    lines = Sweep(
         ["entry_date", "entry_type", "entry_id"],
         totals={"line_no": F.lit(1), "balance": F.col("amount")},
-    ).select(
+    )
+    return running(entries, HotKeys.of(entries, "loan_id"), lines).select(
         "loan_id",
         "line_no",
         "entry_date",

@@ -5,12 +5,11 @@ comes after its first due date, and a loan never paid doesn't. `history` and `st
 arrears by what is actually owed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.operators.late_pairs import late_pair_totals
+from loanmart.operators.late_pairs import late_pair_totals, list_late_pairs
 from loanmart.operators.skew import HotKeys, Pairing, lookup
-from loanmart.operators.unions import union_all
 from loanmart.sources.warehouse import Warehouse
 
 
@@ -21,24 +20,7 @@ def par_report(spark: SparkSession, location: str) -> DataFrame:
     The total counts a schedule row once for every later payment.
     """
     book = Warehouse(spark, location)
-    schedule, payments = book.schedule, book.payments
-    totals = late_pair_totals(book.loans, schedule, payments)
-    dues = lookup(schedule, totals, HotKeys.of(schedule, "loan_id"), ["schedule_id"], "inner")
-    pairs = Pairing.of(schedule, payments, "loan_id").join(
-        dues, payments, "schedule_id", "payment_id"
-    )
-    # Equal rows can be many. The last sort key lets the sort spread them over partitions.
-    return (
-        pairs.where(_is_late_or_undated())
-        .select(
-            "loan_id",
-            _par_days(),
-            "total_amount_at_risk",
-            F.hash("schedule_id", "payment_id").alias("spread"),
-        )
-        .orderBy("loan_id", "par_days", "spread")
-        .drop("spread")
-    )
+    return list_late_pairs(book.loans, book.schedule, book.payments)
 
 
 def par_pairs(spark: SparkSession, location: str) -> DataFrame:
@@ -47,24 +29,25 @@ def par_pairs(spark: SparkSession, location: str) -> DataFrame:
     A loan without any payment gives each of its schedule rows once, with null payment columns.
     """
     book = Warehouse(spark, location)
-    schedule, payments = book.schedule.drop("created_at"), book.payments.drop("created_at")
-    paying = payments.groupBy("loan_id").agg(F.lit(True).alias("has_payment"))
-    loans = book.loans.select("loan_id", "loan_amount").join(paying, "loan_id", "left")
+    schedule = book.schedule.drop("created_at").where(F.col("loan_id").isNotNull())
+    payments, loans = book.payments, book.loans.select("loan_id", "loan_amount")
     dues = lookup(schedule, loans, HotKeys.of(schedule, "loan_id"), ["schedule_id"], "inner")
-    pairs = Pairing.of(schedule, payments, "loan_id").join(
-        dues, payments, "schedule_id", "payment_id"
-    )
-    never_paid = dues.where(F.col("has_payment").isNull())
-    return union_all([pairs.where(_is_late_or_undated()), never_paid]).select(
-        "loan_id",
-        "loan_amount",
-        "schedule_id",
-        "expected_payment_date",
-        "expected_payment_amount",
-        "payment_id",
-        "date_paid",
-        "amount_paid",
-        _par_days(),
+    paid_on, due_on = F.col("date_paid"), F.col("expected_payment_date")
+    return (
+        Pairing.of(schedule, payments, "loan_id")
+        .join(dues, payments, "schedule_id", "payment_id", "left")
+        .where(paid_on.isNull() | (paid_on > due_on))
+        .select(
+            "loan_id",
+            "loan_amount",
+            "schedule_id",
+            "expected_payment_date",
+            "expected_payment_amount",
+            "payment_id",
+            "date_paid",
+            "amount_paid",
+            F.datediff(paid_on, due_on).alias("par_days"),
+        )
     )
 
 
@@ -72,11 +55,3 @@ def par_loan_totals(spark: SparkSession, location: str) -> DataFrame:
     """The report in one row per loan, for books too large to list every pair."""
     book = Warehouse(spark, location)
     return late_pair_totals(book.loans, book.schedule, book.payments)
-
-
-def _par_days() -> Column:
-    return F.datediff("date_paid", "expected_payment_date").alias("par_days")
-
-
-def _is_late_or_undated() -> Column:
-    return F.col("date_paid").isNull() | (F.col("date_paid") > F.col("expected_payment_date"))

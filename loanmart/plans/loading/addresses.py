@@ -7,7 +7,7 @@ Without a warehouse they are trials on a branch of the stored tables that lie in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.operators.running import running
+from loanmart.operators.running import Sweep, running
 from loanmart.operators.skew import HotKeys
 from loanmart.operators.unions import union_all
 from loanmart.operators.validate import validate, well_formed
@@ -72,20 +72,18 @@ def borrower_address_history(
     """
     target = Warehouse.for_writing(spark, source, warehouse)
     landed = read_landed(spark, source, BORROWERS)
-    borrowers = HotKeys.of(landed, "borrower_id")
     arrival = ["landed_at", "row_no"]
     seen = union_all([target.borrowers, well_formed(landed, BORROWERS)]).select(
         "borrower_id", *arrival, F.struct(*_ADDRESS).alias("address")
     )
-    moves = running(seen, borrowers, arrival, carried={"before": F.col("address")}).where(
-        ~F.col("address").eqNullSafe(F.col("before"))
-    )
-    versions = running(moves.drop("before"), borrowers, arrival, totals={"version_no": F.lit(1)})
     history = running(
-        versions.withColumn("latest_first", -F.col("version_no")),
-        borrowers,
-        ["latest_first"],
-        carried={"valid_to": F.col("landed_at")},
+        seen,
+        HotKeys.of(landed, "borrower_id"),
+        Sweep(arrival, carried={"before": F.col("address")}),
+        lambda rows: rows.where(~F.col("address").eqNullSafe(F.col("before"))).drop("before"),
+        Sweep(arrival, totals={"version_no": F.lit(1)}),
+        lambda moves: moves.withColumn("latest_first", -F.col("version_no")),
+        Sweep(["latest_first"], carried={"valid_to": F.col("landed_at")}),
     ).select(
         "borrower_id",
         F.col("version_no").cast("int"),

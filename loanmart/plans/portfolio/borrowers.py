@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanmart.defaults import REPORT_DATE
 from loanmart.functions.money import PRINCIPAL_TOTAL, or_zero, ratio, total
 from loanmart.operators.ledger import ledger_entries, totals_on
-from loanmart.operators.running import running
+from loanmart.operators.running import Sweep, running
 from loanmart.operators.settlement import settle
 from loanmart.sources.warehouse import Warehouse
 
@@ -116,12 +116,11 @@ def exposure_concentration(
         .groupBy("borrower_id")
         .agg(total("balance").alias("exposure"))
     )
-    ranked = running(
-        exposures.withColumn("largest_first", -F.col("exposure")),
-        groups=None,
-        order=["largest_first", "borrower_id"],
+    ranking = Sweep(
+        ["largest_first", "borrower_id"],
         totals={"exposure_rank": F.lit(1), "so_far": F.col("exposure")},
     )
+    ranked = running(exposures.withColumn("largest_first", -F.col("exposure")), None, ranking)
     whole_book = ranked.select(F.sum("exposure")).scalar()
     return ranked.select(
         "borrower_id",

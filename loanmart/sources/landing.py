@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.operators.running import running
+from loanmart.operators.running import Sweep, running
 from loanmart.schema import Table
 from loanmart.sources.folders import Folder
 from loanmart.sources.formats import CSV, cut_to_width
@@ -54,10 +54,8 @@ def read_csv_export(
         "file.file_block_start",
         F.monotonically_increasing_id().alias("line"),
     )
-    order = ["file_path", "file_block_start", "line"]
-    return running(rows, None, order, totals={"row_no": F.lit(1)}).select(
-        *table.landed_schema.names, "ragged"
-    )
+    numbering = Sweep(["file_path", "file_block_start", "line"], totals={"row_no": F.lit(1)})
+    return running(rows, None, numbering).select(*table.landed_schema.names, "ragged")
 
 
 def _positions(header: list[str], table: Table, path: str) -> list[int]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanmart.operators.running import running
+from loanmart.operators.running import Sweep, running
 from loanmart.schema import TABLES, Table
 from loanmart.sources.folders import Folder
 from loanmart.sources.formats import FORMATS, Format, cut_to_width
@@ -46,7 +46,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     order = ["modificationTime", "path"]
-    numbers = running(files.select(*order), None, order, totals={"file_no": F.lit(1)})
+    numbers = running(files.select(*order), None, Sweep(order, totals={"file_no": F.lit(1)}))
     steps = F.split("path", "/")
     name = F.element_at(steps, -1)
     types = [F.when(F.lower(name).endswith(kind.extension), kind.mime_type) for kind in FORMATS]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loanmart.operators.running import running
+from loanmart.operators.running import Sweep, running
 from loanmart.operators.skew import HotKeys, Pairing, lookup
 from tests.tables import assert_same_rows, rows_of
 
@@ -21,7 +21,7 @@ def facts(strained):
 
 
 def largest_task_share(rows):
-    tasks = [task for (task,) in rows_of(rows.select(F.spark_partition_id()))]
+    tasks = [row[0] for row in rows_of(rows.select(F.spark_partition_id(), "*"))]
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 
@@ -44,14 +44,16 @@ def test_lookup_equals_the_plain_join(strained, facts, how):
     assert largest_task_share(found) < 0.33 < largest_task_share(plain)
 
 
-def test_pairing_spreads_a_key_whichever_side_is_long(strained):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_pairing_spreads_a_key_whichever_side_is_long(strained, how):
     def side(name, long_key):
-        key = F.when(F.col("id") < 1000, long_key).otherwise(F.col("id") % 20)
-        return strained.range(1100).select(key.alias("key"), F.col("id").alias(name))
+        number = F.col("id")
+        key = F.when(number < 1000, long_key).when(number < 1100, number % 20).otherwise(-long_key)
+        return strained.range(1105).select(key.alias("key"), number.alias(name))
 
     left, right = side("left_id", 1), side("right_id", 2)
-    pairs = Pairing.of(left, right, "key").join(left, right, "left_id", "right_id")
-    plain = left.join(right, "key")
+    pairs = Pairing.of(left, right, "key").join(left, right, "left_id", "right_id", how)
+    plain = left.join(right, "key", how)
     assert_same_rows(pairs, rows_of(plain))
     assert largest_task_share(pairs) < 0.33 < largest_task_share(plain)
 
@@ -67,17 +69,18 @@ def test_running_equals_the_plain_window(facts, group):
             "number": F.count("*").over(window),
             "total": F.sum("value").over(window),
             "rare_total": F.sum(rare).over(window),
+            "least_value": F.min("value").over(window),
             "last_value": F.last("value", ignorenulls=True).over(earlier),
             "last_rare": F.last(rare, ignorenulls=True).over(earlier),
         }
     )
-    found = running(
-        rows,
-        HotKeys.of(rows, *group) if group else None,
+    sweep = Sweep(
         ["day", "id"],
         totals={"number": F.lit(1), "total": F.col("value"), "rare_total": rare},
+        lowest={"least_value": F.col("value")},
         carried={"last_value": F.col("value"), "last_rare": rare},
     )
+    found = running(rows, HotKeys.of(rows, *group) if group else None, sweep)
     assert found.dtypes == expected.dtypes
     assert_same_rows(found, rows_of(expected))
     assert largest_task_share(found) < 0.45 < largest_task_share(expected)
