@@ -26,6 +26,9 @@ MONTH_FIRST = "M/d/yyyy"
 DAY_FIRST = "d/M/yyyy"
 DATE_FORMS = ("yyyy-MM-dd", MONTH_FIRST, DAY_FIRST, "d-MMM-yyyy", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss")
 
+# A cast reads these forms too, and much faster than a pattern does.
+_ISO_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+
 # What each field of a date form may look like.
 _FIELD_SHAPES = {
     "yyyy": "[1-9][0-9]{3}",
@@ -76,7 +79,8 @@ def read_date_form(cell: Column, form: str) -> Column:
     text = F.trim(cell)
     fields = re.findall(r"y+|M+|d+|H+|m+|s+|.", form)
     shape = "".join(_FIELD_SHAPES[part] if part.isalpha() else re.escape(part) for part in fields)
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, form))
+    day = text.try_cast("date") if form in _ISO_FORMS else F.try_to_date(text, form)
+    return F.when(text.rlike(rf"\A{shape}\z"), day)
 
 
 def read_date(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
@@ -86,15 +90,14 @@ def read_date(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
 
 def read_timestamp(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     """Like `read_date`, but keeps the time of day, without a zone; midnight if there is none."""
-    return F.coalesce(
-        *(
-            F.when(
-                read_date_form(cell, form).isNotNull(),
-                F.to_timestamp_ntz(F.trim(cell), F.lit(form)),
-            )
-            for form in forms
-        )
-    )
+
+    def by_form(form: str) -> Column:
+        day = read_date_form(cell, form)
+        if "H" not in form:
+            return day.cast("timestamp_ntz")
+        return F.when(day.isNotNull(), F.to_timestamp_ntz(F.trim(cell), F.lit(form)))
+
+    return F.coalesce(*map(by_form, forms))
 
 
 def read_cell(cell: Column, kind: DataType) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.functions.money import MONEY
-from loanmart.operators.ledger import daily_ledger, loan_days
+from loanmart.functions.money import MONEY, at_least_zero, total
+from loanmart.operators.ledger import daily_ledger, loan_days, sum_by_day
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.unions import union_all
 
@@ -23,7 +23,6 @@ def standing_at_release(loans: DataFrame, entries: DataFrame) -> DataFrame:
         "overdue_amount": F.col("amount_at_risk"),
         "due_to_date": F.col("due_to_date"),
     }
-    sums = [F.sum(name).alias(name) for name in levels]
     owned = loans.where(F.col("borrower_id").isNotNull()).select(
         "loan_id", "borrower_id", "date_of_release"
     )
@@ -38,15 +37,21 @@ def standing_at_release(loans: DataFrame, entries: DataFrame) -> DataFrame:
     timeline = (
         union_all([changes, eves.withColumn("is_eve", F.lit(True))])
         .groupBy("borrower_id", "day")
-        .agg(*sums, F.max("is_eve").alias("is_eve"))
+        .agg(*(F.sum(name).alias(name) for name in levels), F.max("is_eve").alias("is_eve"))
         .withColumn("all", F.struct(*(F.sum(name).over(so_far).alias(name) for name in levels)))
         .where("is_eve")
         .select("borrower_id", "day", "all")
     )
     own = (
-        changes.where(F.col("day") < F.col("date_of_release"))
+        sum_by_day(entries)
+        .join(owned, "loan_id")
+        .where(F.col("day") < F.col("date_of_release"))
         .groupBy("loan_id")
-        .agg(F.struct(*sums).alias("own"))
+        .agg(
+            total("due").alias("due_to_date"),
+            at_least_zero(F.sum("due") - F.sum("paid")).alias("amount_at_risk"),
+        )
+        .select("loan_id", F.struct(*(v.alias(name) for name, v in levels.items())).alias("own"))
     )
     hot = HotKeys.of(eves, "borrower_id", "day")
     others = {name: F.zeroifnull(f"all.{name}") - F.zeroifnull(f"own.{name}") for name in levels}

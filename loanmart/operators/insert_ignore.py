@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanmart.operators.sieve import keys_to_check
 from loanmart.operators.skew import HotKeys, lookup
-from loanmart.operators.unions import union_all
 from loanmart.operators.validate import DEFECTS
+from loanmart.runtime import materialize
 from loanmart.schema import Table
 
 # A row's status is the first of these that applies.
@@ -21,85 +22,78 @@ def classify(
     parents: DataFrame | None,
     order: Sequence[str] = ("row_no",),
 ) -> DataFrame:
-    """Give each validated row its `status`.
+    """Give each validated row its `status`. The work is done here, once, into the shared folder.
 
     A row with a defect or an unknown parent doesn't claim its key, so a later correction gets in.
     `faulty_cell` is extended to orphans (their parent cell) and duplicates (their key cell), and
-    `kept_<order column>` tells a duplicate which row was inserted in its place.
+    `kept_<order column>` tells a duplicate which row was inserted in its place. Only refused rows
+    are sure to keep their original `cells`.
 
     Args:
         stored: the table's present rows; only the key is read.
         parents: the rows that may be referred to; only the key is read.
         order: the columns that give the source order, without ties.
     """
-    hot_keys = HotKeys.of(rows, table.key)
+    hot = HotKeys.of(rows, table.key)
+    taken = keys_to_check(stored, rows, table.key).withColumn("taken", F.lit("exists"))
     if table.parent:
         rows = _refuse_orphans(rows, table, parents, order)
 
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    claims = union_all(
-        [
-            rows.where(F.col("defect").isNull()).select(table.key, position.alias("kept")),
-            known_keys(rows, stored, table.key).withColumn("is_stored", F.lit(True)),
-        ]
-    )
-    # Most keys are claimed once. Only the others have to be joined back to the rows.
-    contested = (
-        claims.groupBy(table.key)
-        .agg(
-            F.min("kept").alias("kept"),
-            F.max("is_stored").alias("is_stored"),
-            F.count("*").alias("claims"),
-        )
-        .where(F.col("claims") > 1)
-        .drop("claims")
-    )
-    status = (
-        F.when(F.col("defect").isNotNull(), F.col("defect"))
-        .when(F.col("is_stored"), "exists")
-        .when(F.col("kept") != position, "duplicate")
-        .otherwise("insert")
-    )
-    is_duplicate = F.col("status") == "duplicate"
-    key_cell = F.when(is_duplicate, _cell_name(table, table.key))
-    kept = F.when(is_duplicate, F.col("kept"))
-    return (
-        lookup(rows, contested, hot_keys, order)
-        .withColumn("status", status)
-        .withColumns(
-            {"faulty_cell": F.coalesce("faulty_cell", key_cell)}
-            | {f"kept_{name}": kept[name] if len(order) > 1 else kept for name in order}
-        )
-        .drop("defect", "is_stored", "kept")
+    # One shuffle by key serves both the join to the stored keys and the search for the first claim.
+    place, stopped = F.struct(*order), F.coalesce("defect", "taken")
+    first_claim = F.min(F.when(stopped.isNull(), place)).over(Window.partitionBy(*hot.sliced_key))
+    may_be_refused = F.col("defect").isNotNull() | F.col("rival").isNotNull() | hot.is_hot()
+    claims = materialize(
+        hot.scatter(rows, order)
+        .join(hot.replicate(taken), hot.sliced_key, "left")
+        .withColumn("rival", first_claim)
+        .withColumn("rival", F.when(stopped.isNull() & (F.col("rival") != place), F.col("rival")))
+        .withColumn("cells", F.when(may_be_refused, F.col("cells")))
+        .drop(hot.slice_column)
     )
+    if hot:
+        claims = _across_slices(claims, table.key, hot.is_hot() & stopped.isNull(), place)
 
-
-def known_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The keys of `stored` that `rows` name.
-
-    The join is this way about so that Spark can broadcast a small delivery, and then only scans
-    the key column of a large stored table instead of shuffling it.
-    """
-    return stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
+    is_duplicate = F.col("rival").isNotNull()
+    return claims.withColumns(
+        {
+            "status": F.coalesce(stopped, F.when(is_duplicate, "duplicate"), F.lit("insert")),
+            "faulty_cell": _blame(is_duplicate, table, table.key),
+            **{f"kept_{name}": F.col("rival")[name] for name in order},
+        }
+    ).drop("defect", "taken", "rival")
 
 
 def _refuse_orphans(
     rows: DataFrame, table: Table, parents: DataFrame, row_id: Sequence[str]
 ) -> DataFrame:
     key = table.parent.key
-    found = known_keys(rows, parents, key).withColumn("has_parent", F.lit(True))
+    found = keys_to_check(parents, rows, key).withColumn("has_parent", F.lit(True))
     is_orphan = F.col("defect").isNull() & F.col(key).isNotNull() & F.col("has_parent").isNull()
     return (
         lookup(rows, found, HotKeys.of(rows, key), row_id)
         .withColumns(
             {
                 "defect": F.coalesce("defect", F.when(is_orphan, "orphan")),
-                "faulty_cell": F.coalesce("faulty_cell", F.when(is_orphan, _cell_name(table, key))),
+                "faulty_cell": _blame(is_orphan, table, key),
             }
         )
         .drop("has_parent")
     )
 
 
-def _cell_name(table: Table, column: str) -> str:
-    return next(cell.name for cell in table.cells if cell.column == column)
+def _across_slices(claims: DataFrame, key: str, contends: Column, place: Column) -> DataFrame:
+    """Make the first claim of a whole hot key the `rival` of its claims in all slices."""
+    # One row per hot key, and there are fewer of those than slices.
+    firsts = materialize(claims.where(contends).groupBy(key).agg(F.min(place).alias("first")))
+    beaten_by = F.when(contends & (F.col("first") != place), F.col("first"))
+    return (
+        claims.join(F.broadcast(firsts), key, "left")
+        .withColumn("rival", F.coalesce(beaten_by, "rival"))
+        .drop("first")
+    )
+
+
+def _blame(condition: Column, table: Table, column: str) -> Column:
+    name = next(cell.name for cell in table.cells if cell.column == column)
+    return F.coalesce("faulty_cell", F.when(condition, name))

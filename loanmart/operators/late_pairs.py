@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.money import CENTS
 from loanmart.operators.unions import union_all
-from loanmart.runtime import materialize
+from loanmart.runtime import materialize, shuffle_partitions
 
 # A loan with more pairs than this is listed in runs of equal rows, spread over many tasks.
 _MOST_PAIRS_IN_ONE_PIECE = 10_000
@@ -53,8 +53,11 @@ def list_late_pairs(loans: DataFrame, schedule: DataFrame, payments: DataFrame)
 
     gaps = F.flatten(F.transform("due", lambda due: F.transform("paid", lambda paid: paid - due)))
     run = F.array_repeat("run_days", F.col("run_length").cast("int"))
+    order = ["loan_id", "run_days", "run_start"]
+    # With a stated count Spark doesn't merge ranges for the small size of the folded pieces.
     return (
-        pieces.orderBy("loan_id", "run_days", "run_start")
+        pieces.repartitionByRange(shuffle_partitions(loans.sparkSession), *order)
+        .sortWithinPartitions(*order)
         .withColumns({"due": _once_per_row("due_days"), "paid": _once_per_row("paid_days")})
         .withColumn("listed", F.concat(run, F.coalesce(F.sort_array(gaps), F.array())))
         .select("loan_id", F.explode_outer("listed").alias("par_days"), "total_amount_at_risk")
@@ -130,7 +133,8 @@ def _calendars(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> Da
 
 
 def _once_per_row(days: str) -> Column:
-    return F.flatten(F.transform(days, lambda on: F.array_repeat(on["day"], on["rows"].cast("int"))))
+    repeated = F.transform(days, lambda on: F.array_repeat(on["day"], on["rows"].cast("int")))
+    return F.flatten(repeated)
 
 
 def _runs(calendars: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.skew import HotKeys
 from loanmart.operators.unions import union_all
-from loanmart.runtime import materialize
+from loanmart.runtime import materialize, shuffle_partitions
 
 _BLOCK = "_block"
 
@@ -79,7 +79,8 @@ def _by_blocks(rows: DataFrame, group: Sequence[str], sweep: Sweep) -> DataFrame
     ranged = rows.repartitionByRange(*group, *sweep.order)
     blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
-    local = _by_window(blocks, [*group, _BLOCK], sweep)
+    one_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
+    local = _by_window(one_per_task, [*group, _BLOCK], sweep)
     opening = F.col("_opening")
     totals = {
         name: F.coalesce(F.col(name) + opening[name], name, opening[name]) for name in sweep.totals

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_SPLIT_BYTES = 128 * 2**20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind `rows`. An input of unknown size counts as huge."""
@@ -12,3 +14,12 @@ def input_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` read is within the size that Spark would hand to every task whole."""
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Ahead of costly work per row, deal out an input that has too few splits to busy all cores.
+
+    A larger input is left where it is, so this never shuffles more than one split per core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if input_bytes(rows) < cores * _SPLIT_BYTES else rows

@@ -14,10 +14,12 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanmart.operators.sizes import is_small
+from loanmart.operators.unions import union_all
+from loanmart.runtime import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.loanmart.hotKeyRows"
 
@@ -36,10 +38,12 @@ class HotKeys:
         key: the key columns.
         slices: how many slices each hot key needs, by the hash of the key. Hashes serve for keys
             of any type, and for null. If two keys share one, the other is merely sliced too.
+        slice_column: the column that says which slice of its key a row is in.
     """
 
     key: Sequence[str]
     slices: Mapping[int, float]
+    slice_column: str = "_slice"
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> HotKeys:
@@ -51,7 +55,7 @@ class HotKeys:
             return cls(key, {})
         spark = rows.sparkSession
         rate = min(1.0, _SIGHTINGS / _smallest_slice(spark))
-        probe = rows.select(F.xxhash64(*key).alias("key_hash")).sample(rate, seed=0)
+        probe = rows.select(*key).sample(rate, seed=0).select(F.xxhash64(*key).alias("key_hash"))
         counts = probe.rollup("key_hash").agg((F.count("*") / rate).alias("rows"))
         largest = dict(counts.orderBy(F.desc("rows")).limit(_most_slices(spark) + 1).collect())
         size = _slice_size(spark, total=largest.pop(None, 0))
@@ -60,17 +64,27 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.slices)
 
+    @property
+    def sliced_key(self) -> list[str]:
+        """The columns to join or group by after `scatter` and `replicate`."""
+        return [*self.key, self.slice_column] if self else list(self.key)
+
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
         return F.xxhash64(*self.key).isin(*self.slices)
 
-    def scatter(self, rows: DataFrame, row_id: Sequence[str], name: str) -> DataFrame:
+    def scatter(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Put each row into one slice of its key, by its id, so a retried task does the same."""
-        return rows.withColumn(name, F.pmod(F.hash(*row_id), self._slice_count()))
+        if not self:
+            return rows
+        return rows.withColumn(self.slice_column, F.pmod(F.hash(*row_id), self._slice_count()))
 
-    def replicate(self, rows: DataFrame, name: str) -> DataFrame:
+    def replicate(self, rows: DataFrame) -> DataFrame:
         """Put each row into every slice of its key."""
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+        if not self:
+            return rows
+        every_slice = F.sequence(F.lit(0), self._slice_count() - 1)
+        return rows.withColumn(self.slice_column, F.explode(every_slice))
 
     def _slice_count(self) -> Column:
         # Powers of two keep this to a few set lookups, however many keys are hot.
@@ -92,11 +106,25 @@ def lookup(
         row_id: columns that tell apart the rows of a key.
         how: inner, left, left_semi or left_anti.
     """
+    joined = hot.scatter(rows, row_id).join(hot.replicate(details), hot.sliced_key, how)
+    return joined.drop(hot.slice_column)
+
+
+def with_group_values(rows: DataFrame, hot: HotKeys, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add to each row the named aggregates over all rows of its key, which is never null.
+
+    Ordinary keys get a window. The rows of hot keys aren't shuffled at all.
+    """
+    whole_key = Window.partitionBy(*hot.key)
+    ordinary = rows.where(~hot.is_hot()).withColumns(
+        {name: value.over(whole_key) for name, value in aggregates.items()}
+    )
     if not hot:
-        return rows.join(details, list(hot.key), how)
-    scattered = hot.scatter(rows, row_id, "_slice")
-    replicated = hot.replicate(details, "_slice")
-    return scattered.join(replicated, [*hot.key, "_slice"], how).drop("_slice")
+        return ordinary
+    crowded = rows.where(hot.is_hot())
+    # One row per hot key, and there are fewer of those than slices.
+    values = crowded.groupBy(*hot.key).agg(*(value.alias(n) for n, value in aggregates.items()))
+    return union_all([ordinary, crowded.join(F.broadcast(values), list(hot.key))])
 
 
 @dataclass(frozen=True)
@@ -131,28 +159,24 @@ class Pairing:
         largest = counts.orderBy(F.desc("pairs")).limit(_most_slices(spark) + 2).collect()
         size = _slice_size(spark, total=largest[0].pairs if largest else 0)
         hot = [(*row.large, row.pairs / size) for row in largest if row.large and row.pairs > size]
-        return cls(
-            HotKeys(key, {key_hash: slices for key_hash, is_left, slices in hot if is_left}),
-            HotKeys(key, {key_hash: slices for key_hash, is_left, slices in hot if not is_left}),
-        )
+        long_left = {key_hash: slices for key_hash, is_left, slices in hot if is_left}
+        long_right = {key_hash: slices for key_hash, is_left, slices in hot if not is_left}
+        return cls(HotKeys(key, long_left, "_left_slice"), HotKeys(key, long_right, "_right_slice"))
 
     def join(
         self, left: DataFrame, right: DataFrame, left_id: str, right_id: str, how: str = "inner"
     ) -> DataFrame:
         """The inner or left join of the counted sides. Keys and ids are never null."""
-        key, slices = list(self.long_left.key), []
-        if self.long_left:
-            left = self.long_left.scatter(left, [left_id], "_left_slice")
-            right = self.long_left.replicate(right, "_left_slice")
-            slices.append("_left_slice")
-        if self.long_right:
-            left = self.long_right.replicate(left, "_right_slice")
-            right = self.long_right.scatter(right, [right_id], "_right_slice")
-            slices.append("_right_slice")
+        left = self.long_right.replicate(self.long_left.scatter(left, [left_id]))
+        right = self.long_left.replicate(self.long_right.scatter(right, [right_id]))
+        key = list(dict.fromkeys(self.long_left.sliced_key + self.long_right.sliced_key))
         # With a stated count Spark doesn't merge partitions for the small size of their input.
-        partitions = _partitions(left.sparkSession)
-        left, right = (side.repartition(partitions, *key, *slices) for side in (left, right))
-        pairs = left.join(right, [*key, *slices], how).drop(*slices)
+        partitions = shuffle_partitions(left.sparkSession)
+        pairs = (
+            left.repartition(partitions, *key)
+            .join(right.repartition(partitions, *key), key, how)
+            .drop(self.long_left.slice_column, self.long_right.slice_column)
+        )
         if self.long_right:
             # Such a key always has partners, even if one of its slices got none of them.
             return pairs.where(F.col(right_id).isNotNull() | ~self.long_right.is_hot())
@@ -166,12 +190,8 @@ def _slice_size(spark: SparkSession, total: float) -> float:
 
 def _most_slices(spark: SparkSession) -> int:
     """A slice is at least this part of the total, so fewer keys than this can be hot."""
-    return _partitions(spark) * _SLICES_PER_PARTITION
+    return shuffle_partitions(spark) * _SLICES_PER_PARTITION
 
 
 def _smallest_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

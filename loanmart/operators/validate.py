@@ -1,5 +1,7 @@
 """Turn source rows into typed rows, and name what is wrong with those that can't be loaded."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +23,9 @@ def validate(source: DataFrame, table: Table) -> DataFrame:
         - `dates_nulled`, true if an unreadable lenient cell was read as null.
     """
     names = [cell.name for cell in table.cells]
-    typed = source.select(
-        *(name for name in source.columns if name not in names),
-        F.struct(*names).alias("cells"),
-        *(
-            read_cell(F.col(cell.name), table.columns[cell.column]).alias(cell.column)
-            for cell in table.cells
-        ),
-    )
-    checks = _checks(table)
-    if "ragged" in source.columns:
-        checks.insert(0, (F.col("ragged"), "ragged", None))
-    nulled = [F.when(_is_unreadable(cell), True) for cell in table.cells if cell.lenient]
-    return typed.withColumns(
-        {
-            "defect": _first_match([(failed, defect) for failed, defect, _ in checks]),
-            "faulty_cell": _first_match([(failed, name) for failed, _, name in checks]),
-            "dates_nulled": F.coalesce(*nulled, F.lit(False)),
-        }
-    ).drop("ragged")
+    others = [name for name in source.columns if name not in names]
+    typed = source.select(*others, F.struct(*names).alias("cells"), *_values(table))
+    return typed.withColumns(_verdict(table, "ragged" in others)).drop("ragged")
 
 
 def well_formed(source: DataFrame, table: Table) -> DataFrame:
@@ -48,6 +34,27 @@ def well_formed(source: DataFrame, table: Table) -> DataFrame:
     return sound.drop("cells", "defect", "faulty_cell", "dates_nulled")
 
 
+@cache
+def _values(table: Table) -> list[Column]:
+    return [
+        read_cell(F.col(cell.name), table.columns[cell.column]).alias(cell.column)
+        for cell in table.cells
+    ]
+
+
+@cache
+def _verdict(table: Table, may_be_ragged: bool) -> dict[str, Column]:
+    checks = _checks(table)
+    if may_be_ragged:
+        checks.insert(0, (F.col("ragged"), "ragged", None))
+    nulled = [F.when(_is_unreadable(cell), True) for cell in table.cells if cell.lenient]
+    return {
+        "defect": _first_match([(failed, defect) for failed, defect, _ in checks]),
+        "faulty_cell": _first_match([(failed, name) for failed, _, name in checks]),
+        "dates_nulled": F.coalesce(*nulled, F.lit(False)),
+    }
+
+
 def _checks(table: Table) -> list[tuple[Column, str, str | None]]:
     """Each way for a row to fail, as (condition, defect, cell name), in order of precedence."""
     checks = []

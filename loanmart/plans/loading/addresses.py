@@ -15,7 +15,7 @@ from loanmart.plans.loading.loader import refused
 from loanmart.runtime import materialize
 from loanmart.schema import BORROWERS
 from loanmart.sources.landing import read_landed
-from loanmart.sources.warehouse import REFUSED, Warehouse
+from loanmart.sources.warehouse import Warehouse
 
 ADDRESS_HISTORY = "borrower_address_history"
 
@@ -56,9 +56,8 @@ def borrower_upsert(spark: SparkSession, source: str, warehouse: str | None = No
         .withColumns({c: F.when(stays, F.col(c)).otherwise(new) for c, new in changes.items()})
         .drop("new", "is_stored")
     )
-    batch = dimension.stage(merged.drop("action"), replace=True)
-    batch.attach(REFUSED, refused(landed.withColumnRenamed("defect", "status"), BORROWERS))
-    batch.commit()
+    defective = refused(landed.withColumnRenamed("defect", "status"), BORROWERS)
+    dimension.stage(merged.drop("action"), replace=True, refused=defective).commit()
     return merged.select(*BORROWERS.columns, "action")
 
 

@@ -8,15 +8,18 @@ inserts nothing, and a load that stopped is finished by simply running it again.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.operators.insert_ignore import classify
-from loanmart.runtime import concurrently, materialize
-from loanmart.schema import TIERS, Table
-from loanmart.sources.batches import StagedBatch
-from loanmart.sources.warehouse import REFUSED, Warehouse
+from loanmart.operators.unions import union_all
+from loanmart.runtime import concurrently
+from loanmart.schema import TABLES, Table
+from loanmart.sources.batches import BatchTable, StagedBatch
+from loanmart.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -63,27 +66,30 @@ def stage_load(
     tag: str | None = None,
 ) -> StagedLoad:
     """Do all the work of `load` except the commits."""
-    targets = {table: warehouse.table(table) for table in validated}
     outcomes: dict[Table, DataFrame] = {}
+    batches: dict[Table, StagedBatch] = {}
 
-    def decide(table: Table) -> DataFrame:
-        parents = None
-        if table.parent:
-            parents = warehouse.read(table.parent).select(table.parent.key)
+    def parents_of(table: Table) -> DataFrame:
+        known = [warehouse.read(table.parent)]
         if table.parent in outcomes:
-            parents = parents.union(inserted(outcomes[table.parent]).select(table.parent.key))
-        stored = targets[table].read()
-        return materialize(classify(validated[table], table, stored, parents, order))
-
-    def write(table: Table) -> StagedBatch:
-        rows = outcomes[table]
-        batch = targets[table].stage(as_stored(inserted(rows), table, load_time), tag=tag)
-        batch.attach(REFUSED, refused(rows, table))
-        return batch
-
-    for tier in TIERS:
-        outcomes |= concurrently(warehouse.spark, decide, [t for t in tier if t in validated])
-    return StagedLoad(outcomes, concurrently(warehouse.spark, write, outcomes))
+            known.append(inserted(outcomes[table.parent]))
+        return union_all(rows.select(table.parent.key) for rows in known)
+
+    def write(table: Table, target: BatchTable) -> None:
+        new_rows = as_stored(inserted(outcomes[table]), table, load_time)
+        batches[table] = target.stage(new_rows, tag=tag, refused=refused(outcomes[table], table))
+
+    def decide_and_write(table: Table) -> None:
+        target, parents = warehouse.table(table), parents_of(table) if table.parent else None
+        outcomes[table] = classify(validated[table], table, target.read(), parents, order)
+        # Children need their parent's decisions, but they needn't wait for it to be written.
+        steps = [partial(decide_and_write, child) for child in validated if child.parent is table]
+        concurrently(warehouse.spark, call, [*steps, partial(write, table, target)])
+
+    first = [table for table in validated if table.parent not in validated]
+    concurrently(warehouse.spark, decide_and_write, first)
+    tables = [table for table in TABLES if table in validated]
+    return StagedLoad({t: outcomes[t] for t in tables}, {t: batches[t] for t in tables})
 
 
 def inserted(outcome: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The Spark session, and the shared folder that jobs keep intermediate results in."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -27,6 +28,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many partitions the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives all of them."""
     context = spark.sparkContext
@@ -60,3 +66,8 @@ def concurrently(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in started.items()}
+
+
+def ship_with_tasks(module: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors needn't install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanmart.runtime import concurrently
 from loanmart.sources.folders import Folder
 
 _BATCHES = "batch=*"
 _REPLACES_EARLIER = "_REPLACES_EARLIER"
+_REFUSED = "_refused"
 _NOTE = "_note.json"
 
 
@@ -29,10 +31,6 @@ class StagedBatch:
     folder: Folder
     target: Folder
 
-    def attach(self, name: str, rows: DataFrame) -> None:
-        """Write side rows that are committed with the batch without being part of the table."""
-        rows.write.parquet(f"{self.folder.path}/_{name}")
-
     def note(self, facts: dict) -> None:
         """Record a few facts that are committed with the batch, such as what it was made from."""
         self.folder.write_note(_NOTE, json.dumps(facts, indent=2))
@@ -90,12 +88,12 @@ class BatchTable:
         latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
         return latest.select(*key, "latest.*")
 
-    def read_attached(self, name: str) -> DataFrame:
-        """The side rows of that name from all committed batches."""
-        holders = self._folder.names_holding(_BATCHES, f"_{name}")
+    def read_refused(self) -> DataFrame:
+        """The rows that were turned down while the committed batches were made."""
+        holders = self._folder.names_holding(_BATCHES, _REFUSED)
         if not holders:
-            raise FileNotFoundError(f"no batch of {self._folder.path} has {name} rows")
-        paths = [f"{self._folder.path}/{batch}/_{name}/*.parquet" for batch in holders]
+            raise FileNotFoundError(f"no batch of {self._folder.path} records refused rows")
+        paths = [f"{self._folder.path}/{batch}/{_REFUSED}/*.parquet" for batch in holders]
         return self._folder.spark.read.option("mergeSchema", True).parquet(*paths)
 
     def last_note(self) -> dict | None:
@@ -105,14 +103,26 @@ class BatchTable:
         return json.loads((self._folder / self._batches[-1]).read_note(_NOTE) or "null")
 
     def has_tag(self, tag: str) -> bool:
-        """Whether a batch with this tag is committed, which tells a repeated write to stand down."""
+        """Whether a batch with this tag is committed, so that it must not be written again."""
         return bool(self._folder.names_holding(_BATCHES, f"_TAG-{tag}"))
 
-    def stage(self, rows: DataFrame, replace: bool = False, tag: str | None = None) -> StagedBatch:
-        """Write the next batch. With `replace` it will stand for the whole table."""
+    def stage(
+        self,
+        rows: DataFrame,
+        replace: bool = False,
+        tag: str | None = None,
+        refused: DataFrame | None = None,
+    ) -> StagedBatch:
+        """Write the next batch. With `replace` it will stand for the whole table.
+
+        `refused` rows are committed with the batch, without being part of the table.
+        """
         number = int(self._batches[-1].partition("=")[2]) + 1 if self._batches else 0
         staged = self._folder / f"_staged-{uuid.uuid4().hex}"
-        rows.write.parquet(staged.path)
+        parts = {staged.path: rows}
+        if refused is not None:
+            parts[f"{staged.path}/{_REFUSED}"] = refused
+        concurrently(staged.spark, lambda path: parts[path].write.parquet(path, "append"), parts)
         if replace:
             staged.write_note(_REPLACES_EARLIER)
         if tag:

@@ -7,16 +7,12 @@ and gives null for a file that is broken anywhere. No type is guessed and no fil
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from loanmart.sources import workbook
-
-# The workbook reader travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(workbook)
+from loanmart.sources.workbook import read_first_tab
 
 # No quantifier gives anything back, so matching takes linear time and no stack, on any text.
 _CSV_CELL = r'(?>"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'
@@ -87,11 +83,10 @@ def _decode_sheet(content: Column) -> Column:
 
 
 def _decode_workbook(content: Column) -> Column:
-    read_first_tab = workbook.read_first_tab
-
-    @F.pandas_udf(ArrayType(ArrayType(StringType())))
-    def first_tabs(contents: pd.Series) -> pd.Series:
-        return contents.map(read_first_tab)
+    @F.arrow_udf(ArrayType(ArrayType(StringType())))
+    def first_tabs(contents: pa.Array) -> pa.Array:
+        tabs = [read_first_tab(content.as_py()) for content in contents]
+        return pa.array(tabs, pa.list_(pa.list_(pa.string())))
 
     # Marked so that the optimizer doesn't copy it into filters, which would decode files twice.
     return first_tabs.asNondeterministic()(content)

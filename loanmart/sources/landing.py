@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.operators.running import Sweep, running
+from loanmart.operators.numbering import number_as_read
 from loanmart.schema import Table
 from loanmart.sources.folders import Folder
 from loanmart.sources.formats import CSV, cut_to_width
@@ -52,10 +52,9 @@ def read_csv_export(
         F.coalesce(width > len(numbered), F.lit(False)).alias("ragged"),
         "file.file_path",
         "file.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
     )
-    numbering = Sweep(["file_path", "file_block_start", "line"], totals={"row_no": F.lit(1)})
-    return running(rows, None, numbering).select(*table.landed_schema.names, "ragged")
+    in_order = number_as_read(rows, ["file_path", "file_block_start"], "row_no")
+    return in_order.select(*table.landed_schema.names, "ragged")
 
 
 def _positions(header: list[str], table: Table, path: str) -> list[int]:

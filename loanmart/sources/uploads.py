@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanmart.operators.running import Sweep, running
+from loanmart.operators.numbering import number_by
+from loanmart.operators.sizes import spread
 from loanmart.schema import TABLES, Table
 from loanmart.sources.folders import Folder
 from loanmart.sources.formats import FORMATS, Format, cut_to_width
@@ -46,7 +47,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     order = ["modificationTime", "path"]
-    numbers = running(files.select(*order), None, Sweep(order, totals={"file_no": F.lit(1)}))
+    numbers = number_by(files.select(*order), order, "file_no")
     steps = F.split("path", "/")
     name = F.element_at(steps, -1)
     types = [F.when(F.lower(name).endswith(kind.extension), kind.mime_type) for kind in FORMATS]
@@ -70,7 +71,8 @@ def decode(files: DataFrame, formats: Sequence[Format] = FORMATS) -> DataFrame:
     decoded = F.coalesce(*(kind.decode(F.when(is_of[kind], F.col("content"))) for kind in formats))
     rows = F.col("rows")
     return (
-        files.withColumns(
+        spread(files, "file_no")
+        .withColumns(
             {
                 "reader": F.coalesce(*(F.when(is_of[kind], kind.reader) for kind in formats)),
                 "rows": F.array_compact(F.transform(decoded, cut_to_width)),

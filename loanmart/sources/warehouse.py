@@ -20,8 +20,6 @@ from loanmart.schema import BORROWERS, LOANS, PAYMENTS, SCHEDULES, TABLES, Table
 from loanmart.sources.batches import BatchTable
 from loanmart.sources.folders import Folder
 
-REFUSED = "refused"
-
 _OPENING_NOTE = "_opening.json"
 _ORIGIN = (StructField("source_file_no", LongType()), StructField("source_row_no", LongType()))
 
@@ -86,7 +84,7 @@ class Warehouse:
 
     def refused(self, table: Table) -> DataFrame:
         """The rows that committed loads of a table refused, with their cells and the reason."""
-        return self.table(table).read_attached(REFUSED)
+        return self.table(table).read_refused()
 
     @property
     def borrowers(self) -> DataFrame:
@@ -123,3 +121,10 @@ def compact_warehouse(warehouse: Warehouse, min_batches: int = 50) -> None:
         batches = warehouse.table(table)
         if len(batches.paths()) >= min_batches:
             batches.replace(batches.read().orderBy(table.key))
+
+
+def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a Spark SQL query of your own. It sees the four tables as views of their names."""
+    for table in TABLES:
+        warehouse.read(table).createOrReplaceTempView(table.name)
+    return warehouse.spark.sql(statement)

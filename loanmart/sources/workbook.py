@@ -3,17 +3,21 @@
 import io
 import math
 import posixpath
-import re
+import string
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from loanmart.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 _DATE_FORMAT_ID = "14"
 _DAY_ZERO = date(1899, 12, 30)
 _DAY_ZERO_1904 = date(1904, 1, 1)
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
+_MOST_COLUMNS = 2**14
 
 
 def read_first_tab(content: bytes | None) -> list[list[str]] | None:
@@ -34,9 +38,16 @@ def _rows(archive: zipfile.ZipFile) -> Iterator[list[str]]:
     book_part = _links(archive, "")["officeDocument"]
     book, links = _parse(archive, book_part), _links(archive, book_part)
 
+    # All parts share the book's namespace. Full tags are found far faster than wildcards.
+    space = book.tag.removesuffix("workbook")
+
+    def text(item: Element) -> str:
+        runs = [item, *item.findall(f"{space}r")]
+        return "".join([run.findtext(f"{space}t", "") for run in runs])
+
     shared = []
     if "sharedStrings" in links:
-        shared = [_text(item) for item in _stream(archive, links["sharedStrings"], "si")]
+        shared = [text(item) for item in _stream(archive, links["sharedStrings"], f"{space}si")]
     date_styles = set()
     if "styles" in links:
         styles = _parse(archive, links["styles"]).findall("{*}cellXfs/{*}xf")
@@ -44,9 +55,9 @@ def _rows(archive: zipfile.ZipFile) -> Iterator[list[str]]:
     from_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
 
     def value(cell: Element) -> str:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v", "")
+        kind, stored = cell.get("t", "n"), cell.findtext(f"{space}v", "")
         if kind == "inlineStr":
-            return "".join(map(_text, cell.findall("{*}is")))
+            return "".join(map(text, cell.findall(f"{space}is")))
         if stored and kind == "s":
             return shared[int(stored)]
         if stored and kind == "n" and int(cell.get("s", "0")) in date_styles:
@@ -55,9 +66,9 @@ def _rows(archive: zipfile.ZipFile) -> Iterator[list[str]]:
 
     first_tab = book.findall("{*}sheets/{*}sheet")[0]
     (link,) = (target for name, target in first_tab.items() if name.endswith("}id"))
-    for row in _stream(archive, links[link], "row"):
+    for row in _stream(archive, links[link], f"{space}row"):
         cells, column = {}, -1
-        for cell in row.findall("{*}c"):
+        for cell in row.findall(f"{space}c"):
             column = _column_index(cell.get("r")) if cell.get("r") else column + 1
             cells[column] = value(cell)
         yield [cells.get(index, "") for index in range(max(cells, default=-1) + 1)]
@@ -81,15 +92,11 @@ def _stream(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     """The elements of one tag, each emptied after use, so a large part is never held whole."""
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _text(item: Element) -> str:
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-
-
 def _date_text(serial: str, day_zero: date) -> str:
     try:
         return (day_zero + timedelta(days=math.floor(float(serial)))).isoformat()
@@ -99,6 +106,8 @@ def _date_text(serial: str, day_zero: date) -> str:
 
 def _column_index(address: str) -> int:
     number = 0
-    for letter in _CELL_ADDRESS.fullmatch(address)[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip(string.digits):
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
+    if not 0 < number <= _MOST_COLUMNS:
+        raise ValueError(f"{address} is no cell address")
     return number - 1

@@ -33,9 +33,9 @@ def start_daily_collections(
         "late_amount": F.when(is_late, F.col("amount_paid")),
     }
 
-    def write(payments: DataFrame, tag: str) -> None:
+    def write(rows: DataFrame, tag: str) -> None:
         table = warehouse.derived(DAILY_COLLECTIONS)
-        days = sum_by_state(payments, warehouse.loans, warehouse.borrowers, "date_paid", [*measures])
+        days = sum_by_state(rows, warehouse.loans, warehouse.borrowers, "date_paid", [*measures])
         if table.exists():
             days = days.unionByName(table.read())
         totals = days.groupBy("date_paid", "state").agg(

@@ -15,7 +15,7 @@ from loanmart.runtime import concurrently, materialize
 from loanmart.schema import TABLES, Table
 from loanmart.sources import uploads
 from loanmart.sources.batches import BatchTable
-from loanmart.sources.warehouse import REFUSED, Warehouse
+from loanmart.sources.warehouse import Warehouse
 from loanmart.streaming.feeds import follow, read_feed
 from loanmart.streaming.replay import DELIVERIES, Replay, play
 
@@ -23,7 +23,7 @@ INTAKE_FILES = "intake_files"
 
 
 def staging(warehouse: Warehouse, table: Table) -> BatchTable:
-    """The typed records staged for a table. Refused ones are attached as `refused`."""
+    """The typed records staged for a table, and those that were refused."""
     return warehouse.derived(f"staging/{table.name}")
 
 
@@ -64,7 +64,7 @@ def intake_summary(warehouse: Warehouse) -> DataFrame:
     for table in TABLES:
         staged = staging(warehouse, table)
         target = F.lit(table.name).alias("target_table")
-        for is_staged, rows in ((True, staged.read()), (False, staged.read_attached(REFUSED))):
+        for is_staged, rows in ((True, staged.read()), (False, staged.read_refused())):
             parts.append(rows.select("landed_at", target, F.lit(is_staged).alias("is_staged")))
     return (
         union_all(parts)
@@ -95,6 +95,5 @@ def _stage(warehouse: Warehouse, table: Table, unpacked: DataFrame, tag: str) ->
     origin = ["file_no", F.col("row_no").cast("int").alias("record_no"), "landed_at"]
     is_sound = F.col("defect").isNull()
     typed = records.where(is_sound).select(*origin, *(cell.column for cell in table.cells))
-    batch = staging(warehouse, table).stage(typed, tag=tag)
-    batch.attach(REFUSED, records.where(~is_sound).select(*origin, "cells", "defect", "faulty_cell"))
-    batch.commit()
+    defective = records.where(~is_sound).select(*origin, "cells", "defect", "faulty_cell")
+    staging(warehouse, table).stage(typed, tag=tag, refused=defective).commit()

@@ -1,54 +1,77 @@
-"""Match arriving schedule rows with their arriving loan, and flag those whose loan stays away."""
+"""Match arriving schedule rows with their arriving loan, and flag those whose loan stays away.
+
+Two queries run one behind the other. The screen passes on only the rows of loans that aren't stored
+when they arrive, so that no others take up state or are paired up. The match joins what is left.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanmart.functions.cells import is_missing
-from loanmart.operators.insert_ignore import known_keys
+from loanmart.operators.sieve import keys_to_check
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.unions import union_all
-from loanmart.runtime import materialize
 from loanmart.schema import LOANS, SCHEDULES
 from loanmart.sources.landing import read_landed
 from loanmart.sources.warehouse import Warehouse
 from loanmart.streaming.feeds import follow, read_feed
 from loanmart.streaming.replay import DELIVERIES, Replay, play
 
+ARRIVALS = "new_loan_arrivals"
 MATCHES = "schedule_loan_matches"
 
+_ARRIVAL_SCHEMA = "kind string, row_no bigint, loan_id string, landed_at timestamp"
 _REACH = "INTERVAL 168 HOURS"
 
 
+def start_new_loan_screen(
+    warehouse: Warehouse, schedule_feed: str, loan_feed: str, every: str | None = None
+) -> StreamingQuery:
+    """Follow the feeds of landed schedules and loans, and keep the rows of loans not yet stored."""
+
+    def write(rows: DataFrame, tag: str) -> None:
+        stored = keys_to_check(warehouse.loans, rows, "loan_id")
+        new = lookup(rows, stored, HotKeys.of(rows, "loan_id"), ["row_no"], "left_anti")
+        warehouse.derived(ARRIVALS).append(new, tag)
+
+    feeds = {"schedule": (schedule_feed, SCHEDULES), "loan": (loan_feed, LOANS)}
+    both = union_all(
+        read_feed(warehouse.spark, feed, table.landed_schema)
+        .where(~is_missing(F.col("loan_id")))
+        .select(F.lit(kind).alias("kind"), "row_no", "loan_id", "landed_at")
+        for kind, (feed, table) in feeds.items()
+    )
+    return follow(both, warehouse, ARRIVALS, write, every=every)
+
+
 def start_schedule_loan_match(
-    warehouse: Warehouse,
-    schedule_feed: str,
-    loan_feed: str,
-    every: str | None = None,
-    disorder: str = "1 hour",
-    slices: int = 8,
+    warehouse: Warehouse, every: str | None = None, disorder: str = "1 hour", slices: int = 8
 ) -> StreamingQuery:
-    """Follow the feeds of landed schedule rows and landed loans, each in `landed_at` order.
+    """Follow what `start_new_loan_screen` keeps, and write the matches and the misses.
 
-    A schedule row of a loan that isn't stored matches each row of that loan that lands within 168
-    hours of it. Once that time has passed without one, it is written with no loan row.
+    A schedule row matches each row of its loan that lands within 168 hours of it. Once that time
+    has passed without one, it is written with no loan row.
 
     Args:
         disorder: how far behind the newest row of its feed a row may still arrive.
         slices: over how many state partitions one loan's schedule rows are spread. Each loan row
             goes to all of them. It is part of the saved state, so keep it for the query's life.
     """
-    spark = warehouse.spark
-    schedules = (
-        _arrivals(read_feed(spark, schedule_feed, SCHEDULES.landed_schema), "schedule")
-        .withWatermark("schedule_at", disorder)
-        .withColumn("slice", F.pmod(F.hash("schedule_row_no"), F.lit(slices)))
+    folder = warehouse.folder / ARRIVALS
+    folder.make()
+
+    def arriving(kind: str) -> DataFrame:
+        rows = _of_kind(read_feed(warehouse.spark, folder.path, _ARRIVAL_SCHEMA), kind)
+        return rows.withWatermark(f"{kind}_at", disorder)
+
+    schedules = arriving("schedule").withColumn(
+        "slice", F.pmod(F.hash("schedule_row_no"), F.lit(slices))
     )
     loans = (
-        _arrivals(read_feed(spark, loan_feed, LOANS.landed_schema), "loan")
-        .withWatermark("loan_at", disorder)
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-        .withColumnsRenamed({"loan_id": "landed_loan_id", "slice": "loan_slice"})
+        arriving("loan")
+        .withColumn("loan_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        .withColumnRenamed("loan_id", "landed_loan_id")
     )
     schedule_at, reach = F.col("schedule_at"), F.expr(_REACH)
     belong_together = (
@@ -65,20 +88,17 @@ def start_schedule_loan_match(
     )
 
     def write(rows: DataFrame, tag: str) -> None:
-        warehouse.derived(MATCHES).append(_of_new_loans(materialize(rows), warehouse), tag)
+        warehouse.derived(MATCHES).append(rows, tag)
 
     return follow(matches, warehouse, MATCHES, write, every=every)
 
 
-def matches_so_far(warehouse: Warehouse, schedule_feed: str) -> DataFrame:
+def matches_so_far(warehouse: Warehouse) -> DataFrame:
     """The rows written so far, and as unmatched those schedule rows that are still waiting."""
     written = warehouse.derived(MATCHES).read()
-    reader = warehouse.spark.read.schema(SCHEDULES.landed_schema)
-    arrived = _arrivals(reader.parquet(schedule_feed, recursiveFileLookup=True), "schedule")
-    waiting = _of_new_loans(arrived.drop("schedule_at"), warehouse).join(
-        written.select("schedule_row_no").distinct(), "schedule_row_no", "left_anti"
-    )
-    return union_all([written, waiting])
+    arrived = _of_kind(warehouse.derived(ARRIVALS).read(), "schedule").drop("schedule_at")
+    settled = written.select("schedule_row_no").distinct()
+    return union_all([written, arrived.join(settled, "schedule_row_no", "left_anti")])
 
 
 def stream_schedule_loan_match(
@@ -90,18 +110,16 @@ def stream_schedule_loan_match(
         Replay(read_landed(spark, source, table), F.unix_micros("landed_at"), deliveries)
         for table in (SCHEDULES, LOANS)
     )
-    play(lambda: start_schedule_loan_match(warehouse, schedules.feed, loans.feed), schedules, loans)
-    return matches_so_far(warehouse, schedules.feed)
 
+    def start() -> StreamingQuery:
+        start_new_loan_screen(warehouse, schedules.feed, loans.feed).awaitTermination()
+        return start_schedule_loan_match(warehouse)
 
-def _arrivals(landed: DataFrame, kind: str) -> DataFrame:
-    return landed.where(~is_missing(F.col("loan_id"))).select(
-        F.col("row_no").alias(f"{kind}_row_no"), "loan_id", F.col("landed_at").alias(f"{kind}_at")
-    )
+    play(start, schedules, loans)
+    return matches_so_far(warehouse)
 
 
-def _of_new_loans(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    stored = known_keys(rows, warehouse.loans, "loan_id")
-    return lookup(rows, stored, HotKeys.of(rows, "loan_id"), rows.columns, "left_anti").select(
-        *rows.columns
+def _of_kind(arrivals: DataFrame, kind: str) -> DataFrame:
+    return arrivals.where(F.col("kind") == kind).select(
+        F.col("row_no").alias(f"{kind}_row_no"), "loan_id", F.col("landed_at").alias(f"{kind}_at")
     )

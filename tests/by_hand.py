@@ -1,4 +1,4 @@
-"""The rules for cells, files and loads in plain Python, one row at a time, to check Spark against."""
+"""The rules for cells, files and loads in plain Python, row by row, to check Spark against."""
 
 import csv
 import io
@@ -146,7 +146,8 @@ def _workbook_records(content: bytes) -> list[list[str]]:
     links = elements("_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     shared = [text(item, "t") for item in elements("sharedStrings.xml", "si")]
-    formats = [xf.getAttribute("numFmtId") for xf in elements("styles.xml", "cellXfs")[0].childNodes]
+    styles = elements("styles.xml", "cellXfs")[0].childNodes
+    formats = [style.getAttribute("numFmtId") for style in styles]
     records = []
     for row in elements(targets[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "row"):
         records.append([""] * 26)

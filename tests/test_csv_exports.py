@@ -23,7 +23,8 @@ def test_rows_keep_their_order_across_files_and_splits(spark, tmp_path):
 
 def test_odd_cells_come_back_unchanged(spark, awkward_book, tmp_path):
     names = [cell.name for cell in LOANS.cells]
-    records = [[row[name] or None for name in names] for row in read_rows(awkward_book, "landed_loans")]
+    landed = read_rows(awkward_book, "landed_loans")
+    records = [[row[name] or None for name in names] for row in landed]
     header = [cell.header or cell.name for cell in LOANS.cells]
     (tmp_path / "loans.csv").write_bytes(csv_file([header, *records]))
     rows = read_csv_export(spark, str(tmp_path), LOANS, multi_line=True)

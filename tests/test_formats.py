@@ -29,7 +29,7 @@ def test_records_come_back_whole_and_unchanged(spark, kind):
 
 
 def test_every_short_csv_text_is_read_as_by_the_standard_library(spark):
-    texts = ["".join(text).encode() for size in range(7) for text in product('a,"\r\n', repeat=size)]
+    texts = ["".join(text).encode() for n in range(7) for text in product('a,"\r\n', repeat=n)]
     expected = [by_hand.decode({"mime_type": CSV.mime_type, "content": text}) for text in texts]
     assert decode(spark, CSV, *texts) == expected
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loanmart.operators.numbering import number_by
 from loanmart.operators.running import Sweep, running
-from loanmart.operators.skew import HotKeys, Pairing, lookup
+from loanmart.operators.skew import HotKeys, Pairing, lookup, with_group_values
 from tests.tables import assert_same_rows, rows_of
 
 ROWS = 6000
@@ -84,3 +85,20 @@ def test_running_equals_the_plain_window(facts, group):
     assert found.dtypes == expected.dtypes
     assert_same_rows(found, rows_of(expected))
     assert largest_task_share(found) < 0.45 < largest_task_share(expected)
+
+
+def test_group_values_equal_the_plain_window(facts):
+    rows = facts.fillna(-2, "key").repartition(8, "id")
+    values = {"rows": F.count("*"), "least": F.min("value")}
+    expected = rows.withColumns({n: v.over(Window.partitionBy("key")) for n, v in values.items()})
+    found = with_group_values(rows, HotKeys.of(rows, "key"), values)
+    assert_same_rows(found, rows_of(expected))
+    assert largest_task_share(found) < 0.33 < largest_task_share(expected)
+
+
+def test_numbering_equals_the_plain_window(facts):
+    order = [F.desc("value"), "id"]
+    expected = facts.withColumn("number", F.row_number().over(Window.orderBy(*order)))
+    found = number_by(facts, order, "number")
+    assert_same_rows(found, rows_of(expected))
+    assert largest_task_share(found) < 0.45 < largest_task_share(expected)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart.defaults import LOAD_TIME
+from loanmart.operators.sieve import keys_to_check
 from loanmart.plans.loading.addresses import borrower_upsert
 from loanmart.plans.loading.landed import elt_from_landing, load_payments, validate_landed
 from loanmart.plans.loading.loader import load, stage_load
@@ -86,7 +87,8 @@ def test_tables_grow_by_the_reported_inserts_and_a_second_run_adds_none(spark, a
         assert first[table.name, "insert"] > 0 == second[table.name, "insert"]
         rows, stored = rows_of(book.read(table)), rows_of(opening.read(table))
         assert set(stored) <= set(rows)
-        assert len({row[0] for row in rows}) == len(rows) == len(stored) + first[table.name, "insert"]
+        assert len({row[0] for row in rows}) == len(rows)
+        assert len(rows) == len(stored) + first[table.name, "insert"]
 
 
 def test_a_new_warehouse_is_plain_typed_parquet_stamped_in_utc(strained, tmp_path):
@@ -123,6 +125,22 @@ def test_loading_in_parts_and_compacting_equals_loading_at_once(spark, awkward_b
     assert_same_rows(book.table(PAYMENTS).read().drop("source_file_no"), at_once)
 
 
+def test_a_small_delivery_is_checked_against_few_of_the_stored_keys(strained, tmp_path):
+    source = write_tables(
+        tmp_path,
+        loan_table=[("L",)],
+        loan_payment=[(f"P{number}", "L") for number in range(50_000)],
+        landed_payments=[(n, "L", f"P{n * 1000}" if n else None, "1/1/2022") for n in range(60)],
+    )
+    book = Warehouse(strained, source).branch()
+    landed = validate_landed(strained, source, [PAYMENTS])
+    assert 49 <= keys_to_check(book.payments, landed[PAYMENTS], "payment_id").count() < 100
+
+    outcome = load(book, landed, LOAD_TIME)[PAYMENTS]
+    expected = [("null_key", 1), ("exists", 49), ("insert", 10)]
+    assert_same_rows(outcome.groupBy("status").count(), expected)
+
+
 def test_the_daily_load_equals_one_load_per_day(spark, awkward_book):
     landed = {table: read_rows(awkward_book, table.landed_name) for table in TABLES}
     keys, expected = stored_keys(awkward_book), []

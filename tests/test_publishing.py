@@ -12,7 +12,11 @@ from tests.tables import assert_same_rows, by_definition, rows_of, write_tables
 
 def test_exporting_months_again_replaces_just_those(spark, tmp_path):
     first = [("1", "L", 10, "2024-01-05"), ("2", "L", 20, "2024-02-05"), ("3", "L", 30, None)]
-    second = [("1", "L", 11, "2024-01-05"), ("2", "L", 21, "2024-02-29"), ("4", "L", 41, "2024-03-01")]
+    second = [
+        ("1", "L", 11, "2024-01-05"),
+        ("2", "L", 21, "2024-02-29"),
+        ("4", "L", 41, "2024-03-01"),
+    ]
     target = tmp_path / "export"
     payment_star_export(spark, write_tables(tmp_path / "first", loan_payment=first), str(target))
     book = write_tables(tmp_path / "second", loan_payment=second)

@@ -19,7 +19,13 @@ from loanmart.streaming.file_intake import load_staged, staging, start_file_inta
 from loanmart.streaming.loan_arrears import loan_positions, start_loan_arrears
 from loanmart.streaming.payment_load import start_payment_load
 from loanmart.streaming.replay import Replay
-from loanmart.streaming.schedule_match import MATCHES, matches_so_far, start_schedule_loan_match
+from loanmart.streaming.schedule_match import (
+    ARRIVALS,
+    MATCHES,
+    matches_so_far,
+    start_new_loan_screen,
+    start_schedule_loan_match,
+)
 from tests.tables import arrow_table, assert_same_rows, by_definition, rows_of, write_tables
 
 
@@ -28,14 +34,16 @@ def book(spark, awkward_book):
     return Warehouse(spark, awkward_book).branch()
 
 
-def play_with_a_crash(start, *replays, after_commit=True):
+def play_with_a_crash(start, *replays, after_commit=True, table=""):
     """Make two deliveries. The job dies at a commit of the second, and is started again."""
     commit = StagedBatch.commit
 
     def die(batch):
-        if after_commit:
+        is_hit = f"{table}/batch=" in batch.target.path
+        if after_commit or not is_hit:
             commit(batch)
-        raise OSError("made-up crash")
+        if is_hit:
+            raise OSError("made-up crash")
 
     for replay in replays:
         replay.deliver(0)
@@ -49,6 +57,11 @@ def play_with_a_crash(start, *replays, after_commit=True):
     start().awaitTermination()
 
 
+def screen_and_match(book, schedule_feed, loan_feed):
+    start_new_loan_screen(book, str(schedule_feed), str(loan_feed)).awaitTermination()
+    return start_schedule_loan_match(book)
+
+
 def arrive(feed, table, rows):
     feed.mkdir(exist_ok=True)
     pq.write_table(arrow_table(table, rows), feed / f"{len(list(feed.iterdir()))}.parquet")
@@ -57,7 +70,9 @@ def arrive(feed, table, rows):
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_payment_load_survives_a_crash(spark, awkward_book, book, after_commit):
     landed = Replay(read_landed(spark, awkward_book, PAYMENTS), F.col("row_no"), 2)
-    play_with_a_crash(lambda: start_payment_load(book, landed.feed), landed, after_commit=after_commit)
+    play_with_a_crash(
+        lambda: start_payment_load(book, landed.feed), landed, after_commit=after_commit
+    )
 
     loaded = book.table(PAYMENTS).read().drop("source_file_no", "created_at")
     assert_same_rows(loaded, by_definition(awkward_book, "load_payments").drop("created_at"))
@@ -84,16 +99,17 @@ def test_defect_monitor_survives_a_crash(spark, awkward_book, book):
     assert_same_rows(defect_periods(book), by_definition(awkward_book, "stream_defect_monitor"))
 
 
-def test_schedule_match_survives_a_crash(spark, awkward_book, book):
+@pytest.mark.parametrize("table", [ARRIVALS, MATCHES])
+def test_schedule_match_survives_a_crash(spark, awkward_book, book, table):
     schedules, loans = (
         Replay(read_landed(spark, awkward_book, table), F.unix_micros("landed_at"), 2)
         for table in (SCHEDULES, LOANS)
     )
     play_with_a_crash(
-        lambda: start_schedule_loan_match(book, schedules.feed, loans.feed), schedules, loans
+        lambda: screen_and_match(book, schedules.feed, loans.feed), schedules, loans, table=table
     )
     expected = by_definition(awkward_book, "stream_schedule_loan_match")
-    assert_same_rows(matches_so_far(book, schedules.feed), expected)
+    assert_same_rows(matches_so_far(book), expected)
 
 
 def test_files_staged_across_a_crash_load_like_the_files_themselves(spark, awkward_book, book):
@@ -130,7 +146,7 @@ def test_a_schedule_row_is_flagged_once_its_week_has_passed(spark, book, tmp_pat
         arrive(loans, "landed_loans", [(row_no, None, loan_id, *[None] * 7, loan_at)])
 
     def catch_up():
-        start_schedule_loan_match(book, str(schedules), str(loans)).awaitTermination()
+        screen_and_match(book, schedules, loans).awaitTermination()
         return book.derived(MATCHES).read()
 
     land(1, "just in time", "2025-01-01 00:00", "2025-01-08 00:00")
