@@ -1,105 +1,76 @@
-"""Interest arithmetic.
+"""Interest arithmetic for one loan per row.
 
-Each step of these calculations depends on the rounded result of the one before, so they fold over
-one loan's periods or days. Those arrays are bounded by the term or by the calendar.
+Each step of these calculations depends on the rounded result of the one before, which no window
+can express, so they run in Python on Arrow batches. Money is counted in whole units of its last
+decimal, which is exact at any size. A loan's arrays are bounded by its term or by the calendar.
 """
 
-from decimal import Decimal
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType, DoubleType, StructField, StructType
 
-from loanmart.functions.money import CENTS
+from loanmart.runtime import ship_with_tasks
 
-ACCRUED = DecimalType(30, 4)
+ship_with_tasks(__name__)
 
-# A nominal rate in percent a year, divided by these, is the rate per month and per day.
-_PER_MONTH = 1200
-_PER_DAY = 36500
+# A rate in hundredths of a percent a year, divided by these, is the rate per month and per day.
+_PER_MONTH = 1200 * 100
+_PER_DAY = 36500 * 100
 
-_NEWTON_STEPS = 60
-_NEWTON_TOLERANCE = 1e-13
-
-
-def level_payment(principal: Column, rate: Column, term: Column) -> Column:
-    """The equal monthly payment that repays a loan, rounded half up to cents.
-
-    This is done in exact fractions, once per loan: Spark's `pow` works in doubles, which can land
-    on the wrong cent.
-    """
+_PERIOD = StructType(
+    [StructField(name, DecimalType(25, 2)) for name in ("interest", "principal", "balance")]
+)
+_STANDING = StructType(
+    [StructField(n, DecimalType(30, 4)) for n in ("principal", "unpaid_interest", "interest_paid")]
+)
 
-    def exact(amount: Decimal, percent: Decimal, months: int) -> Decimal:
-        monthly = Fraction(percent) / _PER_MONTH
-        share = monthly / (1 - (1 + monthly) ** -months) if monthly else Fraction(1, months)
-        return Decimal((Fraction(amount) * share * 200 + 1) // 2).scaleb(-2)
-
-    @F.pandas_udf(DecimalType(27, 2))
-    def per_batch(amounts: pd.Series, percents: pd.Series, terms: pd.Series) -> pd.Series:
-        return pd.Series(map(exact, amounts, percents, terms.tolist()), dtype=object)
-
-    return per_batch(principal, rate, term)
+_NEWTON_STEPS = 100
+_NEWTON_TOLERANCE = 1e-13
 
 
-def repayment_periods(principal: Column, rate: Column, term: Column, payment: Column) -> Column:
+def repayment_periods(principal: Column, rate: Column, term: Column) -> Column:
     """A loan's months in order, as an array of `interest`, `principal` and remaining `balance`.
 
-    Interest is rounded half up to cents. The last month repays whatever is left.
+    The level payment and each month's interest are rounded half up to cents. The last month repays
+    whatever is left.
     """
 
-    def period(interest: Column, repaid: Column, balance: Column) -> Column:
-        amounts = {"interest": interest, "principal": repaid, "balance": balance}
-        return F.struct(*(amount.cast(CENTS).alias(name) for name, amount in amounts.items()))
+    @F.arrow_udf(ArrayType(_PERIOD))
+    def plans(principals: pa.Array, rates: pa.Array, terms: pa.Array) -> pa.Array:
+        loans = zip(_units(principals), _units(rates), terms.to_pylist(), strict=True)
+        periods = [period for loan in loans for period in _amortize(*loan)]
+        offsets = np.concatenate([[0], np.cumsum(terms)]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, _from_units(periods, _PERIOD))
 
-    def add_month(periods: Column, month: Column) -> Column:
-        balance = F.element_at(periods, -1)["balance"]
-        interest = _divide_half_up(balance * rate, _PER_MONTH, CENTS)
-        repaid = F.when(month == term, balance).otherwise(F.least(payment - interest, balance))
-        return F.concat(periods, F.array(period(interest, repaid, balance - repaid)))
+    return plans(principal.cast(DecimalType(25, 2)), rate.cast(DecimalType(5, 2)), term)
 
-    opening = F.array(period(F.lit(0), F.lit(0), principal))
-    return F.slice(F.aggregate(F.sequence(F.lit(1), term), opening, add_month), 2, term)
 
+def replay_payments(principal: Column, rate: Column, steps: Column) -> Column:
+    """A struct with `principal`, `unpaid_interest` and `interest_paid` after the last step.
 
-def replay_payments(
-    principal: Column, rate: Column, released: Column, days: Column, as_of: Column
-) -> Column:
-    """A struct with `principal`, `unpaid_interest` and `interest_paid` on `as_of`.
-
-    Simple interest accrues on a positive principal between payments. A payment goes to interest
-    first, and a reversal goes back onto the principal.
+    Simple interest accrues on a positive principal between steps, rounded half up to four decimals.
+    A payment goes to interest first, and a reversal goes back onto the principal.
 
     Args:
-        days: the loan's payment days in order, as an array of `day` and `net`.
+        steps: an array, in order, of the loan's `age` in days and the `net` paid, with 4 decimals.
     """
 
-    def state(day: Column, owed: Column, unpaid: Column, paid: Column) -> Column:
-        amounts = {"principal": owed, "unpaid_interest": unpaid, "interest_paid": paid}
-        typed = (amount.cast(ACCRUED).alias(name) for name, amount in amounts.items())
-        return F.struct(day.alias("day"), *typed)
-
-    def accrue(before: Column, day: Column) -> Column:
-        weight = F.greatest(before["principal"], F.lit(0)) * rate * F.datediff(day, before["day"])
-        unpaid = before["unpaid_interest"] + _divide_half_up(weight, _PER_DAY, ACCRUED)
-        return state(day, before["principal"], unpaid, before["interest_paid"])
+    @F.arrow_udf(_STANDING)
+    def standings(principals: pa.Array, rates: pa.Array, histories: pa.Array) -> pa.Array:
+        ages, nets = histories.flatten().flatten()
+        in_turn = zip(ages.to_pylist(), _units(nets), strict=True)
+        counts = histories.value_lengths().to_pylist()
+        loans = zip(_units(principals), _units(rates), counts, strict=True)
+        ends = [_replay(owed, price, islice(in_turn, count)) for owed, price, count in loans]
+        return _from_units(ends, _STANDING)
 
-    def pay(before: Column, net: Column) -> Column:
-        to_interest = F.least(F.greatest(net, F.lit(0)), before["unpaid_interest"])
-        return state(
-            before["day"],
-            before["principal"] - net + to_interest,
-            before["unpaid_interest"] - to_interest,
-            before["interest_paid"] + to_interest,
-        )
-
-    def step(before: Column, entry: Column) -> Column:
-        # Folding over the one payment names the accrued state, so that it is computed only once.
-        return F.aggregate(F.array(entry["net"]), accrue(before, entry["day"]), pay)
-
-    opening = state(released, principal, F.lit(0), F.lit(0))
-    return F.aggregate(days, opening, step, lambda last: accrue(last, as_of))
+    return standings(principal.cast(DecimalType(30, 4)), rate.cast(DecimalType(5, 2)), steps)
 
 
 def log_yield(flows: Column) -> Column:
@@ -109,32 +80,64 @@ def log_yield(flows: Column) -> Column:
     method reaches its one root from any start.
 
     Args:
-        flows: an array of positive `years` and positive `amount`, sorted by years.
+        flows: a non-empty array of positive `years` and positive `amount`, sorted by years.
     """
 
-    def improve(guess: Column) -> Column:
-        # Discounting to the flow that weighs most keeps every exponent at or below 0.
-        pivot = F.element_at(flows, F.when(guess < 0, -1).otherwise(1))["years"]
-
-        def add_flow(sums: Column, flow: Column) -> Column:
-            value = flow["amount"] * F.exp(guess * (pivot - flow["years"]))
-            return F.array(sums[0] + value, sums[1] + value * flow["years"])
-
-        def newton(sums: Column) -> Column:
-            better = guess + (F.log(sums[0]) - guess * pivot) * sums[0] / sums[1]
-            return F.struct(better.alias("guess"), F.abs(better - guess).alias("moved"))
-
-        return F.aggregate(flows, F.lit([0.0, 0.0]), add_flow, newton)
-
-    def until_still(last: Column, _: Column) -> Column:
-        return F.when(last["moved"] < _NEWTON_TOLERANCE, last).otherwise(improve(last["guess"]))
-
-    start = F.struct(F.lit(0.0).alias("guess"), F.lit(1.0).alias("moved"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), start, until_still)["guess"]
-
-
-def _divide_half_up(amount: Column, divisor: int, kind: DecimalType) -> Column:
-    """A non-negative amount over a whole number, rounded once. Plain division rounds twice."""
-    unit = Decimal(divisor).scaleb(-kind.scale)
-    lifted = amount + unit / 2
-    return ((lifted - lifted % unit) / divisor).cast(kind)
+    @F.arrow_udf(DoubleType())
+    def roots(loans: pa.Array) -> pa.Array:
+        years, amounts = (field.to_numpy() for field in loans.flatten().flatten())
+        counts = loans.value_lengths().to_numpy()
+        owner, ends = np.repeat(np.arange(len(loans)), counts), np.cumsum(counts)
+        guess, moving = np.zeros(len(loans)), np.ones(len(loans), dtype=bool)
+        for _ in range(_NEWTON_STEPS):
+            # Discounting to the flow that weighs most keeps every exponent at or below 0.
+            pivot = years[np.where(guess < 0, ends - 1, ends - counts)]
+            values = amounts * np.exp(guess[owner] * (pivot[owner] - years))
+            worth, timed_worth = np.bincount(owner, values), np.bincount(owner, values * years)
+            step = moving * (np.log(worth) - guess * pivot) * worth / timed_worth
+            guess, moving = guess + step, np.abs(step) >= _NEWTON_TOLERANCE * (1 + np.abs(guess))
+            if not moving.any():
+                break
+        return pa.array(guess)
+
+    return roots(flows)
+
+
+def _amortize(balance: int, rate: int, term: int) -> Iterator[tuple[int, int, int]]:
+    monthly = Fraction(rate, _PER_MONTH)
+    share = monthly / (1 - (1 + monthly) ** -term) if rate else Fraction(1, term)
+    level_payment = _half_up(balance * share.numerator, share.denominator)
+    for month in range(1, term + 1):
+        interest = _half_up(balance * rate, _PER_MONTH)
+        repaid = balance if month == term else min(level_payment - interest, balance)
+        balance -= repaid
+        yield interest, repaid, balance
+
+
+def _replay(principal: int, rate: int, steps: Iterator[tuple[int, int]]) -> tuple[int, int, int]:
+    unpaid = paid = last_age = 0
+    for age, net in steps:
+        unpaid += _half_up(max(principal, 0) * rate * (age - last_age), _PER_DAY)
+        to_interest = min(max(net, 0), unpaid)
+        principal -= net - to_interest
+        unpaid, paid, last_age = unpaid - to_interest, paid + to_interest, age
+    return principal, unpaid, paid
+
+
+def _half_up(dividend: int, divisor: int) -> int:
+    return (2 * dividend + divisor) // (2 * divisor)
+
+
+def _units(amounts: pa.Array) -> list[int]:
+    """Decimals as whole numbers of their last digit."""
+    return list(map(int, amounts.view(pa.decimal128(38)).cast(pa.string()).to_pylist()))
+
+
+def _from_units(rows: list[tuple[int, ...]], kind: StructType) -> pa.StructArray:
+    """Tuples of such whole numbers as structs of decimals."""
+    columns = []
+    for at, field in enumerate(kind):
+        digits = pa.array([str(row[at]) for row in rows], pa.string())
+        whole = digits.cast(pa.decimal128(field.dataType.precision))
+        columns.append(whole.view(pa.decimal128(field.dataType.precision, field.dataType.scale)))
+    return pa.StructArray.from_arrays(columns, kind.names)

@@ -12,18 +12,23 @@ logarithm of the share of payments in bins no more common than it, so the common
 and a one-in-a-thousand bin scores 3.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanmart.functions.dates import utc_day
 from loanmart.operators.ledger import ledger_entries
-from loanmart.operators.running import Sweep, running
+from loanmart.operators.numbering import number_by
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.runtime import materialize
 from loanmart.sources.warehouse import Warehouse
 
 _ABOUT = ("payment_id", "loan_id", "amount_paid", "date_paid")
 
+# A trait has bins for up to this many halvings and doublings, and three for what fits no scale.
+_MOST_DOUBLINGS = 64
+_MISSING, _REVERSAL, _ZERO, _BIN_COUNT = (2 * _MOST_DOUBLINGS + extra for extra in (1, 2, 3, 4))
+
 
 def payment_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """Every payment with its `anomaly_score`, its `review_rank` from 1, and the main `reason`.
@@ -32,12 +37,13 @@ def payment_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """
     described = materialize(_describe(Warehouse(spark, location)))
     traits = described.drop(*_ABOUT).columns
-    # Doubling bins span any amount or date in some hundred steps, which bounds the model's size.
+    # One number per trait and bin, whatever the size of the book.
     model = _surprises(described.unpivot([], traits, "trait", "bin")).collect()
+    surprises = {(row.trait, row.bin): row.surprise for row in model}
 
     def surprise(trait: str) -> Column:
-        bins = [F.when(F.col(trait) == row.bin, row.surprise) for row in model if row.trait == trait]
-        return F.coalesce(*bins, F.lit(0.0))
+        by_bin = np.array([surprises.get((trait, no), 0.0) for no in range(_BIN_COUNT)])
+        return F.coalesce(F.lit(by_bin)[F.col(trait)], F.lit(0.0))
 
     worst = F.greatest(*(F.struct(F.col(t).alias("size"), F.lit(t).alias("trait")) for t in traits))
     scored = described.withColumns({trait: surprise(trait) for trait in traits}).select(
@@ -45,9 +51,7 @@ def payment_anomalies(spark: SparkSession, location: str) -> DataFrame:
         sum(map(F.col, traits), F.lit(0.0)).alias("anomaly_score"),
         F.when(worst["size"] > 0, worst["trait"]).alias("reason"),
     )
-    ranking = Sweep(["highest_first", "payment_id"], totals={"review_rank": F.lit(1)})
-    ranked = running(scored.withColumn("highest_first", -F.col("anomaly_score")), None, ranking)
-    return ranked.drop("highest_first")
+    return number_by(scored, [F.desc("anomaly_score"), "payment_id"], "review_rank")
 
 
 def _describe(book: Warehouse) -> DataFrame:
@@ -62,23 +66,28 @@ def _describe(book: Warehouse) -> DataFrame:
         .join(book.loans.select("loan_id", "date_of_release", "maturity_date"), "loan_id", "left")
     )
     amount, day = F.col("amount_paid"), F.col("date_paid")
-    size = F.log2(amount)
     early = F.least(F.datediff(day, "date_of_release"), F.lit(0))
     overdue = F.greatest(F.datediff(day, F.greatest("last_due", "maturity_date")), F.lit(0))
+    measures = {
+        "size": F.log2(amount),
+        "days_outside": F.when(early < 0, early).otherwise(overdue),
+        "days_to_load": F.datediff(utc_day("created_at"), day),
+    }
+    size = F.col("size")
     traits = {
-        "amount_for_history": F.when(amount.isNull(), "missing")
-        .when(amount < 0, "reversal")
-        .when(amount == 0, "zero")
+        "amount_for_history": F.when(amount.isNull(), _MISSING)
+        .when(amount < 0, _REVERSAL)
+        .when(amount == 0, _ZERO)
         .otherwise(_bin(size - F.col("payment_size"))),
         "amount_for_schedule": _bin(F.greatest(size - F.col("instalment_size"), F.lit(0))),
-        "date_for_term": F.when(day.isNull(), "missing").otherwise(
-            _days_bin(F.when(early < 0, early).otherwise(overdue))
-        ),
-        "date_for_load": _days_bin(F.datediff(utc_day("created_at"), day)),
+        "date_for_term": F.when(day.isNull(), _MISSING).otherwise(_days_bin("days_outside")),
+        "date_for_load": _days_bin("days_to_load"),
     }
     payments = book.payments
-    return lookup(payments, norms, HotKeys.of(payments, "loan_id"), ["payment_id"]).select(
-        *_ABOUT, *(value.alias(name) for name, value in traits.items())
+    return (
+        lookup(payments, norms, HotKeys.of(payments, "loan_id"), ["payment_id"])
+        .withColumns(measures)
+        .select(*_ABOUT, *(value.alias(name) for name, value in traits.items()))
     )
 
 
@@ -88,10 +97,11 @@ def _typical_size(amount: str) -> Column:
 
 
 def _bin(doublings: Column) -> Column:
-    return F.round(doublings).cast("int").cast("string")
+    """No two stored amounts or dates are so far apart that they would fall outside the bins."""
+    return (F.floor(doublings + 0.5) + _MOST_DOUBLINGS).cast("int")
 
 
-def _days_bin(days: Column) -> Column:
+def _days_bin(days: str) -> Column:
     return _bin(F.signum(days) * F.ceil(F.log2(F.abs(days) + 1)))
 
 

@@ -1,6 +1,6 @@
 """Which new loans will be over 90 days past due a year after their release."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ def default_risk_model(
 def score_loans(spark: SparkSession, location: str, model_path: str) -> DataFrame:
     """Each loan's chance of default by a saved model, from what was known at its release."""
     features = _features(Warehouse(spark, location))
-    return PipelineModel.load(model_path).transform(features).select("loan_id", "score")
+    return SQLTransformer.load(model_path).transform(features).select("loan_id", "score")
 
 
 def _features(book: Warehouse) -> DataFrame:

@@ -1,7 +1,8 @@
 """Forecast collections from the schedules and from how loans in each arrears stage have paid.
 
 A loan is expected to pay one share of what falls due in a month, plus another share of its present
-arrears. The two shares are fitted by least squares for each stage and each month ahead.
+arrears. The two shares are fitted by least squares for each stage and each month ahead. Both the
+fit and the forecast need only sums over loans, so one pass over the book serves them together.
 """
 
 from datetime import date
@@ -10,26 +11,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanmart.defaults import REPORT_DATE
-from loanmart.functions.dates import first_of_month, last_of_month, months_apart
-from loanmart.functions.money import or_zero
-from loanmart.operators.ledger import (
-    arrears_stage,
-    counted_payments,
-    ledger_entries,
-    month_end_positions,
-)
-from loanmart.operators.regions import sum_by_state
+from loanmart.functions.dates import first_of_month, last_of_month
+from loanmart.functions.money import total
+from loanmart.operators.ledger import arrears_stage, ledger_entries, month_end_positions
+from loanmart.operators.regions import with_address
 from loanmart.operators.unions import union_all
 from loanmart.sources.warehouse import Warehouse
 
+_CUTOFF = last_of_month(REPORT_DATE, -3)
+
 # Pulls a fit on little or no history towards "dues are paid, arrears aren't". In units of money.
 _PRIOR_WEIGHT = 1.0
 
+# The products whose sums make up the normal equations.
+_MOMENTS = (
+    ("due", "due"),
+    ("due", "arrears"),
+    ("due", "paid"),
+    ("arrears", "arrears"),
+    ("arrears", "paid"),
+)
+
 
 def collections_forecast(
     spark: SparkSession,
     location: str,
-    cutoff: date = last_of_month(REPORT_DATE, -3),
+    cutoff: date = _CUTOFF,
     months: int = 3,
     history_months: int = 15,
 ) -> DataFrame:
@@ -40,92 +47,69 @@ def collections_forecast(
     if cutoff != last_of_month(cutoff):
         raise ValueError(f"the cutoff must be a month end, not {cutoff}")
     book = Warehouse(spark, location)
-    loans = book.loans.where(F.col("date_of_release") <= cutoff)
-    entries = ledger_entries(book.schedule, book.payments.where(F.col("date_paid") <= cutoff))
-
-    past = _outlooks(loans, entries, last_of_month(cutoff, -history_months), cutoff, months)
-    present = _outlooks(loans, entries, cutoff, last_of_month(cutoff, months), months)
-    expected = F.col("due") * F.coalesce("due_share", F.lit(1)) + F.col("arrears") * F.zeroifnull(
-        "arrears_share"
-    )
-    # The fit has one row per stage and month ahead.
-    forecast = (
-        present.where(F.col("month_end") == cutoff)
-        .join(F.broadcast(_fit_shares(past)), ["stage", "ahead"], "left")
-        .select("loan_id", "ahead", F.greatest(expected, F.lit(0)).alias("forecast_amount"))
+    outlooks = _outlooks(book, last_of_month(cutoff, -history_months), cutoff, months)
+
+    size = F.col("due") + F.col("arrears")
+    is_lesson = (F.add_months("month_end", "ahead") <= cutoff) & (size > 0)
+    is_present = F.col("month_end") == cutoff
+    # Dividing by its size makes a loan count in proportion to it, not to its square.
+    sums = outlooks.groupBy("state", "stage", "ahead").agg(
+        *(F.sum(F.when(is_lesson, F.col(a) * F.col(b) / size)).alias(a + b) for a, b in _MOMENTS),
+        *(F.sum(F.when(is_present, F.col(a))).alias(a) for a in ("due", "arrears", "paid")),
     )
-    actual = (
-        counted_payments(book.payments)
-        .where(F.col("day").between(first_of_month(cutoff, 1), last_of_month(cutoff, months)))
-        .groupBy("loan_id", months_apart("day", F.lit(cutoff)).alias("ahead"))
-        .agg(F.sum("paid").alias("actual_amount"))
-        .join(loans.select("loan_id"), "loan_id")
-    )
-    measures = ["actual_amount", "forecast_amount"]
-    both = union_all([forecast, actual])
-    return sum_by_state(both, loans, book.borrowers, "ahead", measures).select(
-        "state",
-        F.add_months(F.lit(first_of_month(cutoff)), "ahead").alias("month_start"),
-        or_zero("actual_amount").alias("actual_amount"),
-        "forecast_amount",
+    due_share, arrears_share = _fitted_shares()
+    expected = F.col("due") * due_share + F.col("arrears") * arrears_share
+    month_start = F.add_months(F.lit(first_of_month(cutoff)), "ahead")
+    return (
+        sums.withColumn("forecast", F.greatest(expected, F.lit(0)))
+        .groupBy("state", month_start.alias("month_start"))
+        .agg(total("paid").alias("actual_amount"), F.sum("forecast").alias("forecast_amount"))
     )
 
 
-def _outlooks(
-    loans: DataFrame, entries: DataFrame, first: date, last: date, months: int
-) -> DataFrame:
+def _outlooks(book: Warehouse, first: date, last: date, months: int) -> DataFrame:
     """Each loan's `stage` and `arrears` at a month end, and its `due` and `paid` months `ahead`."""
     order = Window.partitionBy("loan_id").orderBy("month_end")
 
     def during(running_sum: str, ahead: int) -> Column:
         start, end = (F.lead(running_sum, offset).over(order) for offset in (ahead - 1, ahead))
-        return (end - start).cast("double")
+        return end - start
 
     coming = [
         F.struct(
             F.lit(ahead).alias("ahead"),
-            during("due_to_date", ahead).alias("due"),
+            during("due_to_date", ahead).cast("double").alias("due"),
             during("paid_to_date", ahead).alias("paid"),
         )
         for ahead in range(1, months + 1)
     ]
+    loans = book.loans.where(F.col("date_of_release") <= last)
     # An empty entry on the release day gives a loan a position before anything is due.
     releases = loans.select("loan_id", F.col("date_of_release").alias("day"))
+    entries = union_all([ledger_entries(book.schedule, book.payments), releases])
     return (
-        month_end_positions(union_all([entries, releases]), first, last)
+        month_end_positions(entries, first, last_of_month(last, months))
         .withColumn("coming", F.array(*coming))
-        .join(loans, "loan_id")
-        .where(F.col("month_end") >= F.col("date_of_release"))
+        .join(with_address(loans, book.borrowers), "loan_id")
+        .where(F.col("month_end").between(F.col("date_of_release"), last))
         .select(
-            "loan_id",
+            "state",
             "month_end",
             arrears_stage().alias("stage"),
             F.col("amount_at_risk").cast("double").alias("arrears"),
             F.inline("coming"),
         )
-        .where(F.col("due").isNotNull())
     )
 
 
-def _fit_shares(outlooks: DataFrame) -> DataFrame:
-    """Solve the two normal equations. Rows are weighted so that a loan counts by its size."""
-    due, arrears, paid = F.col("due"), F.col("arrears"), F.col("paid")
-
-    def moment(left: Column, right: Column) -> Column:
-        return F.sum(left * right / (due + arrears))
-
-    due_due = moment(due, due) + _PRIOR_WEIGHT
-    due_paid = moment(due, paid) + _PRIOR_WEIGHT
-    late_late = moment(arrears, arrears) + _PRIOR_WEIGHT
-    late_paid, due_late = moment(arrears, paid), moment(due, arrears)
-    determinant = due_due * late_late - due_late * due_late
-    return (
-        outlooks.where(due + arrears > 0)
-        .groupBy("stage", "ahead")
-        .agg(
-            F.try_divide(due_paid * late_late - late_paid * due_late, determinant).alias("due_share"),
-            F.try_divide(late_paid * due_due - due_paid * due_late, determinant).alias(
-                "arrears_share"
-            ),
-        )
+def _fitted_shares() -> tuple[Column, Column]:
+    """Solve the two normal equations of each stage and month ahead, pooled over all states."""
+    pooled = Window.partitionBy("stage", "ahead")
+    due_due, due_late, due_paid, late_late, late_paid = (
+        F.zeroifnull(F.sum(a + b).over(pooled)) for a, b in _MOMENTS
     )
+    due_due, due_paid, late_late = (m + _PRIOR_WEIGHT for m in (due_due, due_paid, late_late))
+    determinant = due_due * late_late - due_late * due_late
+    due_share = F.try_divide(due_paid * late_late - late_paid * due_late, determinant)
+    arrears_share = F.try_divide(late_paid * due_due - due_paid * due_late, determinant)
+    return F.coalesce(due_share, F.lit(1)), F.zeroifnull(arrears_share)

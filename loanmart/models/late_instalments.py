@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def score_coming_instalments(
 ) -> DataFrame:
     """The reminder list: each instalment due in the next two weeks, scored by a saved model."""
     examples = _examples(Warehouse(spark, location), as_of + timedelta(days=NOTICE_DAYS))
-    scored = PipelineModel.load(model_path).transform(examples.where(F.col("day") > as_of))
+    scored = SQLTransformer.load(model_path).transform(examples.where(F.col("day") > as_of))
     return scored.select("schedule_id", "loan_id", F.col("day").alias("due_date"), "score")
 
 

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,8 @@ from loanmart.functions.money import ratio
 # Inputs are held within this many standard deviations, so one wild value can't decide a score.
 _WIDEST = 4
 
+_TOLERANCE = 1e-4
+
 
 def term_features() -> dict[str, Column]:
     """What a row of the loan table says about its risk."""
@@ -25,14 +26,15 @@ def term_features() -> dict[str, Column]:
     }
 
 
-def fit_scorer(examples: DataFrame, features: Sequence[str], caution: float) -> PipelineModel:
+def fit_scorer(examples: DataFrame, features: Sequence[str], caution: float) -> SQLTransformer:
     """Learn the chance that `label` is 1. The model adds it to rows as `score`.
 
     Features are standardized, and a missing one counts as average. If the examples don't show both
-    labels there is nothing to learn, and every row gets their smoothed share of ones.
+    labels there is nothing to learn, and every row gets their smoothed share of ones. The model is
+    one SQL formula, so a saved one can be read by eye and scores rows at the speed of a scan.
 
     Args:
-        examples: read once per step of the fit, so pass a written table.
+        examples: read more than once, so pass a written table.
         caution: the ridge penalty, in examples. It holds small fits back and fades in large ones.
     """
     seen = examples.agg(
@@ -42,23 +44,20 @@ def fit_scorer(examples: DataFrame, features: Sequence[str], caution: float) ->
     ).first()
     varying = [name for name in features if seen[name][1]]
     if not varying or seen.ones in (0, seen.rows):
-        share = (seen.ones + 1) / (seen.rows + 2)
-        return PipelineModel([_adding(f"double({share}) AS score")])
-
-    standardize = _adding(
-        *(
-            f"greatest(-{_WIDEST}, least({_WIDEST}, "
-            f"coalesce(({name} - double({seen[name][0]})) / double({seen[name][1]}), 0))) AS z_{name}"
-            for name in varying
-        )
-    )
-    assemble = VectorAssembler(inputCols=[f"z_{name}" for name in varying], outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial", predictionCol="score", regParam=caution / seen.rows, tol=1e-3
-    )
-    fitted = regression.fit(assemble.transform(standardize.transform(examples)))
-    return PipelineModel([standardize, assemble, fitted])
-
-
-def _adding(*columns: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+        return _scorer(f"double({(seen.ones + 1) / (seen.rows + 2)})")
+
+    inputs = {name: _standardized(name, *seen[name]) for name in varying}
+    scaled = examples.select("label", *(F.expr(text).alias(name) for name, text in inputs.items()))
+    points = VectorAssembler(inputCols=varying, outputCol="features").transform(scaled)
+    fit = LogisticRegression(regParam=caution / seen.rows, tol=_TOLERANCE).fit(points)
+    terms = (f"double({w}) * {x}" for w, x in zip(fit.coefficients, inputs.values(), strict=True))
+    return _scorer(f"1 / (1 + exp(-(double({fit.intercept}) + {' + '.join(terms)})))")
+
+
+def _standardized(name: str, mean: float, deviation: float) -> str:
+    deviations = f"coalesce(({name} - double({mean})) / double({deviation}), 0)"
+    return f"greatest(-{_WIDEST}, least({_WIDEST}, {deviations}))"
+
+
+def _scorer(formula: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {formula} AS score FROM __THIS__")

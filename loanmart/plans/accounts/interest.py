@@ -3,19 +3,15 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.defaults import REPORT_DATE
 from loanmart.functions.cells import folded
-from loanmart.functions.interest import (
-    level_payment,
-    log_yield,
-    repayment_periods,
-    replay_payments,
-)
-from loanmart.functions.money import ratio
+from loanmart.functions.interest import log_yield, repayment_periods, replay_payments
+from loanmart.functions.money import MONEY, ratio
 from loanmart.operators.ledger import counted_payments, instalments
+from loanmart.operators.sizes import spread
 from loanmart.sources.warehouse import Warehouse
 
 _LONGEST_TERM = 600
@@ -39,6 +35,7 @@ def effective_interest_rate(spark: SparkSession, location: str) -> DataFrame:
         instalments(book.schedule)
         .groupBy("loan_id", "day")
         .agg(F.sum("due").alias("due"), F.count("*").alias("flow_count"))
+        .repartition("loan_id")
         .join(_funded(book.loans), "loan_id")
         .where(F.col("day") > F.col("date_of_release"))
         .groupBy("loan_id", "interest_rate")
@@ -60,10 +57,10 @@ def amortization_table(spark: SparkSession, location: str) -> DataFrame:
         & (rate >= 0)
         & term.between(1, _LONGEST_TERM)
     )
-    periods = repayment_periods(principal, rate, term, F.col("payment"))
+    periods = repayment_periods(principal, rate, term)
     period_no = F.col("index") + 1
     return (
-        loans.withColumn("payment", level_payment(principal, rate, term))
+        spread(loans, "loan_id")
         .select("loan_id", "date_of_release", F.posexplode(periods).alias("index", "period"))
         .select(
             "loan_id",
@@ -86,17 +83,22 @@ def accrued_balance(spark: SparkSession, location: str, as_of: date = REPORT_DAT
         .where(F.col("day") <= as_of)
         .groupBy("loan_id", "day")
         .agg(F.sum("paid").alias("net"))
-        .groupBy("loan_id")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "net"))).alias("days"))
+        .repartition("loan_id")
     )
-    days = F.filter(F.coalesce("days", F.array()), lambda entry: entry["day"] >= released)
-    end = replay_payments(F.col("loan_amount"), rate, released, days, F.lit(as_of))
+
+    def step(day: Column, net: Column) -> Column:
+        return F.struct(F.datediff(day, released).alias("age"), net.cast(MONEY).alias("net"))
+
+    paying = F.collect_list(F.when(F.col("day") >= released, step(F.col("day"), F.col("net"))))
+    steps = F.array_append(F.sort_array("paying"), step(F.lit(as_of), F.lit(0)))
     return (
         _funded(book.loans)
         .where((released <= as_of) & (rate >= 0))
         .join(payment_days, "loan_id", "left")
-        .select("loan_id", end.alias("end"))
-        .select("loan_id", "end.principal", "end.unpaid_interest", "end.interest_paid")
+        .groupBy("loan_id", "loan_amount", rate, released)
+        .agg(paying.alias("paying"))
+        .select("loan_id", replay_payments(F.col("loan_amount"), rate, steps).alias("end"))
+        .select("loan_id", "end.*")
     )
 
 

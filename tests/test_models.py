@@ -85,7 +85,8 @@ def test_late_instalments_are_told_two_weeks_ahead(spark, sample_book, tmp_path)
 def test_the_forecast_beats_repeating_the_last_month_without_peeking(spark, sample_book, tmp_path):
     cutoff = date(2024, 9, 30)
     loans = by_definition(sample_book, "loans_with_address").to_pylist()
-    states = {r["loan_id"]: r["state"] for r in loans if (r["date_of_release"] or date.max) <= cutoff}
+    released = [loan for loan in loans if (loan["date_of_release"] or date.max) <= cutoff]
+    states = {loan["loan_id"]: loan["state"] for loan in released}
     last_month = Counter()
     for row in by_definition(sample_book, "counted_payments").to_pylist():
         if row["loan_id"] in states and cutoff.replace(day=1) <= row["day"] <= cutoff:
