@@ -82,4 +82,5 @@ def _add_argument(
     elif parameter.name == "load_time":
         command.add_argument(flag, default=datetime.now(UTC), help="default: now", **options)
     else:
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+        default = parameter.default
+        command.add_argument(flag, default=default, help="default: %(default)s", **options)

@@ -14,6 +14,7 @@ from loanmart.plans.accounts.interest import (
     amortization_table,
     effective_interest_rate,
 )
+from loanmart.plans.accounts.reversals import reversal_matches
 from loanmart.plans.accounts.statements import loan_statement, next_payment, payment_allocation
 from loanmart.plans.arrears.history import (
     amount_at_risk_asof,
@@ -78,11 +79,18 @@ from loanmart.plans.quality.cells import (
     payment_swap_check,
 )
 from loanmart.plans.quality.keys import ignored_changes, missing_parents
-from loanmart.plans.quality.stored import double_payments, loan_integrity_audit
+from loanmart.plans.quality.repairs import payment_repairs
+from loanmart.plans.quality.stored import (
+    double_payments,
+    loan_integrity_audit,
+    region_spellings,
+    schedule_gaps,
+)
 from loanmart.plans.risk.cohorts import first_payment_default, time_to_default, vintage_curves
+from loanmart.plans.risk.losses import loan_loss_provision, recovery_curves
 from loanmart.plans.risk.migration import eventual_default_probability, roll_rates
 from loanmart.plans.risk.underwriting import lending_while_overdue
-from loanmart.sources.warehouse import compact_warehouse, create_warehouse
+from loanmart.sources.warehouse import compact_warehouse, create_warehouse, run_sql
 from loanmart.streaming.daily_collections import start_daily_collections, stream_daily_collections
 from loanmart.streaming.defect_monitor import (
     defect_periods,
@@ -99,6 +107,7 @@ from loanmart.streaming.loan_arrears import loan_positions, start_loan_arrears,
 from loanmart.streaming.payment_load import start_payment_load, stream_payment_load
 from loanmart.streaming.schedule_match import (
     matches_so_far,
+    start_new_loan_screen,
     start_schedule_loan_match,
     stream_schedule_loan_match,
 )
@@ -134,6 +143,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         ignored_changes,
         double_payments,
         loan_integrity_audit,
+        schedule_gaps,
+        region_spellings,
+        payment_repairs,
     ),
     "arrears": (
         days_past_due,
@@ -157,6 +169,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         loan_statement,
         payment_allocation,
         next_payment,
+        reversal_matches,
     ),
     "portfolio": (
         top_payers,
@@ -180,6 +193,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         roll_rates,
         eventual_default_probability,
         lending_while_overdue,
+        recovery_curves,
+        loan_loss_provision,
     ),
     "publishing": (
         payment_star_export,
@@ -205,10 +220,11 @@ AREAS: dict[str, tuple[Job, ...]] = {
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in AREAS.values() for job in jobs}
 
-# What else the command line can run: upkeep, scoring with a saved model, and live streams.
+# What else the command line can run: upkeep, SQL, scoring with a saved model, and live streams.
 OPERATIONS: tuple[Callable, ...] = (
     create_warehouse,
     compact_warehouse,
+    run_sql,
     refresh_par_totals,
     score_loans,
     score_coming_instalments,
@@ -219,6 +235,7 @@ OPERATIONS: tuple[Callable, ...] = (
     start_daily_collections,
     start_loan_arrears,
     loan_positions,
+    start_new_loan_screen,
     start_schedule_loan_match,
     matches_so_far,
     start_defect_monitor,

@@ -1,10 +1,12 @@
 """Faults in the warehouse that key and type checks can't catch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanmart.functions.cells import folded
 from loanmart.functions.dates import months_apart
-from loanmart.operators.skew import HotKeys, lookup
+from loanmart.operators.ledger import instalments, loan_days
+from loanmart.operators.skew import HotKeys, lookup, with_group_values
 from loanmart.operators.unions import union_all
 from loanmart.sources.warehouse import Warehouse
 
@@ -19,13 +21,10 @@ def double_payments(spark: SparkSession, location: str) -> DataFrame:
         F.col("date_paid").isNotNull() & (F.col("amount_paid") > 0)
     )
     earliest = F.min(F.struct(F.col("created_at").isNull(), "created_at", "payment_id"))
-    repeated = (
-        payments.groupBy(*same)
-        .agg(earliest["payment_id"].alias("original_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
+    groups = HotKeys.of(payments, *same)
     return (
-        lookup(payments, repeated, HotKeys.of(payments, *same), ["payment_id"], "inner")
+        with_group_values(payments, groups, {"original": earliest, "group_size": F.count("*")})
+        .withColumn("original_id", F.col("original.payment_id"))
         .where(F.col("payment_id") != F.col("original_id"))
         .select("payment_id", "original_id", *same, "group_size")
     )
@@ -62,6 +61,48 @@ def loan_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def schedule_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Stretches of a schedule in which the loan's payment frequency calls for more instalments.
+
+    What isn't scheduled can't be overdue, so a gap hides arrears. It lies between two due dates,
+    or, with a null `next_due`, between the last one and the loan's maturity.
+    """
+    book = Warehouse(spark, location)
+    end, frequency = F.coalesce("next_due", "maturity_date"), folded(F.col("payment_frequency"))
+    days, months = F.datediff(end, "day"), months_apart(end, "day")
+    spans = {"weekly": days / 7, "biweekly": days / 14, "monthly": months, "quarterly": months / 3}
+    periods = F.floor(F.coalesce(*(F.when(frequency == name, n) for name, n in spans.items())))
+    missing = (periods - F.col("next_due").isNotNull().cast("int")).cast("int")
+    return (
+        instalments(book.schedule)
+        .select("loan_id", "day")
+        .distinct()
+        .withColumn("next_due", F.lead("day").over(loan_days()))
+        .join(book.loans, "loan_id")
+        .withColumn("missing_instalments", missing)
+        .where(F.col("missing_instalments") > 0)
+        .select("loan_id", F.col("day").alias("last_due"), "next_due", "missing_instalments")
+    )
+
+
+def region_spellings(spark: SparkSession, location: str) -> DataFrame:
+    """State and city names that split a region in the reports, each with its `usual_spelling`.
+
+    Names are the same if they differ only in case, outer spaces or Unicode form. The spelling that
+    most borrowers have is the usual one, and ties go to the first by code point.
+    """
+    same_name = Window.partitionBy("column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    usual = F.first("spelling").over(same_name.orderBy(F.desc("borrowers"), "spelling"))
+    return (
+        Warehouse(spark, location)
+        .borrowers.unpivot([], ["state", "city"], "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("borrowers"))
+        .withColumn("usual_spelling", usual)
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
 def _rows_per_day(schedule: DataFrame, payments: DataFrame) -> DataFrame:
     dues = schedule.select(
         "loan_id",

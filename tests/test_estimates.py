@@ -1,10 +1,12 @@
 """Results that are estimated or solved for stay within their stated bounds."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import date
 
 from loanmart.plans.arrears.history import approx_par_days_quantiles
 from loanmart.plans.portfolio.regions import approx_active_payers
+from loanmart.plans.risk.losses import loan_loss_provision
 from loanmart.plans.risk.migration import eventual_default_probability
 from tests.tables import assert_same_rows, by_definition, rows_of, write_tables
 
@@ -30,17 +32,37 @@ def test_delay_quantiles_are_real_delays_near_the_right_rank(spark, any_book):
         assert min(abs(rank - count * percentile / 100) for rank in ranks) <= 0.005 * count + 1
 
 
-def test_default_chances_equal_following_the_chain_step_by_step(spark, any_book):
+def chances_step_by_step(book):
     moves = defaultdict(Counter)
-    for _, start, end, count, _ in rows_of(by_definition(any_book, "roll_rates")):
+    for _, start, end, count, _ in rows_of(by_definition(book, "roll_rates")):
         if start not in ("paid", "over_90"):
             moves[start][end] += count
     chance = {"over_90": 1.0}
     for _ in range(20_000):
         for start, ends in moves.items():
             chance[start] = sum(n * chance.get(end, 0) for end, n in ends.items()) / ends.total()
-    expected = [(start, ends.total(), chance[start]) for start, ends in moves.items()]
-    assert_same_rows(eventual_default_probability(spark, any_book), expected)
+    return [(start, ends.total(), chance[start]) for start, ends in moves.items()]
+
+
+def test_default_chances_equal_following_the_chain_step_by_step(spark, any_book):
+    assert_same_rows(eventual_default_probability(spark, any_book), chances_step_by_step(any_book))
+
+
+def test_the_provision_is_balance_times_chance_times_loss(spark, any_book):
+    chances = {stage: chance for stage, _, chance in chances_step_by_step(any_book)}
+    recovered = {row[0]: row[-1] for row in rows_of(by_definition(any_book, "recovery_curves"))}
+    loss = 1 - min(max(recovered.get(12, 0.0), 0.0), 1.0)
+    balances = defaultdict(list)
+    for loan in by_definition(any_book, "report_day_positions").to_pylist():
+        if loan["scheduled"] > 0 and loan["balance"] > 0:
+            balances[min(math.ceil(loan["days_past_due"] / 30), 4)].append(loan["balance"])
+    expected = []
+    for number, owed in balances.items():
+        stage = ("current", "1_30", "31_60", "61_90", "over_90")[number]
+        chance = 1.0 if stage == "over_90" else chances.get(stage)
+        provision = None if chance is None else float(sum(owed)) * chance * loss
+        expected.append((stage, len(owed), sum(owed), chance, loss, provision))
+    assert_same_rows(loan_loss_provision(spark, any_book), expected)
 
 
 def test_a_stage_that_loans_never_leave_never_defaults(spark, tmp_path):

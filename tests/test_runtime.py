@@ -49,3 +49,7 @@ def test_from_landed_rows_to_a_report_on_the_command_line(spark, tmp_path, capsy
     options = ["--as-of", "2022-02-12", "--thresholds", "1", "2", "--output", report]
     main(["portfolio_at_risk", warehouse, *options])
     assert_same_rows(spark.read.parquet(report), [(1, 1, 100, 100, 1.0), (2, 0, 0, 100, 0.0)])
+
+    statement = "SELECT payment_id FROM loan_payment JOIN loan_table USING (loan_id)"
+    main(["run_sql", warehouse, statement])
+    assert "|P1 " in capsys.readouterr().out
