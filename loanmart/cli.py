@@ -16,6 +16,7 @@ from loanmart.runtime import build_session
 from loanmart.sources.warehouse import Warehouse
 
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat, Warehouse: str}
+_CSV_DIALECT = {"header": "true", "escape": '"'}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -23,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     arguments = vars(_parser().parse_args(argv))
     job = arguments.pop("job")
-    output, file_format = arguments.pop("output", None), arguments.pop("format", None)
+    output, sink = arguments.pop("output", None), arguments.pop("format", None)
+    options = dict(arguments.pop("option", ()))
 
     spark = build_session(f"loanmart {job.__name__}")
     for name, kind in _parameter_types(job).items():
@@ -35,8 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif output:
-        result.write.options(header=True, escape='"').save(output, file_format)
+    elif output or options:
+        result.write.options(**(_CSV_DIALECT if sink == "csv" else {}) | options).save(output, sink)
     elif result is not None:
         result.show(truncate=False)
 
@@ -58,7 +60,15 @@ def _parser() -> argparse.ArgumentParser:
                 _add_argument(command, inspect.signature(job).parameters[name], kind)
         if get_type_hints(job)["return"] is DataFrame:
             command.add_argument("--output", help="a new folder to write the returned rows to")
-            command.add_argument("--format", default="parquet", help="parquet, csv, json or orc")
+            command.add_argument("--format", default="parquet", help="any Spark sink, such as csv")
+            command.add_argument(
+                "--option",
+                nargs=2,
+                action="append",
+                default=[],
+                metavar=("NAME", "VALUE"),
+                help="an option of that sink; may be repeated",
+            )
     return parser
 
 

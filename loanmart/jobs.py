@@ -116,23 +116,23 @@ Job = Callable[..., DataFrame]
 
 AREAS: dict[str, tuple[Job, ...]] = {
     "loading": (
-        borrower_upsert,
-        borrower_address_history,
-        elt_from_files,
-        route_files,
-        scan_csv_files,
-        scan_sheets,
-        scan_workbooks,
         elt_from_landing,
+        elt_from_files,
         load_borrowers,
         load_loans,
         load_schedules,
         load_payments,
-        rejected_rows,
         warehouse_first_load,
         load_then_par_report,
-        load_restart,
+        rejected_rows,
         daily_load_with_retry,
+        load_restart,
+        borrower_upsert,
+        borrower_address_history,
+        route_files,
+        scan_csv_files,
+        scan_sheets,
+        scan_workbooks,
     ),
     "quality": (
         coerce_dates,
@@ -148,19 +148,19 @@ AREAS: dict[str, tuple[Job, ...]] = {
         payment_repairs,
     ),
     "arrears": (
-        days_past_due,
-        amount_at_risk_asof,
-        amount_at_risk_daily,
-        delinquency_spells,
-        monthly_overdue,
-        approx_par_days_quantiles,
         par_report,
         par_pairs,
         par_loan_totals,
+        days_past_due,
+        amount_at_risk_asof,
+        amount_at_risk_daily,
         overdue_loans,
         portfolio_at_risk,
         payment_gap,
         arrears_aging,
+        monthly_overdue,
+        delinquency_spells,
+        approx_par_days_quantiles,
     ),
     "accounts": (
         effective_interest_rate,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.operators.sieve import keys_to_check
+from loanmart.operators.sieve import sift
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.validate import DEFECTS
 from loanmart.runtime import materialize
@@ -35,7 +35,7 @@ def classify(
         order: the columns that give the source order, without ties.
     """
     hot = HotKeys.of(rows, table.key)
-    taken = keys_to_check(stored, rows, table.key).withColumn("taken", F.lit("exists"))
+    taken = sift(stored.select(table.key), rows, table.key).withColumn("taken", F.lit("exists"))
     if table.parent:
         rows = _refuse_orphans(rows, table, parents, order)
 
@@ -68,7 +68,7 @@ def _refuse_orphans(
     rows: DataFrame, table: Table, parents: DataFrame, row_id: Sequence[str]
 ) -> DataFrame:
     key = table.parent.key
-    found = keys_to_check(parents, rows, key).withColumn("has_parent", F.lit(True))
+    found = sift(parents.select(key), rows, key).withColumn("has_parent", F.lit(True))
     is_orphan = F.col("defect").isNull() & F.col(key).isNotNull() & F.col("has_parent").isNull()
     return (
         lookup(rows, found, HotKeys.of(rows, key), row_id)

@@ -1,6 +1,6 @@
-"""Thin out the keys of a large table before they are joined to a much smaller delivery.
+"""Thin out a large table before it is joined to a much smaller delivery.
 
-Checking one day's rows against years of stored ones would shuffle every stored key. A Bloom filter
+Checking one day's rows against years of stored ones would shuffle every stored row. A Bloom filter
 of the delivery's keys drops nearly all of them at the scan instead. Spark adds such a filter by
 itself only for a few megabytes of input.
 """
@@ -23,22 +23,20 @@ _LARGEST_DELIVERY_BYTES = 2**30
 _LEAST_SIZE_RATIO = 10
 
 
-def keys_to_check(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
-    """Every key of `stored` that the delivery names, and of the others no more than is cheap."""
-    size = input_bytes(delivery)
-    is_worth_it = size <= min(_LARGEST_DELIVERY_BYTES, input_bytes(stored) / _LEAST_SIZE_RATIO)
-    keys = stored.select(key)
-    return sift(keys, delivery, key) if is_worth_it and not is_small(stored) else keys
+def sift(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """Every stored row whose key the delivery names, and of the others no more than is cheap.
 
-
-def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All `rows` whose key is in `wanted`, and by chance a few others. `rows` aren't shuffled."""
+    This reads the delivery's keys once more, so pass a scan or something as cheap.
+    """
+    most_bytes = min(_LARGEST_DELIVERY_BYTES, input_bytes(stored) / _LEAST_SIZE_RATIO)
+    if is_small(stored) or input_bytes(delivery) > most_bytes:
+        return stored
     key_hash = F.xxhash64(key)
     word = F.pmod(key_hash, F.lit(_WORDS))
     bits = reduce(Column.bitwiseOR, (_bit(F.shiftright(key_hash, at)) for at in _HASH_PLACES))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = delivery.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return stored.join(F.broadcast(words), passes, "left_semi")
 
 
 def _bit(number: Column) -> Column:

@@ -1,6 +1,5 @@
 """A drill that shows, on real data, that a load can be restarted after it stopped halfway."""
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,13 +8,10 @@ from pyspark.sql import functions as F
 from loanmart.defaults import LOAD_TIME
 from loanmart.operators.unions import union_all
 from loanmart.plans.loading.landed import validate_landed
-from loanmart.plans.loading.loader import stage_load
-from loanmart.schema import BORROWERS, LOANS, TABLES, Table
+from loanmart.plans.loading.loader import load, stage_load
+from loanmart.schema import BORROWERS, LOANS, SCHEDULES, TABLES
 from loanmart.sources.warehouse import Warehouse
 
-# The tables that each run of the drill gets to commit.
-_RUNS: tuple[Collection[Table], ...] = ((BORROWERS, LOANS), TABLES, TABLES)
-
 
 def load_restart(
     spark: SparkSession, source: str, warehouse: str | None = None, load_time: datetime = LOAD_TIME
@@ -25,30 +21,36 @@ def load_restart(
     Run 1 stops with the schedules written but not committed. Run 2 knows only what it finds in the
     warehouse, and finishes the work. Run 3 repeats it all and must insert nothing.
     """
-    location = Warehouse.for_writing(spark, source, warehouse).location
-    landed = validate_landed(spark, source)
-    sizes = [_table_sizes(Warehouse(spark, location), run_no=0)]
-    for run_no, committed in enumerate(_RUNS, start=1):
-        staged = stage_load(Warehouse(spark, location), landed, load_time)
-        for table in committed:
-            staged.batches[table].commit()
-        sizes.append(_table_sizes(Warehouse(spark, location), run_no))
+    book = Warehouse.for_writing(spark, source, warehouse)
+    visible = [_visible_rows(book, run_no=0)]
+
+    halfway = validate_landed(spark, source, (BORROWERS, LOANS, SCHEDULES))
+    staged = stage_load(book, halfway, load_time)
+    for table in (BORROWERS, LOANS):
+        staged.batches[table].commit()
+    visible.append(_visible_rows(book, run_no=1))
+
+    for run_no in (2, 3):
+        load(Warehouse(spark, book.location), validate_landed(spark, source), load_time)
+        visible.append(_visible_rows(book, run_no))
+
     before = F.lag("rows_after").over(Window.partitionBy("target_table").orderBy("run_no"))
     return (
-        union_all(sizes)
+        union_all(visible)
+        .groupBy("run_no", "target_table")
+        .agg(F.count("is_row").alias("rows_after"))
         .withColumn("rows_inserted", F.col("rows_after") - before)
         .where(F.col("run_no") > 0)
         .select("run_no", "target_table", "rows_inserted", "rows_after")
     )
 
 
-def _table_sizes(warehouse: Warehouse, run_no: int) -> DataFrame:
-    """Row counts of the files that are committed now, even if they are counted later."""
-    return union_all(
-        warehouse.read(table).select(
-            F.lit(run_no).alias("run_no"),
-            F.lit(table.name).alias("target_table"),
-            F.count("*").alias("rows_after"),
-        )
+def _visible_rows(warehouse: Warehouse, run_no: int) -> DataFrame:
+    """The rows of the files that are committed now, even if they are counted later."""
+    rows = [
+        warehouse.read(table).select(F.lit(table.name), F.lit(True)).toDF("target_table", "is_row")
         for table in TABLES
-    )
+    ]
+    names = F.explode(F.lit([table.name for table in TABLES])).alias("target_table")
+    every_table = warehouse.spark.range(1, numPartitions=1).select(names)
+    return union_all([*rows, every_table]).withColumn("run_no", F.lit(run_no))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanmart.defaults import LOAD_TIME
 from loanmart.functions.money import CENTS
 from loanmart.operators.late_pairs import late_pair_totals
+from loanmart.operators.sieve import sift
 from loanmart.plans.loading.landed import validate_landed
 from loanmart.plans.loading.loader import load
 from loanmart.schema import LOANS, PAYMENTS, SCHEDULES
@@ -55,7 +56,8 @@ def refresh_par_totals(warehouse: Warehouse) -> DataFrame:
     can_add = covered == {**covers, "payments": covers["payments"][:done]}
     unseen = covers["payments"][done:] if can_add else covers["payments"]
     new_payments = warehouse.spark.read.schema(PAYMENTS.schema).parquet(*unseen)
-    totals = late_pair_totals(loans.read(), schedule.read(), new_payments).select(
+    their_loans, their_dues = (sift(t.read(), new_payments, "loan_id") for t in (loans, schedule))
+    totals = late_pair_totals(their_loans, their_dues, new_payments).select(
         "loan_id", "late_pairs", "total_amount_at_risk"
     )
     if can_add:

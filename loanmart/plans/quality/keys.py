@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.functions.cells import folded
+from loanmart.operators.sieve import sift
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.unions import union_all
 from loanmart.operators.validate import validate, well_formed
@@ -108,9 +109,9 @@ def _changed_values(rows: DataFrame, stored: DataFrame, table: Table) -> DataFra
             ),
         )
 
-    stored_rows = stored.select(table.key, F.struct(*compared).alias("stored"))
+    named = sift(stored, rows, table.key).select(table.key, F.struct(*compared).alias("stored"))
     sound = rows.where(F.col("defect").isNull())
-    return lookup(sound, stored_rows, HotKeys.of(rows, table.key), ["row_no"], "inner").select(
+    return lookup(sound, named, HotKeys.of(rows, table.key), ["row_no"], "inner").select(
         F.lit(table.name).alias("target_table"),
         "row_no",
         F.inline(F.array_compact(F.array(*map(change, compared)))),

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanmart.functions.dates import utc_day
 from loanmart.functions.money import total
 from loanmart.operators.regions import sum_by_state
+from loanmart.operators.sieve import sift
 from loanmart.schema import PAYMENTS
 from loanmart.sources.warehouse import Warehouse
 from loanmart.streaming.feeds import follow, read_feed
@@ -35,7 +36,8 @@ def start_daily_collections(
 
     def write(rows: DataFrame, tag: str) -> None:
         table = warehouse.derived(DAILY_COLLECTIONS)
-        days = sum_by_state(rows, warehouse.loans, warehouse.borrowers, "date_paid", [*measures])
+        loans = sift(warehouse.loans, rows, "loan_id")
+        days = sum_by_state(rows, loans, warehouse.borrowers, "date_paid", [*measures])
         if table.exists():
             days = days.unionByName(table.read())
         totals = days.groupBy("date_paid", "state").agg(

@@ -1,6 +1,7 @@
 """Feeds: folders that Parquet files keep arriving in, and the queries that follow them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,15 @@ from loanmart.sources.warehouse import Warehouse
 # By default Spark passes over files that are a week older than the newest. No file is too old here.
 _ANY_FILE_AGE = "36500d"
 
+# State grows with the book, so it is kept off the heap, in one RocksDB store per partition.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def read_feed(spark: SparkSession, feed: str, schema: StructType | str) -> DataFrame:
     """The rows of a feed as a stream. Each file is taken once, however deep in the folder it is."""
@@ -46,10 +56,25 @@ def follow(
         else:
             write(rows, tag)
 
-    return (
+    writer = (
         stream.writeStream.foreachBatch(write_once)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{table}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    with _state_off_the_heap(warehouse.spark):
+        return writer.start()
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings at its start. A session that has made its own choice keeps it."""
+    has_chosen = any(spark.conf.get(name, None) for name in _STATE_SETTINGS)
+    settings = {} if has_chosen else _STATE_SETTINGS
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

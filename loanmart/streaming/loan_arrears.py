@@ -14,6 +14,7 @@ from loanmart.operators.ledger import (
     instalments,
     loan_days_so_far,
 )
+from loanmart.operators.sieve import sift
 from loanmart.runtime import materialize
 from loanmart.schema import PAYMENTS
 from loanmart.sources.warehouse import Warehouse
@@ -38,8 +39,9 @@ def start_loan_arrears(
         nothing = {"payment_count": F.lit(0).cast("long"), "paid_total": F.lit(0).cast(MONEY)}
         warehouse.derived(table).append(_positions(dues.withColumns(nothing), as_of))
 
-    def write(paid: DataFrame, tag: str) -> None:
-        touched = dues.join(materialize(paid), "loan_id")
+    def write(updates: DataFrame, tag: str) -> None:
+        sums = materialize(updates)
+        touched = sift(dues, sums, "loan_id").join(sums, "loan_id")
         warehouse.derived(table).append(_positions(touched, as_of), tag)
 
     paid = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanmart.functions.cells import is_missing
-from loanmart.operators.sieve import keys_to_check
+from loanmart.operators.sieve import sift
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.unions import union_all
 from loanmart.schema import LOANS, SCHEDULES
@@ -31,7 +31,7 @@ def start_new_loan_screen(
     """Follow the feeds of landed schedules and loans, and keep the rows of loans not yet stored."""
 
     def write(rows: DataFrame, tag: str) -> None:
-        stored = keys_to_check(warehouse.loans, rows, "loan_id")
+        stored = sift(warehouse.loans, rows, "loan_id")
         new = lookup(rows, stored, HotKeys.of(rows, "loan_id"), ["row_no"], "left_anti")
         warehouse.derived(ARRIVALS).append(new, tag)
 

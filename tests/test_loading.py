@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart.defaults import LOAD_TIME
-from loanmart.operators.sieve import keys_to_check
+from loanmart.operators.sieve import sift
 from loanmart.plans.loading.addresses import borrower_upsert
 from loanmart.plans.loading.landed import elt_from_landing, load_payments, validate_landed
 from loanmart.plans.loading.loader import load, stage_load
@@ -134,7 +134,7 @@ def test_a_small_delivery_is_checked_against_few_of_the_stored_keys(strained, tm
     )
     book = Warehouse(strained, source).branch()
     landed = validate_landed(strained, source, [PAYMENTS])
-    assert 49 <= keys_to_check(book.payments, landed[PAYMENTS], "payment_id").count() < 100
+    assert 49 <= sift(book.payments, landed[PAYMENTS], "payment_id").count() < 100
 
     outcome = load(book, landed, LOAD_TIME)[PAYMENTS]
     expected = [("null_key", 1), ("exists", 49), ("insert", 10)]

@@ -34,6 +34,11 @@ def test_the_help_lists_every_job(capsys):
     assert all(job.__name__ in listed for job in (*JOBS.values(), *OPERATIONS))
 
 
+def test_the_readme_lists_every_job(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert all(f"| `{job.__name__}` |" in readme for job in (*JOBS.values(), *OPERATIONS))
+
+
 def test_from_landed_rows_to_a_report_on_the_command_line(spark, tmp_path, capsys):
     source = write_tables(
         tmp_path / "source",
@@ -53,3 +58,11 @@ def test_from_landed_rows_to_a_report_on_the_command_line(spark, tmp_path, capsy
     statement = "SELECT payment_id FROM loan_payment JOIN loan_table USING (loan_id)"
     main(["run_sql", warehouse, statement])
     assert "|P1 " in capsys.readouterr().out
+
+
+def test_rows_can_go_to_another_sink_with_its_options(spark, tmp_path):
+    book = write_tables(tmp_path / "book", loan_table=[("L1", "B1")])
+    sink = ["--output", str(tmp_path / "report"), "--format", "csv", "--option", "sep", ";"]
+    main(["run_sql", book, "SELECT loan_id, borrower_id FROM loan_table", *sink])
+    (file,) = (tmp_path / "report").glob("*.csv")
+    assert file.read_text() == "loan_id;borrower_id\nL1;B1\n"
