@@ -28,5 +28,6 @@ def number_as_read(rows: DataFrame, blocks: Sequence[str], name: str) -> DataFra
     placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     through_block = F.sum(F.count("*")).over(Window.orderBy(*blocks))
     shifts = placed.groupBy(*blocks).agg((through_block - F.max(name)).alias("_shift"))
-    numbered = placed.join(shifts, list(blocks))
+    # Once the shifts are written Spark knows their size, and needn't shuffle the rows to find out.
+    numbered = placed.join(materialize(shifts), list(blocks))
     return numbered.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))

@@ -99,7 +99,7 @@ class HotKeys:
 def lookup(
     rows: DataFrame, details: DataFrame, hot: HotKeys, row_id: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to `details`, which has at most one row per key.
+    """Join `rows` to `details`, which has at most one row per key and the same key types.
 
     Args:
         hot: the join key with its hot values among `rows`.

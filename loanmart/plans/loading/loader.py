@@ -77,7 +77,10 @@ def stage_load(
 
     def write(table: Table, target: BatchTable) -> None:
         new_rows = as_stored(inserted(outcomes[table]), table, load_time)
-        batches[table] = target.stage(new_rows, tag=tag, refused=refused(outcomes[table], table))
+        turned_down = refused(outcomes[table], table).withColumn(
+            "load_time", _in_utc(load_time).cast("timestamp")
+        )
+        batches[table] = target.stage(new_rows, tag=tag, refused=turned_down)
 
     def decide_and_write(table: Table) -> None:
         target, parents = warehouse.table(table), parents_of(table) if table.parent else None
@@ -109,7 +112,7 @@ def refused(outcome: DataFrame, table: Table) -> DataFrame:
 def as_stored(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """Typed rows with the columns of their warehouse table."""
     if "created_at" not in rows.columns:
-        rows = rows.withColumn("created_at", _stamp(load_time, table))
+        rows = rows.withColumn("created_at", _in_utc(load_time).cast(table.columns["created_at"]))
     file_no = F.col("file_no") if "file_no" in rows.columns else F.lit(None)
     return rows.select(
         *table.columns,
@@ -118,6 +121,7 @@ def as_stored(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     )
 
 
-def _stamp(moment: datetime, table: Table) -> Column:
-    in_utc = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.lit(in_utc.isoformat()).cast(table.columns["created_at"])
+def _in_utc(moment: datetime) -> Column:
+    """The moment as text that casts to the same timestamp, with or without zone, in any session."""
+    zoned = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return F.lit(zoned.isoformat())

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -14,6 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,15 +24,31 @@ _SESSION_SETTINGS = {
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Sizing is left to `settings` or to spark-submit."""
-    options = {**_SESSION_SETTINGS, **(settings or {})}
+def build_session(name: str, config: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Sizing is left to `config` or to spark-submit."""
+    options = {**_SESSION_SETTINGS, **(config or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many partitions the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

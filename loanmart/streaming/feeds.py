@@ -1,12 +1,12 @@
 """Feeds: folders that Parquet files keep arriving in, and the queries that follow them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loanmart.runtime import settings
 from loanmart.sources.warehouse import Warehouse
 
 # By default Spark passes over files that are a week older than the newest. No file is too old here.
@@ -62,19 +62,15 @@ def follow(
         .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{table}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_off_the_heap(warehouse.spark):
+    # A query copies the session's settings when it starts.
+    with settings(warehouse.spark, _query_settings(warehouse.spark, output_mode)):
         return writer.start()
 
 
-@contextmanager
-def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings at its start. A session that has made its own choice keeps it."""
-    has_chosen = any(spark.conf.get(name, None) for name in _STATE_SETTINGS)
-    settings = {} if has_chosen else _STATE_SETTINGS
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+def _query_settings(spark: SparkSession, output_mode: str) -> dict[str, str]:
+    has_own_store = any(spark.conf.get(name, None) for name in _STATE_SETTINGS)
+    chosen = {} if has_own_store else dict(_STATE_SETTINGS)
+    if output_mode == "update":
+        # Without new rows there is nothing to update, however far the watermark has moved.
+        chosen["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    return chosen

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanmart.runtime import work_folder
+from loanmart.operators.sizes import input_bytes
+from loanmart.runtime import PARTITIONS_SETTING, settings, shuffle_partitions, work_folder
 from loanmart.sources.folders import Folder
 
 DELIVERIES = 3
 
+_LEAST_PARTITION_BYTES = 2**20
+
 
 class Replay:
     """All rows of a table, unchanged, cut into deliveries of similar size.
@@ -21,7 +24,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, position: Column, deliveries: int) -> None:
         folder = Folder(rows.sparkSession, work_folder(rows.sparkSession, "replay"))
-        self.deliveries = deliveries
+        self.rows, self.deliveries = rows, deliveries
         self._held, self._feed = folder / "held", folder / "feed"
 
         position = position.cast("double")
@@ -46,7 +49,12 @@ class Replay:
 
 def play(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
     """Make the deliveries in order. After each, start the job afresh and let it catch up."""
-    for number in range(max(replay.deliveries for replay in replays)):
-        for replay in replays:
-            replay.deliver(number)
-        start().awaitTermination()
+    spark = replays[0].rows.sparkSession
+    # Stateful queries don't merge small partitions as batch jobs do, and each costs a state store.
+    filled = sum(input_bytes(replay.rows) for replay in replays) // _LEAST_PARTITION_BYTES
+    partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, filled))
+    with settings(spark, {PARTITIONS_SETTING: str(partitions)}):
+        for number in range(max(replay.deliveries for replay in replays)):
+            for replay in replays:
+                replay.deliver(number)
+            start().awaitTermination()

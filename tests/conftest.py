@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loanmart.operators.skew import HOT_ROWS_SETTING
-from loanmart.runtime import SHARED_FOLDER_SETTING, build_session
+from loanmart.runtime import SHARED_FOLDER_SETTING, build_session, settings
 from tests.awkward import write_awkward_book
-from tests.tables import settings, write_tables
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -17,8 +17,9 @@ from pyspark.sql.types import (
 )
 
 from loanmart.functions.cells import folded, read_cell, read_date
+from loanmart.runtime import settings
 from tests import by_hand
-from tests.tables import rows_of, settings
+from tests.tables import rows_of
 
 
 def read_all(spark, cells, reader):

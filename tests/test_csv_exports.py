@@ -3,11 +3,12 @@
 import pytest
 
 from loanmart.plans.loading.landed import load_borrowers
+from loanmart.runtime import settings
 from loanmart.schema import BORROWERS, LOANS, PAYMENTS
 from loanmart.sources.landing import read_csv_export
 from loanmart.sources.warehouse import Warehouse
 from tests.files import csv_file
-from tests.tables import assert_same_rows, read_rows, settings
+from tests.tables import assert_same_rows, read_rows
 
 
 def test_rows_keep_their_order_across_files_and_splits(spark, tmp_path):

@@ -55,6 +55,7 @@ def test_the_first_good_row_of_a_new_key_wins_and_the_rest_are_kept(spark, small
             (7, "bad_value", "2022-02-15", None),
         ],
     )
+    assert_same_rows(book.refused(PAYMENTS).select("load_time").distinct(), [(LOAD_TIME,)])
 
 
 def test_a_trial_leaves_its_source_untouched(spark, small_source, tmp_path):
