@@ -12,7 +12,8 @@ from loanmart.functions.money import ratio
 # Inputs are held within this many standard deviations, so one wild value can't decide a score.
 _WIDEST = 4
 
-_TOLERANCE = 1e-4
+# Each step of the fit is a pass over all examples, and late steps hardly move a score.
+_EFFORT = {"maxIter": 30, "tol": 1e-4}
 
 
 def term_features() -> dict[str, Column]:
@@ -49,7 +50,7 @@ def fit_scorer(examples: DataFrame, features: Sequence[str], caution: float) ->
     inputs = {name: _standardized(name, *seen[name]) for name in varying}
     scaled = examples.select("label", *(F.expr(text).alias(name) for name, text in inputs.items()))
     points = VectorAssembler(inputCols=varying, outputCol="features").transform(scaled)
-    fit = LogisticRegression(regParam=caution / seen.rows, tol=_TOLERANCE).fit(points)
+    fit = LogisticRegression(regParam=caution / seen.rows, **_EFFORT).fit(points)
     terms = (f"double({w}) * {x}" for w, x in zip(fit.coefficients, inputs.values(), strict=True))
     return _scorer(f"1 / (1 + exp(-(double({fit.intercept}) + {' + '.join(terms)})))")
 

@@ -56,6 +56,7 @@ class BatchTable:
         self._schema = schema
         self._opening = list(opening)
         self._batches = folder.names(_BATCHES)
+        self._next_number = int(self._batches[-1].partition("=")[2]) + 1 if self._batches else 0
 
     def exists(self) -> bool:
         """Whether the table was ever written, even if without rows."""
@@ -78,15 +79,9 @@ class BatchTable:
         reader = self._folder.spark.read
         return (reader.schema(self._schema) if self._schema else reader).parquet(*self.paths())
 
-    def read_latest(self, *key: str) -> DataFrame:
-        """For each key its row from the last batch that has one.
-
-        A table read this way is updated by appending the changed rows alone.
-        """
-        rows = self._folder.spark.read.option("basePath", self._folder.path).parquet(*self.paths())
-        values = [name for name in rows.columns if name not in (*key, "batch")]
-        latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-        return latest.select(*key, "latest.*")
+    def read_latest(self, key: str) -> DataFrame:
+        """For each key its row from the last batch that has one. For tables kept by `update`."""
+        return _latest(self._read_with_batch_number(), key)
 
     def read_refused(self) -> DataFrame:
         """The rows that were turned down while the committed batches were made."""
@@ -117,7 +112,6 @@ class BatchTable:
 
         `refused` rows are committed with the batch, without being part of the table.
         """
-        number = int(self._batches[-1].partition("=")[2]) + 1 if self._batches else 0
         staged = self._folder / f"_staged-{uuid.uuid4().hex}"
         parts = {staged.path: rows}
         if refused is not None:
@@ -127,7 +121,7 @@ class BatchTable:
             staged.write_note(_REPLACES_EARLIER)
         if tag:
             staged.write_note(f"_TAG-{tag}")
-        return StagedBatch(staged, self._folder / f"batch={number:09d}")
+        return StagedBatch(staged, self._folder / f"batch={self._next_number:09d}")
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to the table, all or none."""
@@ -136,3 +130,21 @@ class BatchTable:
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make these rows the whole table. Earlier batches stay on disk for running readers."""
         self.stage(rows, replace=True, tag=tag).commit()
+
+    def update(
+        self, rows: DataFrame, key: str, tag: str | None = None, most_batches: int = 50
+    ) -> None:
+        """Give some keys new rows. Only those are written, until the batches have to be folded."""
+        if len(self.paths()) < most_batches:
+            self.append(rows, tag)
+        else:
+            newest = rows.withColumn("batch", F.lit(self._next_number))
+            self.replace(_latest(self._read_with_batch_number().unionByName(newest), key), tag)
+
+    def _read_with_batch_number(self) -> DataFrame:
+        return self._folder.spark.read.option("basePath", self._folder.path).parquet(*self.paths())
+
+
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    values = F.struct(*rows.drop(key, "batch").columns)
+    return rows.groupBy(key).agg(F.max_by(values, "batch").alias("latest")).select(key, "latest.*")

@@ -113,14 +113,15 @@ def create_warehouse(spark: SparkSession, location: str) -> None:
 
 
 def compact_warehouse(warehouse: Warehouse, min_batches: int = 50) -> None:
-    """Rewrite each star table that has grown to `min_batches` batches as one, in key order.
+    """Rewrite each star table that has grown to `min_batches` batches as one, in date order.
 
     Streams add a small batch at a time. The rows, and the record of refused ones, stay the same.
+    The order lets reports on a range of dates skip most files.
     """
     for table in TABLES:
         batches = warehouse.table(table)
         if len(batches.paths()) >= min_batches:
-            batches.replace(batches.read().orderBy(table.key))
+            batches.replace(batches.read().orderBy(table.date_column, table.key))
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:

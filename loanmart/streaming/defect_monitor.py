@@ -47,7 +47,7 @@ def start_defect_monitor(
     )
 
     def write(changed: DataFrame, tag: str) -> None:
-        warehouse.derived(DEFECT_PERIODS).append(changed, tag)
+        warehouse.derived(DEFECT_PERIODS).update(changed, "period_start", tag)
 
     return follow(periods, warehouse, DEFECT_PERIODS, write, "update", every)
 

@@ -42,7 +42,7 @@ def start_loan_arrears(
     def write(updates: DataFrame, tag: str) -> None:
         sums = materialize(updates)
         touched = sift(dues, sums, "loan_id").join(sums, "loan_id")
-        warehouse.derived(table).append(_positions(touched, as_of), tag)
+        warehouse.derived(table).update(_positions(touched, as_of), "loan_id", tag)
 
     paid = (
         counted_payments(read_feed(warehouse.spark, feed, PAYMENTS.schema))
