@@ -30,6 +30,9 @@ _STANDING = StructType(
     [StructField(n, DecimalType(30, 4)) for n in ("principal", "unpaid_interest", "interest_paid")]
 )
 
+# A batch of long loans has millions of periods. Only this many are Python objects at a time.
+_ROWS_AT_A_TIME = 50_000
+
 _NEWTON_STEPS = 100
 _NEWTON_TOLERANCE = 1e-13
 
@@ -44,7 +47,7 @@ def repayment_periods(principal: Column, rate: Column, term: Column) -> Column:
     @F.arrow_udf(ArrayType(_PERIOD))
     def plans(principals: pa.Array, rates: pa.Array, terms: pa.Array) -> pa.Array:
         loans = zip(_units(principals), _units(rates), terms.to_pylist(), strict=True)
-        periods = [period for loan in loans for period in _amortize(*loan)]
+        periods = (period for loan in loans for period in _amortize(*loan))
         offsets = np.concatenate([[0], np.cumsum(terms)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, _from_units(periods, _PERIOD))
 
@@ -67,7 +70,7 @@ def replay_payments(principal: Column, rate: Column, steps: Column) -> Column:
         in_turn = zip(ages.to_pylist(), _units(nets), strict=True)
         counts = histories.value_lengths().to_pylist()
         loans = zip(_units(principals), _units(rates), counts, strict=True)
-        ends = [_replay(owed, price, islice(in_turn, count)) for owed, price, count in loans]
+        ends = (_replay(owed, price, islice(in_turn, count)) for owed, price, count in loans)
         return _from_units(ends, _STANDING)
 
     return standings(principal.cast(DecimalType(30, 4)), rate.cast(DecimalType(5, 2)), steps)
@@ -133,11 +136,15 @@ def _units(amounts: pa.Array) -> list[int]:
     return list(map(int, amounts.view(pa.decimal128(38)).cast(pa.string()).to_pylist()))
 
 
-def _from_units(rows: list[tuple[int, ...]], kind: StructType) -> pa.StructArray:
+def _from_units(rows: Iterator[tuple[int, ...]], kind: StructType) -> pa.StructArray:
     """Tuples of such whole numbers as structs of decimals."""
-    columns = []
-    for at, field in enumerate(kind):
-        digits = pa.array([str(row[at]) for row in rows], pa.string())
-        whole = digits.cast(pa.decimal128(field.dataType.precision))
-        columns.append(whole.view(pa.decimal128(field.dataType.precision, field.dataType.scale)))
-    return pa.StructArray.from_arrays(columns, kind.names)
+
+    def decimals(units: tuple[int, ...], field: StructField) -> pa.Array:
+        whole = pa.array(map(str, units)).cast(pa.decimal128(field.dataType.precision))
+        return whole.view(pa.decimal128(field.dataType.precision, field.dataType.scale))
+
+    parts = []
+    while some := list(islice(rows, _ROWS_AT_A_TIME)):
+        columns = map(decimals, zip(*some, strict=True), kind)
+        parts.append(pa.StructArray.from_arrays(list(columns), kind.names))
+    return pa.concat_arrays(parts)

@@ -35,33 +35,22 @@ def classify(
         order: the columns that give the source order, without ties.
     """
     hot = HotKeys.of(rows, table.key)
-    taken = sift(stored.select(table.key), rows, table.key).withColumn("taken", F.lit("exists"))
-    if table.parent:
-        rows = _refuse_orphans(rows, table, parents, order)
+    stored_keys = sift(stored.select(table.key), rows, table.key)
 
-    # One shuffle by key serves both the join to the stored keys and the search for the first claim.
-    place, stopped = F.struct(*order), F.coalesce("defect", "taken")
-    first_claim = F.min(F.when(stopped.isNull(), place)).over(Window.partitionBy(*hot.sliced_key))
-    may_be_refused = F.col("defect").isNotNull() | F.col("rival").isNotNull() | hot.is_hot()
-    claims = materialize(
-        hot.scatter(rows, order)
-        .join(hot.replicate(taken), hot.sliced_key, "left")
-        .withColumn("rival", first_claim)
-        .withColumn("rival", F.when(stopped.isNull() & (F.col("rival") != place), F.col("rival")))
-        .withColumn("cells", F.when(may_be_refused, F.col("cells")))
-        .drop(hot.slice_column)
-    )
-    if hot:
-        claims = _across_slices(claims, table.key, hot.is_hot() & stopped.isNull(), place)
+    # The status stays null for as long as a row is still in the running.
+    checked = rows.withColumnRenamed("defect", "status")
+    if table.parent:
+        checked = _refuse_orphans(checked, table, parents, order)
+    claims = _claim_keys(checked, stored_keys, hot, order)
 
-    is_duplicate = F.col("rival").isNotNull()
+    is_duplicate = F.col("status").isNull() & (F.col("first_claim") != F.struct(*order))
     return claims.withColumns(
         {
-            "status": F.coalesce(stopped, F.when(is_duplicate, "duplicate"), F.lit("insert")),
+            "status": F.coalesce("status", F.when(is_duplicate, "duplicate"), F.lit("insert")),
             "faulty_cell": _blame(is_duplicate, table, table.key),
-            **{f"kept_{name}": F.col("rival")[name] for name in order},
+            **{f"kept_{name}": F.when(is_duplicate, F.col("first_claim")[name]) for name in order},
         }
-    ).drop("defect", "taken", "rival")
+    ).drop("first_claim")
 
 
 def _refuse_orphans(
@@ -69,12 +58,12 @@ def _refuse_orphans(
 ) -> DataFrame:
     key = table.parent.key
     found = sift(parents.select(key), rows, key).withColumn("has_parent", F.lit(True))
-    is_orphan = F.col("defect").isNull() & F.col(key).isNotNull() & F.col("has_parent").isNull()
+    is_orphan = F.col("status").isNull() & F.col(key).isNotNull() & F.col("has_parent").isNull()
     return (
         lookup(rows, found, HotKeys.of(rows, key), row_id)
         .withColumns(
             {
-                "defect": F.coalesce("defect", F.when(is_orphan, "orphan")),
+                "status": F.coalesce("status", F.when(is_orphan, "orphan")),
                 "faulty_cell": _blame(is_orphan, table, key),
             }
         )
@@ -82,15 +71,33 @@ def _refuse_orphans(
     )
 
 
-def _across_slices(claims: DataFrame, key: str, contends: Column, place: Column) -> DataFrame:
-    """Make the first claim of a whole hot key the `rival` of its claims in all slices."""
+def _claim_keys(
+    rows: DataFrame, stored_keys: DataFrame, hot: HotKeys, order: Sequence[str]
+) -> DataFrame:
+    """Mark the rows whose key `exists`, and give the others their key's `first_claim`.
+
+    One shuffle by key serves both. A hot key finds its first claim per slice, and then overall.
+    """
+    status, place = F.col("status"), F.struct(*order)
+    taken = stored_keys.withColumn("is_stored", F.lit(True))
+    in_slice = F.min(F.when(status.isNull(), place)).over(Window.partitionBy(*hot.sliced_key))
+    may_be_refused = F.coalesce(status != "exists", hot.is_hot() | (F.col("first_claim") != place))
+    claims = materialize(
+        hot.scatter(rows, order)
+        .join(hot.replicate(taken), hot.sliced_key, "left")
+        .withColumn("status", F.coalesce(status, F.when(F.col("is_stored"), "exists")))
+        .withColumn("first_claim", in_slice)
+        .withColumn("cells", F.when(may_be_refused, F.col("cells")))
+        .drop("is_stored", hot.slice_column)
+    )
+    if not hot:
+        return claims
     # One row per hot key, and there are fewer of those than slices.
-    firsts = materialize(claims.where(contends).groupBy(key).agg(F.min(place).alias("first")))
-    beaten_by = F.when(contends & (F.col("first") != place), F.col("first"))
+    firsts = claims.where(hot.is_hot()).groupBy(*hot.key).agg(F.min("first_claim").alias("overall"))
     return (
-        claims.join(F.broadcast(firsts), key, "left")
-        .withColumn("rival", F.coalesce(beaten_by, "rival"))
-        .drop("first")
+        claims.join(F.broadcast(materialize(firsts)), list(hot.key), "left")
+        .withColumn("first_claim", F.coalesce("overall", "first_claim"))
+        .drop("overall")
     )
 
 

@@ -156,11 +156,13 @@ def valid_days(first: date | None, last: date) -> tuple[Column, Column]:
     )
 
 
-def month_end_positions(entries: DataFrame, first: date | None, last: date) -> DataFrame:
+def month_end_positions(
+    entries: DataFrame, first: date | None, last: date, only_behind: bool = False
+) -> DataFrame:
     """Each loan at each `month_end` from its first entry on, within the given days.
 
     It has `scheduled`, `due_to_date`, `paid_to_date`, `amount_at_risk`, `balance` and
-    `days_past_due`.
+    `days_past_due`. With `only_behind`, month ends with nothing at risk are left out early.
     """
     day = F.col("day")
     # Due dates decide the days past due, but of a payment only the month matters.
@@ -170,8 +172,11 @@ def month_end_positions(entries: DataFrame, first: date | None, last: date) -> D
     )
     start, end = valid_days(first, last)
     ledger = daily_ledger(entries.withColumn("day", lumped))
+    wanted = F.last_day(start) <= end
+    if only_behind:
+        wanted &= F.col("amount_at_risk") > 0
     return (
-        with_oldest_unpaid(ledger, wanted=F.last_day(start) <= end)
+        with_oldest_unpaid(ledger, wanted)
         .withColumn("month_end", F.explode(month_ends(start, end)))
         .withColumn("days_past_due", days_overdue("month_end"))
         .drop("day", "next_day", "due", "paid", "oldest_unpaid")

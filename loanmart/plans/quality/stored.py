@@ -7,7 +7,6 @@ from loanmart.functions.cells import folded
 from loanmart.functions.dates import months_apart
 from loanmart.operators.ledger import instalments, loan_days
 from loanmart.operators.skew import HotKeys, lookup, with_group_values
-from loanmart.operators.unions import union_all
 from loanmart.sources.warehouse import Warehouse
 
 

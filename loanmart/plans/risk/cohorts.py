@@ -30,7 +30,7 @@ def vintage_curves(
     )
     entries = ledger_entries(book.schedule, book.payments).where(F.col("day") <= as_of)
     late = (
-        month_end_positions(entries, since, as_of)
+        month_end_positions(entries, since, as_of, only_behind=True)
         .where(F.col("days_past_due") > late_after_days)
         .join(loans, "loan_id")
         .where(F.col("month_end") >= F.col("release_month"))

@@ -43,7 +43,8 @@ def read_uploads(spark: SparkSession, source: str) -> DataFrame:
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Plain files as uploads, numbered in the order in which they were written.
 
-    A file's extension gives its type, and the folder that it lies in names its target table.
+    A file's extension gives its type, and the folder that it lies in names its target table. Spark
+    doesn't list files of zero bytes, so those aren't even reported as empty.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     order = ["modificationTime", "path"]
