@@ -20,7 +20,7 @@ _HASH_PLACES = (32, 40, 48, 56)
 
 # A larger delivery would fill the filter, and one nearer to the table in size gains too little.
 _LARGEST_DELIVERY_BYTES = 2**30
-_LEAST_SIZE_RATIO = 10
+_LEAST_SIZE_RATIO = 3
 
 
 def sift(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
