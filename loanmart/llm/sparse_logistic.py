@@ -2,9 +2,8 @@
 
 import numpy as np
 
-# The gain in log-likelihood for which a feature is taken in, and below which fitting stops.
-_ENTRY_GAIN = 4.0
-_LEAST_GAIN = 0.01
+# Fitting stops when no step gains this much log-likelihood.
+_LEAST_GAIN = 0.05
 
 _RIDGE = 0.05
 _LONGEST_STEP = 2.0
@@ -21,18 +20,20 @@ def fit_logistic(
     dense: np.ndarray,
     prior: np.ndarray,
     entries: tuple[np.ndarray, np.ndarray, np.ndarray],
-    n_features: int,
+    entry_costs: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit by Newton steps, each on the dense weights and on the sparse one that gains the most.
 
     Args:
         dense: a few features that every row has. Their weights are drawn towards `prior`.
         entries: the row, feature and value of each entry of the sparse features.
+        entry_costs: for each sparse feature, the log-likelihood that it must gain to be taken in.
 
     Returns:
         The dense weights, and the sparse ones, which are never negative and mostly zero.
     """
     rows, features, values = entries
+    n_features = len(entry_costs)
     base, weights = prior.astype(float), np.zeros(n_features)
     evidence = np.zeros(len(labels))
 
@@ -50,7 +51,7 @@ def fit_logistic(
         slopes = np.bincount(features, values * errors[rows], n_features) - _RIDGE * weights
         curves = np.bincount(features, values**2 * spreads[rows], n_features) + _RIDGE
         steps = np.clip(slopes / curves, -np.minimum(weights, _LONGEST_STEP), _LONGEST_STEP)
-        gains = steps * slopes - curves * steps**2 / 2 - _ENTRY_GAIN * (weights == 0)
+        gains = steps * slopes - curves * steps**2 / 2 - entry_costs * (weights == 0)
         if gains.max(initial=0) >= _LEAST_GAIN:
             best = gains.argmax()
             weights[best] += steps[best]

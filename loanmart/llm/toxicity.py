@@ -1,7 +1,7 @@
 """Score texts for toxicity after undoing their disguises.
 
 A text is first restored by `deobfuscation.py`. Its score is a logistic model over the counts of
-cue stems, the first three to eight bytes of its words, so that inflected forms count alike. The
+cue stems, the first four to eight bytes of its words, so that inflected forms count alike. The
 cues are learnt from labelled documents; there is no word list.
 """
 
@@ -25,10 +25,12 @@ from loanmart.runtime import materialize
 
 THRESHOLD = 0.5
 
-_STEM_BYTES = range(3, 9)
+_STEM_BYTES = range(4, 9)
 
-# The G statistic at which a stem's link with the label has one chance in a thousand to be luck.
+# The G statistics at which a stem's link with the label is luck once in a thousand, and once in ten
+# million. Between the two, a stem must make up the difference by improving the fit.
 _LEAST_ASSOCIATION = 10.8
+_SURE_ASSOCIATION = 28.4
 
 # The weights of the constant and of the length before any evidence: most texts aren't toxic.
 _PRIOR = np.array([-3.0, 0.0])
@@ -82,14 +84,15 @@ def train_toxicity(
     distinct = labelled.groupBy(whole_text()).agg(F.max("toxic").alias("toxic"))
     examples = materialize(distinct.withColumn("text", restored_text(surprise)))
 
-    cues = _candidate_cues(examples, most_cues)
+    cues, associations = _candidate_cues(examples, most_cues)
+    doubts = np.maximum(_SURE_ASSOCIATION - associations, 0) / 2
     schema = "toxic boolean, n_words long, cues array<int>, values array<float>"
     table = per_slice(examples, "text", partial(_features, cues), schema).toArrow()
     features, offsets = from_lists(table["cues"].combine_chunks())
     values, _ = from_lists(table["values"].combine_chunks())
     dense = _dense_features(table["n_words"].to_numpy())
     entries = owners_of(offsets), features.astype(np.intp), values
-    base, weights = fit_logistic(table["toxic"].to_numpy(), dense, _PRIOR, entries, len(cues))
+    base, weights = fit_logistic(table["toxic"].to_numpy(), dense, _PRIOR, entries, doubts)
     return ToxicityModel(surprise, cues[weights > 0], weights[weights > 0], base)
 
 
@@ -117,8 +120,8 @@ def _score(model: ToxicityModel) -> Column:
     return per_text(model.score, "score double", whole_text())["score"]
 
 
-def _candidate_cues(examples: DataFrame, count: int) -> np.ndarray:
-    """The stems that toxic examples hold most clearly more often than others do."""
+def _candidate_cues(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that toxic examples hold most clearly more often than others, and how clearly."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     rate = (n_toxic + 0.5) / (n_all + 1)
     holders = per_slice(examples, "text", _stem_holders, "stem long, toxic long, clean long")
@@ -130,7 +133,8 @@ def _candidate_cues(examples: DataFrame, count: int) -> np.ndarray:
     )
     tied = counts.where((toxic > rate * (toxic + clean)) & (association >= _LEAST_ASSOCIATION))
     best = tied.orderBy(association.desc(), F.desc("stem")).limit(count)
-    return np.array([row.stem for row in best.collect()], np.int64)
+    stems, associations = best.select("stem", association).toArrow().columns
+    return stems.to_numpy(), associations.to_numpy()
 
 
 def _stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
