@@ -31,7 +31,7 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
 
 def format_chats(chats: DataFrame) -> DataFrame:
-    """Add to each row of `turns` the `formatted` text, and the `loss_spans` of the assistant's texts.
+    """Add to each row of `turns` the `formatted` text, and the assistant's `loss_spans` in it.
 
     Spans count code points, and take in no marks. A null turn, role or text is empty. Null `turns`
     give nulls. A conversation too long for one row may come as several: their texts, end to end,
@@ -44,7 +44,8 @@ def format_chats(chats: DataFrame) -> DataFrame:
             None if turns is None else render((turn["role"], turn["text"]) for turn in turns)
             for turns in (chat.as_py() for chat in chat_turns)
         ]
-        return pa.array(results, pa.struct({"formatted": pa.string(), "loss_spans": pa.list_(_SPAN)}))
+        fields = {"formatted": pa.string(), "loss_spans": pa.list_(_SPAN)}
+        return pa.array(results, pa.struct(fields))
 
     turns = F.transform(
         "turns",

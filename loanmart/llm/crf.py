@@ -41,7 +41,7 @@ class Trellis:
     def gradients(
         self, emissions: np.ndarray, transitions: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Forward-backward: the slope of the labels' log-likelihood by emission and by transition."""
+        """Forward-backward: the slope of the labels' log-likelihood by emission and transition."""
         potentials, passes = np.exp(emissions - emissions.max(axis=0)), np.exp(transitions)
         forward = _normalized(potentials)
         for before, now in self._moves:

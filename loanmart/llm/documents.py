@@ -35,7 +35,7 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of the rows that share an id, the one whose text has the largest hash. Null ids are left out."""
+    """Each `doc_id` but null, with the one `row` of it whose text has the largest hash."""
     rows = wrapped(docs, doc_id=doc_id(), text_hash=_text_hash()).where("doc_id IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text_hash")))
     return rows.withColumn("place", place).where("place = 1").select("doc_id", "row")
@@ -76,7 +76,8 @@ def fold_copies(docs: DataFrame, profile: Column, summary: Column) -> FoldedCopi
 
     chosen = F.max(F.struct("text_hash", "fingerprint", summary.alias("summary"))).alias("chosen")
     distinct = materialize(profiles.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*"))
-    members = materialize(with_key_totals(distinct, "fingerprint", {"original_id": F.min("doc_id")}))
+    smallest = {"original_id": F.min("doc_id")}
+    members = materialize(with_key_totals(distinct, "fingerprint", smallest))
 
     firsts = members.where("doc_id = original_id").select("doc_id", "text_hash")
     originals = profiles.join(firsts, firsts.columns, "left_semi").dropDuplicates(firsts.columns)

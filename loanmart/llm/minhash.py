@@ -91,7 +91,7 @@ class Similarity:
         }
 
     def screen(self, rows: pa.RecordBatch) -> Columns:
-        """The rows whose `sketch` makes them a candidate for another `component` in their `tile`."""
+        """The rows that are candidates, by `sketch`, for another `component` in their `tile`."""
         has_partner = np.zeros(len(rows), bool)
         for firsts, seconds in self._candidates(rows, rows["component"].to_numpy()):
             has_partner[firsts] = has_partner[seconds] = True

@@ -31,7 +31,7 @@ _SLACK = 1e-9
 def nearest_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For each query its `k` nearest candidates with another id: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's `k` nearest candidates with another id: `query_id`, `rank`, `vec_id`, `score`.
 
     Both inputs have a `vec_id` and an `embedding`; other columns are ignored. Ties go to the
     smaller id. Rows with a null id, or a vector that is null, empty, zero or has a null or
@@ -135,16 +135,19 @@ def _survivors(
     return rows + down.start, columns + across.start
 
 
-def _cosines(queries: _Block, rows: np.ndarray, candidates: _Block, columns: np.ndarray) -> np.ndarray:
+def _cosines(
+    queries: _Block, rows: np.ndarray, candidates: _Block, columns: np.ndarray
+) -> np.ndarray:
     products = np.empty(len(rows))
     pairs = max(1, _RECOMPUTED_VALUES // queries.vectors.shape[1])
     for at in range(0, len(rows), pairs):
         some = slice(at, at + pairs)
-        products[some] = (queries.vectors[rows[some]] * candidates.vectors[columns[some]]).sum(axis=1)
+        terms = queries.vectors[rows[some]] * candidates.vectors[columns[some]]
+        products[some] = terms.sum(axis=1)
     return products / (queries.norms[rows] * candidates.norms[columns])
 
 
-def _offer(k: int, heaps: list[list], rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+def _offer(k: int, heaps: list, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
     """Push each query's best `k` of these pairs onto its heap, whose top is its worst neighbour."""
     order = np.lexsort((ids, -scores, rows))
     groups = group_offsets(rows[order])

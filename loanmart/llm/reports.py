@@ -85,7 +85,8 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where a link is 80% of word pairs in common."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(shingle_words=2))
+    docs = read_table(spark, folder, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=2))
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:

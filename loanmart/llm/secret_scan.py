@@ -97,13 +97,13 @@ class BlobLedger:
         table.append(_scan(unseen, rules))
 
     def findings(self, rules: Sequence[Rule]) -> DataFrame:
-        """Each `blob` in which these rules found `secrets`, by start and then in the rules' order."""
+        """Each `blob` in which these rules found `secrets`, ordered by start and then by rule."""
         versions = F.lit([rule.version for rule in rules])
         found = self.entries().select("blob", F.inline("findings"))
         current = found.withColumn("rank", F.array_position(versions, F.col("rule_version")))
         in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end")))
         secrets = F.transform(
-            in_order, lambda at: F.struct(*(at[name].alias(name) for name in ("kind", "start", "end")))
+            in_order, lambda at: F.struct(*(at[key].alias(key) for key in ("kind", "start", "end")))
         )
         return current.where("rank > 0").groupBy("blob").agg(secrets.alias("secrets"))
 

@@ -79,7 +79,8 @@ class ShapeTagger:
             by_emission, by_transition = lines.trellis.gradients(emissions, transitions, labels)
             by_weight = np.zeros_like(weights)
             np.add.at(by_weight, (slice(None), slots), lines.sum_by_shape(by_emission)[:, :, None])
-            for values, slope, seen in zip((weights, transitions), (by_weight, by_transition), squares):
+            slopes = by_weight, by_transition
+            for values, slope, seen in zip((weights, transitions), slopes, squares):
                 slope -= _RIDGE * values
                 seen += slope**2
                 values += _LEARNING_RATE * slope / np.sqrt(seen)
@@ -142,7 +143,8 @@ class _Lines:
     def sum_by_shape(self, values: np.ndarray) -> np.ndarray:
         """Add up values of the trellis by label, neighbour and distinct shape."""
         n_shapes = self.slots.shape[-1]
-        return np.array([[np.bincount(seen, row, n_shapes) for seen in self._seen] for row in values])
+        sums = [[np.bincount(seen, row, n_shapes) for seen in self._seen] for row in values]
+        return np.array(sums)
 
     def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
         """The trellis's labels: a word belongs to a span that it overlaps."""

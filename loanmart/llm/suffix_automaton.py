@@ -33,8 +33,10 @@ class SuffixAutomaton:
                 self._targets.append(moves[token])
         self._mark_windows(sequences)
 
-    def longest_matches(self, tokens: Iterable[int], most: float = inf) -> Iterator[tuple[int, int]]:
-        """After each token, the state and length of the longest indexed suffix up to `most` long."""
+    def longest_matches(
+        self, tokens: Iterable[int], most: float = inf
+    ) -> Iterator[tuple[int, int]]:
+        """After each token, the state and length of the longest indexed suffix, up to `most`."""
         state, length = _ROOT, 0
         for token in tokens:
             while (target := self._move(state, token)) == _NO_STATE and state != _ROOT:
@@ -51,7 +53,8 @@ class SuffixAutomaton:
         for end, (state, length) in enumerate(self.longest_matches(tokens), start=1):
             state = self._nearest_marked[state]
             while state != _ROOT:
-                for number in self._marks[self._mark_offsets[state] : self._mark_offsets[state + 1]]:
+                first, last = self._mark_offsets[state : state + 2]
+                for number in self._marks[first:last]:
                     if self._windows[number] <= length:
                         yield end - self._windows[number], end, number
                 state = self._nearest_marked[self._links[state]]

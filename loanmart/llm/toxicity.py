@@ -98,7 +98,9 @@ def train_toxicity(
 
 def restored_text(surprise: np.ndarray) -> Column:
     """The `text` in lower case and without disguises. Null becomes empty."""
-    restored = per_text(lambda texts: {"text": restore(surprise, texts)}, "text string", whole_text())
+    restored = per_text(
+        lambda texts: {"text": restore(surprise, texts)}, "text string", whole_text()
+    )
     return restored["text"]
 
 
@@ -138,7 +140,7 @@ def _candidate_cues(examples: DataFrame, count: int) -> tuple[np.ndarray, np.nda
 
 
 def _stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every stem of every word, which may take in the space after it, and the number of its text."""
+    """Every stem of every word, which may take in the space after it, and its text's number."""
     heads, sizes = words.eight_bytes(words.starts), words.ends - words.starts
     holders = [np.flatnonzero(sizes + 1 >= size) for size in _STEM_BYTES]
     stems = [heads[held] & BYTE_MASKS[size] for held, size in zip(holders, _STEM_BYTES)]

@@ -84,7 +84,8 @@ def test_the_report_on_the_sample_corpus(spark, sample_book):
         )
     ]
     assert any(row[-1] for row in expected)
-    assert [row[1:] for row in sorted(contamination_report(spark, sample_book).collect())] == expected
+    report = sorted(contamination_report(spark, sample_book).collect())
+    assert [row[1:] for row in report] == expected
 
 
 def test_spans_are_cut_and_mostly_leaked_documents_go(spark):
@@ -100,4 +101,5 @@ def test_spans_are_cut_and_mostly_leaked_documents_go(spark):
 
 def test_empty_tables(spark):
     assert decontaminate(corpus.documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert decontaminate(corpus.documents(spark, ["a"]), benchmark(spark, [])).collect() == [(0, "a")]
+    untouched = decontaminate(corpus.documents(spark, ["a"]), benchmark(spark, []))
+    assert untouched.collect() == [(0, "a")]

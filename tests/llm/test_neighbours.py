@@ -32,7 +32,7 @@ def test_recall_is_complete_even_in_clusters_finer_than_the_quantisation(spark,
 
 
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [(10, [1e300, 0.0]), (11, [0.0, 1e-300]), (11, [0.0, 1e-300]), (12, [-2.0, 0.0])]
     rows = spark.createDataFrame([*enumerate(unusable), (None, [1.0, 0.0]), *usable], EMBEDDINGS)
     found = nearest_neighbours(rows.where("vec_id <= 11"), rows, k=5)

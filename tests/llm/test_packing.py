@@ -60,7 +60,8 @@ def test_pieces_rebuild_the_documents_and_fill_the_windows(strained):
     by_document, stream = defaultdict(bytes), b""
     collected = pieces.collect()
     for piece in sorted(collected, key=lambda piece: piece.start):
-        assert (4 * piece.start, 4 * piece.length) == (len(by_document[piece.doc_id]), len(piece.ids))
+        assert 4 * piece.start == len(by_document[piece.doc_id])
+        assert 4 * piece.length == len(piece.ids)
         by_document[piece.doc_id] += piece.ids
     for piece in sorted(collected, key=lambda piece: (piece.sequence_id, piece.offset)):
         assert (piece.sequence_id, piece.offset) == divmod(len(stream) // 4, 100)
@@ -81,7 +82,8 @@ def test_every_window_has_the_target_shares_until_a_source_runs_out(spark):
     rows = [(number, "word " * (number % 50), "abc"[number % 3]) for number in range(600)]
     shares = {"a": 0.605, "b": 0.263, "c": 0.132}
     pieces = pack(spark.createDataFrame(rows, DOCUMENTS), default_tokenizer(), 1, 100, shares)
-    filled = pieces.where("sequence_id < 80").groupBy("sequence_id", "source").sum("length").collect()
+    windows = pieces.where("sequence_id < 80").groupBy("sequence_id", "source")
+    filled = windows.sum("length").collect()
     assert len(filled) == 240
     assert all(abs(tokens - 100 * shares[source]) < 2 for _, source, tokens in filled)
     for source, share in shares.items():

@@ -48,7 +48,8 @@ def test_each_stage_does_its_part_and_keeps_the_columns(spark, folder):
     assert {row.doc_id: row.text for row in docs.collect()} == expected
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    ids = [[*tokenizer.encode(text or "").ids, corpus_pipeline.END_ID] for text in expected.values()]
+    end = corpus_pipeline.END_ID
+    ids = [[*tokenizer.encode(text or "").ids, end] for text in expected.values()]
     windows = packing(spark, docs, folder).collect()
     packed = [np.frombuffer(window.ids, "<u4")[: window.n_tokens] for window in windows]
     assert sorted(np.concatenate(packed)) == sorted(np.concatenate(ids))

@@ -11,7 +11,8 @@ from tests.llm import corpus
 
 
 def by_plain_patterns(text):
-    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)(?:{names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
         (kind, *match.span())
@@ -39,7 +40,8 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     def scan(rows, rules):
         versions = spark.createDataFrame(rows, "path string, commit int, text string")
         found = find_secrets(versions, location, rules, keys).collect()
-        pairs = sum(len(row.rule_versions) for row in BlobLedger(spark, location).entries().collect())
+        entries = BlobLedger(spark, location).entries().collect()
+        pairs = sum(len(entry.rule_versions) for entry in entries)
         return {row[:2]: [span.kind for span in row.secrets] for row in found if row.secrets}, pairs
 
     first = [("a", 1, "token=abcdef"), ("b", 1, "token=abcdef"), ("c", 1, "pin 1234")]

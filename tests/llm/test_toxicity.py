@@ -26,7 +26,8 @@ def model(spark):
         words = chance.choices(PLAIN, k=chance.randint(3, 80))
         words += chance.choices(INSULTS, k=2 * (number % 5 == 0))
         texts.append(" ".join(chance.sample(words, len(words))))
-    labels = [*((number, int(number % 5 == 0)) for number in range(600)), (1, None), (None, 1), (0, 1)]
+    labels = [(number, int(number % 5 == 0)) for number in range(600)]
+    labels += [(1, None), (None, 1), (0, 1)]
     return train_toxicity(corpus.documents(spark, texts), spark.createDataFrame(labels, LABELS))
 
 

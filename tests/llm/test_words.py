@@ -29,14 +29,15 @@ def test_words_have_the_places_and_identities_of_a_regular_expression(texts):
 
 
 def test_overlapping_and_nested_spans_are_replaced_once(spark):
-    rows = [("0😀23456789", [(5, 7), (1, 4), (2, 3), (6, 8)]), ("ab", [(0, 2)]), ("ab", []), (None, None)]
+    tangled = [(5, 7), (1, 4), (2, 3), (6, 8)]
+    rows = [("0😀23456789", tangled), ("ab", [(0, 2)]), ("ab", []), (None, None)]
     table = spark.createDataFrame(rows, "text string, spans array<struct<start: long, end: long>>")
     replaced = table.select(replace_spans(F.col("text"), F.col("spans"), "#")).collect()
     assert [row[0] for row in replaced] == ["0#4#89", "#", "ab", None]
 
 
 def test_a_key_with_a_third_of_the_rows_is_found_and_still_totalled(spark):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     assert len(hot_keys(rows, "key").slices) == 1
     counted = with_key_totals(rows, "key", {"holders": F.count("*")})
     assert dict(counted.groupBy("holders").count().collect()) == {1: 6000, 3000: 3000}
