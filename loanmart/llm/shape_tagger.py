@@ -43,12 +43,15 @@ _CLASS_OF = bytes(
 )
 _IS_OPENER = np.array([chr(byte) in "\"'<" for byte in range(256)])
 _IS_CLOSER = np.array([chr(byte) in "\"'>.,;:!?" for byte in range(256)])
+_MOST_CLOSERS = 3
 
 # A shape is an integer with these fields. Zero is the shape beyond the ends of a line.
 _HELD, _FIRST, _LAST, _LENGTH = 0xFFFF, 0xF << 16, 0xF << 20, 0x1F << 24
 
 # A feature is some fields of the shape of a word itself, of the one before, or of the one after.
-_VIEWS = (0, _HELD, _HELD | _FIRST | _LAST, _HELD | _FIRST | _LAST | _LENGTH)
+# The coarser views speak for shapes that training never showed.
+_LETTERS_AND_DIGITS = 0b111
+_VIEWS = (0, _LETTERS_AND_DIGITS, _HELD, _HELD | _FIRST | _LAST, _HELD | _FIRST | _LAST | _LENGTH)
 _NEIGHBOURS = 3
 _FEATURE_SLOTS = 2**16
 
@@ -121,7 +124,7 @@ class _Lines:
         data = self.words.raw
         self.starts, self.ends = self.words.starts.copy(), self.words.ends.copy()
         self.starts += _IS_OPENER[data[self.starts]] & (self.ends - self.starts > 1)
-        for _ in range(2):
+        for _ in range(_MOST_CLOSERS):
             self.ends -= _IS_CLOSER[data[self.ends - 1]] & (self.ends - self.starts > 1)
         line_ends = np.searchsorted(self.starts, np.flatnonzero(data == ord("\n")))
         self.offsets = np.union1d([0], line_ends)
