@@ -32,6 +32,7 @@ _ISO_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 # What each field of a date form may look like.
 _FIELD_SHAPES = {
     "yyyy": "[1-9][0-9]{3}",
+    "yy": "[0-9]{2}",
     "MMM": "[A-Za-z]{3}",
     "MM": "(?:0[1-9]|1[0-2])",
     "M": "(?:0?[1-9]|1[0-2])",
@@ -54,9 +55,14 @@ def unless_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
+def caseless(text: Column | str) -> Column:
+    """The text with its ASCII letters, only those, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def folded(text: Column) -> Column:
-    """The text without outer spaces and with its ASCII letters, only those, in lower case."""
-    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+    """The `caseless` text without outer spaces."""
+    return caseless(F.trim(text))
 
 
 def read_text(cell: Column, max_length: int) -> Column:
@@ -77,8 +83,7 @@ def read_date_form(cell: Column, form: str) -> Column:
     years, and it reports a mismatch by an exception, which costs far more than the check.
     """
     text = F.trim(cell)
-    fields = re.findall(r"y+|M+|d+|H+|m+|s+|.", form)
-    shape = "".join(_FIELD_SHAPES[part] if part.isalpha() else re.escape(part) for part in fields)
+    shape = "".join(map(_shape, re.findall(r"y+|M+|d+|H+|m+|s+|'[^']+'|.", form)))
     day = text.try_cast("date") if form in _ISO_FORMS else F.try_to_date(text, form)
     return F.when(text.rlike(rf"\A{shape}\z"), day)
 
@@ -100,7 +105,7 @@ def read_timestamp(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     return F.coalesce(*map(by_form, forms))
 
 
-def read_cell(cell: Column, kind: DataType) -> Column:
+def read_cell(cell: Column, kind: DataType, date_forms: Sequence[str] = DATE_FORMS) -> Column:
     """The cell as a value of a declared column type; null if it is missing or unreadable."""
     match kind:
         case VarcharType():
@@ -110,7 +115,16 @@ def read_cell(cell: Column, kind: DataType) -> Column:
         case IntegerType():
             return read_number(cell, DecimalType(10, 0)).try_cast(kind)
         case DateType():
-            return read_date(cell)
+            return read_date(cell, date_forms)
         case TimestampNTZType():
-            return read_timestamp(cell)
+            return read_timestamp(cell, date_forms)
     raise TypeError(f"cells can't be read as {kind.simpleString()}")
+
+
+def _shape(part: str) -> str:
+    """The regular expression for a field, a quoted text or a sign of a date form."""
+    if not part.isalpha():
+        return re.escape(part.strip("'"))
+    if part not in _FIELD_SHAPES:
+        raise ValueError(f"{part} is none of the date fields {', '.join(_FIELD_SHAPES)}")
+    return _FIELD_SHAPES[part]

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.cells import is_missing, read_cell
+from loanmart.rules import STRICT, ReadingRules
 from loanmart.schema import Cell, Table
 
 # A row's defect is the first of these that applies. A record of a file can be `ragged` before any.
 DEFECTS = ("null_key", "bad_value", "bad_date")
 
 
-def validate(source: DataFrame, table: Table) -> DataFrame:
+def validate(source: DataFrame, table: Table, rules: ReadingRules = STRICT) -> DataFrame:
     """Read the text cells of every row by the table's declared types.
 
     Returns every row, with:
@@ -24,7 +25,7 @@ def validate(source: DataFrame, table: Table) -> DataFrame:
     """
     names = [cell.name for cell in table.cells]
     others = [name for name in source.columns if name not in names]
-    typed = source.select(*others, F.struct(*names).alias("cells"), *_values(table))
+    typed = source.select(*others, F.struct(*names).alias("cells"), *_values(table, rules))
     return typed.withColumns(_verdict(table, "ragged" in others)).drop("ragged")
 
 
@@ -35,9 +36,9 @@ def well_formed(source: DataFrame, table: Table) -> DataFrame:
 
 
 @cache
-def _values(table: Table) -> list[Column]:
+def _values(table: Table, rules: ReadingRules) -> list[Column]:
     return [
-        read_cell(F.col(cell.name), table.columns[cell.column]).alias(cell.column)
+        read_cell(F.col(cell.name), table.columns[cell.column], rules.date_forms).alias(cell.column)
         for cell in table.cells
     ]
 

@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._handle)
@@ -33,6 +38,17 @@ class Folder:
         """Like `names`, but only of child folders that hold a file named `marker`."""
         return sorted(path.getParent().getName() for path in self._matches(f"{pattern}/{marker}"))
 
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The path and time in milliseconds of each visible file of zero bytes, at any depth."""
+        found, top = [], self.qualified_path
+        files = self._files.listFiles(self._handle, True)
+        while files.hasNext():
+            if (file := files.next()).getLen() == 0:
+                path = file.getPath().toString()
+                if not any(hidden in path.removeprefix(top) for hidden in ("/_", "/.")):
+                    found.append((path, file.getModificationTime()))
+        return found
+
     def rename_to(self, target: Folder) -> None:
         """Give this folder a new path, in one step. Fails if that path is taken."""
         if target.exists():

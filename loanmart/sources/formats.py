@@ -4,8 +4,9 @@ Each decoder turns a column of file contents into arrays of records, each an arr
 and gives null for a file that is broken anywhere. No type is guessed and no file is cut short.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,6 +20,9 @@ _CSV_CELL = r'(?>"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'
 _CSV_RECORD = rf"{_CSV_CELL}(?:,{_CSV_CELL})*+"
 _CSV_FILE = rf"\A(?:{_CSV_RECORD}[\r\n]++)*+{_CSV_RECORD}\z"
 
+# Decoded workbooks are handed back to Spark as soon as they add up to so many records.
+_HELD_RECORDS = 10_000
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,6 +46,11 @@ def cut_to_width(record: Column) -> Column:
     return F.slice(record, 1, width)
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether a line of CSV closes every quote that it opens."""
+    return ~line.contains('"') | line.rlike(rf"\A{_CSV_RECORD}\z")
+
+
 def _utf8(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
@@ -82,11 +91,17 @@ def _decode_sheet(content: Column) -> Column:
     return _named(F.from_json(wrapped, shape, _STRICT_JSON), records)
 
 
-def _decode_workbook(content: Column) -> Column:
+def _decode_workbook(content: Column, all_dates: bool = False) -> Column:
     @F.arrow_udf(ArrayType(ArrayType(StringType())))
-    def first_tabs(contents: pa.Array) -> pa.Array:
-        tabs = [read_first_tab(content.as_py()) for content in contents]
-        return pa.array(tabs, pa.list_(pa.list_(pa.string())))
+    def first_tabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for contents in batches:
+            tabs, records = [], 0
+            for number, content in enumerate(contents, start=1):
+                tabs.append(read_first_tab(content.as_py(), all_dates))
+                records += len(tabs[-1] or ())
+                if records >= _HELD_RECORDS or number == len(contents):
+                    yield pa.array(tabs, pa.list_(pa.list_(pa.string())))
+                    tabs, records = [], 0
 
     # Marked so that the optimizer doesn't copy it into filters, which would decode files twice.
     return first_tabs.asNondeterministic()(content)
@@ -101,3 +116,8 @@ WORKBOOK = Format(
     _decode_workbook,
 )
 FORMATS = (CSV, SHEET, WORKBOOK)
+FORMATS_WITH_ALL_DATES = (
+    CSV,
+    SHEET,
+    replace(WORKBOOK, decode=partial(_decode_workbook, all_dates=True)),
+)

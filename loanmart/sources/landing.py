@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanmart.operators.numbering import number_as_read
 from loanmart.schema import Table
 from loanmart.sources.folders import Folder
-from loanmart.sources.formats import CSV, cut_to_width
+from loanmart.sources.formats import CSV, cut_to_width, is_whole_record
 
 
 def read_landed(spark: SparkSession, source: str, table: Table) -> DataFrame:
@@ -21,17 +21,16 @@ def read_landed(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return spark.read.schema(table.landed_schema).parquet(f"{path}.parquet")
 
 
-def read_csv_export(
-    spark: SparkSession, path: str, table: Table, multi_line: bool = False
-) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """CSV files of any size, all with the same header, as a landed table with a `ragged` flag.
 
-    Unlike an upload, such a file is split over many tasks. `row_no` follows the file names and then
-    the lines, and `landed_at` is when a file was written. A header that doesn't fit is an error.
+    `row_no` follows the file names and then the records, and `landed_at` is when a file was
+    written. A header that doesn't fit is an error.
 
-    Args:
-        multi_line: quoted cells may hold line breaks. Each file is then read by one task.
+    Unlike an upload, such a file is split over many tasks, once a scan has shown that every line is
+    a whole record. If any quoted cell holds a line break, each file is streamed by one task.
     """
+    multi_line = not spark.read.text(path).where(~is_whole_record(F.col("value"))).isEmpty()
     dialect = {"header": True, "escape": '"', "multiLine": multi_line}
     heading = spark.read.csv(path, **dialect).schema
     positions = _positions(heading.names, table, path)

@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 
 from loanmart.operators.numbering import number_by
 from loanmart.operators.sizes import spread
+from loanmart.operators.unions import union_all
+from loanmart.rules import STRICT, ReadingRules
 from loanmart.schema import TABLES, Table
 from loanmart.sources.folders import Folder
-from loanmart.sources.formats import FORMATS, Format, cut_to_width
+from loanmart.sources.formats import FORMATS, FORMATS_WITH_ALL_DATES, Format, cut_to_width
 
 UPLOADS_SCHEMA = (
     StructType()
@@ -43,10 +45,14 @@ def read_uploads(spark: SparkSession, source: str) -> DataFrame:
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Plain files as uploads, numbered in the order in which they were written.
 
-    A file's extension gives its type, and the folder that it lies in names its target table. Spark
-    doesn't list files of zero bytes, so those aren't even reported as empty.
+    A file's extension gives its type, and the folder that it lies in names its target table.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    # Spark lists files of zero bytes but gives no row for them. They need a verdict too.
+    if len(files.inputFiles()) > files.count():
+        empty = spark.createDataFrame(Folder(spark, folder).empty_files(), "path string, at long")
+        written = F.timestamp_millis("at").alias("modificationTime")
+        files = union_all([files, empty.select("path", written, F.lit(b"").alias("content"))])
     order = ["modificationTime", "path"]
     numbers = number_by(files.select(*order), order, "file_no")
     steps = F.split("path", "/")
@@ -113,7 +119,7 @@ def is_ragged(record: Column) -> Column:
     return F.size(record) > F.size("header")
 
 
-def unpack(files: DataFrame) -> DataFrame:
+def unpack(files: DataFrame, rules: ReadingRules = STRICT) -> DataFrame:
     """One row per data record of the usable files, and one without `record_no` per skipped file.
 
     A record's `cells` are in the order of its target's landed columns. Decoding is the costly part
@@ -128,7 +134,7 @@ def unpack(files: DataFrame) -> DataFrame:
     about = ["file_no", "file_name", "target_table", "mime_type", "landed_at", "load_order"]
     records = F.when(F.col("verdict") == USABLE, F.transform("records", arranged))
     return (
-        judge(decode(files))
+        judge(decode(files, FORMATS_WITH_ALL_DATES if rules.all_workbook_dates else FORMATS))
         .withColumn("positions", positions)
         .select(*about, "verdict", F.posexplode_outer(records).alias("index", "record"))
         .select(*about, "verdict", (F.col("index") + 1).alias("record_no"), "record.*")

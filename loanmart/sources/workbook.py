@@ -3,6 +3,7 @@
 import io
 import math
 import posixpath
+import re
 import string
 import zipfile
 from collections.abc import Iterator
@@ -14,19 +15,29 @@ from loanmart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_DATE_FORMAT_ID = "14"
+# The built-in number formats that show a date: the short one, and all, the East Asian ones too.
+_SHORT_DATE_FORMATS = {14}
+_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
+
+# The parts of a format code that are shown as they stand, or that set a colour or a locale.
+_NOT_FIELDS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]|am/pm')
+
 _DAY_ZERO = date(1899, 12, 30)
 _DAY_ZERO_1904 = date(1904, 1, 1)
 _MOST_COLUMNS = 2**14
 
 
-def read_first_tab(content: bytes | None) -> list[list[str]] | None:
-    """The rows of the workbook's first tab as text, or None if the bytes are no sound workbook."""
+def read_first_tab(content: bytes | None, all_dates: bool = False) -> list[list[str]] | None:
+    """The rows of the workbook's first tab as text, or None if the bytes are no sound workbook.
+
+    Args:
+        all_dates: numbers in any date format are read as dates, not only those in the short one.
+    """
     if content is None:
         return None
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return list(_rows(archive))
+            return list(_rows(archive, all_dates))
     except MemoryError:
         raise
     except Exception:
@@ -34,7 +45,7 @@ def read_first_tab(content: bytes | None) -> list[list[str]] | None:
         return None
 
 
-def _rows(archive: zipfile.ZipFile) -> Iterator[list[str]]:
+def _rows(archive: zipfile.ZipFile, all_dates: bool) -> Iterator[list[str]]:
     book_part = _links(archive, "")["officeDocument"]
     book, links = _parse(archive, book_part), _links(archive, book_part)
 
@@ -50,8 +61,7 @@ def _rows(archive: zipfile.ZipFile) -> Iterator[list[str]]:
         shared = [text(item) for item in _stream(archive, links["sharedStrings"], f"{space}si")]
     date_styles = set()
     if "styles" in links:
-        styles = _parse(archive, links["styles"]).findall("{*}cellXfs/{*}xf")
-        date_styles = {no for no, xf in enumerate(styles) if xf.get("numFmtId") == _DATE_FORMAT_ID}
+        date_styles = _date_styles(_parse(archive, links["styles"]), all_dates)
     from_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
 
     def value(cell: Element) -> str:
@@ -74,6 +84,22 @@ def _rows(archive: zipfile.ZipFile) -> Iterator[list[str]]:
         yield [cells.get(index, "") for index in range(max(cells, default=-1) + 1)]
 
 
+def _date_styles(styles: Element, all_dates: bool) -> set[int]:
+    """The numbers of the cell styles whose numbers are read as dates."""
+    is_date = dict.fromkeys(map(str, _DATE_FORMATS if all_dates else _SHORT_DATE_FORMATS), True)
+    if all_dates:
+        for custom in styles.findall("{*}numFmts/{*}numFmt"):
+            is_date[custom.get("numFmtId")] = _shows_a_date(custom.get("formatCode", ""))
+    cell_styles = styles.findall("{*}cellXfs/{*}xf")
+    return {number for number, xf in enumerate(cell_styles) if is_date.get(xf.get("numFmtId"))}
+
+
+def _shows_a_date(code: str) -> bool:
+    """Whether a format has a day, a year or a month. Beside hours or seconds, `m` means minutes."""
+    fields = set(_NOT_FIELDS.sub("", code.lower()))
+    return bool(fields & set("dy")) or ("m" in fields and not fields & set("hs:"))
+
+
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that a part links to, both by the link's id and by its kind."""
     folder, name = posixpath.split(part)

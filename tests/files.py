@@ -43,7 +43,7 @@ def workbook_file(records: Records) -> bytes:
 def workbook_of(rows: str, shared: str = "", properties: str = "") -> bytes:
     """A workbook whose first tab, stored as the second part, has these XML rows.
 
-    Style 1 is a date, and style 2 a number with two decimals.
+    Style 1 is a short date, 2 a number with two decimals, 3 and 4 other dates, and 5 a duration.
     """
     parts = {
         "_rels/.rels": _links(("officeDocument", "/xl/workbook.xml")),
@@ -58,8 +58,11 @@ def workbook_of(rows: str, shared: str = "", properties: str = "") -> bytes:
         ),
         "xl/styles.xml": _part(
             "styleSheet",
+            '<numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/>'
+            '<numFmt numFmtId="165" formatCode="[Red]h:mm &quot;a day&quot;"/></numFmts>'
             '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
-            '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="2"/></cellXfs>',
+            '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="2"/>'
+            '<xf numFmtId="15"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>',
         ),
         "xl/sharedStrings.xml": _part("sst", shared),
         "xl/worksheets/sheet1.xml": _part(

@@ -1,5 +1,7 @@
 """Bulk CSV exports as landed tables."""
 
+from datetime import datetime
+
 import pytest
 
 from loanmart.plans.loading.landed import load_borrowers
@@ -28,7 +30,7 @@ def test_odd_cells_come_back_unchanged(spark, awkward_book, tmp_path):
     records = [[row[name] or None for name in names] for row in landed]
     header = [cell.header or cell.name for cell in LOANS.cells]
     (tmp_path / "loans.csv").write_bytes(csv_file([header, *records]))
-    rows = read_csv_export(spark, str(tmp_path), LOANS, multi_line=True)
+    rows = read_csv_export(spark, str(tmp_path), LOANS)
     expected = [(number, *record) for number, record in enumerate(records, start=1)]
     assert_same_rows(rows.select("row_no", *names), expected)
 
@@ -44,6 +46,13 @@ def test_a_load_takes_short_records_and_refuses_long_ones(spark, empty_book, tmp
     assert_same_rows(book.refused(BORROWERS).select("row_no", "status"), [(3, "ragged")])
 
 
+def test_a_load_keeps_a_quoted_line_break_in_its_cell(spark, empty_book, tmp_path):
+    text = 'id,state,city,zip,since\nB1,Lagos,"Ikeja\nNorth",00123,2024-01-01\n'
+    (tmp_path / "landed_borrowers.csv").write_text(text)
+    loaded = load_borrowers(spark, str(tmp_path), Warehouse(spark, empty_book).branch().location)
+    assert_same_rows(loaded, [("B1", "Lagos", "Ikeja\nNorth", "00123", datetime(2024, 1, 1), 1)])
+
+
 @pytest.mark.parametrize("table", [BORROWERS, LOANS, PAYMENTS], ids=lambda table: table.name)
 def test_a_header_that_does_not_fit_is_an_error(spark, tmp_path, table):
     (tmp_path / "export.csv").write_text("a,b,c,d,e,f,g,h,i\n1,2,3,4,5,6,7,8,9\n")
