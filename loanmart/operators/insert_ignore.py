@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.operators.sieve import sift
+from loanmart.functions.cells import caseless
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.validate import DEFECTS
 from loanmart.runtime import materialize
@@ -30,18 +30,17 @@ def classify(
     are sure to keep their original `cells`.
 
     Args:
-        stored: the table's present rows; only the key is read.
-        parents: the rows that may be referred to; only the key is read.
+        stored: the table's present keys, or at least those that `rows` name.
+        parents: the same for the keys that may be referred to.
         order: the columns that give the source order, without ties.
     """
     hot = HotKeys.of(rows, table.key)
-    stored_keys = sift(stored.select(table.key), rows, table.key)
 
     # The status stays null for as long as a row is still in the running.
     checked = rows.withColumnRenamed("defect", "status")
     if table.parent:
         checked = _refuse_orphans(checked, table, parents, order)
-    claims = _claim_keys(checked, stored_keys, hot, order)
+    claims = _claim_keys(checked, stored.select(table.key), hot, order)
 
     is_duplicate = F.col("status").isNull() & (F.col("first_claim") != F.struct(*order))
     return claims.withColumns(
@@ -53,11 +52,44 @@ def classify(
     ).drop("first_claim")
 
 
+def classify_caseless(
+    rows: DataFrame,
+    table: Table,
+    stored: DataFrame,
+    parents: DataFrame | None,
+    order: Sequence[str] = ("row_no",),
+) -> DataFrame:
+    """Like `classify`, but ids that differ only in ASCII case are the same.
+
+    A row keeps its own key as it is spelt. It takes its parent's spelling: the one that matches
+    exactly, or else the smallest. `stored` and `parents` must be whole.
+    """
+    if table.parent:
+        rows = materialize(_with_parent_spelling(rows, table.parent.key, parents, order))
+    key = table.key
+    lowered = rows.withColumns({"spelling": F.col(key), key: caseless(key)})
+    taken = stored.select(caseless(key).alias(key)).distinct()
+    outcome = classify(lowered, table, taken, parents, order)
+    return outcome.withColumn(key, F.col("spelling")).drop("spelling")
+
+
+def _with_parent_spelling(
+    rows: DataFrame, key: str, parents: DataFrame, row_id: Sequence[str]
+) -> DataFrame:
+    rows = rows.withColumn("lowered", caseless(key))
+    exact = parents.select(key, F.col(key).alias("exact"))
+    smallest = parents.groupBy(caseless(key).alias("lowered")).agg(F.min(key).alias("smallest"))
+    found = lookup(rows, exact, HotKeys.of(rows, key), row_id)
+    found = lookup(found, smallest, HotKeys.of(rows, "lowered"), row_id)
+    respelt = found.withColumn(key, F.coalesce("exact", "smallest", key))
+    return respelt.drop("lowered", "exact", "smallest")
+
+
 def _refuse_orphans(
     rows: DataFrame, table: Table, parents: DataFrame, row_id: Sequence[str]
 ) -> DataFrame:
     key = table.parent.key
-    found = sift(parents.select(key), rows, key).withColumn("has_parent", F.lit(True))
+    found = parents.select(key).withColumn("has_parent", F.lit(True))
     is_orphan = F.col("status").isNull() & F.col(key).isNotNull() & F.col("has_parent").isNull()
     return (
         lookup(rows, found, HotKeys.of(rows, key), row_id)

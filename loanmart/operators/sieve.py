@@ -2,7 +2,8 @@
 
 Checking one day's rows against years of stored ones would shuffle every stored row. A Bloom filter
 of the delivery's keys drops nearly all of them at the scan instead. Spark adds such a filter by
-itself only for a few megabytes of input.
+itself only for a few megabytes of input. Beyond some ten million keys the filter lets more and more
+rows through; `loanmart.sources.key_index` serves deliveries of any size.
 """
 
 from functools import reduce
@@ -18,8 +19,7 @@ _WORDS = 2**21
 # A key sets four bits of one word, each chosen by six bits of its hash from these places on.
 _HASH_PLACES = (32, 40, 48, 56)
 
-# A larger delivery would fill the filter, and one nearer to the table in size gains too little.
-_LARGEST_DELIVERY_BYTES = 2**30
+# A delivery nearer to the table in size than this gains too little.
 _LEAST_SIZE_RATIO = 3
 
 
@@ -28,8 +28,7 @@ def sift(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
 
     This reads the delivery's keys once more, so pass a scan or something as cheap.
     """
-    most_bytes = min(_LARGEST_DELIVERY_BYTES, input_bytes(stored) / _LEAST_SIZE_RATIO)
-    if is_small(stored) or input_bytes(delivery) > most_bytes:
+    if is_small(stored) or input_bytes(delivery) * _LEAST_SIZE_RATIO > input_bytes(stored):
         return stored
     key_hash = F.xxhash64(key)
     word = F.pmod(key_hash, F.lit(_WORDS))

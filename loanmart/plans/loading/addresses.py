@@ -18,6 +18,7 @@ from loanmart.sources.landing import read_landed
 from loanmart.sources.warehouse import Warehouse
 
 ADDRESS_HISTORY = "borrower_address_history"
+ADDRESS_SIGHTINGS = "borrower_address_sightings"
 
 _ADDRESS = ("state", "city", "zip_code")
 
@@ -67,17 +68,15 @@ def borrower_address_history(
     """Write and return every address that each borrower has had, with the time it was valid.
 
     The stored row is the first version. Each landed row, in order of arrival, starts another if
-    its address differs from the one before. The open version has no `valid_to`.
+    its address differs from the one before. The open version has no `valid_to`. The rows of all
+    deliveries are kept, so a later one extends the history, and a repeated one changes nothing.
     """
     target = Warehouse.for_writing(spark, source, warehouse)
-    landed = read_landed(spark, source, BORROWERS)
-    arrival = ["landed_at", "row_no"]
-    seen = union_all([target.borrowers, well_formed(landed, BORROWERS)]).select(
-        "borrower_id", *arrival, F.struct(*_ADDRESS).alias("address")
-    )
+    seen = _all_sightings(target, well_formed(read_landed(spark, source, BORROWERS), BORROWERS))
+    arrival = ["landed_at", "delivery_no", "row_no"]
     history = running(
         seen,
-        HotKeys.of(landed, "borrower_id"),
+        HotKeys.of(seen, "borrower_id"),
         Sweep(arrival, carried={"before": F.col("address")}),
         lambda rows: rows.where(~F.col("address").eqNullSafe(F.col("before"))).drop("before"),
         Sweep(arrival, totals={"version_no": F.lit(1)}),
@@ -92,3 +91,17 @@ def borrower_address_history(
     )
     target.derived(ADDRESS_HISTORY).replace(history)
     return target.derived(ADDRESS_HISTORY).read()
+
+
+def _all_sightings(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Record the new landed rows, and the stored rows of new borrowers, and return all records."""
+    table, stored = warehouse.derived(ADDRESS_SIGHTINGS), warehouse.borrowers
+    if table.exists():
+        known = table.read().select("borrower_id").distinct()
+        stored = stored.join(known, "borrower_id", "left_anti")
+    address = F.struct(*_ADDRESS).alias("address")
+    new = union_all([stored, landed]).select("borrower_id", "landed_at", "row_no", address)
+    if table.exists():
+        new = new.subtract(table.read().select(*new.columns))
+    table.append(new.withColumn("delivery_no", F.lit(table.version)))
+    return warehouse.derived(ADDRESS_SIGHTINGS).read()

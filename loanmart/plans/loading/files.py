@@ -4,9 +4,10 @@
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -15,6 +16,7 @@ from loanmart.functions.cells import unless_missing
 from loanmart.operators.unions import union_all
 from loanmart.operators.validate import validate
 from loanmart.plans.loading.loader import inserted, load
+from loanmart.rules import STRICT, ReadingRules
 from loanmart.runtime import materialize, work_folder
 from loanmart.schema import TABLES, Table
 from loanmart.sources import uploads
@@ -24,28 +26,56 @@ from loanmart.sources.formats import CSV, SHEET, WORKBOOK, Format
 from loanmart.sources.warehouse import Warehouse
 
 SKIPPED_FILES = "skipped_files"
+FILE_ORDER = ("file_no", "row_no")
 
 _log = logging.getLogger(__name__)
 
 
 def elt_from_files(
-    spark: SparkSession, source: str, warehouse: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    date_forms: Sequence[str] = STRICT.date_forms,
+    caseless_ids: bool = False,
+    all_workbook_dates: bool = False,
 ) -> DataFrame:
     """Decode every upload, load its records into the four tables, and return those inserted.
 
     Of two records with one key, the one uploaded first wins. No bad file or record stops the run:
     they go, with the reason, to the `skipped_files` table and to `Warehouse.refused`. Without a
     `warehouse` this is a trial on a branch of the stored tables that lie in `source`.
+
+    Args:
+        date_forms: the forms of a date, in the order in which they are tried.
+        caseless_ids: ids that differ only in ASCII case are the same.
+        all_workbook_dates: a workbook number in any date format is a date, not only in format 14.
     """
     target = Warehouse.for_writing(spark, source, warehouse)
-    unpacked = materialize(uploads.unpack(uploads.read_uploads(spark, source)), "load_order")
-    skipped = uploads.file_verdicts(unpacked).where(F.col("verdict") != uploads.USABLE)
-    _report_skipped(skipped, target.folder / SKIPPED_FILES)
-    records = {table: validate(uploads.records_for(unpacked, table), table) for table in TABLES}
-    outcomes = load(target, records, load_time, order=("file_no", "row_no"))
+    rules = ReadingRules(tuple(date_forms), caseless_ids, all_workbook_dates)
+    records = validate_uploads(target, source, rules)
+    outcomes = load(target, records, load_time, FILE_ORDER, rules=rules)
     return union_all(_summary(inserted(rows), table) for table, rows in outcomes.items())
 
 
+def validate_uploads(
+    warehouse: Warehouse, source: str, rules: ReadingRules = STRICT
+) -> dict[Table, DataFrame]:
+    """The usable uploads' records by table, typed and checked. The others go to `skipped_files`."""
+    files = uploads.read_uploads(warehouse.spark, source)
+    unpacked = materialize(uploads.unpack(files, rules), "load_order")
+    skipped = uploads.file_verdicts(unpacked).where(F.col("verdict") != uploads.USABLE)
+    _report_skipped(skipped, warehouse.folder / SKIPPED_FILES)
+    return {table: validate(uploads.records_for(unpacked, table), table, rules) for table in TABLES}
+
+
+def parent_and_date(table: Table) -> dict[str, Column]:
+    """The `parent_id` and `row_date` of a typed row of any table."""
+    parent_id = F.col(table.parent.key) if table.parent else F.lit(None)
+    row_date = F.col(table.date_column).cast("date")
+    return {"parent_id": parent_id.cast("string"), "row_date": row_date}
+
+
 def route_files(spark: SparkSession, source: str) -> DataFrame:
     """A dry run over the uploads: each file's reader and load step, or why it would be skipped."""
     has_records = F.col("verdict").isin("bad_header", uploads.USABLE)
@@ -108,21 +138,21 @@ def _scan(spark: SparkSession, source: str, kind: Format, report: str | None) ->
 
 
 def _report_skipped(skipped: DataFrame, folder: Folder) -> None:
-    seen = Observation()
-    BatchTable(folder).append(skipped.observe(seen, F.count(F.lit(1)).alias("files")))
+    report, seen = BatchTable(folder), Observation()
+    if report.exists():
+        skipped = skipped.subtract(report.read())
+    report.append(skipped.observe(seen, F.count(F.lit(1)).alias("files")))
     if seen.get["files"]:
         _log.warning("skipped %d files; they are listed in %s", seen.get["files"], folder.path)
 
 
 def _summary(rows: DataFrame, table: Table) -> DataFrame:
-    parent_id = F.col(table.parent.key) if table.parent else F.lit(None)
     amount = F.col(table.amount_column) if table.amount_column else F.lit(None)
     return rows.select(
         F.lit(table.name).alias("target_table"),
         F.col(table.key).alias("row_key"),
         "file_no",
         F.col("row_no").cast("int").alias("record_no"),
-        parent_id.cast("string").alias("parent_id"),
-        F.col(table.date_column).cast("date").alias("row_date"),
+        *(value.alias(name) for name, value in parent_and_date(table).items()),
         amount.cast(DecimalType(27, 4)).alias("amount"),
     )

@@ -5,7 +5,7 @@ Without a warehouse it is a trial on a branch of the stored tables that lie in `
 `loader` states the rules, and `loanmart.operators.insert_ignore` the statuses.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from loanmart.operators.unions import union_all
 from loanmart.operators.validate import validate
 from loanmart.plans.arrears.pairs import par_report
 from loanmart.plans.loading.loader import load, refused
+from loanmart.rules import STRICT, ReadingRules
 from loanmart.runtime import work_folder
 from loanmart.schema import BORROWERS, LOANS, PAYMENTS, SCHEDULES, TABLES, Table
 from loanmart.sources.landing import read_landed
@@ -28,22 +29,32 @@ RUN_REPORT = "run_report"
 
 
 def validate_landed(
-    spark: SparkSession, source: str, tables: Iterable[Table] = TABLES
+    spark: SparkSession, source: str, tables: Iterable[Table] = TABLES, rules: ReadingRules = STRICT
 ) -> dict[Table, DataFrame]:
     """The landed rows of each table, typed and checked."""
-    return {table: validate(read_landed(spark, source, table), table) for table in tables}
+    return {table: validate(read_landed(spark, source, table), table, rules) for table in tables}
 
 
 def elt_from_landing(
-    spark: SparkSession, source: str, warehouse: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    date_forms: Sequence[str] = STRICT.date_forms,
+    caseless_ids: bool = False,
 ) -> DataFrame:
     """Load all four landed tables, and write and return the run report.
 
     The report has a row for every table and status, with the number and the range of its source
     rows. `dates_nulled` counts the loans that were inserted without a date that was unreadable.
+
+    Args:
+        date_forms: the forms of a date, in the order in which they are tried.
+        caseless_ids: ids that differ only in ASCII case are the same.
     """
     target = Warehouse.for_writing(spark, source, warehouse)
-    outcomes = load(target, validate_landed(spark, source), load_time)
+    rules = ReadingRules(tuple(date_forms), caseless_ids)
+    outcomes = load(target, validate_landed(spark, source, rules=rules), load_time, rules=rules)
     target.derived(RUN_REPORT).replace(_run_report(spark, outcomes))
     return target.derived(RUN_REPORT).read()
 

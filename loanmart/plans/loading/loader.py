@@ -14,12 +14,15 @@ from operator import call
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.operators.insert_ignore import classify
+from loanmart.operators.insert_ignore import classify, classify_caseless
+from loanmart.operators.sieve import sift
 from loanmart.operators.unions import union_all
+from loanmart.rules import STRICT, ReadingRules
 from loanmart.runtime import concurrently
 from loanmart.schema import TABLES, Table
 from loanmart.sources.batches import BatchTable, StagedBatch
-from loanmart.sources.warehouse import Warehouse
+from loanmart.sources.key_index import BY_KEY
+from loanmart.sources.warehouse import ACCEPTED, Warehouse
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,7 @@ def load(
     load_time: datetime,
     order: Sequence[str] = ("row_no",),
     tag: str | None = None,
+    rules: ReadingRules = STRICT,
 ) -> Mapping[Table, DataFrame]:
     """Load validated rows into some or all tables, and return every row with its `status`.
 
@@ -51,10 +55,14 @@ def load(
         load_time: the `created_at` of rows whose source has none; UTC if it has no zone.
         order: the columns that say which of two rows with one key came first.
         tag: a name to record with each table's batch.
+        rules: how ids compare.
     """
-    staged = stage_load(warehouse, validated, load_time, order, tag)
+    staged = stage_load(warehouse, validated, load_time, order, tag, rules)
     for batch in staged.batches.values():
         batch.commit()
+    for index in (warehouse.index(BY_KEY[table]) for table in validated):
+        if index.exists():
+            index.refresh()
     return staged.outcomes
 
 
@@ -64,27 +72,44 @@ def stage_load(
     load_time: datetime,
     order: Sequence[str] = ("row_no",),
     tag: str | None = None,
+    rules: ReadingRules = STRICT,
 ) -> StagedLoad:
     """Do all the work of `load` except the commits."""
     outcomes: dict[Table, DataFrame] = {}
     batches: dict[Table, StagedBatch] = {}
 
-    def parents_of(table: Table) -> DataFrame:
-        known = [warehouse.read(table.parent)]
-        if table.parent in outcomes:
-            known.append(inserted(outcomes[table.parent]))
-        return union_all(rows.select(table.parent.key) for rows in known)
+    def stored_keys(table: Table, batches: BatchTable, rows: DataFrame) -> DataFrame:
+        index = warehouse.index(BY_KEY[table], batches)
+        return (batches.read() if rules.caseless_ids else index.entries_for(rows)).select(table.key)
+
+    def taken_keys(table: Table, target: BatchTable, rows: DataFrame) -> DataFrame:
+        keys, archived = stored_keys(table, target, rows), warehouse.archived_keys(table)
+        if not archived.exists():
+            return keys
+        gone = archived.read() if rules.caseless_ids else sift(archived.read(), rows, table.key)
+        return union_all([keys, gone]).distinct()
+
+    def parent_keys(parent: Table, rows: DataFrame) -> DataFrame:
+        known = [stored_keys(parent, warehouse.table(parent), rows)]
+        if parent in outcomes:
+            known.append(inserted(outcomes[parent]).select(parent.key))
+        return union_all(known)
 
     def write(table: Table, target: BatchTable) -> None:
         new_rows = as_stored(inserted(outcomes[table]), table, load_time)
-        turned_down = refused(outcomes[table], table).withColumn(
-            "load_time", _in_utc(load_time).cast("timestamp")
-        )
-        batches[table] = target.stage(new_rows, tag=tag, refused=turned_down)
+        log = [refused(outcomes[table], table)]
+        if "source_id" in outcomes[table].columns:
+            log.append(_settled(outcomes[table], table, target.read_refused()))
+        entries = union_all(log).withColumn("load_time", _in_utc(load_time).cast("timestamp"))
+        batches[table] = target.stage(new_rows, tag=tag, refused=entries)
 
     def decide_and_write(table: Table) -> None:
-        target, parents = warehouse.table(table), parents_of(table) if table.parent else None
-        outcomes[table] = classify(validated[table], table, target.read(), parents, order)
+        target, rows = warehouse.table(table), validated[table]
+        if target.has_refused():
+            rows = with_source_id(rows)
+        parents = parent_keys(table.parent, rows) if table.parent else None
+        decide = classify_caseless if rules.caseless_ids else classify
+        outcomes[table] = decide(rows, table, taken_keys(table, target, rows), parents, order)
         # Children need their parent's decisions, but they needn't wait for it to be written.
         steps = [partial(decide_and_write, child) for child in validated if child.parent is table]
         concurrently(warehouse.spark, call, [*steps, partial(write, table, target)])
@@ -105,22 +130,49 @@ def refused(outcome: DataFrame, table: Table) -> DataFrame:
 
     A row whose key is already stored isn't among them: it needs no correction.
     """
-    typed = [cell.column for cell in table.cells]
-    return outcome.where(~F.col("status").isin("insert", "exists")).drop(*typed, "dates_nulled")
+    return _as_logged(outcome.where(~F.col("status").isin(*ACCEPTED)), table)
+
+
+def with_source_id(rows: DataFrame) -> DataFrame:
+    """Name validated rows by their place and cells, so that a row is known when it comes again.
+
+    `row_no` alone won't do, since every delivery may count from 1.
+    """
+    if "source_id" in rows.columns:
+        return rows
+    identity = F.to_json(F.struct(_file_no(rows).alias("file_no"), "row_no", "cells"))
+    return rows.withColumn("source_id", F.unhex(F.md5(identity)))
 
 
 def as_stored(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """Typed rows with the columns of their warehouse table."""
     if "created_at" not in rows.columns:
         rows = rows.withColumn("created_at", _in_utc(load_time).cast(table.columns["created_at"]))
-    file_no = F.col("file_no") if "file_no" in rows.columns else F.lit(None)
     return rows.select(
         *table.columns,
-        file_no.cast("long").alias("source_file_no"),
+        _file_no(rows).alias("source_file_no"),
         F.col("row_no").alias("source_row_no"),
     )
 
 
+def _as_logged(outcome: DataFrame, table: Table) -> DataFrame:
+    typed = [cell.column for cell in table.cells]
+    placed = with_source_id(outcome).withColumn("file_no", _file_no(outcome))
+    return placed.drop(*typed, "dates_nulled")
+
+
+def _settled(outcome: DataFrame, table: Table, log: DataFrame) -> DataFrame:
+    """Log entries for the rows that were defective or orphans before, and are accepted now."""
+    accepted = outcome.where(F.col("status").isin(*ACCEPTED))
+    curable = log.where(~F.col("status").isin(*ACCEPTED, "duplicate"))
+    known = sift(curable, accepted, "source_id")
+    return _as_logged(accepted.join(known, "source_id", "left_semi"), table)
+
+
+def _file_no(rows: DataFrame) -> Column:
+    return (F.col("file_no") if "file_no" in rows.columns else F.lit(None)).cast("long")
+
+
 def _in_utc(moment: datetime) -> Column:
     """The moment as text that casts to the same timestamp, with or without zone, in any session."""
     zoned = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -10,13 +10,16 @@ from loanmart.functions.dates import utc_day
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.unions import union_all
 from loanmart.operators.validate import validate
-from loanmart.plans.loading.loader import inserted, stage_load
-from loanmart.runtime import concurrently
+from loanmart.plans.loading.loader import inserted, load
+from loanmart.runtime import concurrently, materialize
 from loanmart.schema import TIERS, Table
 from loanmart.sources.batches import BatchTable
 from loanmart.sources.landing import read_landed
 from loanmart.sources.warehouse import Warehouse
 
+# What orders the rows of all runs: the run that brought a row, and its number there.
+_PLACE = ("delivery_no", "row_no")
+
 
 def waiting_rows(warehouse: Warehouse, table: Table) -> BatchTable:
     """The landed rows of a table that still wait for their parent."""
@@ -30,8 +33,8 @@ def daily_load_with_retry(
 
     The days aren't run one by one. A row is ready on the later of its landing day and its parent's
     load day, and each key goes to the row that is ready first, so one pass per table catches up
-    any number of days. Rows that still wait are kept in the warehouse and join the next run, which
-    expects `row_no` to go on counting.
+    any number of days. Rows that still wait are kept in the warehouse and join the next run, ahead
+    of its own rows, whatever numbers those have. A waiting row that is sent again waits only once.
     """
     target = Warehouse.for_writing(spark, source, warehouse)
     loaded: dict[Table, DataFrame] = {}
@@ -39,13 +42,11 @@ def daily_load_with_retry(
     def load_table(table: Table) -> DataFrame:
         rows = validate(_with_waiting(read_landed(spark, source, table), target, table), table)
         ready = _with_load_day(rows, table, loaded.get(table.parent))
-        staged = stage_load(target, {table: ready}, load_time, order=("loaded_on", "row_no"))
-        outcome = staged.outcomes[table]
-        staged.batches[table].commit()
+        outcome = load(target, {table: ready}, load_time, ("loaded_on", *_PLACE))[table]
         # Only now may the old waiting rows go: a run that stops before this just tries them again.
         if table.parent:
             orphans = outcome.where(F.col("status") == "orphan")
-            waiting_rows(target, table).replace(orphans.select("row_no", "cells.*", "landed_at"))
+            waiting_rows(target, table).replace(orphans.select(*_PLACE, "cells.*", "landed_at"))
         return inserted(outcome)
 
     for tier in TIERS:
@@ -64,9 +65,13 @@ def daily_load_with_retry(
 
 def _with_waiting(landed: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     waiting = waiting_rows(warehouse, table)
+    landed = landed.withColumn("delivery_no", F.lit(waiting.version))
     if not waiting.exists():
         return landed
-    return union_all([landed, waiting.read().join(landed, "row_no", "left_anti")])
+    earlier = waiting.read()
+    cells = [landed[cell.name].eqNullSafe(earlier[cell.name]) for cell in table.cells]
+    is_same = [landed["row_no"] == earlier["row_no"], *cells]
+    return materialize(union_all([earlier, landed.join(earlier, is_same, "left_anti")]))
 
 
 def _with_load_day(rows: DataFrame, table: Table, new_parents: DataFrame | None) -> DataFrame:

@@ -200,3 +200,14 @@ PAYMENTS = Table(
 # Parents come before their children. Tables of one tier don't depend on each other.
 TIERS = ((BORROWERS,), (LOANS,), (SCHEDULES, PAYMENTS))
 TABLES = tuple(table for tier in TIERS for table in tier)
+
+# The lender's decisions about loans in arrears. They lie beside the star schema and aren't loaded.
+ACTIONS_NAME = "loan_actions"
+ACTIONS_SCHEMA = (
+    StructType()
+    .add("action_no", LongType())
+    .add("loan_id", StringType())
+    .add("action_type", StringType())
+    .add("action_date", DateType())
+    .add("created_at", TimestampType())
+)

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanmart.operators.sizes import input_bytes
 from loanmart.runtime import concurrently
 from loanmart.sources.folders import Folder
 
 _BATCHES = "batch=*"
 _REPLACES_EARLIER = "_REPLACES_EARLIER"
+_MERGES_ALL_BUT = "_MERGES_ALL_BUT.json"
 _REFUSED = "_refused"
 _NOTE = "_note.json"
 
@@ -47,6 +49,9 @@ class BatchTable:
         folder: where its batches are.
         schema: its columns; if not given, they are read from the files.
         opening: Parquet paths elsewhere that hold its rows from before the first batch.
+
+    Attributes:
+        version: the number that its next batch will get.
     """
 
     def __init__(
@@ -56,7 +61,7 @@ class BatchTable:
         self._schema = schema
         self._opening = list(opening)
         self._batches = folder.names(_BATCHES)
-        self._next_number = int(self._batches[-1].partition("=")[2]) + 1 if self._batches else 0
+        self.version = _number(self._batches[-1]) + 1 if self._batches else 0
 
     def exists(self) -> bool:
         """Whether the table was ever written, even if without rows."""
@@ -64,32 +69,41 @@ class BatchTable:
 
     def paths(self) -> list[str]:
         """The Parquet paths that hold the table's rows."""
-        replacements = set(self._folder.names_holding(_BATCHES, _REPLACES_EARLIER))
-        paths = list(self._opening)
-        for name in self._batches:
-            if name in replacements:
-                paths.clear()
-            paths.append(f"{self._folder.path}/{name}")
-        return paths
-
-    def read(self) -> DataFrame:
-        """The committed rows."""
+        return list(self._parts().values())
+
+    def added_since(self, version: int) -> list[str] | None:
+        """The paths of the rows added to that version; None if more than that has changed."""
+        later = [name for name in self._batches if _number(name) >= version]
+        if version > self.version or self._marked(_REPLACES_EARLIER).intersection(later):
+            return None
+        merges = self._marked(_MERGES_ALL_BUT)
+        return [f"{self._folder.path}/{name}" for name in later if name not in merges]
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The committed rows, or those at some of the table's paths."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
         reader = self._folder.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*self.paths())
+        reader = reader.schema(self._schema) if self._schema else reader
+        return reader.parquet(*(self.paths() if paths is None else paths))
 
     def read_latest(self, key: str) -> DataFrame:
         """For each key its row from the last batch that has one. For tables kept by `update`."""
-        return _latest(self._read_with_batch_number(), key)
+        return latest_by_batch(self._read_with_batch_number(), key)
+
+    def has_refused(self) -> bool:
+        """Whether any batch records refused rows, even if none."""
+        return bool(self._folder.names_holding(_BATCHES, _REFUSED))
 
     def read_refused(self) -> DataFrame:
-        """The rows that were turned down while the committed batches were made."""
+        """The rows that were turned down while each committed `batch` was made."""
         holders = self._folder.names_holding(_BATCHES, _REFUSED)
         if not holders:
             raise FileNotFoundError(f"no batch of {self._folder.path} records refused rows")
         paths = [f"{self._folder.path}/{batch}/{_REFUSED}/*.parquet" for batch in holders]
-        return self._folder.spark.read.option("mergeSchema", True).parquet(*paths)
+        batch = F.regexp_extract("_metadata.file_path", f"([0-9]+)/{_REFUSED}/[^/]+$", 1)
+        rows = self._folder.spark.read.option("mergeSchema", True).parquet(*paths)
+        return rows.withColumn("batch", batch.cast("long"))
 
     def last_note(self) -> dict | None:
         """The facts recorded with the last batch, if any."""
@@ -101,6 +115,17 @@ class BatchTable:
         """Whether a batch with this tag is committed, so that it must not be written again."""
         return bool(self._folder.names_holding(_BATCHES, f"_TAG-{tag}"))
 
+    def tags(self, pattern: str) -> list[str]:
+        """The committed tags that match a glob pattern."""
+        return [n.removeprefix("_TAG-") for n in self._folder.names(f"{_BATCHES}/_TAG-{pattern}")]
+
+    def begin(self, replace: bool = False) -> StagedBatch:
+        """The next batch, for the caller to fill. With `replace` it stands for the whole table."""
+        staged = self._folder / f"_staged-{uuid.uuid4().hex}"
+        if replace:
+            staged.write_note(_REPLACES_EARLIER)
+        return StagedBatch(staged, self._folder / f"batch={self.version:09d}")
+
     def stage(
         self,
         rows: DataFrame,
@@ -112,16 +137,15 @@ class BatchTable:
 
         `refused` rows are committed with the batch, without being part of the table.
         """
-        staged = self._folder / f"_staged-{uuid.uuid4().hex}"
+        batch = self.begin(replace)
+        staged = batch.folder
         parts = {staged.path: rows}
         if refused is not None:
             parts[f"{staged.path}/{_REFUSED}"] = refused
         concurrently(staged.spark, lambda path: parts[path].write.parquet(path, "append"), parts)
-        if replace:
-            staged.write_note(_REPLACES_EARLIER)
         if tag:
             staged.write_note(f"_TAG-{tag}")
-        return StagedBatch(staged, self._folder / f"batch={self._next_number:09d}")
+        return batch
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to the table, all or none."""
@@ -135,16 +159,50 @@ class BatchTable:
         self, rows: DataFrame, key: str, tag: str | None = None, most_batches: int = 50
     ) -> None:
         """Give some keys new rows. Only those are written, until the batches have to be folded."""
+        self.stage_update(rows, key, tag, most_batches).commit()
+
+    def stage_update(
+        self, rows: DataFrame, key: str, tag: str | None = None, most_batches: int = 50
+    ) -> StagedBatch:
+        """Do all the work of `update` except the commit."""
         if len(self.paths()) < most_batches:
-            self.append(rows, tag)
-        else:
-            newest = rows.withColumn("batch", F.lit(self._next_number))
-            self.replace(_latest(self._read_with_batch_number().unionByName(newest), key), tag)
+            return self.stage(rows, tag=tag)
+        newest = rows.withColumn("batch", F.lit(self.version))
+        every_version = self._read_with_batch_number().unionByName(newest)
+        return self.stage(latest_by_batch(every_version, key), replace=True, tag=tag)
+
+    def merge_small_batches(self, order: Sequence[str], least: int, small_bytes: int) -> None:
+        """Rewrite the parts below a size as one, if there are enough. Larger ones stay."""
+        parts = self._parts()
+        small = [name for name in parts if input_bytes(self.read([parts[name]])) < small_bytes]
+        if len(small) >= least:
+            batch = self.stage(self.read([parts[name] for name in small]).orderBy(*order))
+            batch.folder.write_note(_MERGES_ALL_BUT, json.dumps(sorted(parts.keys() - small)))
+            batch.commit()
+
+    def _parts(self) -> dict[str, str]:
+        """The paths that hold the table's rows, by names that don't depend on where it lies."""
+        parts = {f"opening={number}": path for number, path in enumerate(self._opening)}
+        parts |= {name: f"{self._folder.path}/{name}" for name in self._batches}
+        rewrites = self._marked(f"{{{_REPLACES_EARLIER},{_MERGES_ALL_BUT}}}")
+        if not rewrites:
+            return parts
+        last = max(rewrites)
+        spared = json.loads((self._folder / last).read_note(_MERGES_ALL_BUT) or "[]")
+        return {name: parts[name] for name in spared + self._batches[self._batches.index(last) :]}
+
+    def _marked(self, marker: str) -> set[str]:
+        return set(self._folder.names_holding(_BATCHES, marker)).intersection(self._batches)
 
     def _read_with_batch_number(self) -> DataFrame:
         return self._folder.spark.read.option("basePath", self._folder.path).parquet(*self.paths())
 
 
-def _latest(rows: DataFrame, key: str) -> DataFrame:
+def _number(batch: str) -> int:
+    return int(batch.partition("=")[2])
+
+
+def latest_by_batch(rows: DataFrame, key: str) -> DataFrame:
+    """For each key, its row with the highest `batch`."""
     values = F.struct(*rows.drop(key, "batch").columns)
     return rows.groupBy(key).agg(F.max_by(values, "batch").alias("latest")).select(key, "latest.*")

@@ -3,6 +3,7 @@
     <location>/<table>.parquet               opening rows, if there are any; never written to
     <location>/<table>/batch=<n>/            the rows that one load inserted
     <location>/<table>/batch=<n>/_refused/   the rows that it refused, with the reason
+    <location>/_indexes/                     bucketed copies of the keys; see `key_index.py`
 
 So a plain folder of Parquet tables is a warehouse as it is.
 """
@@ -16,9 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loanmart.runtime import concurrently, work_folder
-from loanmart.schema import BORROWERS, LOANS, PAYMENTS, SCHEDULES, TABLES, Table
-from loanmart.sources.batches import BatchTable
+from loanmart.schema import (
+    ACTIONS_NAME,
+    ACTIONS_SCHEMA,
+    BORROWERS,
+    LOANS,
+    PAYMENTS,
+    SCHEDULES,
+    TABLES,
+    Table,
+)
+from loanmart.sources.batches import BatchTable, latest_by_batch
 from loanmart.sources.folders import Folder
+from loanmart.sources.key_index import BY_KEY, IndexSpec, KeyIndex
+
+# The statuses of source rows that need no correction.
+ACCEPTED = ("insert", "exists")
 
 _OPENING_NOTE = "_opening.json"
 _ORIGIN = (StructField("source_file_no", LongType()), StructField("source_row_no", LongType()))
@@ -63,16 +77,28 @@ class Warehouse:
         """
         location = location or work_folder(self.spark, "warehouse")
         opening = {table.name: self.table(table).paths() for table in TABLES}
+        for name in (ACTIONS_NAME, *map(_archived_name, TABLES)):
+            opening[name] = self._with_opening(name).paths()
         Folder(self.spark, location).write_note(_OPENING_NOTE, json.dumps(opening, indent=2))
         return Warehouse(self.spark, location)
 
     def table(self, table: Table) -> BatchTable:
         """A star table. Beside its declared columns, loaded rows say where they came from."""
-        opening = self._inherited.get(table.name)
-        if opening is None:
-            plain = self.folder / f"{table.name}.parquet"
-            opening = [plain.path] if plain.exists() else []
-        return BatchTable(self.folder / table.name, StructType([*table.schema, *_ORIGIN]), opening)
+        return self._with_opening(table.name, StructType([*table.schema, *_ORIGIN]))
+
+    def archived_keys(self, table: Table) -> BatchTable:
+        """The keys of the rows that were moved from a star table to an archive."""
+        return self._with_opening(_archived_name(table))
+
+    def index(self, spec: IndexSpec, over: BatchTable | None = None) -> KeyIndex:
+        """An index, built or not, over the table as it is now or as it was opened before."""
+        folder = self.folder / f"_indexes/{spec.table.name}_by_{spec.key}"
+        return KeyIndex(folder, over or self.table(spec.table), spec)
+
+    def indexed(self, spec: IndexSpec) -> KeyIndex:
+        """An index that is built if need be, and doesn't lag far behind its table."""
+        self.index(spec).refresh()
+        return self.index(spec)
 
     def derived(self, name: str) -> BatchTable:
         """A table that a job keeps beside the star schema."""
@@ -83,8 +109,9 @@ class Warehouse:
         return self.table(table).read().drop(*(field.name for field in _ORIGIN))
 
     def refused(self, table: Table) -> DataFrame:
-        """The rows that committed loads of a table refused, with their cells and the reason."""
-        return self.table(table).read_refused()
+        """The source rows that stand refused, each once, with their cells and the latest reason."""
+        latest = latest_by_batch(self.table(table).read_refused(), "source_id")
+        return latest.where(~F.col("status").isin(*ACCEPTED))
 
     @property
     def borrowers(self) -> DataFrame:
@@ -106,22 +133,41 @@ class Warehouse:
         """The payment facts."""
         return self.read(PAYMENTS)
 
+    @property
+    def actions(self) -> DataFrame:
+        """The write-offs and restructurings; none if the warehouse has no such table."""
+        paths = self._with_opening(ACTIONS_NAME).paths()
+        return self.spark.read.schema(ACTIONS_SCHEMA).parquet(*paths)
+
+    def _with_opening(self, name: str, schema: StructType | None = None) -> BatchTable:
+        opening = self._inherited.get(name)
+        if opening is None:
+            plain = self.folder / f"{name}.parquet"
+            opening = [plain.path] if plain.exists() else []
+        return BatchTable(self.folder / name, schema, opening)
+
 
 def create_warehouse(spark: SparkSession, location: str) -> None:
-    """Create the four tables at a location, empty. Tables that exist there are left alone."""
-    Warehouse.create(spark, location)
+    """Create the four tables at a location, empty and indexed. Tables that exist are left alone."""
+    index_warehouse(Warehouse.create(spark, location))
+
 
+def index_warehouse(warehouse: Warehouse) -> None:
+    """Index the keys of the four tables, so that loads needn't shuffle them. Loads keep it up."""
+    concurrently(warehouse.spark, lambda spec: warehouse.index(spec).refresh(1), BY_KEY.values())
 
-def compact_warehouse(warehouse: Warehouse, min_batches: int = 50) -> None:
-    """Rewrite each star table that has grown to `min_batches` batches as one, in date order.
+
+def compact_warehouse(
+    warehouse: Warehouse, min_batches: int = 50, small_bytes: int = 128 * 2**20
+) -> None:
+    """Merge a star table's batches of under `small_bytes`, once it has `min_batches` of them.
 
     Streams add a small batch at a time. The rows, and the record of refused ones, stay the same.
-    The order lets reports on a range of dates skip most files.
+    The merged batch is in date order, which lets reports on a range of dates skip most of it.
     """
     for table in TABLES:
-        batches = warehouse.table(table)
-        if len(batches.paths()) >= min_batches:
-            batches.replace(batches.read().orderBy(table.date_column, table.key))
+        order = (table.date_column, table.key)
+        warehouse.table(table).merge_small_batches(order, min_batches, small_bytes)
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
@@ -129,3 +175,7 @@ def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     for table in TABLES:
         warehouse.read(table).createOrReplaceTempView(table.name)
     return warehouse.spark.sql(statement)
+
+
+def _archived_name(table: Table) -> str:
+    return f"archived_keys/{table.name}"

@@ -41,7 +41,8 @@ _BAD_NUMBER_CELLS = ["1,250", "1e3", ".5", "5.", "９５", "12\n", "9" * 45, "#R
 def write_awkward_book(folder: Path, seed: int) -> str:
     """Write stored tables, landed tables and uploads that depend only on the seed."""
     maker = _Maker(Random(seed))
-    return write_tables(folder, **maker.stored(), **maker.landed(), source_files=maker.uploads())
+    tables = {**maker.stored(), **maker.landed(), "source_files": maker.uploads()}
+    return write_tables(folder, **tables, loan_actions=maker.actions())
 
 
 class _Maker:
@@ -101,6 +102,9 @@ class _Maker:
         schedule += [(f"same{n}", "fleet", "2024-03-01", 100) for n in range(60)]
         payments += [("early", "l3", 100, "1024-05-01"), ("far", "l4", 100, "9999-12-31")]
         payments += [(f"same{n}", "fleet", 100, "2024-03-02", pick(load_times)) for n in range(90)]
+        loans += [("closed", "007", "2021-01-05"), ("renewal", "007", "2021-03-01")]
+        schedule.append(("closed", "closed", "2021-02-05", 100))
+        payments.append(("closed", "closed", 100, "2021-02-06"))
         return {
             "borrower_table": borrowers,
             "loan_table": loans,
@@ -108,6 +112,13 @@ class _Maker:
             "loan_payment": payments,
         }
 
+    def actions(self) -> list[tuple]:
+        kinds = ["write_off", "write_off", "restructuring", "WRITE_OFF", None]
+        return [
+            (number, self.mostly_first(self.loans, None, "gone"), self.pick(kinds), self.day())
+            for number in range(120)
+        ]
+
     def cell(self, good: list, bad: list) -> str | None:
         chance = self.random.random()
         return self.pick(_MISSING_CELLS if chance < 0.05 else bad if chance < 0.12 else good)

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanmart.definitions import definition
-from loanmart.schema import TABLES, Table
+from loanmart.schema import ACTIONS_NAME, ACTIONS_SCHEMA, TABLES, Table
 from loanmart.sources.uploads import UPLOADS_SCHEMA
 
 SCHEMAS = {
     **{table.name: to_arrow_schema(table.schema) for table in TABLES},
     **{table.landed_name: to_arrow_schema(table.landed_schema) for table in TABLES},
     "source_files": to_arrow_schema(UPLOADS_SCHEMA),
+    ACTIONS_NAME: to_arrow_schema(ACTIONS_SCHEMA),
 }
 
 

@@ -30,3 +30,15 @@ def test_a_batch_whose_refused_rows_fail_to_be_written_is_not_seen(spark, table)
     with pytest.raises(SparkRuntimeException, match="made-up fault"):
         table().stage(spark.range(2, 9), refused=failing).commit()
     assert_same_rows(table().read(), [(0,), (1,)])
+
+
+def test_merging_leaves_large_batches_alone_and_adds_no_rows(spark, table):
+    for rows in (spark.range(2), spark.range(100, 50_000), spark.range(2, 4), spark.range(4, 6)):
+        table().append(rows)
+    large, version = table().paths()[1], table().version
+    table().merge_small_batches(["id"], least=3, small_bytes=20_000)
+    table().append(spark.range(6, 8))
+
+    assert len(table().paths()) == 3 and large in table().paths()
+    assert_same_rows(table().read().where("id < 100"), [(key,) for key in range(8)])
+    assert_same_rows(table().read(table().added_since(version)), [(6,), (7,)])

@@ -99,6 +99,7 @@ def test_a_folder_of_plain_files_is_loaded_once_and_its_faults_are_kept(spark, t
         "loan_table/loans.json": sheet_file([terms, ["007", "L1", "never"]]),
         "loan_payment/till.xlsx": workbook_file([receipts, ["12.5", "", "P1", "2/15/2022", "L1"]]),
         "loan_payment/scan.pdf": b"%PDF",
+        "loan_payment/no bytes.csv": b"",
     }
     for age, (name, content) in enumerate(files.items()):
         path = tmp_path / "uploads" / name
@@ -115,7 +116,8 @@ def test_a_folder_of_plain_files_is_loaded_once_and_its_faults_are_kept(spark, t
         book.refused(BORROWERS).select("file_no", "row_no", "status", "kept_file_no"),
         [(2, 1, "duplicate", 1), (2, 2, "ragged", None)],
     )
-    skipped = book.derived(SKIPPED_FILES).read().select("file_name", "verdict")
-    assert_same_rows(skipped, [("scan.pdf", "unsupported_type")])
     assert elt_from_files(spark, str(tmp_path), book.location).isEmpty()
     assert book.read(PAYMENTS).count() == 1
+    assert book.refused(BORROWERS).count() == 2
+    skipped = book.derived(SKIPPED_FILES).read().select("file_name", "verdict")
+    assert_same_rows(skipped, [("scan.pdf", "unsupported_type"), ("no bytes.csv", "empty")])
