@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loanmart.functions.dates import utc_day
 from loanmart.functions.money import total
 from loanmart.operators.regions import sum_by_state
-from loanmart.operators.sieve import sift
-from loanmart.schema import PAYMENTS
+from loanmart.runtime import materialize
+from loanmart.schema import BORROWERS, LOANS, PAYMENTS
+from loanmart.sources.key_index import BY_KEY
 from loanmart.sources.warehouse import Warehouse
 from loanmart.streaming.feeds import follow, read_feed
 from loanmart.streaming.replay import DELIVERIES, Replay, play
@@ -23,7 +24,7 @@ def start_daily_collections(
 
     A payment is late if it was loaded more than `late_after_days` after its date. It still counts,
     so there is no watermark. Each micro-batch is added to the table, which has one row per day and
-    state and so stays small.
+    state and so stays small. Its loans and borrowers are looked up in the indexes.
     """
     delay = F.datediff(utc_day("created_at"), "date_paid")
     is_late = F.coalesce(delay > late_after_days, F.lit(False))
@@ -36,8 +37,9 @@ def start_daily_collections(
 
     def write(rows: DataFrame, tag: str) -> None:
         table = warehouse.derived(DAILY_COLLECTIONS)
-        loans = sift(warehouse.loans, rows, "loan_id")
-        days = sum_by_state(rows, loans, warehouse.borrowers, "date_paid", [*measures])
+        loans = materialize(warehouse.indexed(BY_KEY[LOANS]).entries_for(rows))
+        borrowers = warehouse.indexed(BY_KEY[BORROWERS]).entries_for(loans)
+        days = sum_by_state(rows, loans, borrowers, "date_paid", [*measures])
         if table.exists():
             days = days.unionByName(table.read())
         totals = days.groupBy("date_paid", "state").agg(

@@ -18,7 +18,6 @@ def start_defect_monitor(
     warehouse: Warehouse,
     feed: str,
     every: str | None = None,
-    disorder: str = "1 day",
     min_rows: int = 10,
     max_percent: int = 20,
 ) -> StreamingQuery:
@@ -28,14 +27,12 @@ def start_defect_monitor(
     and more than `max_percent` of them are defective. A period is written whenever it changes, so
     an alert doesn't wait for the period to end. Read the result with `defect_periods`.
 
-    Args:
-        disorder: how far behind the newest row a row may still arrive. Older periods are closed.
+    No period is ever closed, so a row counts however late it comes. The state is four rows a day.
     """
     rows, defective = F.count("*"), F.count("defect")
     periods = (
         validate(read_feed(warehouse.spark, feed, PAYMENTS.landed_schema), PAYMENTS)
         .select("landed_at", "defect")
-        .withWatermark("landed_at", disorder)
         .groupBy(F.window("landed_at", "24 hours", "6 hours"))
         .agg(
             rows.alias("row_count"),

@@ -1,5 +1,6 @@
 """Feeds: folders that Parquet files keep arriving in, and the queries that follow them."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanmart.runtime import settings
+from loanmart.sources.folders import Folder
 from loanmart.sources.warehouse import Warehouse
 
+# If set, a backlog is worked off in micro-batches of about so many bytes, oldest files first.
+BATCH_BYTES_SETTING = "spark.loanmart.maxBytesPerTrigger"
+
 # By default Spark passes over files that are a week older than the newest. No file is too old here.
 _ANY_FILE_AGE = "36500d"
 
@@ -25,6 +30,8 @@ _STATE_SETTINGS = {
 def read_feed(spark: SparkSession, feed: str, schema: StructType | str) -> DataFrame:
     """The rows of a feed as a stream. Each file is taken once, however deep in the folder it is."""
     options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_FILE_AGE}
+    if most_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
+        options["maxBytesPerTrigger"] = most_bytes
     return spark.readStream.schema(schema).options(**options).parquet(feed)
 
 
@@ -39,7 +46,8 @@ def follow(
     """Start a query that writes each micro-batch to the warehouse exactly once.
 
     After a crash Spark repeats the last micro-batch. Each is therefore committed under a tag of its
-    own, and one whose tag is already there isn't written again.
+    own, and one whose tag is already there isn't written again. The tag names the checkpoint too.
+    If that was lost or reset, it is no longer known which files were taken, and the start fails.
 
     Args:
         table: the table that `write` commits to last. The query's checkpoint is named after it.
@@ -47,9 +55,16 @@ def follow(
         every: the time between micro-batches, such as "1 minute". Without it the query takes what
             has arrived and stops, and the next start resumes from there.
     """
+    checkpoint = warehouse.folder / f"_checkpoints/{table}"
+    own = _tag_prefix(checkpoint)
+    if not all(tag.startswith(own) for tag in warehouse.derived(table).tags("stream-*")):
+        raise RuntimeError(
+            f"{table} was written by a stream whose checkpoint is no longer at {checkpoint.path}; "
+            "restore the checkpoint, or go on in a branch of the warehouse"
+        )
 
     def write_once(rows: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
+        tag = f"{_tag_prefix(checkpoint)}{batch_id}"
         if warehouse.derived(table).has_tag(tag):
             # Stateful operators save their state only once their output is consumed.
             rows.write.format("noop").mode("append").save()
@@ -59,7 +74,7 @@ def follow(
     writer = (
         stream.writeStream.foreachBatch(write_once)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{table}")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     # A query copies the session's settings when it starts.
@@ -67,6 +82,11 @@ def follow(
         return writer.start()
 
 
+def _tag_prefix(checkpoint: Folder) -> str:
+    """Spark gives a query its id when it makes the checkpoint, and keeps it there."""
+    return f"stream-{json.loads(checkpoint.read_note('metadata') or '{}').get('id')}-"
+
+
 def _query_settings(spark: SparkSession, output_mode: str) -> dict[str, str]:
     has_own_store = any(spark.conf.get(name, None) for name in _STATE_SETTINGS)
     chosen = {} if has_own_store else dict(_STATE_SETTINGS)

@@ -2,60 +2,62 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanmart.defaults import REPORT_DATE
-from loanmart.functions.money import MONEY, at_least_zero, total
+from loanmart.functions.dates import utc_day
+from loanmart.functions.money import MONEY, at_least_zero, or_zero, total
 from loanmart.operators.ledger import (
     counted_payments,
     days_overdue,
     instalments,
     loan_days_so_far,
 )
-from loanmart.operators.sieve import sift
 from loanmart.runtime import materialize
 from loanmart.schema import PAYMENTS
+from loanmart.sources.key_index import DUES_BY_LOAN
 from loanmart.sources.warehouse import Warehouse
 from loanmart.streaming.feeds import follow, read_feed
 from loanmart.streaming.replay import DELIVERIES, Replay, play
 
 
 def start_loan_arrears(
-    warehouse: Warehouse, feed: str, every: str | None = None, as_of: date = REPORT_DATE
+    warehouse: Warehouse, feed: str, every: str | None = None, as_of: date | None = None
 ) -> StreamingQuery:
-    """Follow a feed of stored payments, and keep the loans' positions for `as_of` current.
+    """Follow a feed of stored payments, and keep the loans' positions for today or `as_of` current.
 
-    The first start notes what the schedules ask for, and enters every loan as unpaid. From then on
-    the state is one count and one sum per loan, and each micro-batch writes only the loans that it
-    touched. Read the result with `loan_positions`.
+    The state is what each loan has `received`: a count and a sum, and the payments that are dated
+    ahead, which count once their day has come. Each micro-batch writes that and the position of
+    only the loans that it touched, by the schedules as they are then. Read the result with
+    `loan_positions`.
     """
-    table, dues_table = _positions_table(as_of), f"{_positions_table(as_of)}_dues"
-    if not warehouse.derived(dues_table).exists():
-        warehouse.derived(dues_table).append(_due_steps(warehouse.schedule, as_of))
-    dues = warehouse.derived(dues_table).read()
-    if not warehouse.derived(table).exists():
-        nothing = {"payment_count": F.lit(0).cast("long"), "paid_total": F.lit(0).cast(MONEY)}
-        warehouse.derived(table).append(_positions(dues.withColumns(nothing), as_of))
+    table = _positions_table(as_of)
 
     def write(updates: DataFrame, tag: str) -> None:
-        sums = materialize(updates)
-        touched = sift(dues, sums, "loan_id").join(sums, "loan_id")
-        warehouse.derived(table).update(_positions(touched, as_of), "loan_id", tag)
-
-    paid = (
-        counted_payments(read_feed(warehouse.spark, feed, PAYMENTS.schema))
-        .where(F.col("day") <= as_of)
-        .groupBy("loan_id")
-        .agg(F.count("*").alias("payment_count"), total("paid").alias("paid_total"))
-    )
-    return follow(paid, warehouse, table, write, "update", every)
+        touched = materialize(updates)
+        dues = warehouse.indexed(DUES_BY_LOAN).entries_for(touched)
+        dues = dues.toDF("loan_id", "day", "due").dropna()
+        rows = touched.join(_positions(dues, touched, _day(as_of)), "loan_id", "left")
+        warehouse.derived(table).update(rows, "loan_id", tag)
+
+    payments = read_feed(warehouse.spark, feed, PAYMENTS.schema)
+    return follow(_received(payments, as_of), warehouse, table, write, "update", every)
+
 
+def loan_positions(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """The position of every loan with an instalment, by the payments streamed so far.
 
-def loan_positions(warehouse: Warehouse, as_of: date = REPORT_DATE) -> DataFrame:
-    """The present position of every loan with an instalment."""
-    return warehouse.derived(_positions_table(as_of)).read_latest("loan_id")
+    It allows for the days that have passed and the schedules that were loaded since a loan's last
+    payment.
+    """
+    written = warehouse.derived(_positions_table(as_of))
+    if written.exists():
+        received = written.read_latest("loan_id").select("loan_id", "received")
+    else:
+        received = _received(warehouse.payments.limit(0), as_of)
+    return _positions(instalments(warehouse.schedule), received, _day(as_of))
 
 
 def stream_loan_arrears(
@@ -68,33 +70,58 @@ def stream_loan_arrears(
     return loan_positions(warehouse, as_of)
 
 
-def _positions_table(as_of: date) -> str:
-    return f"loan_positions_{as_of:%Y%m%d}"
+def _positions_table(as_of: date | None) -> str:
+    return f"loan_positions_{as_of:%Y%m%d}" if as_of else "loan_positions"
 
 
-def _due_steps(schedule: DataFrame, as_of: date) -> DataFrame:
-    """Each loan's `due_to_date` per due day. Future instalments make one step that adds nothing."""
-    return (
-        instalments(schedule)
-        .select(
-            "loan_id",
-            F.least("day", F.lit(as_of)).alias("day"),
-            F.when(F.col("day") <= as_of, F.col("due")).alias("due"),
-        )
-        .groupBy("loan_id", "day")
-        .agg(total("due").alias("due"))
-        .select("loan_id", "day", F.sum("due").over(loan_days_so_far()).alias("due_to_date"))
-    )
+def _day(as_of: date | None) -> Column:
+    return F.lit(as_of) if as_of else utc_day(F.current_timestamp())
 
 
-def _positions(steps: DataFrame, as_of: date) -> DataFrame:
+def _received(payments: DataFrame, as_of: date | None) -> DataFrame:
+    counted = counted_payments(payments).withColumn("is_past", F.col("day") <= _day(as_of))
+    is_past = F.col("is_past")
+    received = F.struct(
+        F.count_if(is_past).alias("count"),
+        total(F.when(is_past, F.col("paid"))).alias("sum"),
+        F.collect_list(F.when(~is_past, F.struct("day", "paid"))).alias("dated_ahead"),
+    )
+    # A fixed day never comes to the payments after it.
+    relevant = counted.where(is_past) if as_of else counted
+    return relevant.groupBy("loan_id").agg(received.alias("received"))
+
+
+def _positions(dues: DataFrame, received: DataFrame, today: Column) -> DataFrame:
+    come = F.filter("received.dated_ahead", lambda payment: payment["day"] <= today)
+    paid_total = F.aggregate(come["paid"], "received.sum", lambda a, b: (a + b).cast(MONEY))
+    sums = {
+        "payment_count": F.zeroifnull(F.col("received.count") + F.size(come)),
+        "paid_total": or_zero(paid_total),
+    }
     due, paid = F.col("due_to_date"), F.col("paid_total")
     return (
-        steps.groupBy("loan_id", "payment_count", "paid_total")
+        _due_steps(dues, today)
+        .join(received, "loan_id", "left")
+        .withColumns(sums)
+        .groupBy("loan_id", *sums)
         .agg(
             at_least_zero(F.max(due) - paid).alias("amount_at_risk"),
             F.min(F.when((due > paid) & (due > 0), F.col("day"))).alias("oldest_unpaid"),
         )
-        .withColumn("days_past_due", days_overdue(F.lit(as_of)))
+        .withColumn("days_past_due", days_overdue(today))
         .drop("oldest_unpaid")
     )
+
+
+def _due_steps(dues: DataFrame, today: Column) -> DataFrame:
+    """Each loan's `due_to_date` per due day. Future instalments make one step that adds nothing."""
+    return (
+        dues.select(
+            "loan_id",
+            F.least("day", today).alias("day"),
+            F.when(F.col("day") <= today, F.col("due")).alias("due"),
+        )
+        .groupBy("loan_id", "day")
+        .agg(total("due").alias("due"))
+        .select("loan_id", "day", F.sum("due").over(loan_days_so_far()).alias("due_to_date"))
+    )

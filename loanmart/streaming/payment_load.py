@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanmart.operators.validate import validate
 from loanmart.plans.loading.loader import load
-from loanmart.schema import PAYMENTS
+from loanmart.schema import LOANS, PAYMENTS
+from loanmart.sources.key_index import BY_KEY
 from loanmart.sources.landing import read_landed
 from loanmart.sources.warehouse import Warehouse
 from loanmart.streaming.feeds import follow, read_feed
@@ -19,8 +20,11 @@ def start_payment_load(warehouse: Warehouse, feed: str, every: str | None = None
     """Follow a feed of landed payments that arrive in `row_no` order.
 
     The payment table itself is the record of the keys seen. So the stream keeps no state, and a
-    repeat is recognised however long after the first it comes.
+    repeat is recognised however long after the first it comes. The keys are indexed first, so that
+    a micro-batch needn't scan the table.
     """
+    for table in (LOANS, PAYMENTS):
+        warehouse.index(BY_KEY[table]).refresh()
 
     def write(rows: DataFrame, tag: str) -> None:
         load(warehouse, {PAYMENTS: validate(rows, PAYMENTS)}, datetime.now(UTC), tag=tag)

@@ -1,18 +1,19 @@
 """Match arriving schedule rows with their arriving loan, and flag those whose loan stays away.
 
-Two queries run one behind the other. The screen passes on only the rows of loans that aren't stored
-when they arrive, so that no others take up state or are paired up. The match joins what is left.
+The written table of arrivals is the query's only state. Each micro-batch is matched against the
+part of it that lies within reach, so no row is too late, and only a hot loan is cut into slices.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanmart.functions.cells import is_missing
-from loanmart.operators.sieve import sift
-from loanmart.operators.skew import HotKeys, lookup
+from loanmart.operators.skew import HotKeys, Pairing, lookup
 from loanmart.operators.unions import union_all
+from loanmart.runtime import materialize
 from loanmart.schema import LOANS, SCHEDULES
+from loanmart.sources.key_index import BY_KEY
 from loanmart.sources.landing import read_landed
 from loanmart.sources.warehouse import Warehouse
 from loanmart.streaming.feeds import follow, read_feed
@@ -21,84 +22,56 @@ from loanmart.streaming.replay import DELIVERIES, Replay, play
 ARRIVALS = "new_loan_arrivals"
 MATCHES = "schedule_loan_matches"
 
-_ARRIVAL_SCHEMA = "kind string, row_no bigint, loan_id string, landed_at timestamp"
-_REACH = "INTERVAL 168 HOURS"
+# Times are microseconds since 1970.
+_REACH = 168 * 3600 * 10**6
+_DAWN_OF_TIME = -(2**62)
 
 
-def start_new_loan_screen(
+def start_schedule_loan_match(
     warehouse: Warehouse, schedule_feed: str, loan_feed: str, every: str | None = None
 ) -> StreamingQuery:
-    """Follow the feeds of landed schedules and loans, and keep the rows of loans not yet stored."""
+    """Follow the feeds of landed schedules and loans, and write the matches and the misses.
+
+    Only rows whose loan isn't stored when they arrive take part. A schedule row matches each row of
+    its loan that lands within 168 hours of it. Once the loan feed has passed that time without one,
+    it is written with no loan row. Should one still turn up, its match is written too, and
+    `matches_so_far` shows that instead.
+    """
 
-    def write(rows: DataFrame, tag: str) -> None:
-        stored = sift(warehouse.loans, rows, "loan_id")
-        new = lookup(rows, stored, HotKeys.of(rows, "loan_id"), ["row_no"], "left_anti")
-        warehouse.derived(ARRIVALS).append(new, tag)
+    def write(batch: DataFrame, tag: str) -> None:
+        rows, arrivals = materialize(batch), warehouse.derived(ARRIVALS)
+        stored = warehouse.indexed(BY_KEY[LOANS]).entries_for(rows)
+        hot = HotKeys.of(rows, "loan_id")
+        new = materialize(lookup(rows, stored, hot, ["row_no"], "left_anti"))
+        earliest, newest_loan = rows.selectExpr("min(at)", "max(at) FILTER (WHERE is_loan)").first()
+        passed = (arrivals.last_note() or {}).get("loans_through", _DAWN_OF_TIME)
+        now_passed = passed if newest_loan is None else max(passed, newest_loan)
+        if not warehouse.derived(MATCHES).has_tag(tag):
+            oldest = (passed if earliest is None else min(passed, earliest)) - 2 * _REACH
+            earlier = arrivals.read() if arrivals.exists() else new.limit(0)
+            found = _outcomes(new, earlier.where(F.col("at") >= oldest), passed, now_passed)
+            warehouse.derived(MATCHES).append(found, tag)
+        staged = arrivals.stage(new, tag=tag)
+        staged.note({"loans_through": now_passed})
+        staged.commit()
 
-    feeds = {"schedule": (schedule_feed, SCHEDULES), "loan": (loan_feed, LOANS)}
     both = union_all(
         read_feed(warehouse.spark, feed, table.landed_schema)
         .where(~is_missing(F.col("loan_id")))
-        .select(F.lit(kind).alias("kind"), "row_no", "loan_id", "landed_at")
-        for kind, (feed, table) in feeds.items()
+        .select("row_no", "loan_id", F.unix_micros("landed_at").alias("at"))
+        .withColumn("is_loan", F.lit(table is LOANS))
+        for feed, table in ((schedule_feed, SCHEDULES), (loan_feed, LOANS))
     )
     return follow(both, warehouse, ARRIVALS, write, every=every)
 
 
-def start_schedule_loan_match(
-    warehouse: Warehouse, every: str | None = None, disorder: str = "1 hour", slices: int = 8
-) -> StreamingQuery:
-    """Follow what `start_new_loan_screen` keeps, and write the matches and the misses.
-
-    A schedule row matches each row of its loan that lands within 168 hours of it. Once that time
-    has passed without one, it is written with no loan row.
-
-    Args:
-        disorder: how far behind the newest row of its feed a row may still arrive.
-        slices: over how many state partitions one loan's schedule rows are spread. Each loan row
-            goes to all of them. It is part of the saved state, so keep it for the query's life.
-    """
-    folder = warehouse.folder / ARRIVALS
-    folder.make()
-
-    def arriving(kind: str) -> DataFrame:
-        rows = _of_kind(read_feed(warehouse.spark, folder.path, _ARRIVAL_SCHEMA), kind)
-        return rows.withWatermark(f"{kind}_at", disorder)
-
-    schedules = arriving("schedule").withColumn(
-        "slice", F.pmod(F.hash("schedule_row_no"), F.lit(slices))
-    )
-    loans = (
-        arriving("loan")
-        .withColumn("loan_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-        .withColumnRenamed("loan_id", "landed_loan_id")
-    )
-    schedule_at, reach = F.col("schedule_at"), F.expr(_REACH)
-    belong_together = (
-        (F.col("loan_id") == F.col("landed_loan_id"))
-        & (F.col("slice") == F.col("loan_slice"))
-        & (F.col("loan_at") >= schedule_at - reach)
-        & (F.col("loan_at") <= schedule_at + reach)
-    )
-    matches = schedules.join(loans, belong_together, "left").select(
-        "schedule_row_no",
-        "loan_row_no",
-        "loan_id",
-        (F.col("loan_at") > schedule_at).alias("loan_came_later"),
-    )
-
-    def write(rows: DataFrame, tag: str) -> None:
-        warehouse.derived(MATCHES).append(rows, tag)
-
-    return follow(matches, warehouse, MATCHES, write, every=every)
-
-
 def matches_so_far(warehouse: Warehouse) -> DataFrame:
-    """The rows written so far, and as unmatched those schedule rows that are still waiting."""
-    written = warehouse.derived(MATCHES).read()
-    arrived = _of_kind(warehouse.derived(ARRIVALS).read(), "schedule").drop("schedule_at")
-    settled = written.select("schedule_row_no").distinct()
-    return union_all([written, arrived.join(settled, "schedule_row_no", "left_anti")])
+    """Every match written so far, and with no loan row every schedule row that has none yet."""
+    arrived = warehouse.derived(ARRIVALS).read().where("NOT is_loan")
+    matches = warehouse.derived(MATCHES).read().where(F.col("loan_row_no").isNotNull())
+    schedules = arrived.select(F.col("row_no").alias("schedule_row_no"), "loan_id")
+    matched = matches.select(*schedules.columns).distinct()
+    return union_all([matches, schedules.join(matched, schedules.columns, "left_anti")])
 
 
 def stream_schedule_loan_match(
@@ -110,16 +83,38 @@ def stream_schedule_loan_match(
         Replay(read_landed(spark, source, table), F.unix_micros("landed_at"), deliveries)
         for table in (SCHEDULES, LOANS)
     )
-
-    def start() -> StreamingQuery:
-        start_new_loan_screen(warehouse, schedules.feed, loans.feed).awaitTermination()
-        return start_schedule_loan_match(warehouse)
-
-    play(start, schedules, loans)
+    play(lambda: start_schedule_loan_match(warehouse, schedules.feed, loans.feed), schedules, loans)
     return matches_so_far(warehouse)
 
 
-def _of_kind(arrivals: DataFrame, kind: str) -> DataFrame:
-    return arrivals.where(F.col("kind") == kind).select(
-        F.col("row_no").alias(f"{kind}_row_no"), "loan_id", F.col("landed_at").alias(f"{kind}_at")
+def _outcomes(new: DataFrame, earlier: DataFrame, passed: int, now_passed: int) -> DataFrame:
+    """The matches that have a new row, and the misses whose time ran out with this micro-batch."""
+    rows = union_all([new.withColumn("is_new", F.lit(True)), earlier]).fillna(False, "is_new")
+    deadline, is_new = F.col("at") + _REACH, F.col("is_new")
+    runs_out = (deadline < now_passed) & (is_new | (deadline >= passed))
+    concerned = rows.where(is_new | (runs_out & ~F.col("is_loan"))).select("loan_id").distinct()
+    hot = HotKeys.of(rows, "loan_id")
+    rows = materialize(lookup(rows, concerned, hot, ["row_no"], "left_semi"))
+
+    # Joining on weeks too keeps a loan's rows of different months from being paired at all.
+    schedules = rows.where("NOT is_loan").withColumn("week", _week(F.col("at")))
+    loans = rows.where("is_loan").select(
+        "loan_id",
+        *(F.col(name).alias(f"loan_{name}") for name in ("row_no", "at", "is_new")),
+        F.explode(F.sequence(_week(F.col("at")) - 1, _week(F.col("at")) + 1)).alias("week"),
     )
+    pairing = Pairing.of(schedules, loans, "loan_id", "week")
+    pairs = pairing.join(schedules, loans, "row_no", "loan_row_no")
+    pairs = pairs.where(F.abs(F.col("loan_at") - F.col("at")) <= _REACH)
+    matched = pairs.select("row_no", "loan_id", "at").distinct()
+    misses = schedules.where(runs_out).join(matched, matched.columns, "left_anti")
+    return union_all([pairs.where(is_new | F.col("loan_is_new")), misses]).select(
+        F.col("row_no").alias("schedule_row_no"),
+        "loan_row_no",
+        "loan_id",
+        (F.col("loan_at") > F.col("at")).alias("loan_came_later"),
+    )
+
+
+def _week(at: Column) -> Column:
+    return F.call_function("div", at - _DAWN_OF_TIME, F.lit(_REACH))

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from loanmart.defaults import REPORT_DATE
 from loanmart.plans.loading.files import elt_from_files
+from loanmart.plans.loading.landed import elt_from_landing
 from loanmart.schema import LOANS, PAYMENTS, SCHEDULES, TABLES
 from loanmart.sources.batches import StagedBatch
 from loanmart.sources.landing import read_landed
@@ -23,7 +25,6 @@ from loanmart.streaming.schedule_match import (
     ARRIVALS,
     MATCHES,
     matches_so_far,
-    start_new_loan_screen,
     start_schedule_loan_match,
 )
 from tests.tables import arrow_table, assert_same_rows, by_definition, rows_of, write_tables
@@ -58,8 +59,7 @@ def play_with_a_crash(start, *replays, after_commit=True, table=""):
 
 
 def screen_and_match(book, schedule_feed, loan_feed):
-    start_new_loan_screen(book, str(schedule_feed), str(loan_feed)).awaitTermination()
-    return start_schedule_loan_match(book)
+    return start_schedule_loan_match(book, str(schedule_feed), str(loan_feed))
 
 
 def arrive(feed, table, rows):
@@ -89,8 +89,9 @@ def test_daily_collections_survive_a_crash(awkward_book, book):
 
 def test_loan_arrears_survive_a_crash(awkward_book, book):
     payments = Replay(book.payments, F.hash("payment_id"), 2)
-    play_with_a_crash(lambda: start_loan_arrears(book, payments.feed), payments)
-    assert_same_rows(loan_positions(book), by_definition(awkward_book, "stream_loan_arrears"))
+    play_with_a_crash(lambda: start_loan_arrears(book, payments.feed, as_of=REPORT_DATE), payments)
+    expected = by_definition(awkward_book, "stream_loan_arrears")
+    assert_same_rows(loan_positions(book, REPORT_DATE), expected)
 
 
 def test_defect_monitor_survives_a_crash(spark, awkward_book, book):
@@ -134,8 +135,43 @@ def test_a_micro_batch_writes_only_the_loans_that_it_touches(spark, tmp_path):
     start_loan_arrears(book, str(feed), as_of=today).awaitTermination()
 
     assert_same_rows(loan_positions(book, today), [("A", 1, 100, 0, 0), ("B", 0, 0, 100, 10)])
-    written = book.derived("loan_positions_20240331").read().select("loan_id")
-    assert_same_rows(written, [("A",), ("B",), ("A",)])
+    written = book.derived("loan_positions_20240331").read().drop("received")
+    assert_same_rows(written, [("A", 1, 100, 0, 0)])
+
+
+def test_live_arrears_count_recent_payments_and_later_loans(spark, tmp_path):
+    today = datetime.now(UTC).date()
+    later = {
+        "landed_loans": [(1, None, "B")],
+        "landed_schedules": [(1, "B", "2", str(today), "70")],
+    }
+    schedule = [("1", "A", "2024-03-01", 100)]
+    source = write_tables(tmp_path / "in", payment_schedule=schedule, **later)
+    book, feed = Warehouse(spark, source).branch(), tmp_path / "feed"
+    payments = [("1", "A", 100, "2025-01-05"), ("2", "B", 20, today), ("3", "B", 5, "2999-01-01")]
+    arrive(feed, "loan_payment", payments)
+
+    start_loan_arrears(book, str(feed)).awaitTermination()
+    elt_from_landing(spark, source, book.location)
+
+    positions = loan_positions(book).drop("days_past_due")
+    assert_same_rows(positions, [("A", 1, 100, 0), ("B", 1, 20, 50)])
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(book, tmp_path):
+    arrive(tmp_path / "feed", "landed_payments", [(1, "fleet", "new", "2025-01-01", "1")])
+    start_defect_monitor(book, str(tmp_path / "feed")).awaitTermination()
+    (book.folder / "_checkpoints").rename_to(book.folder / "_mislaid")
+    with pytest.raises(RuntimeError, match="restore the checkpoint"):
+        start_defect_monitor(book, str(tmp_path / "feed"))
+
+
+def test_the_monitor_counts_a_row_that_is_a_week_late(book, tmp_path):
+    for day in (10, 11, 3):
+        row = (day, "L", "P", None, "1", f"2025-01-{day:02}")
+        arrive(tmp_path / "feed", "landed_payments", [row])
+        start_defect_monitor(book, str(tmp_path / "feed")).awaitTermination()
+    assert defect_periods(book).groupBy().sum("row_count").first()[0] == 12
 
 
 def test_a_schedule_row_is_flagged_once_its_week_has_passed(spark, book, tmp_path):
@@ -150,13 +186,17 @@ def test_a_schedule_row_is_flagged_once_its_week_has_passed(spark, book, tmp_pat
         return book.derived(MATCHES).read()
 
     land(1, "just in time", "2025-01-01 00:00", "2025-01-08 00:00")
-    land(2, "too late", "2025-01-01 00:00", "2025-01-08 00:00:00.000001")
-    assert_same_rows(catch_up(), [(1, 1, "just in time", True)])
-    land(3, "at once", "2025-01-09 00:00", "2025-01-09 00:00")
-    assert_same_rows(
-        catch_up(),
-        [(1, 1, "just in time", True), (2, None, "too late", None), (3, 3, "at once", False)],
-    )
+    land(2, "too early", "2025-01-01 00:00", "2024-12-24 23:59:59.999999")
+    matched, missed = (1, 1, "just in time", True), (3, None, "too late", None)
+    assert_same_rows(catch_up(), [matched])
+
+    land(3, "too late", "2025-01-01 00:00", "2025-01-08 00:00:00.000001")
+    assert_same_rows(catch_up(), [matched, (2, None, "too early", None), missed])
+
+    land(4, "too early", "2024-12-26 00:00", "2024-12-25 00:00")
+    catch_up()
+    found_weeks_late = [(*pair, "too early", False) for pair in ((2, 4), (4, 2), (4, 4))]
+    assert_same_rows(matches_so_far(book), [matched, missed, *found_weeks_late])
 
 
 def test_a_running_monitor_raises_an_alert_before_the_period_ends(book, tmp_path):
