@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanmart.defaults import LOAD_TIME
 from loanmart.functions.cells import folded, is_missing, read_cell, read_date
 from loanmart.operators.skew import HotKeys, lookup
 from loanmart.operators.validate import validate
+from loanmart.plans.loading.landed import validate_landed
+from loanmart.plans.loading.loader import inserted, load
 from loanmart.runtime import materialize
-from loanmart.schema import PAYMENTS
+from loanmart.schema import BORROWERS, LOANS, PAYMENTS
 from loanmart.sources.landing import read_landed
 from loanmart.sources.warehouse import Warehouse
 
@@ -15,24 +18,27 @@ _GROUPED_DIGITS = r"\A *[+-]?[1-9][0-9]{0,2}(?:,[0-9]{3})++(?:\.[0-9]+)? *\z"
 
 
 def payment_repairs(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Landed payments that are well-formed once their slips are put right, with those `repairs`.
+    """Refused payments that a load would insert once their slips are put right, with the `repairs`.
 
     - `columns`: the source left amount and date uncrossed;
     - `separators`: the amount has commas between its thousands;
-    - `loan_id`: the loan isn't stored, but exactly one is that differs in case or outer spaces.
+    - `loan_id`: no such loan exists, but exactly one that differs in case or outer spaces.
 
-    Nothing is loaded. The rows keep the landed layout, so once approved they load like any others.
+    The delivery and then the repairs are loaded on a trial branch, so the delivery's own loans
+    count, and a repair whose loan is unknown or whose key is taken isn't offered. The warehouse
+    doesn't change. The rows keep the landed layout, so once approved they load like any others.
 
     Args:
         warehouse: where the stored tables are, if not in `source`.
     """
+    trial = Warehouse(spark, warehouse or source).branch()
+    load(trial, validate_landed(spark, source, (BORROWERS, LOANS, PAYMENTS)), LOAD_TIME)
+
     loan_ref, first, second = F.col("loan_id_fk"), F.col("amount_paid"), F.col("date_paid")
     landed = read_landed(spark, source, PAYMENTS).where(~is_missing(loan_ref))
     landed = landed.withColumn("spelling", folded(loan_ref))
-    unmistakable = (
-        Warehouse(spark, warehouse or source)
-        .loans.groupBy(folded(F.col("loan_id")).alias("spelling"))
-        .agg(F.when(F.count("*") == 1, F.min("loan_id")).alias("stored_id"))
+    unmistakable = trial.loans.groupBy(folded(F.col("loan_id")).alias("spelling")).agg(
+        F.when(F.count("*") == 1, F.min("loan_id")).alias("stored_id")
     )
     money = PAYMENTS.columns["amount_paid"]
     is_crossed = read_date(first).isNotNull() & read_cell(second, money).isNotNull()
@@ -54,6 +60,8 @@ def payment_repairs(spark: SparkSession, source: str, warehouse: str | None = No
         .withColumn("is_straight", ~is_crossed & read_date(second).isNotNull())
         .withColumns(mended)
         .where(F.col("repairs") != "")
+        .drop("spelling", "stored_id", "is_straight")
     )
-    sound = validate(repaired, PAYMENTS).where(F.col("defect").isNull())
-    return sound.select("row_no", "cells.*", "landed_at", "repairs")
+    outcome = load(trial, {PAYMENTS: validate(repaired, PAYMENTS)}, LOAD_TIME)[PAYMENTS]
+    ready = repaired.join(inserted(outcome), "row_no", "left_semi")
+    return ready.select(*PAYMENTS.landed_schema.names, "repairs")

@@ -5,9 +5,13 @@ WITH stretches AS (
            (SELECT min(day) FROM instalments n WHERE n.loan_id = i.loan_id AND n.day > i.day)
                AS next_due
     FROM instalments i
+    UNION ALL
+    SELECT loan_id, NULL, (SELECT min(day) FROM instalments n WHERE n.loan_id = l.loan_id)
+    FROM loan_table l
 ), measured AS (
-    SELECT *, coalesce(next_due, maturity_date) - last_due AS days,
-           date_diff('month', last_due, coalesce(next_due, maturity_date)) AS months
+    SELECT *, coalesce(last_due, date_of_release) AS since,
+           coalesce(next_due, maturity_date) AS till,
+           till - since AS days, date_diff('month', since, till) AS months
     FROM stretches JOIN loan_table USING (loan_id)
 )
 SELECT loan_id, last_due, next_due,

@@ -7,6 +7,7 @@ from loanmart.functions.cells import folded
 from loanmart.functions.dates import months_apart
 from loanmart.operators.ledger import instalments, loan_days
 from loanmart.operators.skew import HotKeys, lookup, with_group_values
+from loanmart.operators.unions import union_all
 from loanmart.sources.warehouse import Warehouse
 
 
@@ -63,17 +64,19 @@ def loan_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
 def schedule_gaps(spark: SparkSession, location: str) -> DataFrame:
     """Stretches of a schedule in which the loan's payment frequency calls for more instalments.
 
-    What isn't scheduled can't be overdue, so a gap hides arrears. It lies between two due dates,
-    or, with a null `next_due`, between the last one and the loan's maturity.
+    What isn't scheduled can't be overdue, so a gap hides arrears. It lies between two due dates.
+    With a null `last_due` it starts at the loan's release, and with a null `next_due` it ends at
+    the loan's maturity; a loan without instalments has one gap with both.
     """
     book = Warehouse(spark, location)
     end, frequency = F.coalesce("next_due", "maturity_date"), folded(F.col("payment_frequency"))
-    days, months = F.datediff(end, "day"), months_apart(end, "day")
+    start = F.coalesce("day", "date_of_release")
+    days, months = F.datediff(end, start), months_apart(end, start)
     spans = {"weekly": days / 7, "biweekly": days / 14, "monthly": months, "quarterly": months / 3}
     periods = F.floor(F.coalesce(*(F.when(frequency == name, n) for name, n in spans.items())))
     missing = (periods - F.col("next_due").isNotNull().cast("int")).cast("int")
     return (
-        instalments(book.schedule)
+        union_all([instalments(book.schedule), book.loans.select("loan_id")])
         .select("loan_id", "day")
         .distinct()
         .withColumn("next_due", F.lead("day").over(loan_days()))

@@ -5,12 +5,12 @@ A loan defaults at the first month end at which it is over 90 days past due.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanmart.defaults import FIRST_MONTH, REPORT_DATE
 from loanmart.functions.dates import months_apart
-from loanmart.functions.money import ratio, total
+from loanmart.functions.money import MONEY, ratio, total
 from loanmart.operators.ledger import (
     DEFAULTED,
     arrears_stage,
@@ -19,8 +19,12 @@ from loanmart.operators.ledger import (
     positions_on,
 )
 from loanmart.plans.risk.migration import eventual_default_probability
+from loanmart.runtime import materialize
 from loanmart.sources.warehouse import Warehouse
 
+# The months in default at which each band of age begins. Little comes back after the first few.
+_AGE_BANDS = (0, 1, 3, 6, 12)
+
 
 def recovery_curves(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """By month since default, the share of the balance then open that has been collected since.
@@ -29,13 +33,9 @@ def recovery_curves(spark: SparkSession, location: str, as_of: date = REPORT_DAT
     them with nothing at risk any more.
     """
     book = Warehouse(spark, location)
-    so_far = Window.partitionBy("loan_id").orderBy("month_end")
-    in_default = F.when(arrears_stage() == DEFAULTED, F.struct("month_end", "balance"))
     return (
-        month_end_positions(ledger_entries(book.schedule, book.payments), None, as_of)
-        .withColumn("at_default", F.first(in_default, ignorenulls=True).over(so_far))
-        .where(F.col("at_default").isNotNull())
-        .groupBy(months_apart("month_end", "at_default.month_end").alias("months_since_default"))
+        _months_after_default(book, as_of)
+        .groupBy("months_since_default")
         .agg(
             F.count("*").alias("defaulted_loans"),
             F.count_if(F.col("amount_at_risk") == 0).alias("cured_loans"),
@@ -56,23 +56,62 @@ def loan_loss_provision(
     """The expected loss on the open loans of each arrears stage, from the book's own history.
 
     It is their balance, times their chance of ever defaulting, times the share of a defaulted
-    balance that isn't collected within `recovery_months`. Without a default that old, nothing is
-    taken to be collected. A stage that no loan has yet moved on from has no chance or provision.
+    balance that isn't collected within `recovery_months`. That share is taken from the loans that
+    had been in default about as long, since an old default yields far less than a fresh one. Where
+    no such loan has been followed for that time, nothing is taken to be collected. A stage that no
+    loan has yet moved on from has no chance or provision.
     """
     book = Warehouse(spark, location)
-    recovered = (
-        recovery_curves(spark, location, as_of)
-        .where(F.col("months_since_default") == recovery_months)
-        .select(F.least(F.greatest(F.max("recovery_rate"), F.lit(0)), F.lit(1)))
+    history = materialize(_months_after_default(book, as_of))
+    later = F.lead("balance", recovery_months).over(_loan_months())
+    recovery = ratio(F.sum(F.col("balance") - F.col("later")), F.sum("balance"))
+    recoveries = (
+        history.withColumn("later", later)
+        .where((arrears_stage() == DEFAULTED) & F.col("later").isNotNull())
+        .groupBy(_age_band(F.col("months_since_default")))
+        .agg(F.greatest(recovery, F.lit(0)).alias("recovery"))
     )
-    chances = eventual_default_probability(spark, location, since, as_of).drop("move_count")
-    chance = F.when(F.col("stage") == DEFAULTED, 1.0).otherwise(F.col("default_probability"))
+    ages = history.groupBy("loan_id").agg(F.max("months_since_default").alias("age"))
+    is_defaulted = F.col("stage") == DEFAULTED
+    lost = F.sum(F.col("balance") * (1 - F.zeroifnull("recovery")))
+    chances = eventual_default_probability(spark, location, since, as_of)
+    chance = F.when(is_defaulted, 1.0).otherwise(F.col("default_probability"))
     return (
         positions_on(ledger_entries(book.schedule, book.payments), as_of)
         .where((F.col("scheduled") > 0) & (F.col("balance") > 0))
-        .groupBy(arrears_stage().alias("stage"))
+        .join(ages, "loan_id", "left")
+        .withColumn("stage", arrears_stage())
+        .groupBy("stage", _age_band(F.when(is_defaulted, F.col("age"))))
         .agg(F.count("*").alias("loan_count"), total("balance").alias("balance"))
+        .join(recoveries, "age_band", "left")
+        .groupBy("stage")
+        .agg(
+            F.sum("loan_count").alias("loan_count"),
+            total("balance").alias("balance"),
+            ratio(lost, F.sum("balance")).alias("loss_share"),
+        )
         .join(chances, "stage", "left")
-        .withColumns({"default_probability": chance, "loss_share": 1 - recovered.scalar()})
-        .withColumn("provision", F.col("balance") * chance * F.col("loss_share"))
+        .select("stage", "loan_count", "balance", chance.alias("default_probability"), "loss_share")
+        .withColumn("provision", F.expr("balance * default_probability * loss_share").cast(MONEY))
     )
+
+
+def _loan_months() -> WindowSpec:
+    return Window.partitionBy("loan_id").orderBy("month_end")
+
+
+def _months_after_default(book: Warehouse, as_of: date) -> DataFrame:
+    """Month-end positions from a loan's default on, with `months_since_default`."""
+    in_default = F.when(arrears_stage() == DEFAULTED, F.struct("month_end", "balance"))
+    return (
+        month_end_positions(ledger_entries(book.schedule, book.payments), None, as_of)
+        .withColumn("at_default", F.first(in_default, ignorenulls=True).over(_loan_months()))
+        .where(F.col("at_default").isNotNull())
+        .withColumn("months_since_default", months_apart("month_end", "at_default.month_end"))
+    )
+
+
+def _age_band(months: Column) -> Column:
+    """The band of an age in default. Without an age it is that of a fresh default."""
+    reached = [F.when(months >= first, first) for first in _AGE_BANDS]
+    return F.greatest(F.lit(0), *reached).alias("age_band")

@@ -69,6 +69,21 @@ def test_plain_slips_are_repaired_and_then_load(spark, tmp_path):
     )
 
 
+def test_repairs_know_the_deliverys_loans_and_offer_nothing_that_cannot_load(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        landed_loans=[(1, None, "NEW")],
+        landed_payments=[
+            (1, "new", "P1", "2022-02-15", "1"),
+            (2, "nowhere", "P2", "2022-02-15", "1,000"),
+            (3, "NEW", "P3", "2022-02-15", "1,000"),
+            (4, "NEW", "P3", "2022-02-15", "1000"),
+            (5, "New", "P1", "2022-02-15", "1"),
+        ],
+    )
+    assert_same_rows(payment_repairs(spark, source).select("row_no", "loan_id_fk"), [(1, "NEW")])
+
+
 def test_only_rows_that_a_load_refuses_are_repaired(strained, any_book):
     loans = {row["loan_id"] for row in read_rows(any_book, "loan_table")}
     landed = {row["row_no"]: row for row in read_rows(any_book, "landed_payments")}

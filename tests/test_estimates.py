@@ -4,10 +4,12 @@ import math
 from collections import Counter, defaultdict
 from datetime import date
 
+from loanmart.operators.ledger import ledger_entries, positions_on, totals_on
 from loanmart.plans.arrears.history import approx_par_days_quantiles
 from loanmart.plans.portfolio.regions import approx_active_payers
 from loanmart.plans.risk.losses import loan_loss_provision
 from loanmart.plans.risk.migration import eventual_default_probability
+from loanmart.sources.warehouse import Warehouse
 from tests.tables import assert_same_rows, by_definition, rows_of, write_tables
 
 
@@ -48,10 +50,8 @@ def test_default_chances_equal_following_the_chain_step_by_step(spark, any_book)
     assert_same_rows(eventual_default_probability(spark, any_book), chances_step_by_step(any_book))
 
 
-def test_the_provision_is_balance_times_chance_times_loss(spark, any_book):
+def test_the_provision_covers_every_open_loan_at_its_chance_of_default(spark, any_book):
     chances = {stage: chance for stage, _, chance in chances_step_by_step(any_book)}
-    recovered = {row[0]: row[-1] for row in rows_of(by_definition(any_book, "recovery_curves"))}
-    loss = 1 - min(max(recovered.get(12, 0.0), 0.0), 1.0)
     balances = defaultdict(list)
     for loan in by_definition(any_book, "report_day_positions").to_pylist():
         if loan["scheduled"] > 0 and loan["balance"] > 0:
@@ -59,10 +59,19 @@ def test_the_provision_is_balance_times_chance_times_loss(spark, any_book):
     expected = []
     for number, owed in balances.items():
         stage = ("current", "1_30", "31_60", "61_90", "over_90")[number]
-        chance = 1.0 if stage == "over_90" else chances.get(stage)
-        provision = None if chance is None else float(sum(owed)) * chance * loss
-        expected.append((stage, len(owed), sum(owed), chance, loss, provision))
-    assert_same_rows(loan_loss_provision(spark, any_book), expected)
+        expected.append((stage, len(owed), sum(owed), (chances | {"over_90": 1.0}).get(stage)))
+    assert_same_rows(loan_loss_provision(spark, any_book).drop("loss_share", "provision"), expected)
+
+
+def test_last_years_provision_for_defaults_matches_what_stayed_unpaid(spark, data_dir):
+    folder, then = str(data_dir / "sf0.1"), date(2023, 12, 31)
+    book = Warehouse(spark, folder)
+    entries = ledger_entries(book.schedule, book.payments)
+    defaulted = positions_on(entries, then).where("days_past_due > 90")
+    now = totals_on(entries, date(2024, 12, 31)).join(defaulted, "loan_id", "left_semi")
+    unpaid = now.groupBy().sum("balance").first()[0]
+    line = loan_loss_provision(spark, folder, as_of=then).where("stage = 'over_90'").first()
+    assert abs(line.provision / unpaid - 1) < 0.02
 
 
 def test_a_stage_that_loans_never_leave_never_defaults(spark, tmp_path):
