@@ -9,9 +9,12 @@ from loanmart.defaults import LOAD_TIME
 from loanmart.functions.money import CENTS
 from loanmart.operators.late_pairs import late_pair_totals
 from loanmart.operators.sieve import sift
+from loanmart.operators.skew import HotKeys, lookup
+from loanmart.operators.unions import union_all
 from loanmart.plans.loading.landed import validate_landed
 from loanmart.plans.loading.loader import load
-from loanmart.schema import LOANS, PAYMENTS, SCHEDULES
+from loanmart.runtime import materialize
+from loanmart.schema import LOANS, PAYMENTS, SCHEDULES, Table
 from loanmart.sources.warehouse import Warehouse
 
 PAR_TOTALS = "par_totals"
@@ -41,35 +44,55 @@ def par_totals_refresh(
 def refresh_par_totals(warehouse: Warehouse) -> DataFrame:
     """Make the saved `late_pairs` and `total_amount_at_risk` match the warehouse, and return them.
 
-    Both add up over payments, so only payment batches that are new since the last refresh are read.
-    The totals are committed with the list of batches that they cover, so no batch is missed or
-    added twice, whoever loaded it. If loans or schedules have changed, they are worked out afresh.
+    Only the loans that new batches name are worked out and written. The totals are committed with
+    the versions of the tables that they cover, so no batch is missed or added twice, whoever loaded
+    it. If a table was rewritten, as archiving does, all are worked out afresh.
     """
     saved = warehouse.derived(PAR_TOTALS)
-    loans, schedule, payments = (warehouse.table(t) for t in (LOANS, SCHEDULES, PAYMENTS))
-    covers = {"terms": loans.paths() + schedule.paths(), "payments": payments.paths()}
-    covered = saved.last_note() or {"terms": None, "payments": []}
-    if covered == covers:
-        return saved.read()
-
-    done = len(covered["payments"])
-    can_add = covered == {**covers, "payments": covers["payments"][:done]}
-    unseen = covers["payments"][done:] if can_add else covers["payments"]
-    new_payments = warehouse.spark.read.schema(PAYMENTS.schema).parquet(*unseen)
-    their_loans, their_dues = (sift(t.read(), new_payments, "loan_id") for t in (loans, schedule))
-    totals = late_pair_totals(their_loans, their_dues, new_payments).select(
-        "loan_id", "late_pairs", "total_amount_at_risk"
-    )
-    if can_add:
-        totals = (
-            totals.unionByName(saved.read())
-            .groupBy("loan_id")
-            .agg(
-                F.sum("late_pairs").alias("late_pairs"),
-                F.sum("total_amount_at_risk").cast(CENTS).alias("total_amount_at_risk"),
-            )
+    tables = {table: warehouse.table(table) for table in (LOANS, SCHEDULES, PAYMENTS)}
+    covers = {table.name: batches.version for table, batches in tables.items()}
+    covered = saved.last_note() or {}
+    if covered != covers:
+        whole = {table: batches.read() for table, batches in tables.items()}
+        added = {t: tables[t].added_since(covered[t.name]) for t in tables if t.name in covered}
+        if added and None not in added.values():
+            new = {table: tables[table].read(paths) for table, paths in added.items()}
+            changed = _changed_totals(saved.read_latest("loan_id"), whole, new)
+            batch = saved.stage_update(changed, "loan_id")
+        else:
+            batch = saved.stage(_totals(whole, whole[PAYMENTS]), replace=True)
+        batch.note(covers)
+        batch.commit()
+    return warehouse.derived(PAR_TOTALS).read_latest("loan_id")
+
+
+def _changed_totals(
+    saved: DataFrame, whole: dict[Table, DataFrame], new: dict[Table, DataFrame]
+) -> DataFrame:
+    """Totals add up over payments, so old ones are read only for loans whose terms have changed."""
+    payments = new[PAYMENTS]
+    terms = union_all(new[table].select("loan_id") for table in (LOANS, SCHEDULES))
+    changed = materialize(terms.distinct())
+    if not changed.isEmpty():
+        all_theirs = _of_loans(sift(whole[PAYMENTS], changed, "loan_id"), changed, "left_semi")
+        payments = materialize(union_all([all_theirs, _of_loans(payments, changed, "left_anti")]))
+    counted = materialize(_totals(whole, payments))
+    so_far = sift(saved, counted, "loan_id").join(counted, "loan_id", "left_semi")
+    return (
+        union_all([counted, so_far.join(changed, "loan_id", "left_anti")])
+        .groupBy("loan_id")
+        .agg(
+            F.sum("late_pairs").alias("late_pairs"),
+            F.sum("total_amount_at_risk").cast(CENTS).alias("total_amount_at_risk"),
         )
-    batch = saved.stage(totals, replace=True)
-    batch.note(covers)
-    batch.commit()
-    return warehouse.derived(PAR_TOTALS).read()
+    )
+
+
+def _totals(whole: dict[Table, DataFrame], payments: DataFrame) -> DataFrame:
+    loans, dues = (sift(whole[table], payments, "loan_id") for table in (LOANS, SCHEDULES))
+    totals = late_pair_totals(loans, dues, payments)
+    return totals.select("loan_id", "late_pairs", "total_amount_at_risk")
+
+
+def _of_loans(payments: DataFrame, loans: DataFrame, how: str) -> DataFrame:
+    return lookup(payments, loans, HotKeys.of(payments, "loan_id"), ["payment_id"], how)

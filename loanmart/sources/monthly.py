@@ -1,5 +1,6 @@
 """Parquet tables with one folder per month, which any tool can read and a job can refresh."""
 
+import json
 import uuid
 from collections.abc import Collection
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from loanmart.sources.folders import Folder
 
+# The months that a fully written refresh replaces, each with whether it has rows for it.
+_SWAPS = "_swaps.json"
+
 
 def publish_months(
     rows: DataFrame, location: str, month_column: str, months: Collection[str] | None = None
@@ -16,11 +20,13 @@ def publish_months(
 
     A month that no longer has rows disappears from the table. Nothing is replaced before all new
     rows are written. The former folders are kept under `_superseded`, which readers skip, so a bad
-    refresh can be undone.
+    refresh can be undone. A refresh that stopped between two renames is finished first.
     """
     table = Folder(rows.sparkSession, location)
-    run = uuid.uuid4().hex
-    staged = table / f"_staged-{run}"
+    for unfinished in table.names_holding("_staged-*", _SWAPS):
+        _swap_in(table, unfinished)
+    run = f"_staged-{uuid.uuid4().hex}"
+    staged = table / run
     if months is not None:
         rows = rows.where(F.col(month_column).cast("string").isin(*months))
     # Rebalancing gathers each small month into one file, and spreads a large one over many tasks.
@@ -29,10 +35,18 @@ def publish_months(
     pattern = f"{month_column}=*"
     old, new = set(table.names(pattern)), set(staged.names(pattern))
     refreshed = old | new if months is None else {f"{month_column}={month}" for month in months}
-    for name in sorted(refreshed):
-        current = table / name
-        if name in old:
-            current.rename_to(table / f"_superseded/{run}/{name}")
-        if name in new:
-            (staged / name).rename_to(current)
+    staged.write_note(_SWAPS, json.dumps({name: name in new for name in sorted(refreshed)}))
+    _swap_in(table, run)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+
+
+def _swap_in(table: Folder, run: str) -> None:
+    """Make those of a refresh's renames that are still to be made."""
+    staged, former = table / run, table / f"_superseded/{run.removeprefix('_staged-')}"
+    for name, has_rows in json.loads(staged.read_note(_SWAPS) or "{}").items():
+        is_done = has_rows and not (staged / name).exists()
+        if not is_done and (table / name).exists():
+            (table / name).rename_to(former / name)
+        if not is_done and has_rows:
+            (staged / name).rename_to(table / name)
+    staged.rename_to(former / "_refresh")

@@ -2,10 +2,14 @@
 
 from datetime import date
 
+import pytest
+
 from loanmart.plans.arrears.pairs import par_loan_totals
-from loanmart.plans.loading.landed import load_payments, load_schedules
+from loanmart.plans.loading.landed import elt_from_landing, load_payments, load_schedules
 from loanmart.plans.publishing.monthly import loan_month_snapshot, payment_star_export
-from loanmart.plans.publishing.par_totals import par_totals_refresh, refresh_par_totals
+from loanmart.plans.publishing.par_totals import PAR_TOTALS, par_totals_refresh, refresh_par_totals
+from loanmart.sources.folders import Folder
+from loanmart.sources.monthly import publish_months
 from loanmart.sources.warehouse import Warehouse
 from tests.tables import assert_same_rows, by_definition, rows_of, write_tables
 
@@ -60,3 +64,39 @@ def test_saved_totals_catch_up_with_loads_by_other_jobs(spark, awkward_book):
         assert set(afresh) != set(saved)
         assert_same_rows(refresh_par_totals(book), afresh)
         saved = afresh
+
+
+def test_a_refresh_after_a_full_load_writes_only_the_loans_that_it_touched(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        loan_table=[("A",), ("B",), ("C",)],
+        payment_schedule=[(loan, loan, "2024-01-01", 100) for loan in "ABC"],
+        loan_payment=[(loan, loan, 1, "2024-02-01") for loan in "ABC"],
+        landed_schedules=[(1, "B", "B2", "2024-01-15", "50")],
+        landed_payments=[(1, "A", "A2", "2024-03-01", "1"), (2, "B", "B2", "2024-01-10", "1")],
+    )
+    book = Warehouse(spark, source).branch()
+    refresh_par_totals(book)
+    elt_from_landing(spark, source, book.location)
+
+    touched = [("A", 2, 200), ("B", 3, 250)]
+    assert_same_rows(refresh_par_totals(book), [*touched, ("C", 1, 100)])
+    saved = book.derived(PAR_TOTALS)
+    assert_same_rows(saved.read(saved.paths()[-1:]), touched)
+
+
+def test_a_refresh_that_stopped_between_two_renames_is_finished(spark, tmp_path, monkeypatch):
+    def publish(month, value):
+        rows = spark.createDataFrame([(value, month)], "value int, month string")
+        return publish_months(rows, str(tmp_path), "month", [month])
+
+    def die_after(folder, target):
+        monkeypatch.undo()
+        folder.rename_to(target)
+        raise OSError("made-up crash")
+
+    publish("jan", 1)
+    monkeypatch.setattr(Folder, "rename_to", die_after)
+    with pytest.raises(OSError, match="made-up crash"):
+        publish("jan", 2)
+    assert_same_rows(publish("feb", 3), [(2, "jan"), (3, "feb")])
