@@ -50,10 +50,10 @@ def ledger_entries(schedule: DataFrame, payments: DataFrame) -> DataFrame:
     return both.select("loan_id", "day", "due", "paid")
 
 
-def sum_by_day(entries: DataFrame) -> DataFrame:
-    """The entries summed to one row per loan and day, with 0 for no `due` or no `paid`."""
+def sum_by_day(entries: DataFrame, *more: Column) -> DataFrame:
+    """One row per loan and day: the sums `due` and `paid`, 0 if none, and any `more` aggregates."""
     return entries.groupBy("loan_id", "day").agg(
-        total("due").alias("due"), total("paid").alias("paid")
+        total("due").alias("due"), total("paid").alias("paid"), *more
     )
 
 
@@ -84,7 +84,7 @@ def totals_on(entries: DataFrame, as_of: date) -> DataFrame:
 
 
 def positions_on(entries: DataFrame, as_of: date) -> DataFrame:
-    """`totals_on`, and `oldest_unpaid` (null unless it is due by then) and `days_past_due`."""
+    """`totals_on`, with `oldest_unpaid` (if it is due), `days_past_due` and `last_paid_on`."""
     day, report_day = F.col("day"), F.lit(as_of)
     # Only past due dates need to be told apart.
     lumped = (
@@ -96,11 +96,13 @@ def positions_on(entries: DataFrame, as_of: date) -> DataFrame:
         loan_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     uncovered = (F.col("due") > 0) & (F.sum("due").over(loan_days_so_far()) > paid)
+    paid_on = F.when((day <= report_day) & (F.col("paid") > 0), day)
+    last_paid = F.max("last_paid_on").alias("last_paid_on")
     positions = (
-        sum_by_day(entries.withColumn("day", lumped))
+        sum_by_day(entries.withColumns({"day": lumped, "last_paid_on": paid_on}), last_paid)
         .withColumn("unpaid_day", F.when(uncovered & (day <= report_day), day))
         .groupBy("loan_id")
-        .agg(*_sums_through(report_day), F.min("unpaid_day").alias("oldest_unpaid"))
+        .agg(*_sums_through(report_day), F.min("unpaid_day").alias("oldest_unpaid"), last_paid)
     )
     return _with_amounts_owed(positions).withColumn("days_past_due", days_overdue(report_day))
 

@@ -36,25 +36,15 @@ def overdue_loans(spark: SparkSession, location: str, as_of: date = REPORT_DATE)
     book = Warehouse(spark, location)
     entries = ledger_entries(book.schedule, book.payments).where(F.col("day") <= as_of)
     behind = positions_on(entries, as_of).where(F.col("amount_at_risk") > 0)
-    last_paid = (
-        counted_payments(book.payments)
-        .where((F.col("day") <= as_of) & (F.col("paid") > 0))
-        .groupBy("loan_id")
-        .agg(F.max("day").alias("last_paid_on"))
-    )
-    return (
-        behind.join(last_paid, "loan_id", "left")
-        .join(with_address(book.loans, book.borrowers), "loan_id")
-        .select(
-            "loan_id",
-            "borrower_id",
-            "state",
-            "city",
-            F.col("amount_at_risk").alias("overdue_amount"),
-            F.col("oldest_unpaid").alias("oldest_due_date"),
-            "days_past_due",
-            "last_paid_on",
-        )
+    return behind.join(with_address(book.loans, book.borrowers), "loan_id").select(
+        "loan_id",
+        "borrower_id",
+        "state",
+        "city",
+        F.col("amount_at_risk").alias("overdue_amount"),
+        F.col("oldest_unpaid").alias("oldest_due_date"),
+        "days_past_due",
+        "last_paid_on",
     )
 
 

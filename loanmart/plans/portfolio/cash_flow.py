@@ -9,6 +9,7 @@ from loanmart.defaults import REPORT_DATE
 from loanmart.functions.dates import month_start, months_apart, utc_day
 from loanmart.functions.money import MONEY, at_least_zero, or_zero, ratio, total
 from loanmart.operators.ledger import ledger_entries, totals_on
+from loanmart.operators.sieve import sift
 from loanmart.sources.warehouse import Warehouse
 
 
@@ -87,16 +88,13 @@ def maturing_loans(
     """Loans that mature from `as_of` to `within_days` later, with what remains to be collected."""
     book = Warehouse(spark, location)
     last_day = as_of + timedelta(days=within_days)
-    totals = totals_on(ledger_entries(book.schedule, book.payments), as_of)
-    return (
-        book.loans.where(F.col("maturity_date").between(as_of, last_day))
-        .join(totals, "loan_id", "left")
-        .select(
-            "loan_id",
-            "borrower_id",
-            "maturity_date",
-            "loan_amount",
-            F.datediff("maturity_date", F.lit(as_of)).alias("days_to_maturity"),
-            or_zero("balance").alias("balance"),
-        )
+    maturing = book.loans.where(F.col("maturity_date").between(as_of, last_day))
+    entries = sift(ledger_entries(book.schedule, book.payments), maturing, "loan_id")
+    return maturing.join(totals_on(entries, as_of), "loan_id", "left").select(
+        "loan_id",
+        "borrower_id",
+        "maturity_date",
+        "loan_amount",
+        F.datediff("maturity_date", F.lit(as_of)).alias("days_to_maturity"),
+        or_zero("balance").alias("balance"),
     )

@@ -61,3 +61,14 @@ def test_the_ledger_reads_only_the_columns_and_days_that_it_needs(plan_of):
 def test_the_pair_report_is_unfolded_after_its_last_shuffle(plan_of):
     found = nodes(plan_of(JOBS["par_report"]))[::-1]
     assert found.index("Generate") < found.index("Sort") < found.index("Exchange")
+
+
+def test_overdue_loans_scans_the_payments_once(plan_of):
+    assert len(re.findall("ReadSchema: .*amount_paid", plan_of(JOBS["overdue_loans"]))) == 1
+
+
+def test_maturing_loans_drops_other_loans_before_summing(spark, sample_book, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        JOBS["maturing_loans"](spark, sample_book).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.rindex("Join type: LeftSemi") < plan.index("partial_sum")
