@@ -18,6 +18,9 @@ from loanmart.sources.warehouse import Warehouse
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat, Warehouse: str}
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 
+# Dates that decide what a job does to the warehouse have to be stated.
+_NEVER_ASSUMED = ("quarter", "before")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its rows are written to `--output`, or else the first few are shown."""
@@ -89,6 +92,13 @@ def _add_argument(
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **options)
+    elif kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif parameter.name == "as_of" and parameter.default:
+        today = datetime.now(UTC).date()
+        command.add_argument(flag, default=today, help="default: today", **options)
+    elif parameter.name in _NEVER_ASSUMED:
+        command.add_argument(flag, required=True, **options)
     elif parameter.name == "load_time":
         command.add_argument(flag, default=datetime.now(UTC), help="default: now", **options)
     else:

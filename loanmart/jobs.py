@@ -32,6 +32,7 @@ from loanmart.plans.arrears.standing import (
     portfolio_at_risk,
 )
 from loanmart.plans.loading.addresses import borrower_address_history, borrower_upsert
+from loanmart.plans.loading.archive import archive_closed_loans
 from loanmart.plans.loading.files import (
     elt_from_files,
     route_files,
@@ -49,6 +50,8 @@ from loanmart.plans.loading.landed import (
     rejected_rows,
     warehouse_first_load,
 )
+from loanmart.plans.loading.quarantine import quarantine_replay, replay_quarantine
+from loanmart.plans.loading.quarter import quarter_close
 from loanmart.plans.loading.restart import load_restart
 from loanmart.plans.loading.retry import daily_load_with_retry
 from loanmart.plans.portfolio.borrowers import (
@@ -70,6 +73,7 @@ from loanmart.plans.portfolio.regions import (
     origination_cube,
     payments_by_region,
 )
+from loanmart.plans.portfolio.runoff import book_roll_forward, borrower_retention, prepayment_speed
 from loanmart.plans.publishing.monthly import loan_month_snapshot, payment_star_export
 from loanmart.plans.publishing.par_totals import par_totals_refresh, refresh_par_totals
 from loanmart.plans.quality.cells import (
@@ -90,7 +94,7 @@ from loanmart.plans.risk.cohorts import first_payment_default, time_to_default,
 from loanmart.plans.risk.losses import loan_loss_provision, recovery_curves
 from loanmart.plans.risk.migration import eventual_default_probability, roll_rates
 from loanmart.plans.risk.underwriting import lending_while_overdue
-from loanmart.sources.warehouse import compact_warehouse, create_warehouse, run_sql
+from loanmart.sources.warehouse import compact_warehouse, create_warehouse, index_warehouse, run_sql
 from loanmart.streaming.daily_collections import start_daily_collections, stream_daily_collections
 from loanmart.streaming.defect_monitor import (
     defect_periods,
@@ -107,7 +111,6 @@ from loanmart.streaming.loan_arrears import loan_positions, start_loan_arrears,
 from loanmart.streaming.payment_load import start_payment_load, stream_payment_load
 from loanmart.streaming.schedule_match import (
     matches_so_far,
-    start_new_loan_screen,
     start_schedule_loan_match,
     stream_schedule_loan_match,
 )
@@ -127,6 +130,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         rejected_rows,
         daily_load_with_retry,
         load_restart,
+        quarter_close,
+        quarantine_replay,
+        archive_closed_loans,
         borrower_upsert,
         borrower_address_history,
         route_files,
@@ -185,6 +191,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         origination_cube,
         collection_rate,
         approx_active_payers,
+        book_roll_forward,
+        prepayment_speed,
+        borrower_retention,
     ),
     "risk": (
         vintage_curves,
@@ -223,7 +232,9 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in AREAS.values() for job in
 # What else the command line can run: upkeep, SQL, scoring with a saved model, and live streams.
 OPERATIONS: tuple[Callable, ...] = (
     create_warehouse,
+    index_warehouse,
     compact_warehouse,
+    replay_quarantine,
     run_sql,
     refresh_par_totals,
     score_loans,
@@ -235,7 +246,6 @@ OPERATIONS: tuple[Callable, ...] = (
     start_daily_collections,
     start_loan_arrears,
     loan_positions,
-    start_new_loan_screen,
     start_schedule_loan_match,
     matches_so_far,
     start_defect_monitor,
