@@ -18,7 +18,11 @@ from loanmart.sources.workbook import read_first_tab
 # No quantifier gives anything back, so matching takes linear time and no stack, on any text.
 _CSV_CELL = r'(?>"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'
 _CSV_RECORD = rf"{_CSV_CELL}(?:,{_CSV_CELL})*+"
-_CSV_FILE = rf"\A(?:{_CSV_RECORD}[\r\n]++)*+{_CSV_RECORD}\z"
+
+# A record, or else the whole rest of the file. So only a file's last piece can be broken.
+_CSV_PIECE = rf"\G({_CSV_RECORD}(?![^\r\n])|(?s:.++))[\r\n]*+"
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Decoded workbooks are handed back to Spark as soon as they add up to so many records.
 _HELD_RECORDS = 10_000
@@ -43,7 +47,9 @@ class Format:
 def cut_to_width(record: Column) -> Column:
     """A record's cells through the last that isn't empty; null if all are."""
     width = F.array_max(F.transform(record, lambda cell, index: F.when(cell != "", index + 1)))
-    return F.slice(record, 1, width)
+    return F.when(F.try_element_at(record, F.lit(-1)) != "", record).otherwise(
+        F.slice(record, 1, width)
+    )
 
 
 def is_whole_record(line: Column) -> Column:
@@ -72,11 +78,16 @@ def _decode_csv(content: Column) -> Column:
             F.split(record, ",")
         )
 
-    def records(text: Column) -> Column:
-        found = F.regexp_extract_all(text, F.lit(rf"\G({_CSV_RECORD})(?:[\r\n]++|\z)"))
-        return F.when(text.rlike(_CSV_FILE), F.transform(found, cells))
+    def pieces(text: Column) -> Column:
+        start = F.when(text.startswith(_BYTE_ORDER_MARK), 2).otherwise(1)
+        return F.regexp_extract_all(F.substr(text, start), F.lit(_CSV_PIECE))
+
+    def records(found: Column) -> Column:
+        # The very last match is the empty one at the end of the text.
+        last = F.coalesce(F.try_element_at(found, F.lit(-2)), F.lit(""))
+        return F.when(is_whole_record(last), F.transform(found, cells))
 
-    return _named(F.regexp_replace(_utf8(content), r"\A\x{FEFF}", ""), records)
+    return _named(_named(_utf8(content), pieces), records)
 
 
 def _decode_sheet(content: Column) -> Column:
