@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets are folded into one.
 2. Prefix: a document is posted under its rarest terms (coordinate and value) only, just enough of
    them that two signatures with the required collisions must meet in some list. Boilerplate is
-   common, so it stays out of the lists.
+   common, so it stays out of the lists. Lists of much the same documents are united.
 3. Crowded lists are first linked within small overlapping tiles. That joins a large group of near
    copies into one component with work in proportion to its size.
 4. Skip: all lists are then merged in full, tile by tile, but without the pairs inside a component.
@@ -29,8 +29,10 @@ BLOCK_DOCS = 128
 # A document takes one more place in a block for every so many shingles, which bounds its bytes.
 _SHINGLES_PER_PLACE = 4096
 
-# In how many of its crowded lists a document is linked beforehand. More than one joins the tiles.
-_CROWDED_LISTS_PER_DOC = 3
+# In how many of its crowded lists a document is linked beforehand, and how often each is dealt out.
+# The second deal joins up the tiles of the first.
+_CROWDED_LISTS_PER_DOC = 2
+_DEALS = 2
 
 _MEMBERS = "tile long, doc_id long, component long, n_shingles long, sketch binary"
 
@@ -46,11 +48,12 @@ def near_duplicate_groups(
     ignored.
 
     Args:
-        block_docs: a tile has about twice as many documents at most. The result doesn't depend on it.
+        block_docs: a tile holds two blocks of about this size. The result doesn't depend on it.
     """
     profile = per_text(similarity.profile, PROFILE, whole_text())
     copies = fold_copies(docs, profile, summary=F.col("n_shingles"))
-    entries = _list_entries(copies.originals.where("n_shingles > 0"), similarity)
+    lists = _merged_lists(_prefix_postings(copies.originals.where("n_shingles > 0"), similarity))
+    entries = materialize(lists.join(copies.originals.drop("signature"), "doc_id"))
 
     crowds = connected_components(_links(docs, _crowd_tiles(entries, block_docs), similarity))
     tiles = _remaining_tiles(entries, crowds, block_docs)
@@ -59,7 +62,8 @@ def near_duplicate_groups(
 
     hot = hot_keys(copies.members, "original_id")
     members = lookup(copies.members, components.toDF("original_id", "root"), hot, ["doc_id"])
-    root = F.when(F.col("summary") > 0, F.coalesce("root", "original_id")).otherwise(F.col("doc_id"))
+    has_words = F.col("summary") > 0
+    root = F.when(has_words, F.coalesce("root", "original_id")).otherwise(F.col("doc_id"))
     return members.select(
         "doc_id",
         F.col("summary").alias("n_shingles"),
@@ -70,50 +74,71 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each group of `near_duplicate_groups`, and the rows without an id."""
-    dropped = materialize(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"))
+    groups = near_duplicate_groups(docs, similarity)
+    dropped = materialize(groups.where("NOT kept").select("doc_id"))
     kept = unwrapped(one_row_per_id(docs).join(dropped, "doc_id", "left_anti"))
     return union_all([kept, docs.where(F.col("doc_id").isNull())])
 
 
-def _list_entries(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The inverted lists with several documents: `term`, the list's `size`, and a document each."""
+def _prefix_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document under those of its rarest terms that others have too."""
     terms = profiles.select("doc_id", F.explode("signature").alias("term"))
     total = profiles.count() * similarity.coordinates
     shared = with_key_totals(terms, "term", {"holders": F.count("*")}, total).where("holders > 1")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "term")
-    ranked = shared.select("doc_id", "term", F.row_number().over(commonest_first).alias("rank"))
-    postings = materialize(ranked.where(F.col("rank") >= similarity.min_collisions).drop("rank"))
+    all_terms = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = shared.withColumns(
+        {"rank": F.row_number().over(commonest_first), "shared_terms": F.count("*").over(all_terms)}
+    )
+    prefixes = ranked.where(F.col("rank") >= similarity.min_collisions)
+    return materialize(prefixes.select("term", "doc_id", "shared_terms"))
+
+
+def _merged_lists(postings: DataFrame) -> DataFrame:
+    """The lists with several documents, as rows of `list`, its `size`, and a `doc_id`.
 
-    # Near copies meet under most of their terms. One list of each set of documents is enough.
-    members = F.bit_xor(F.xxhash64("doc_id")).alias("members")
-    lists = postings.groupBy("term").agg(F.count("*").alias("size"), members).where("size > 1")
-    distinct = lists.groupBy("members", "size").agg(F.min("term").alias("term")).drop("members")
-    entries = postings.join(materialize(distinct), "term")
-    return materialize(entries.join(profiles.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    Similar documents meet under most of their terms, and should be compared once, not under each.
+    So lists with the same most typical member become one, if that leaves fewer pairs in them.
+    """
+    anchor = F.max_by("doc_id", F.struct("shared_terms", "doc_id")).alias("anchor")
+    lists = postings.groupBy("term").agg(F.count("*").alias("size"), anchor).where("size > 1")
+    listed = materialize(postings.join(materialize(lists), "term"))
+    meetings = listed.groupBy("anchor", "doc_id").agg(F.sum("size").alias("pairs"))
+    totals = F.count("*").alias("union"), F.sum("pairs").alias("pairs")
+    unions = meetings.groupBy("anchor").agg(*totals)
+    worthwhile = materialize(unions.where(F.col("union") ** 2 <= F.col("pairs")))
+    name = F.when(F.col("union").isNull(), F.col("term")).otherwise(F.xxhash64("anchor"))
+    return (
+        listed.join(worthwhile, "anchor", "left")
+        .select(name.alias("list"), F.coalesce("union", "size").alias("size"), "doc_id")
+        .distinct()
+    )
 
 
 def _crowd_tiles(entries: DataFrame, block_docs: int) -> DataFrame:
-    """Deal the documents of lists longer than a block into single blocks, a few times each."""
-    choice = F.row_number().over(Window.partitionBy("doc_id").orderBy("term"))
+    """Deal the documents of lists longer than a block into single blocks, a few times over."""
+    choice = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "list"))
     crowded = entries.where(F.col("size") > block_docs).withColumn("choice", choice)
-    chosen = crowded.where(F.col("choice") <= _CROWDED_LISTS_PER_DOC)
-    blocks = F.ceil(F.col("size") * _places() / block_docs)
-    tile = F.xxhash64("term", _block_among(blocks))
-    return _members(chosen.withColumn("component", F.col("doc_id")), tile)
+    dealt = crowded.where(F.col("choice") <= _CROWDED_LISTS_PER_DOC).withColumns(
+        {"deal": F.explode(F.sequence(F.lit(1), F.lit(_DEALS))), "component": F.col("doc_id")}
+    )
+    block = _block_among(F.ceil(F.col("size") * _places() / block_docs), "deal")
+    return _members(dealt, F.xxhash64("list", "deal", block))
 
 
 def _remaining_tiles(entries: DataFrame, crowds: DataFrame, block_docs: int) -> DataFrame:
     """Tiles in which any two documents of a list meet, unless both are in its main component."""
     known = entries.join(crowds.toDF("doc_id", "root"), "doc_id", "left")
     rows = known.withColumn("component", F.coalesce("root", "doc_id"))
-    sizes = rows.groupBy("term", "component").agg(F.sum(_places()).alias("places"))
+    sizes = rows.groupBy("list", "component").agg(F.sum(_places()).alias("places"))
     main, rest = F.max("places"), F.sum("places") - F.max("places")
-    lists = sizes.groupBy("term").agg(
+    set_apart = F.when(main + rest > block_docs, main).otherwise(0)
+    lists = sizes.groupBy("list").agg(
         F.max_by("component", "places").alias("main"),
         F.ceil(rest / block_docs).alias("open_blocks"),
-        F.when(main + rest > block_docs, F.ceil(main / block_docs)).otherwise(0).alias("main_blocks"),
+        F.ceil(set_apart / block_docs).alias("main_blocks"),
     )
-    rows = rows.join(materialize(lists.where("open_blocks > 0")), "term")
+    rows = rows.join(materialize(lists.where("open_blocks > 0")), "list")
 
     # The main component has blocks of its own, after the open ones, and meets only those.
     open_blocks, main_blocks = F.col("open_blocks"), F.col("main_blocks")
@@ -123,7 +148,7 @@ def _remaining_tiles(entries: DataFrame, crowds: DataFrame, block_docs: int) ->
     )
     partners = F.when(is_main, open_blocks).otherwise(open_blocks + main_blocks)
     paired = rows.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-    return _members(paired, F.xxhash64("term", F.least(own, "other"), F.greatest(own, "other")))
+    return _members(paired, F.xxhash64("list", F.least(own, "other"), F.greatest(own, "other")))
 
 
 def _links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,5 +169,5 @@ def _places() -> Column:
     return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
 
 
-def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "term"), blocks)
+def _block_among(blocks: Column, *salt: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "list", *salt), blocks)
