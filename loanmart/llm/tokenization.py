@@ -11,17 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from loanmart.llm.arrays import from_lists, offsets_of, to_lists
+from loanmart.llm.arrays import from_binaries, from_lists, offsets_of, to_binaries, to_lists
 from loanmart.llm.tasks import in_slices
 
 # Binary columns of token ids hold them as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _CALL_BYTES = 2**15
 
+# The tokenizer is twice as fast on one text of so many words, each followed by this mark.
+_WORDS_PER_TEXT = 100
+_MARK = "\x01"
+
 # Each worker remembers the ids of about this much distinct words, the first that it meets.
-_REMEMBERED_BYTES = 8 * 2**20
+_REMEMBERED_BYTES = 12 * 2**20
 
 # A tokenizer that gives this text the ids of its separate words is taken to ignore white space.
 _PROBE = " It's  one\tPROBE, of\r\n12 34 words:\x0b\x0cnaïve é - ! \n\n the end. "
@@ -72,16 +76,33 @@ class _Encoder:
         if not self._goes_by_words:
             return from_lists(self._ask(texts))
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # The known words come first, so they keep their numbers and new ones follow.
-        numbered = pa.concat_arrays([self._known, words.flatten()]).dictionary_encode()
-        distinct, known = numbered.dictionary, len(self._known)
-        distinct_ids = pa.concat_arrays([self._known_ids, self._ask(distinct[known:])])
-        ids, word_offsets = from_lists(distinct_ids.take(numbered.indices[known:]))
-
-        room = np.searchsorted(np.cumsum(pc.binary_length(distinct)), _REMEMBERED_BYTES)
-        self._known, self._known_ids = distinct[:room], distinct_ids[:room]
+        numbered = words.flatten().dictionary_encode()
+        ids, word_offsets = from_lists(self._ids_of(numbered.dictionary).take(numbered.indices))
         return ids, word_offsets[words.offsets.to_numpy()]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known, distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(new)
+        new_ids = self._ask_together(new_words)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate((known, new))))
+
+    def _ask_together(self, words: pa.Array) -> pa.Array:
+        """Like `_ask`, which it falls back on unless the marks can be told from the words' ids."""
+        data, offsets = from_binaries(pc.binary_join_element_wise(words, f" {_MARK} ", ""))
+        texts = to_binaries(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1]))
+        ids, _ = from_lists(self._ask(texts.cast(pa.string())))
+        mark, _ = from_lists(self._ask(pa.array([_MARK])))
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return self._ask(words)
+        return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _ask(self, texts: pa.Array) -> pa.Array:
         ids, lengths = [np.empty(0, ID_TYPE)], []
         for rows in in_slices([pa.record_batch({"text": texts})], "text", _CALL_BYTES):
