@@ -93,7 +93,7 @@ class BatchTable:
 
     def has_refused(self) -> bool:
         """Whether any batch records refused rows, even if none."""
-        return bool(self._folder.names_holding(_BATCHES, _REFUSED))
+        return bool(self._marked(_REFUSED))
 
     def read_refused(self) -> DataFrame:
         """The rows that were turned down while each committed `batch` was made."""
@@ -192,6 +192,8 @@ class BatchTable:
         return {name: parts[name] for name in spared + self._batches[self._batches.index(last) :]}
 
     def _marked(self, marker: str) -> set[str]:
+        if not self._batches:
+            return set()
         return set(self._folder.names_holding(_BATCHES, marker)).intersection(self._batches)
 
     def _read_with_batch_number(self) -> DataFrame:

@@ -27,9 +27,15 @@ _DATE_FORMS = [
     (r"\d{8}", "%Y%m%d"),
     (r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "%Y-%m-%d %H:%M:%S"),
 ]
+WIDE_DATE_FORMS = [
+    *_DATE_FORMS,
+    (r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", "%Y-%m-%dT%H:%M:%S"),
+    (r"\d{4}/\d\d?/\d\d?", "%Y/%m/%d"),
+    (r"\d\d?/\d\d?/\d\d", "%m/%d/%y"),
+]
 
 
-def read_cell(cell: str | None, kind: DataType) -> object:
+def read_cell(cell: str | None, kind: DataType, forms: list = _DATE_FORMS) -> object:
     if cell in MISSING:
         return None
     if isinstance(kind, VarcharType):
@@ -37,21 +43,23 @@ def read_cell(cell: str | None, kind: DataType) -> object:
     text = cell.strip(" ")
     if isinstance(kind, DecimalType | IntegerType):
         return _read_number(text, kind)
-    for shape, form in _DATE_FORMS:
+    for shape, form in forms:
         try:
             moment = datetime.strptime(text, form)
         except ValueError:
             continue
+        if form.endswith("%y"):
+            moment = moment.replace(year=2000 + moment.year % 100)
         if re.fullmatch(shape, text, re.ASCII) and moment.year >= 1000:
             return moment.date() if isinstance(kind, DateType) else moment
     return None
 
 
-def read_row(cells: list[str | None], table: Table) -> dict | None:
+def read_row(cells: list[str | None], table: Table, forms: list = _DATE_FORMS) -> dict | None:
     """The typed row, or None if it has a defect."""
     row = {}
     for cell, text in zip(table.cells, cells, strict=True):
-        row[cell.column] = read_cell(text, table.columns[cell.column])
+        row[cell.column] = read_cell(text, table.columns[cell.column], forms)
         if row[cell.column] is None and (cell.required if text in MISSING else not cell.lenient):
             return None
     return row
@@ -85,7 +93,7 @@ def verdict(file: dict) -> str:
     return "usable" if _positions(records[0], TARGETS[file["target_table"]]) else "bad_header"
 
 
-def typed_records(file: dict) -> Iterator[tuple[int, dict | None]]:
+def typed_records(file: dict, forms: list = _DATE_FORMS) -> Iterator[tuple[int, dict | None]]:
     """The numbered data records of a usable file; None stands for one with a defect."""
     if verdict(file) != "usable":
         return
@@ -93,7 +101,7 @@ def typed_records(file: dict) -> Iterator[tuple[int, dict | None]]:
     header, *records = decode(file)
     for number, record in enumerate(records, start=1):
         cells = [record[at] if at < len(record) else None for at in _positions(header, table)]
-        yield number, None if len(record) > len(header) else read_row(cells, table)
+        yield number, None if len(record) > len(header) else read_row(cells, table, forms)
 
 
 def try_insert(keys: dict[Table, set], table: Table, row: dict | None) -> bool:

@@ -43,6 +43,30 @@ def closing_by_hand(folder):
         yield loan, sums[loan, "reported"], restated, due, paid, max(restated + due - paid, 0)
 
 
+def replay_by_hand(folder):
+    """The records that the second pass inserts, each with its parent's spelling."""
+    files = sorted(read_rows(folder, "source_files"), key=lambda file: file["file_no"])
+    keys, held = stored_keys(folder), []
+
+    def spellings(table, key):
+        return [known for known in keys[table] if known.encode().lower() == key.encode().lower()]
+
+    for table in TABLES:
+        for file in (file for file in files if file["target_table"] == table.name):
+            widely = dict(by_hand.typed_records(file, by_hand.WIDE_DATE_FORMS))
+            for number, row in by_hand.typed_records(file):
+                parent = row and table.parent and row[table.parent.key]
+                if row is None or (parent and parent not in keys[table.parent]):
+                    held.append((table, file["file_no"], number, widely[number]))
+                by_hand.try_insert(keys, table, row)
+    for table, file_no, number, row in held:
+        parent = row and table.parent and row[table.parent.key]
+        known = spellings(table.parent, parent) if parent else [None]
+        if row and known and not spellings(table, row[table.key]):
+            keys[table].add(row[table.key])
+            yield file_no, number, parent if parent in known else min(known)
+
+
 def schedule_workbook(*due_cells):
     """A made-up upload with one schedule row of loan L1 for each of these date cells."""
 
@@ -108,6 +132,11 @@ def test_wider_rules_win_back_quarantined_records_once(spark, tmp_path):
     assert_same_rows(book.refused(SCHEDULES).select("file_no", "row_no"), still_refused)
 
 
+def test_the_replay_equals_two_passes_record_by_record(strained, odd_book):
+    won_back = quarantine_replay(strained, odd_book).where("new_status = 'insert'")
+    assert_same_rows(won_back.select("file_no", "record_no", "parent_id"), replay_by_hand(odd_book))
+
+
 def test_the_wider_rules_are_options_on_the_command_line(spark, tmp_path):
     content = schedule_workbook(4, "2025-01-06T10:00:00")
     upload = (1, "a", SCHEDULES.name, WORKBOOK.mime_type, content)
