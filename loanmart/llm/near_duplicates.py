@@ -103,7 +103,9 @@ def _merged_lists(postings: DataFrame) -> DataFrame:
     anchor = F.max_by("doc_id", F.struct("shared_terms", "doc_id")).alias("anchor")
     lists = postings.groupBy("term").agg(F.count("*").alias("size"), anchor).where("size > 1")
     listed = materialize(postings.join(materialize(lists), "term"))
-    meetings = listed.groupBy("anchor", "doc_id").agg(F.sum("size").alias("pairs"))
+    # The square of a very long list's size doesn't fit a long.
+    partners = F.sum(F.col("size").cast("double")).alias("pairs")
+    meetings = listed.groupBy("anchor", "doc_id").agg(partners)
     totals = F.count("*").alias("union"), F.sum("pairs").alias("pairs")
     unions = meetings.groupBy("anchor").agg(*totals)
     worthwhile = materialize(unions.where(F.col("union") ** 2 <= F.col("pairs")))
