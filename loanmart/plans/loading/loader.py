@@ -99,7 +99,7 @@ def stage_load(
         new_rows = as_stored(inserted(outcomes[table]), table, load_time)
         log = [refused(outcomes[table], table)]
         if "source_id" in outcomes[table].columns:
-            log.append(_settled(outcomes[table], table, target.read_refused()))
+            log.append(_settled(outcomes[table], table, target))
         entries = union_all(log).withColumn("load_time", _in_utc(load_time).cast("timestamp"))
         batches[table] = target.stage(new_rows, tag=tag, refused=entries)
 
@@ -161,9 +161,10 @@ def _as_logged(outcome: DataFrame, table: Table) -> DataFrame:
     return placed.drop(*typed, "dates_nulled")
 
 
-def _settled(outcome: DataFrame, table: Table, log: DataFrame) -> DataFrame:
+def _settled(outcome: DataFrame, table: Table, target: BatchTable) -> DataFrame:
     """Log entries for the rows that were defective or orphans before, and are accepted now."""
     accepted = outcome.where(F.col("status").isin(*ACCEPTED))
+    log = target.read_refused("source_id binary, status string")
     curable = log.where(~F.col("status").isin(*ACCEPTED, "duplicate"))
     known = sift(curable, accepted, "source_id")
     return _as_logged(accepted.join(known, "source_id", "left_semi"), table)

@@ -95,14 +95,18 @@ class BatchTable:
         """Whether any batch records refused rows, even if none."""
         return bool(self._marked(_REFUSED))
 
-    def read_refused(self) -> DataFrame:
-        """The rows that were turned down while each committed `batch` was made."""
+    def read_refused(self, schema: str | None = None) -> DataFrame:
+        """The rows that were turned down while each committed `batch` was made.
+
+        Without a `schema` they have every column that any load recorded, which takes a job.
+        """
         holders = self._folder.names_holding(_BATCHES, _REFUSED)
         if not holders:
             raise FileNotFoundError(f"no batch of {self._folder.path} records refused rows")
         paths = [f"{self._folder.path}/{batch}/{_REFUSED}/*.parquet" for batch in holders]
         batch = F.regexp_extract("_metadata.file_path", f"([0-9]+)/{_REFUSED}/[^/]+$", 1)
-        rows = self._folder.spark.read.option("mergeSchema", True).parquet(*paths)
+        reader = self._folder.spark.read.option("mergeSchema", True)
+        rows = (reader.schema(schema) if schema else reader).parquet(*paths)
         return rows.withColumn("batch", batch.cast("long"))
 
     def last_note(self) -> dict | None:
