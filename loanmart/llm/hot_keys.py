@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from loanmart.operators.skew import HotKeys, with_group_values
 from loanmart.runtime import shuffle_partitions
 
+# Several keys that each fall just short of being hot can meet in one partition.
+_SHARES_PER_PARTITION = 4
 _FEWEST_HOT_ROWS = 200
 
 # How often the smallest hot key is expected in the probe.
@@ -15,17 +17,18 @@ _SIGHTINGS = 50
 
 
 def hot_keys(rows: DataFrame, key: str, total: int | None = None) -> HotKeys:
-    """The keys that hold more rows than an even share of a shuffle.
+    """The keys that hold a good part of what one partition of a shuffle should.
 
-    There are about as many of them as partitions at most. The probe's size depends on the number
-    of partitions alone, which matters for tables with a row for every few words of a corpus.
+    There are a few of them per partition at most. The probe's size depends on the number of
+    partitions alone, which matters for tables with a row for every few words of a corpus.
 
     Args:
         rows: a scan, or something as cheap.
         total: their number, if it is known.
     """
     total = rows.count() if total is None else total
-    share = max(total / shuffle_partitions(rows.sparkSession), _FEWEST_HOT_ROWS)
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    share = max(total / shares, _FEWEST_HOT_ROWS)
     if total <= share:
         return HotKeys([key], {})
     probe = rows.sample(_SIGHTINGS / share, seed=0).groupBy(F.xxhash64(key))
