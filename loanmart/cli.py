@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanmart.jobs import JOBS, OPERATIONS
-from loanmart.runtime import build_session
+from loanmart.runtime import WorkTables, build_session
 from loanmart.sources.warehouse import Warehouse
 
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat, Warehouse: str}
@@ -36,8 +36,16 @@ def main(argv: Sequence[str] | None = None) -> None:
             arguments[name] = spark
         elif kind is Warehouse:
             arguments[name] = Warehouse(spark, arguments[name])
-    result = job(**arguments)
+    with WorkTables():
+        _deliver(job(**arguments), output, sink, options)
 
+
+def _deliver(
+    result: DataFrame | StreamingQuery | None,
+    output: str | None,
+    sink: str | None,
+    options: dict[str, str],
+) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif output or options:

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from typing import Self, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The tables of the innermost `WorkTables` block, with their folders.
+_open_block: ContextVar[dict[DataFrame, str] | None] = ContextVar("open_block", default=None)
+
 
 def build_session(name: str, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Sizing is left to `config` or to spark-submit."""
@@ -63,16 +67,53 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class WorkTables:
+    """A `with` block at whose end the tables that `materialize` wrote in it are removed.
+
+    Blocks nest, and take in what is started `concurrently`. Nothing else is ever removed: a table
+    gets here only by being written, under a new name, while the block is open.
+    """
+
+    def __enter__(self) -> Self:
+        self._folders: dict[DataFrame, str] = {}
+        self._outer = _open_block.get()
+        _open_block.set(self._folders)
+        return self
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of this block's tables outlast it. It passes to the block around, if any."""
+        folder = self._folders.pop(table)
+        if self._outer is not None:
+            self._outer[table] = folder
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove one of this block's tables now. Any other DataFrame is left as it is."""
+        if folder := self._folders.pop(table, None):
+            spark = table.sparkSession
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def __exit__(self, *failure: object) -> None:
+        _open_block.set(self._outer)
+        for table in list(self._folders):
+            self.release(table)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into the shared folder, and return them as read from there.
 
     This cuts the lineage in a way that survives the loss of executors. The table is Parquet, so
-    later passes that need few columns read few.
+    later passes that need few columns read few. It stays until its `WorkTables` block ends, and
+    for good if there is none.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "rows")
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    if (block := _open_block.get()) is not None:
+        block[table] = folder
+    return table
 
 
 def concurrently(
@@ -81,7 +122,8 @@ def concurrently(
     """Run independent Spark actions side by side, so that the tail of one leaves no cores idle."""
     with ThreadPoolExecutor() as pool:
         started = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in started.items()}
 

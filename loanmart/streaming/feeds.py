@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loanmart.runtime import settings
+from loanmart.runtime import WorkTables, settings
 from loanmart.sources.folders import Folder
 from loanmart.sources.warehouse import Warehouse
 
@@ -51,7 +51,8 @@ def follow(
 
     Args:
         table: the table that `write` commits to last. The query's checkpoint is named after it.
-        write: takes the rows of a micro-batch and the tag to commit them under.
+        write: takes the rows of a micro-batch and the tag to commit them under. Its work tables
+            are removed when it returns.
         every: the time between micro-batches, such as "1 minute". Without it the query takes what
             has arrived and stops, and the next start resumes from there.
     """
@@ -69,7 +70,8 @@ def follow(
             # Stateful operators save their state only once their output is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            write(rows, tag)
+            with WorkTables():
+                write(rows, tag)
 
     writer = (
         stream.writeStream.foreachBatch(write_once)

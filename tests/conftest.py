@@ -1,7 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -49,6 +49,14 @@ def strained(spark: SparkSession) -> Iterator[SparkSession]:
         yield spark
 
 
+@pytest.fixture
+def work_tables(spark: SparkSession) -> Callable[[], set[Path]]:
+    """Lists the work tables that the test has written and that are still there."""
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    earlier = set(shared.glob("rows-*"))
+    return lambda: set(shared.glob("rows-*")) - earlier
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -6,7 +6,15 @@ import pytest
 
 from loanmart.cli import main
 from loanmart.jobs import JOBS, OPERATIONS
-from loanmart.runtime import SHARED_FOLDER_SETTING, concurrently, materialize, work_folder
+from loanmart.runtime import (
+    SHARED_FOLDER_SETTING,
+    WorkTables,
+    concurrently,
+    materialize,
+    work_folder,
+)
+from loanmart.sources.warehouse import Warehouse
+from loanmart.streaming.feeds import follow, read_feed
 from tests.tables import assert_same_rows, write_tables
 
 
@@ -15,6 +23,36 @@ def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_block_removes_its_own_work_tables_and_no_others(spark, work_tables):
+    earlier = materialize(spark.range(1))
+    with WorkTables() as outer:
+        with WorkTables() as inner:
+            concurrently(spark, lambda size: materialize(spark.range(size)), [2, 3])
+            kept = inner.keep(materialize(spark.range(4)))
+            assert len(work_tables()) == 4
+        outer.release(earlier)
+        assert len(work_tables()) == 2 and kept.count() == 4
+    assert len(work_tables()) == 1 and earlier.count() == 1
+
+
+def test_a_block_that_fails_removes_its_work_tables_too(spark, work_tables):
+    with pytest.raises(ZeroDivisionError), WorkTables():
+        1 / materialize(spark.range(0)).count()
+    assert not work_tables()
+
+
+def test_a_stream_leaves_no_work_tables_behind(spark, tmp_path, work_tables):
+    warehouse, feed = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "feed")
+    spark.range(3).write.parquet(feed)
+
+    def write(rows, tag):
+        warehouse.derived("seen").append(materialize(rows), tag)
+
+    follow(read_feed(spark, feed, "id long"), warehouse, "seen", write).awaitTermination()
+    assert warehouse.derived("seen").read().count() == 3
+    assert not work_tables()
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
@@ -39,7 +77,7 @@ def test_the_readme_lists_every_job(pytestconfig):
     assert all(f"| `{job.__name__}` |" in readme for job in (*JOBS.values(), *OPERATIONS))
 
 
-def test_from_landed_rows_to_a_report_on_the_command_line(spark, tmp_path, capsys):
+def test_from_landed_rows_to_a_report_on_the_command_line(spark, tmp_path, capsys, work_tables):
     source = write_tables(
         tmp_path / "source",
         landed_loans=[(1, None, "L1")],
@@ -58,6 +96,7 @@ def test_from_landed_rows_to_a_report_on_the_command_line(spark, tmp_path, capsy
     statement = "SELECT payment_id FROM loan_payment JOIN loan_table USING (loan_id)"
     main(["run_sql", warehouse, statement])
     assert "|P1 " in capsys.readouterr().out
+    assert not work_tables()
 
 
 def test_rows_can_go_to_another_sink_with_its_options(spark, tmp_path):
