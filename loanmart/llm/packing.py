@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def pack(
         raise ValueError("shares must be positive; filter out the sources that aren't wanted")
     rows = docs.select(doc_id(), F.col("source").cast("string"), whole_text())
     sources = list(dict.fromkeys([*shares, *_largest_sources(rows, most_queues)]))
-    rows = rows.withColumns({"queue": _queue_of(sources), "part": F.spark_partition_id()})
+    rows = rows.withColumn("queue", _queue_of(sources))
     enqueue = partial(_enqueue, SharedTokenizer(docs.sparkSession, tokenizer, end_id))
     queued = materialize(per_partition(rows, enqueue, _QUEUED))
 
@@ -117,14 +118,20 @@ def _weights(sizes: np.ndarray, stated: list[float]) -> np.ndarray:
 
 def _enqueue(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Tokenize a partition, and count the tokens `before` each row in its queue there."""
+    # `spark_partition_id` won't do: over an in-memory table the optimizer folds it to zero.
+    part = TaskContext.get().partitionId()
     filled: dict[int, int] = {}
     for rows, ids, offsets in tokenizer.encode(batches):
         lengths, before = np.diff(offsets), []
         for queue, length in zip(rows["queue"].to_numpy().tolist(), lengths.tolist()):
             before.append(filled.get(queue, 0))
             filled[queue] = before[-1] + length
-        kept = {name: rows[name] for name in ("doc_id", "source", "part", "queue")}
-        yield kept | {"before": before, "doc_tokens": lengths, "ids": to_binaries(ids, offsets)}
+        yield {name: rows[name] for name in ("doc_id", "source", "queue")} | {
+            "part": [part] * len(rows),
+            "before": before,
+            "doc_tokens": lengths,
+            "ids": to_binaries(ids, offsets),
+        }
 
 
 def _cut(order: RoundRobin, window: int, rows: pa.RecordBatch) -> Columns:

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -90,6 +91,12 @@ def test_every_window_has_the_target_shares_until_a_source_runs_out(spark):
         assert abs(sum(row[2] for row in filled if row.source == source) - 8000 * share) <= 2
 
 
+def test_pieces_of_an_in_memory_table_do_not_overlap(spark):
+    table = pa.table({"doc_id": range(40), "text": ["a"] * 40, "source": ["web"] * 40})
+    pieces = pack(spark.createDataFrame(table), default_tokenizer(), end_id=1).collect()
+    assert sorted(piece.offset for piece in pieces) == list(range(0, 80, 2))
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, "a", None), (1, "a", None), (None, None, None)], DOCUMENTS)
     (window,) = assemble_windows(pack(rows, default_tokenizer(), 1), 0).collect()
