@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark finds a code point by walking from the start of its string. Cutting the text into chunks
+# first keeps that walk short, so a long text with many spans still takes linear time.
+_CHUNK_CHARS = 512
+
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """The text with `replacement` in place of each span. Overlapping spans count as one.
@@ -12,7 +16,19 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     # Starts and ends may be sorted apart: text survives where the next start follows the last end.
     resumes = F.array_prepend(F.sort_array(spans["end"]), 0)
     stops = F.array_append(F.sort_array(spans["start"]), F.length(text))
-    kept = F.zip_with(
-        resumes, stops, lambda at, stop: F.when(at <= stop, F.substring(text, at + 1, stop - at))
-    )
-    return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
+
+    def rejoined(chunks: Column) -> Column:
+        kept = F.zip_with(
+            resumes, stops, lambda at, stop: F.when(at <= stop, _stretch(chunks, at, stop))
+        )
+        return F.array_join(kept, replacement)
+
+    # As the argument of a lambda, the chunks are computed once instead of once per span.
+    chunked = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0))
+    return F.when(F.size(spans) > 0, F.transform(chunked, rejoined)[0]).otherwise(text)
+
+
+def _stretch(chunks: Column, start: Column, end: Column) -> Column:
+    first, last = (F.floor(place / _CHUNK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substring(around, start % _CHUNK_CHARS + 1, end - start)
