@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loanmart.runtime import materialize
+from loanmart.runtime import WorkTables, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,19 +14,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     take few steps. Both sides of each join are written tables: that cuts the lineage, and lets
     Spark split the partition of a node with very many children.
     """
-    links = materialize(links)
-    while True:
-        lowest = materialize(links.groupBy("node").agg(F.min("parent").alias("lowest")))
-        above = lowest.toDF("parent", "grandparent")
-        seen = links.distinct().join(lowest, "node").join(above, "parent", "left")
-        is_lowest = F.col("parent") == F.col("lowest")
-        changes = Observation()
-        moved = F.count_if(~is_lowest | F.col("grandparent").isNotNull()).alias("moved")
-        links = materialize(
-            seen.observe(changes, moved).select(
-                F.when(is_lowest, F.col("node")).otherwise(F.col("parent")).alias("node"),
-                F.coalesce(F.when(is_lowest, F.col("grandparent")), "lowest").alias("parent"),
-            )
-        )
-        if not changes.get.get("moved"):
-            return links
+    with WorkTables() as work:
+        links = materialize(links)
+        while True:
+            changes = Observation()
+            lowest = materialize(links.groupBy("node").agg(F.min("parent").alias("lowest")))
+            relinked = materialize(_relinked(links, lowest, changes))
+            if not changes.get.get("moved"):
+                return work.keep(relinked)
+            work.release(links)
+            work.release(lowest)
+            links = relinked
+
+
+def _relinked(links: DataFrame, lowest: DataFrame, changes: Observation) -> DataFrame:
+    """The links after one step. `changes` gets the number that `moved`."""
+    above = lowest.toDF("parent", "grandparent")
+    seen = links.distinct().join(lowest, "node").join(above, "parent", "left")
+    is_lowest = F.col("parent") == F.col("lowest")
+    moved = F.count_if(~is_lowest | F.col("grandparent").isNotNull()).alias("moved")
+    return seen.observe(changes, moved).select(
+        F.when(is_lowest, F.col("node")).otherwise(F.col("parent")).alias("node"),
+        F.coalesce(F.when(is_lowest, F.col("grandparent")), "lowest").alias("parent"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanmart.llm.hot_keys import with_key_totals
 from loanmart.operators.sieve import sift
-from loanmart.runtime import materialize
+from loanmart.runtime import WorkTables, materialize
 
 
 def doc_id() -> Column:
@@ -72,19 +72,20 @@ def fold_copies(docs: DataFrame, profile: Column, summary: Column) -> FoldedCopi
     """
     named = docs.where(F.col("doc_id").isNotNull())
     profiled = named.select(doc_id(), _text_hash().alias("text_hash"), profile.alias("profile"))
-    profiles = materialize(profiled.select("doc_id", "text_hash", "profile.*"))
-
     chosen = F.max(F.struct("text_hash", "fingerprint", summary.alias("summary"))).alias("chosen")
-    distinct = materialize(profiles.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*"))
     smallest = {"original_id": F.min("doc_id")}
-    members = materialize(with_key_totals(distinct, "fingerprint", smallest))
-
-    firsts = members.where("doc_id = original_id").select("doc_id", "text_hash")
-    originals = profiles.join(firsts, firsts.columns, "left_semi").dropDuplicates(firsts.columns)
-    return FoldedCopies(
-        members.select("doc_id", "summary", "original_id"),
-        materialize(originals.drop("text_hash", "fingerprint")),
-    )
+    with WorkTables() as work:
+        profiles = materialize(profiled.select("doc_id", "text_hash", "profile.*"))
+        distinct = materialize(profiles.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*"))
+        members = work.keep(materialize(with_key_totals(distinct, "fingerprint", smallest)))
+
+        version = ["doc_id", "text_hash"]
+        firsts = members.where("doc_id = original_id").select(*version)
+        originals = profiles.join(firsts, version, "left_semi").dropDuplicates(version)
+        return FoldedCopies(
+            members.select("doc_id", "summary", "original_id"),
+            work.keep(materialize(originals.drop("text_hash", "fingerprint"))),
+        )
 
 
 def _text_hash() -> Column:

@@ -22,7 +22,7 @@ from loanmart.llm.minhash import PROFILE, Similarity
 from loanmart.llm.tasks import per_groups, per_text
 from loanmart.operators.skew import lookup
 from loanmart.operators.unions import union_all
-from loanmart.runtime import materialize
+from loanmart.runtime import WorkTables, materialize
 
 BLOCK_DOCS = 128
 
@@ -51,20 +51,33 @@ def near_duplicate_groups(
         block_docs: a tile holds two blocks of about this size. The result doesn't depend on it.
     """
     profile = per_text(similarity.profile, PROFILE, whole_text())
-    copies = fold_copies(docs, profile, summary=F.col("n_shingles"))
-    lists = _merged_lists(_prefix_postings(copies.originals.where("n_shingles > 0"), similarity))
-    entries = materialize(lists.join(copies.originals.drop("signature"), "doc_id"))
+    with WorkTables() as work:
+        copies = fold_copies(docs, profile, summary=F.col("n_shingles"))
+        entries = _list_entries(copies.originals, similarity)
+        work.release(copies.originals)
 
-    crowds = connected_components(_links(docs, _crowd_tiles(entries, block_docs), similarity))
-    tiles = _remaining_tiles(entries, crowds, block_docs)
-    candidates = per_groups(tiles, ["tile"], similarity.screen, _MEMBERS)
-    components = connected_components(union_all([crowds, _links(docs, candidates, similarity)]))
+        crowds = connected_components(_links(docs, _crowd_tiles(entries, block_docs), similarity))
+        tiles = _remaining_tiles(entries, crowds, block_docs)
+        candidates = per_groups(tiles, ["tile"], similarity.screen, _MEMBERS)
+        components = connected_components(union_all([crowds, _links(docs, candidates, similarity)]))
+        return work.keep(materialize(_groups(copies.members, components)))
 
-    hot = hot_keys(copies.members, "original_id")
-    members = lookup(copies.members, components.toDF("original_id", "root"), hot, ["doc_id"])
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One unchanged row for each group of `near_duplicate_groups`, and the rows without an id."""
+    groups = near_duplicate_groups(docs, similarity)
+    dropped = materialize(groups.where("NOT kept").select("doc_id"))
+    kept = unwrapped(one_row_per_id(docs).join(dropped, "doc_id", "left_anti"))
+    return union_all([kept, docs.where(F.col("doc_id").isNull())])
+
+
+def _groups(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Give every document the component of the original that it copies."""
+    hot = hot_keys(members, "original_id")
+    rooted = lookup(members, components.toDF("original_id", "root"), hot, ["doc_id"])
     has_words = F.col("summary") > 0
     root = F.when(has_words, F.coalesce("root", "original_id")).otherwise(F.col("doc_id"))
-    return members.select(
+    return rooted.select(
         "doc_id",
         F.col("summary").alias("n_shingles"),
         root.alias("component_id"),
@@ -72,12 +85,11 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row for each group of `near_duplicate_groups`, and the rows without an id."""
-    groups = near_duplicate_groups(docs, similarity)
-    dropped = materialize(groups.where("NOT kept").select("doc_id"))
-    kept = unwrapped(one_row_per_id(docs).join(dropped, "doc_id", "left_anti"))
-    return union_all([kept, docs.where(F.col("doc_id").isNull())])
+def _list_entries(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The inverted index as a written table: each list's documents, with their sketches."""
+    with WorkTables() as work:
+        lists = _merged_lists(_prefix_postings(profiles.where("n_shingles > 0"), similarity))
+        return work.keep(materialize(lists.join(profiles.drop("signature"), "doc_id")))
 
 
 def _prefix_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
