@@ -19,7 +19,7 @@ from loanmart.llm.spans import replace_spans
 from loanmart.llm.suffix_automaton import SuffixAutomaton
 from loanmart.llm.tasks import Columns, per_text
 from loanmart.llm.words import ALPHANUMERIC, Words, gram_hashes
-from loanmart.runtime import materialize
+from loanmart.runtime import WorkTables, materialize
 
 Item = tuple[str | None, str]
 
@@ -88,11 +88,24 @@ def _with_overlap(
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).toLocalIterator()
     no_spans, no_items = F.array().cast(_SPANS), F.array().cast("array<string>")
     rows = wrapped(docs, overlap=F.struct(no_spans.alias("spans"), no_items.alias("item_ids")))
-    for number, shard in enumerate(_shards(items, index_chars)):
+
+    def scanned(rows: DataFrame, shard: list[Item]) -> DataFrame:
         index = _ItemIndex(shard, window_words, item_share)
         so_far = F.col("overlap.spans"), F.col("overlap.item_ids")
         overlap = per_text(index.scan, _OVERLAP, whole_text("row.text"), *so_far)
-        rows = (materialize(rows) if number else rows).withColumn("overlap", overlap)
+        return rows.withColumn("overlap", overlap)
+
+    shards = _shards(items, index_chars)
+    rows, written = scanned(rows, next(shards)), None
+    # The corpus is written between scans, but only its latest copy is kept.
+    with WorkTables() as work:
+        for shard in shards:
+            earlier, written = written, materialize(rows)
+            if earlier is not None:
+                work.release(earlier)
+            rows = scanned(written, shard)
+        if written is not None:
+            work.keep(written)
     return rows
 
 

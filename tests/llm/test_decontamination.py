@@ -103,3 +103,12 @@ def test_empty_tables(spark):
     assert decontaminate(corpus.documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     untouched = decontaminate(corpus.documents(spark, ["a"]), benchmark(spark, []))
     assert untouched.collect() == [(0, "a")]
+
+
+def test_a_benchmark_of_many_automata_leaves_one_copy_of_the_corpus(spark, work_tables):
+    items = [(number, f"item number {number}") for number in range(4)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = corpus.documents(spark, ["item number 0, and item number 3"])
+    (row,) = benchmark_overlap(docs, benchmark, index_chars=1).collect()
+    assert (row.n_hit, row.item_ids) == (6, ["0", "3"])
+    assert len(work_tables()) == 1
