@@ -20,7 +20,7 @@ from loanmart.llm.reports import is_held_out, read_table
 from loanmart.llm.secret_scan import redact_secrets
 from loanmart.llm.tokenization import default_tokenizer
 from loanmart.llm.toxicity import drop_toxic, train_toxicity
-from loanmart.runtime import build_session, materialize
+from loanmart.runtime import WorkTables, build_session, materialize
 
 PAD_ID = 0
 END_ID = 1
@@ -62,11 +62,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with each result written and reread."""
+    """Apply the stages to the folder's documents, with each result written and reread.
+
+    A stage's work tables, and the result that it read, are removed once its own is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with WorkTables() as results:
+        for _, stage in STAGES:
+            with WorkTables() as work:
+                result = work.keep(materialize(stage(spark, docs, sf_dir)))
+            results.release(docs)
+            docs = result
+        return results.keep(docs)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -83,7 +90,8 @@ def main() -> None:
     parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the packed windows")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    with WorkTables():
+        run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
