@@ -55,5 +55,7 @@ def test_each_stage_does_its_part_and_keeps_the_columns(spark, folder):
     assert sorted(np.concatenate(packed)) == sorted(np.concatenate(ids))
 
 
-def test_an_empty_corpus_gives_no_windows(spark, folder):
+def test_an_empty_corpus_gives_no_windows_and_only_the_result_stays(spark, folder, work_tables):
     assert corpus_pipeline.run(spark, folder).collect() == []
+    assert len(work_tables()) == 1
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 0
