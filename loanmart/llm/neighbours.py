@@ -58,32 +58,41 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def usable_vectors(rows: DataFrame) -> DataFrame:
+    """What takes part in a search: for each `id` and number of `dimensions`, the lowest `vector`.
+
+    Rows that share an id are folded before the shuffle, so however many they are, they can't
+    overfill the block that the id is dealt to.
+    """
+    vector = F.col("embedding")
+    # Spark orders NaN above infinity, so the extremes show whether all components are finite.
+    largest = F.greatest(F.abs(F.array_min(vector)), F.abs(F.array_max(vector)))
+    is_usable = (largest > 0) & (largest < math.inf) & F.forall(vector, F.isnotnull)
+    return (
+        rows.where(F.col("vec_id").isNotNull() & is_usable)
+        .groupBy(F.col("vec_id").cast("long").alias("id"), F.size(vector).alias("dimensions"))
+        .agg(F.min(vector).alias("vector"))
+    )
+
+
 def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in one block of its own side, once for every block of the other."""
-    usable = rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
-    return usable.select(
-        F.col("vec_id").cast("long").alias("id"),
-        F.col("embedding").alias("vector"),
-        F.size("embedding").alias("dimensions"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own),
+    """Each usable vector in one block of its own side, once for every block of the other."""
+    return usable_vectors(rows).select(
+        "*",
+        F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
     )
 
 
 class _Block:
-    """The usable vectors of one side of a tile.
+    """The vectors of one side of a tile.
 
     A vector's direction is `codes` times `steps`, off by a vector whose length is in `errors`.
     """
 
     def __init__(self, rows: pa.Table) -> None:
         values, _ = from_lists(rows["vector"].combine_chunks())
-        ids, vectors = rows["id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
-        usable = np.flatnonzero(np.isfinite(vectors).all(axis=1) & vectors.any(axis=1))
-        if len(np.unique(ids)) < len(ids):
-            usable = usable[np.lexsort((*vectors[usable].T[::-1], ids[usable]))]
-            usable = usable[group_offsets(ids[usable])[:-1]]
-        self.ids, vectors = ids[usable], vectors[usable]
+        self.ids, vectors = rows["id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
 
         # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
         _, exponents = np.frexp(np.abs(vectors).max(axis=1))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from loanmart.llm.neighbours import nearest_neighbours
+from loanmart.llm.neighbours import nearest_neighbours, usable_vectors
 from tests.llm import corpus
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -41,6 +41,15 @@ def test_unusable_vectors_take_no_part(spark):
     assert nearest_neighbours(rows, rows.where("vec_id < 6"), k=5).collect() == []
 
 
+def test_an_id_with_very_many_rows_takes_one_place_in_its_block(spark):
+    crowd = [(7, [float(number), 1.0]) for number in range(3000)]
+    lower_but_unusable = [(7, [-math.inf, 1.0]), (7, [None, 1.0]), (7, [0.0, 0.0])]
+    rows = spark.createDataFrame([(1, [0.0, 2.0]), *crowd, *lower_but_unusable], EMBEDDINGS)
+    assert sorted(usable_vectors(rows).collect()) == [(1, 2, [0.0, 2.0]), (7, 2, [0.0, 1.0])]
+    found = nearest_neighbours(rows, rows, k=5, block_rows=1000)
+    assert sorted(found.collect()) == [(1, 1, 7, 1.0), (7, 1, 1, 1.0)]
+
+
 def test_an_empty_table(spark):
     nothing = spark.createDataFrame([], EMBEDDINGS)
     assert nearest_neighbours(nothing, nothing, k=5).collect() == []
