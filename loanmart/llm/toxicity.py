@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanmart.llm.arrays import from_lists, offsets_of, owners_of, to_lists
 from loanmart.llm.char_model import fit_char_model
 from loanmart.llm.deobfuscation import restore
-from loanmart.llm.documents import doc_id, unwrapped, whole_text, wrapped
+from loanmart.llm.documents import doc_id, one_row_per_id, unwrapped, whole_text, wrapped
 from loanmart.llm.sparse_logistic import chance, fit_logistic
 from loanmart.llm.tasks import Columns, per_slice, per_text
 from loanmart.llm.words import ALPHANUMERIC, BYTE_MASKS, Words
@@ -70,19 +70,17 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn the language model from all `docs`, and the cues from `labels` (`doc_id`, `toxic`).
 
-    Null labels and ids are ignored. A text counts once, as toxic if any label says so. Without
-    labels every text gets the same low score.
+    Null labels and ids are ignored. A label stands for one text, which `one_row_per_id` chooses if
+    rows share the id. A text counts once, as toxic if any label says so. Without labels every text
+    gets the same low score.
 
     Args:
         most_examples: the cues are fitted on at most so many labels, chosen by a hash of the id.
         most_cues: so many stems, those most tied to the label, are offered to the regression.
     """
     surprise = fit_char_model(docs)
-    known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(most_examples)
-    labelled = docs.select(doc_id(), "text").join(F.broadcast(sample), "doc_id")
-    distinct = labelled.groupBy(whole_text()).agg(F.max("toxic").alias("toxic"))
-    examples = materialize(distinct.withColumn("text", restored_text(surprise)))
+    labelled = _labelled_texts(docs, labels, most_examples)
+    examples = materialize(labelled.withColumn("text", restored_text(surprise)))
 
     cues, associations = _candidate_cues(examples, most_cues)
     doubts = np.maximum(_SURE_ASSOCIATION - associations, 0) / 2
@@ -122,6 +120,16 @@ def _score(model: ToxicityModel) -> Column:
     return per_text(model.score, "score double", whole_text())["score"]
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """At most `count` distinct texts, however many rows share an id, each `toxic` or not."""
+    known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    ever_toxic = F.max("toxic").alias("toxic")
+    verdicts = known.groupBy("doc_id").agg(ever_toxic)
+    sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    labelled = docs.select(doc_id(), "text").join(F.broadcast(sample), "doc_id")
+    return unwrapped(one_row_per_id(labelled)).groupBy(whole_text()).agg(ever_toxic)
+
+
 def _candidate_cues(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The stems that toxic examples hold most clearly more often than others, and how clearly."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()

@@ -70,6 +70,14 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     assert caught / (caught + outcomes.count((0, 1))) >= 0.95
 
 
+def test_a_label_gives_one_example_however_many_texts_share_its_id(spark):
+    crowd = [(0, f"zebra number {number}") for number in range(500)]
+    clean = [(number, f"garden number {number}") for number in range(1, 100)]
+    labels = spark.createDataFrame([(0, 1), *((number, 0) for number, _ in clean)], LABELS)
+    # A single toxic example is too little evidence for any cue.
+    assert train_toxicity(corpus.with_ids(spark, crowd + clean), labels).cue_weights() == {}
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     no_docs = corpus.documents(spark, [])
     untrained = train_toxicity(no_docs, spark.createDataFrame([], LABELS))
