@@ -3,6 +3,8 @@
 Every source is a queue of tokens, and deficit round-robin merges the queues into one stream that
 is cut into windows. Only the last window has padding. A task needs to know no more than where its
 documents lie in their queues, so a source that holds most of the corpus is never gathered.
+
+Of very many sources, the smaller ones are first interleaved, in proportion, into one joint queue.
 """
 
 from collections.abc import Iterator, Mapping
@@ -25,15 +27,18 @@ from loanmart.llm.arrays import (
 )
 from loanmart.llm.documents import doc_id, whole_text
 from loanmart.llm.round_robin import RoundRobin
+from loanmart.llm.running_totals import hashed_fraction, with_total_before
 from loanmart.llm.tasks import Columns, per_groups, per_partition, per_slice
 from loanmart.llm.tokenization import ID_TYPE, SharedTokenizer
+from loanmart.operators.unions import union_all
 from loanmart.runtime import materialize
 
 WINDOW = 2048
 
-_QUEUED = (
-    "doc_id long, source string, part int, queue long, before long, doc_tokens long, ids binary"
-)
+# In the joint queue a source misses its share of a window by about one of so many turns.
+_TURNS_PER_WINDOW = 8
+
+_QUEUED = "doc_id long, source string, part int, before long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -59,8 +64,8 @@ def pack(
         tokenizer: the path of a `tokenizers` JSON file.
         shares: the target share of each window for some sources. The others divide what is left in
             proportion to their tokens, so by default all sources last to the end.
-        most_queues: so many of the sources with the most rows have queues of their own, beside
-            those in `shares`. The rest, and null, share one.
+        most_queues: so many of the sources with the most tokens have queues of their own, beside
+            those in `shares`. The rest, and null, take turns in one, each at its own share.
 
     Returns:
         Per piece: `doc_id`, `source`, its `start` in the document, `length`, the document's
@@ -70,21 +75,37 @@ def pack(
     if any(share <= 0 for share in shares.values()):
         raise ValueError("shares must be positive; filter out the sources that aren't wanted")
     rows = docs.select(doc_id(), F.col("source").cast("string"), whole_text())
-    sources = list(dict.fromkeys([*shares, *_largest_sources(rows, most_queues)]))
-    rows = rows.withColumn("queue", _queue_of(sources))
     enqueue = partial(_enqueue, SharedTokenizer(docs.sparkSession, tokenizer, end_id))
     queued = materialize(per_partition(rows, enqueue, _QUEUED))
 
-    parts = queued.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("part_tokens"))
-    through_part = F.sum("part_tokens").over(Window.partitionBy("queue").orderBy("part"))
-    parts = materialize(parts.withColumn("part_start", through_part - F.col("part_tokens")))
-    sizes = np.zeros(len(sources) + 1, np.int64)
-    for queue, tokens in parts.groupBy("queue").sum("part_tokens").collect():
-        sizes[queue] = tokens
-
+    parts = queued.groupBy("part", "source").agg(F.sum("doc_tokens").alias("part_tokens"))
+    tokens, of_source = F.sum("part_tokens"), Window.partitionBy("source")
+    part_start = tokens.over(of_source.orderBy("part")) - F.col("part_tokens")
+    totals = {"part_start": part_start, "source_tokens": tokens.over(of_source)}
+    parts = materialize(parts.withColumns(totals))
+    sources = list(dict.fromkeys([*shares, *_largest_sources(parts, most_queues)]))
+    parts = parts.withColumn("queue", _queue_of(sources))
+    sizes, is_mixed = np.zeros(len(sources) + 1, np.int64), False
+    for queue, size, most in parts.groupBy("queue").agg(tokens, F.max("source_tokens")).collect():
+        sizes[queue] = size
+        is_mixed |= most < size
+
+    # Inside a struct, null equals null.
+    key = F.struct("part", "source")
+    placed = queued.withColumn("key", key).join(
+        parts.withColumn("key", key).drop("part", "source"), "key"
+    )
+    first = (F.col("part_start") + F.col("before")).alias("first")
+    placed = placed.select("doc_id", "source", "source_tokens", "queue", first, "doc_tokens", "ids")
+    whole = F.struct(F.col("first").alias("start"), F.col("doc_tokens").alias("length"))
+    stretched = placed.withColumn("stretches", F.array(whole))
+    if is_mixed:
+        is_joint = F.col("queue") == len(sources)
+        n_turns = _TURNS_PER_WINDOW * int(sizes.sum()) // window + 1
+        joint = _interleaved(placed.where(is_joint), n_turns)
+        stretched = union_all([stretched.where(~is_joint), joint.select(stretched.columns)])
     order = RoundRobin(sizes, _weights(sizes, list(shares.values())), window)
-    placed = queued.join(parts, ["part", "queue"])
-    return per_slice(placed, "ids", partial(_cut, order, window), _PIECES)
+    return per_slice(stretched, "ids", partial(_cut, order, window), _PIECES)
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -98,9 +119,35 @@ def assemble_windows(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> Da
     return per_groups(rows, ["sequence_id"], work, _WINDOWS, order=["offset"])
 
 
-def _largest_sources(rows: DataFrame, count: int) -> list[str]:
-    counts = rows.where(F.col("source").isNotNull()).groupBy("source").count()
-    return [row.source for row in counts.orderBy(F.desc("count"), "source").limit(count).collect()]
+def _largest_sources(parts: DataFrame, count: int) -> list[str]:
+    sizes = parts.where(F.col("source").isNotNull()).select("source", "source_tokens").distinct()
+    largest = sizes.orderBy(F.desc("source_tokens"), "source").limit(count)
+    return [row.source for row in largest.collect()]
+
+
+def _interleaved(docs: DataFrame, n_turns: int) -> DataFrame:
+    """Add the `stretches` that each document has in a queue that spreads every source evenly.
+
+    A source is cut into about `n_turns` turns of whole tokens. A turn is due as far into the
+    queue as it lies in its source; each source has its own phase, so small ones don't bunch up.
+    """
+    parts = (
+        docs.withColumn("quantum", F.expr(f"greatest(source_tokens div {n_turns}, 1)"))
+        .withColumn("last", F.expr("first + doc_tokens - 1"))
+        .withColumn("turn", F.explode(F.expr("sequence(first - first % quantum, last, quantum)")))
+        .withColumn("length", F.expr("least(turn + quantum, last + 1) - greatest(turn, first)"))
+    )
+    phase = hashed_fraction("source") * F.expr("least(quantum, source_tokens - turn)")
+    due = ((F.col("turn") + phase) / F.col("source_tokens")).alias("due")
+    document = F.struct("source", "first").alias("document")
+    parts = parts.select(document, "length", due)
+    stretch = F.struct(F.col("total_before").alias("start"), "length")
+    stretches = (
+        with_total_before(parts, F.col("length"), F.col("due"), ["document"])
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+    )
+    return docs.select("*", document).join(stretches, "document")
 
 
 def _queue_of(sources: list[str]) -> Column:
@@ -117,16 +164,16 @@ def _weights(sizes: np.ndarray, stated: list[float]) -> np.ndarray:
 
 
 def _enqueue(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Tokenize a partition, and count the tokens `before` each row in its queue there."""
+    """Tokenize a partition, and count the tokens `before` each row in its source there."""
     # `spark_partition_id` won't do: over an in-memory table the optimizer folds it to zero.
     part = TaskContext.get().partitionId()
-    filled: dict[int, int] = {}
+    filled: dict[str | None, int] = {}
     for rows, ids, offsets in tokenizer.encode(batches):
         lengths, before = np.diff(offsets), []
-        for queue, length in zip(rows["queue"].to_numpy().tolist(), lengths.tolist()):
-            before.append(filled.get(queue, 0))
-            filled[queue] = before[-1] + length
-        yield {name: rows[name] for name in ("doc_id", "source", "queue")} | {
+        for source, length in zip(rows["source"].to_pylist(), lengths.tolist()):
+            before.append(filled.get(source, 0))
+            filled[source] = before[-1] + length
+        yield {name: rows[name] for name in ("doc_id", "source")} | {
             "part": [part] * len(rows),
             "before": before,
             "doc_tokens": lengths,
@@ -136,9 +183,13 @@ def _enqueue(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]) -> I
 
 def _cut(order: RoundRobin, window: int, rows: pa.RecordBatch) -> Columns:
     ids, doc_offsets = from_binaries(rows["ids"], ID_TYPE)
-    doc_starts = rows["part_start"].to_numpy() + rows["before"].to_numpy()
-    doc_ends = doc_starts + np.diff(doc_offsets)
-    doc, start, length, place = order.turns(rows["queue"].to_numpy(), doc_starts, doc_ends)
+    stretches = rows["stretches"].flatten()
+    starts, sizes = (stretches.field(name).to_numpy() for name in ("start", "length"))
+    owners = owners_of(offsets_of(rows["stretches"].value_lengths().to_numpy()))
+    queues = rows["queue"].to_numpy()[owners]
+    stretch, start, length, place = order.turns(queues, starts, starts + sizes)
+    doc = owners[stretch]
+    in_document = start - starts[stretch] + offsets_of(sizes)[stretch] - doc_offsets[doc]
 
     # A turn that crosses the end of a window makes a piece on either side.
     windows = (place + length - 1) // window - place // window + 1
@@ -146,7 +197,7 @@ def _cut(order: RoundRobin, window: int, rows: pa.RecordBatch) -> Columns:
     first = np.maximum(place[turn], sequence * window)
     lengths = np.minimum((place + length)[turn], (sequence + 1) * window) - first
     return {name: rows[name].take(doc[turn]) for name in ("doc_id", "source", "doc_tokens")} | {
-        "start": (start - doc_starts[doc] - place)[turn] + first,
+        "start": (in_document - place)[turn] + first,
         "length": lengths,
         "sequence_id": sequence,
         "offset": first % window,

@@ -91,6 +91,23 @@ def test_every_window_has_the_target_shares_until_a_source_runs_out(spark):
         assert abs(sum(row[2] for row in filled if row.source == source) - 8000 * share) <= 2
 
 
+def test_each_of_very_many_sources_is_spread_over_all_windows(spark):
+    rows = [(number, "word " * 100, f"site {number // 2}") for number in range(160)]
+    rows += [(160, "word " * 4000, "books"), (161, "word " * 2000, None)]
+    pieces = pack(spark.createDataFrame(rows, DOCUMENTS), default_tokenizer(), 1, 1000).collect()
+    filled, sizes = Counter(), Counter()
+    for piece in pieces:
+        filled[piece.sequence_id, piece.source] += piece.length
+        sizes[piece.source] += piece.length
+    assert len(sizes) == 82
+    for window in range(sizes.total() // 1000):
+        for source, size in sizes.items():
+            share = 1000 * size / sizes.total()
+            # The first queue lies across the windows' edges, which each other deficit moves.
+            slack = 65 if source == "books" else max(2, share / 4)
+            assert abs(filled[window, source] - share) <= slack
+
+
 def test_pieces_of_an_in_memory_table_do_not_overlap(spark):
     table = pa.table({"doc_id": range(40), "text": ["a"] * 40, "source": ["web"] * 40})
     pieces = pack(spark.createDataFrame(table), default_tokenizer(), end_id=1).collect()
