@@ -1,20 +1,22 @@
 """Find and remove benchmark passages in training text, with a suffix automaton of the test items.
 
 The corpus is only scanned, never shuffled. A benchmark too large for one automaton is cut into
-several of bounded size, and each takes one more scan.
+several of bounded size. Tasks build them side by side, and each takes one more scan.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.llm.arrays import offsets_of, runs_of, to_lists
 from loanmart.llm.documents import unwrapped, whole_text, wrapped
+from loanmart.llm.running_totals import hashed_fraction, with_total_before
 from loanmart.llm.spans import replace_spans
 from loanmart.llm.suffix_automaton import SuffixAutomaton
 from loanmart.llm.tasks import Columns, per_text
@@ -28,6 +30,9 @@ WINDOW_WORDS = 10
 # One automaton takes this much item text, and is then about 60 MB in each Python worker.
 INDEX_CHARS = 6_000_000
 
+# A finished automaton is stored in rows of this size.
+_CHUNK_BYTES = 2**18
+
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _OVERLAP = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"
 
@@ -85,40 +90,67 @@ def decontaminate(
 def _with_overlap(
     docs: DataFrame, benchmark: DataFrame, window_words: int, item_share: float, index_chars: int
 ) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text()).toLocalIterator()
     no_spans, no_items = F.array().cast(_SPANS), F.array().cast("array<string>")
     rows = wrapped(docs, overlap=F.struct(no_spans.alias("spans"), no_items.alias("item_ids")))
 
-    def scanned(rows: DataFrame, shard: list[Item]) -> DataFrame:
-        index = _ItemIndex(shard, window_words, item_share)
+    def scanned(rows: DataFrame, index: _ItemIndex | _StoredIndex) -> DataFrame:
         so_far = F.col("overlap.spans"), F.col("overlap.item_ids")
         overlap = per_text(index.scan, _OVERLAP, whole_text("row.text"), *so_far)
         return rows.withColumn("overlap", overlap)
 
-    shards = _shards(items, index_chars)
-    rows, written = scanned(rows, next(shards)), None
-    # The corpus is written between scans, but only its latest copy is kept.
     with WorkTables() as work:
-        for shard in shards:
+        built = _built_indexes(benchmark, window_words, item_share, index_chars)
+        stored = materialize(built, "shard")
+        shards = sorted(shard for (shard,) in stored.select("shard").distinct().collect())
+        indexes = (_StoredIndex(stored.where(F.col("shard") == shard)) for shard in shards)
+        first = next(indexes) if shards else _ItemIndex([], window_words, item_share)
+        rows, written = scanned(rows, first), None
+        # The corpus is written between scans, but only its latest copy is kept.
+        for index in indexes:
             earlier, written = written, materialize(rows)
             if earlier is not None:
                 work.release(earlier)
-            rows = scanned(written, shard)
+            rows = scanned(written, index)
         if written is not None:
             work.keep(written)
     return rows
 
 
-def _shards(items: Iterable[Item], most_chars: int) -> Iterator[list[Item]]:
-    """At least one list of items, each within the limit unless it is a single item."""
-    shard, chars = [], 0
-    for item_id, text in items:
-        if shard and chars + len(text) > most_chars:
-            yield shard
-            shard, chars = [], 0
-        shard.append((item_id, text))
-        chars += len(text) + 1
-    yield shard
+def _built_indexes(
+    benchmark: DataFrame, window_words: int, item_share: float, index_chars: int
+) -> DataFrame:
+    """The pickled index of each `shard`, in chunks. Only a shard's last item passes the limit."""
+
+    def build(items: pa.Table) -> pa.Table:
+        pairs = list(zip(items["item_id"].to_pylist(), items["text"].to_pylist()))
+        data = cloudpickle.dumps(_ItemIndex(pairs, window_words, item_share))
+        starts = range(0, len(data), _CHUNK_BYTES)
+        chunks = [data[start : start + _CHUNK_BYTES] for start in starts]
+        shard = pa.repeat(items["shard"][0], len(chunks))
+        return pa.table({"start": starts, "chunk": chunks, "shard": shard})
+
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text())
+    spread = hashed_fraction(*items.columns)
+    return (
+        with_total_before(items, F.length("text") + 1, spread, items.columns)
+        .withColumn("shard", F.floor(F.col("total_before") / index_chars))
+        .groupBy("shard")
+        .applyInArrow(build, "start long, chunk binary, shard long")
+    )
+
+
+class _StoredIndex:
+    """A finished index on its way to the scanning tasks. Only they unpack it."""
+
+    def __init__(self, chunks: DataFrame) -> None:
+        self._chunks = [chunk for _, chunk in sorted(chunks.select("start", "chunk").collect())]
+        self._index: _ItemIndex | None = None
+
+    def scan(self, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> Columns:
+        """As `_ItemIndex.scan`."""
+        if self._index is None:
+            self._index, self._chunks = cloudpickle.loads(b"".join(self._chunks)), []
+        return self._index.scan(texts, spans, item_ids)
 
 
 class _ItemIndex:

@@ -1,6 +1,7 @@
 """Benchmark passages are found exactly as by trying every window, and cut out."""
 
 import hashlib
+import os
 import random
 import re
 import string
@@ -112,3 +113,18 @@ def test_a_benchmark_of_many_automata_leaves_one_copy_of_the_corpus(spark, work_
     (row,) = benchmark_overlap(docs, benchmark, index_chars=1).collect()
     assert (row.n_hit, row.item_ids) == (6, ["0", "3"])
     assert len(work_tables()) == 1
+
+
+def test_automata_are_built_in_tasks(spark, monkeypatch):
+    caller = os.getpid()
+
+    def only_in_a_task(sequences, windows):
+        if os.getpid() == caller:
+            raise RuntimeError("an automaton was built outside a task")
+        return SuffixAutomaton(sequences, windows)
+
+    monkeypatch.setattr("loanmart.llm.decontamination.SuffixAutomaton", only_in_a_task)
+    docs = corpus.documents(spark, ["one two, or three four"])
+    items = benchmark(spark, [(1, "one two"), (2, "three four")])
+    (row,) = benchmark_overlap(docs, items, index_chars=5).collect()
+    assert (row.n_hit, row.item_ids) == (4, ["1", "2"])
