@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.dates import month_ends
 from loanmart.functions.money import MONEY, at_least_zero, total
+from loanmart.operators.sizes import for_windows
 from loanmart.operators.unions import union_all
 
 # Each arrears stage short of default, with the most days past due that it holds.
@@ -98,8 +99,9 @@ def positions_on(entries: DataFrame, as_of: date) -> DataFrame:
     uncovered = (F.col("due") > 0) & (F.sum("due").over(loan_days_so_far()) > paid)
     paid_on = F.when((day <= report_day) & (F.col("paid") > 0), day)
     last_paid = F.max("last_paid_on").alias("last_paid_on")
+    days = sum_by_day(entries.withColumns({"day": lumped, "last_paid_on": paid_on}), last_paid)
     positions = (
-        sum_by_day(entries.withColumns({"day": lumped, "last_paid_on": paid_on}), last_paid)
+        for_windows(days, "loan_id")
         .withColumn("unpaid_day", F.when(uncovered & (day <= report_day), day))
         .groupBy("loan_id")
         .agg(*_sums_through(report_day), F.min("unpaid_day").alias("oldest_unpaid"), last_paid)
@@ -115,7 +117,7 @@ def daily_ledger(entries: DataFrame) -> DataFrame:
     """
     all_days = loan_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return _with_amounts_owed(
-        sum_by_day(entries).withColumns(
+        for_windows(sum_by_day(entries), "loan_id").withColumns(
             {
                 "next_day": F.lead("day").over(loan_days()),
                 "scheduled": F.sum("due").over(all_days).cast(MONEY),

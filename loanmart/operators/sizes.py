@@ -1,8 +1,14 @@
 """How much a DataFrame reads, known from the file listing without running a job."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 _SPLIT_BYTES = 128 * 2**20
+_UNKNOWN_BYTES = 2**63 - 1
+
+# Rows that are sorted for a few windows take some thirty times their size in Parquet.
+_WINDOW_BYTES = 4 * 2**20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -23,3 +29,17 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, row_id) if input_bytes(rows) < cores * _SPLIT_BYTES else rows
+
+
+def for_windows(rows: DataFrame, *key: str) -> DataFrame:
+    """Ahead of windows over a key, partition by it, into more parts the more `rows` read.
+
+    This takes the place of the windows' own shuffle. Spark would size that one by its compressed
+    bytes and cap it at the session's partitions, so that each task's sorts grow with the input.
+    An input that fits one task, or is of unknown size, is left to Spark.
+    """
+    size = input_bytes(rows)
+    if not _WINDOW_BYTES < size < _UNKNOWN_BYTES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(size / _WINDOW_BYTES), cores), *key)
