@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanmart.operators.sizes import for_windows
 from loanmart.operators.skew import HotKeys
 from loanmart.operators.unions import union_all
 from loanmart.runtime import materialize, shuffle_partitions
@@ -55,8 +56,9 @@ def running(rows: DataFrame, groups: HotKeys | None, *steps: Step) -> DataFrame:
     if groups is None:
         return take_steps(rows, _by_blocks)
     if not groups:
-        return take_steps(rows, _by_window)
-    ordinary, hot = rows.where(~groups.is_hot()), rows.where(groups.is_hot())
+        return take_steps(for_windows(rows, *groups.key), _by_window)
+    ordinary = for_windows(rows.where(~groups.is_hot()), *groups.key)
+    hot = rows.where(groups.is_hot())
     return union_all([take_steps(ordinary, _by_window), take_steps(hot, _by_blocks)])
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanmart.defaults import REPORT_DATE
 from loanmart.operators.ledger import ledger_entries, month_end_positions, positions_on
+from loanmart.operators.settlement import allocate
 from loanmart.operators.sizes import for_windows, input_bytes
 from loanmart.sources.warehouse import Warehouse
 from tests.tables import write_tables
@@ -48,6 +49,10 @@ def test_the_tasks_of_the_ledger_do_not_grow_with_the_book(books, positions):
     assert_tasks_stay_small(*map(positions, entries))
 
 
+def test_the_tasks_of_an_allocation_do_not_grow_with_the_book(books):
+    assert_tasks_stay_small(*(allocate(book.schedule, book.payments) for book in books))
+
+
 def test_an_input_of_unknown_size_is_left_to_spark(spark):
     rows = spark.createDataFrame(spark.sparkContext.parallelize([("L1",)]), "loan_id string")
     assert for_windows(rows, "loan_id") is rows
